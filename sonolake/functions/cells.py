@@ -16,7 +16,13 @@ SHEET_NAME_SUFFIX = "(시간별)"
 PERIOD_PATTERN = r"(?U)([0-9]{4})\s*년\s*([0-9]{1,2})\s*월"
 PERIOD_MARKER = "년"
 
-_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+# The characters with Unicode's White_Space property, which is also what ``(?U)\s`` matches.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+_NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 # yyyy-M-d, yyyy.M.d, yyyy/M/d or yyyyMMdd; whatever follows a space or a T is a time of day.
 _DATE = (
@@ -26,8 +32,8 @@ _DATE = (
 
 
 def strip_space(text: ColumnOrName) -> Column:
-    """Text without Unicode white space at either end; ``trim`` removes only ASCII spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    """Text without Unicode white space at either end; ``trim`` alone removes only ASCII spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_filled(cell: ColumnOrName) -> Column:
@@ -37,17 +43,20 @@ def is_filled(cell: ColumnOrName) -> Column:
 
 def parse_number(cell: ColumnOrName) -> Column:
     """The double written in a cell as an ASCII decimal number."""
-    return F.nullif(F.regexp_extract(cell, _NUMBER, 1), F.lit("")).cast("double")
+    return F.when(as_column(cell).rlike(_NUMBER), strip_space(cell).cast("double"))
+
+
+def parse_level(cell: ColumnOrName) -> Column:
+    """Like ``parse_number``, where a comma is a decimal point too."""
+    return parse_number(F.replace(cell, F.lit(","), F.lit(".")))
 
 
-def parse_level_hundredths(cell: ColumnOrName) -> Column:
-    """A cell's level in hundredths of a decibel, rounded half to even. A comma is a decimal point.
+def round_to_hundredths(level: ColumnOrName) -> Column:
+    """A parsed level in hundredths of a decibel, rounded half to even; null if it is not finite.
 
     The result is a double, so that a level too large to store can be told from text that is no number.
     """
-    number = parse_number(F.replace(cell, F.lit(","), F.lit(".")))
-    finite = F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
-    return F.rint(finite * 100)
+    return F.when(F.abs(level) < float("inf"), F.rint(as_column(level) * 100))
 
 
 def parse_hour_label(header: ColumnOrName) -> Column:

@@ -58,6 +58,11 @@ def local_month(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     return month_start(local_date(instant, zone))
 
 
+def local_week(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The Monday of an instant's local week."""
+    return week_start(local_date(instant, zone))
+
+
 def source_month(instant: ColumnOrName) -> Column:
     """The first day of an instant's UTC month, by which readings are filed."""
     return local_month(instant, "UTC")

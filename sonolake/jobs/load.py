@@ -13,11 +13,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.acoustics import READING_TYPE
-from sonolake.functions.clock import LOCAL_ZONE
+from sonolake.functions.acoustics import READING_TYPE, from_hundredths
+from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
 from sonolake.jobs import stations, upserts
 from sonolake.operators import merges, registry, sheet_checks, sheets
 from sonolake.operators.joins import resolve_station_ids
+from sonolake.operators.numbering import number_rows
 from sonolake.scratch import Scratch
 from sonolake.sources import workbooks
 from sonolake.sources.store import Store
@@ -25,8 +26,6 @@ from sonolake.sources.store import Store
 FILES_LOG = "loaded_files"
 SHEETS_LOG = "loaded_sheets"
 
-ENTRY_KEY = ["station_name", "d_kst", "hour_label"]
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -43,50 +42,58 @@ class LoadOptions:
 
 
 def accept_files(store: Store, files: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries of the files that can be loaded. Every workbook and sheet is reported in the store's logs."""
+    """The day rows of the files that can be loaded. Every workbook and sheet is reported in the store's logs."""
     decoded = scratch.keep(workbooks.decode_workbooks(files))
     sheet_rows = workbooks.sheet_rows(decoded)
-    entries = scratch.keep(sheets.parse_sheets(sheet_rows))
-    verdicts = sheet_checks.file_verdicts(workbooks.file_outcomes(decoded), entries)
-    status = F.when(F.col("error").isNotNull(), "unreadable").otherwise(F.col("status"))
-    verdicts = scratch.keep(verdicts.withColumn("status", status))
-    store.log(FILES_LOG, verdicts)
-    store.log(SHEETS_LOG, sheet_checks.sheet_counts(sheet_rows, entries))
-    refused = verdicts.where(F.col("status") != "ok").select("path")
-    return entries.join(refused, "path", "anti").drop("sheet", "overflow")
-
-
-def write_entries(store: Store, winners: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
-    """Write one entry per ``ENTRY_KEY`` to the store, yielding each table's name once it is written."""
+    day_rows = scratch.keep(sheets.parse_sheets(sheet_rows))
+    store.log(SHEETS_LOG, sheet_checks.sheet_counts(sheet_rows, day_rows))
+    verdicts = sheet_checks.file_verdicts(workbooks.file_outcomes(decoded), day_rows)
+    verdicts = store.log(FILES_LOG, verdicts.withColumn("status", F.expr("if(error IS NULL, status, 'unreadable')")))
+    return day_rows.join(verdicts.where("status != 'ok'").select("path"), "path", "anti")
+
+
+def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
+    """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
     as_of = options.as_of or datetime.now(UTC)
+    days = number_rows(latest, ["station_name", "d_kst"], "day_no", scratch)
     if options.coordinates is not None:
         stations.update_coordinates(store, options.coordinates, scratch)
-    stations.register_stations(store, registry.station_names(winners), scratch)
+    stations.register_stations(store, registry.station_names(days), scratch)
     yield store.stations.spec.name
 
-    identified = resolve_station_ids(winners, store.stations.rows())
-    is_pair = F.col("hour_label") == sheets.DAY_NIGHT_LABEL
-    hours = identified.where(~is_pair).withColumn("db_level", F.col("level").cast(READING_TYPE))
-    merged = upserts.merge_readings(store, merges.labelled_readings(hours, options.zone), scratch)
+    days = resolve_station_ids(days, store.stations.rows())
+    readings = _as_readings(days, upserts.last_reading_id(store), options.zone)
+    store.readings.upsert(readings, retain=["reading_id"])
     yield store.readings.spec.name
 
     if options.refresh_all:
         upserts.refresh_hourly(store, as_of=as_of, zone=options.zone)
     else:
-        upserts.refresh_touched_hours(store, merged, scratch, as_of, options.zone)
+        upserts.refresh_touched_hours(store, readings, as_of, options.zone)
     yield store.hourly.spec.name
 
-    pairs = identified.where(is_pair).withColumnsRenamed({"level": "laeq_day", "night_level": "laeq_night"})
-    upserts.merge_day_night(store, pairs, as_of)
+    upserts.merge_day_night(store, days.where(F.col("laeq_day").isNotNull()), as_of)
     yield store.daily.spec.name
 
 
+def _as_readings(days: DataFrame, last_id: int, zone: str) -> DataFrame:
+    """A reading for each filled slot. Every numbered day has 24 ids set aside, so ids ascend with time."""
+    slots = days.select("station_id", "d_kst", "day_no", F.posexplode("slots").alias("slot", "hundredths")).dropna()
+    labelled = slots.withColumns(
+        {
+            "hour_label": F.col("slot") + 1,
+            "db_level": from_hundredths("hundredths", READING_TYPE),
+            "reading_id": (F.col("day_no") - 1) * len(HOUR_LABELS) + F.col("slot") + (last_id + 1),
+        }
+    )
+    return merges.labelled_readings(labelled, zone)
+
+
 def load_steps(store: Store, files: DataFrame, options: LoadOptions | None = None) -> Iterator[str]:
     """Load files one table at a time, yielding its name. Where files share a key, the greatest path wins."""
     with Scratch(store.spark) as scratch:
-        entries = accept_files(store, files, scratch)
-        winners = scratch.keep(merges.latest_rows(entries, ENTRY_KEY, ["path"]).drop("path"))
-        yield from write_entries(store, winners, scratch, options or LoadOptions())
+        latest = sheets.latest_day_rows(accept_files(store, files, scratch), ["path"])
+        yield from write_day_rows(store, latest, scratch, options or LoadOptions())
 
 
 def load_workbooks(store: Store, files: DataFrame, options: LoadOptions | None = None) -> list[str]:

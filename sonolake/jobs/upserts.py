@@ -17,14 +17,17 @@ from sonolake.sources.store import Store
 REFUSED_PATHS_LOG = "refused_paths"
 
 
+def last_reading_id(store: Store) -> int:
+    return store.readings.rows().agg(F.max("reading_id")).first()[0] or 0
+
+
 def merge_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> DataFrame:
     """Upsert one reading per station and instant, and return them with the ids that they were offered.
 
     Ids follow the greatest stored one, by station and time. A reading that replaces another takes over its
     id instead, which leaves a gap.
     """
-    last_id = store.readings.rows().agg(F.max("reading_id")).first()[0] or 0
-    numbered = number_rows(incoming, store.readings.spec.key, "reading_id", scratch, after=last_id)
+    numbered = number_rows(incoming, store.readings.spec.key, "reading_id", scratch, after=last_reading_id(store))
     store.readings.upsert(numbered, retain=["reading_id"])
     return numbered
 
@@ -49,30 +52,29 @@ def refresh_hourly(
     store.hourly.upsert(merges.with_audit_times(levels.hourly_laeq(readings, zone), as_of), retain=["created_at"])
 
 
-def touched_hour_levels(store: Store, changed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The level of each whole hour that holds a ``changed`` reading, from the stored months around them."""
-    within_the_hour = F.expr("explode(array(ts_utc - INTERVAL 1 HOUR, ts_utc + INTERVAL 1 HOUR)) AS ts_utc")
-    readings = store.readings.rows(store.readings.partitions_of(changed.select(within_the_hour)))
-    touched = changed.select("station_id", clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst"))
-    return levels.hourly_laeq(readings, zone).join(touched, list(store.hourly.spec.key), "semi")
-
-
 def refresh_touched_hours(
-    store: Store, changed: DataFrame, scratch: Scratch, as_of: datetime | None = None, zone: str = LOCAL_ZONE
+    store: Store, changed: DataFrame, as_of: datetime | None = None, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Bring only the hours that hold a ``changed`` reading up to date, and return their new levels."""
-    fresh = scratch.keep(touched_hour_levels(store, changed, zone))
-    store.hourly.upsert(merges.with_audit_times(fresh, as_of), retain=["created_at"])
-    return fresh
+    """Recompute only the whole hours that hold a ``changed`` reading, and return their keys, perhaps repeated.
+
+    Only the months of readings that these hours reach into are opened.
+    """
+    touched = changed.select("station_id", clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    reach = (clock.source_month(F.col("ts_utc") - hour), clock.source_month(F.col("ts_utc") + hour))
+    months = changed.select(clock.local_month("ts_utc", zone), *reach).distinct().collect()
+    readings = store.readings.rows({month for row in months for month in row[1:]})
+    fresh = levels.hourly_laeq(readings, zone).join(touched, touched.columns, "semi")
+    store.hourly.upsert(merges.with_audit_times(fresh, as_of), ["created_at"], {row[0] for row in months})
+    return touched
 
 
 def _winning_rows(store: Store, staged: DataFrame, table_name: str, scratch: Scratch) -> DataFrame:
     """One staged row per key. A file that repeats a key is refused whole; otherwise the greatest path wins."""
     usable = merges.usable_rows(staged, store.stations.rows())
-    refused = scratch.keep(merges.paths_with_repeats(usable))
-    store.log(REFUSED_PATHS_LOG, refused.withColumn("table_name", F.lit(table_name)))
+    refused = store.log(REFUSED_PATHS_LOG, merges.paths_with_repeats(usable).withColumn("table_name", F.lit(table_name)))
     accepted = usable.join(refused.select("path"), "path", "anti")
-    return merges.latest_rows(accepted, merges.staged_key(accepted), ["path"])
+    return merges.latest_rows(accepted, merges.staged_key(accepted), ["path"]).drop("path")
 
 
 def upsert_readings(store: Store, staged: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:

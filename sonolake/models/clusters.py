@@ -37,7 +37,7 @@ def day_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def _best_model(shapes: DataFrame, k: int) -> KMeansModel:
     """The best of a few k-means runs, since a single one can settle on a poor split."""
-    trainer = KMeans(k=k, weightCol="count", initSteps=4, tol=1e-6, maxIter=300)
+    trainer = KMeans(k=k, weightCol="count", initSteps=k, tol=1e-6, maxIter=300)
     vectors = shapes.withColumn("features", array_to_vector("shape"))
     models = (trainer.setSeed(seed).fit(vectors) for seed in range(_RESTARTS))
     return min(models, key=lambda model: model.summary.trainingCost)
@@ -49,10 +49,12 @@ def cluster_profiles(profiles: DataFrame, scratch: Scratch, k: int = 4) -> Clust
     Profiles that differ only by rounding errors are one weighted point, so they always share a cluster.
     """
     profiles = scratch.keep(profiles.withColumn("shape", F.expr("transform(profile, x -> rint(x * 1e9) / 1e9)")))
-    if profiles.isEmpty():
+    shapes = scratch.keep(profiles.groupBy("shape").count())
+    k = min(k, shapes.count())
+    if k < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        model = _best_model(scratch.keep(profiles.groupBy("shape").count()), k).setPredictionCol("cluster")
+        model = _best_model(shapes, k).setPredictionCol("cluster")
         assigned = model.transform(profiles.withColumn("features", array_to_vector("shape")))
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))}) AS mean_profile")
     centres = scratch.keep(assigned.groupBy("cluster").agg(F.count("*").alias("n_stations"), mean_profile))

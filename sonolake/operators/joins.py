@@ -27,9 +27,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     """Join rows to a table that was just aggregated by the join key, keeping a hot key splittable.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which an
-    aggregate on the same key does not. Rebalancing the small side gives it that shuffle.
+    aggregate on the same key does not. Rebalancing the summary gives it that shuffle. Spark cannot know the
+    summary's size in advance, so it is also kept from broadcasting the rows instead.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.hint("rebalance").hint("merge"), on, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
@@ -61,18 +61,13 @@ def usable_rows(staged: DataFrame, stations: DataFrame) -> DataFrame:
     return resolve_station_ids(complete_rows(staged), stations).drop("station_name")
 
 
-def count_repeated_labels(column: str, labels: Iterable[int]) -> Column:
-    """Aggregate: how many of ``labels`` occur more than once in a column.
+def paths_with_repeats(usable: DataFrame) -> DataFrame:
+    """The files that state a key more than once, with the number of such keys.
 
-    A counter per label lets a station's whole date cross the shuffle as one row instead of 24.
+    A counter per hour label lets a station's whole date cross the shuffle as one row instead of 24.
     """
-    return F.expr(" + ".join(f"int(count_if({column} = {label}) > 1)" for label in labels))
-
-
-def paths_with_repeats(usable: DataFrame) -> DataFrame:
-    """The files that state a key more than once, with the number of such keys."""
     if "hour_label" in usable.columns:
-        repeated = count_repeated_labels("hour_label", HOUR_LABELS)
+        repeated = F.expr(" + ".join(f"int(count_if(hour_label = {label}) > 1)" for label in HOUR_LABELS))
     else:
         repeated = (F.count("*") > 1).cast("int")
     by_date = usable.groupBy("path", "station_id", "d_kst").agg(repeated.alias("n_repeated"))
@@ -80,13 +75,12 @@ def paths_with_repeats(usable: DataFrame) -> DataFrame:
 
 
 def labelled_readings(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Readings as the store keeps them, from levels by station id, local date and hour label."""
-    return rows.select(
-        "station_id",
-        clock.local_to_utc("d_kst", "hour_label", zone).alias("ts_utc"),
-        "db_level",
-        clock.part_of_day(F.col("hour_label") - 1).alias("part_of_day"),
-    )
+    """Replace the local date and the hour label by the instant and the part of day, as the store keeps them."""
+    timed = {
+        "ts_utc": clock.local_to_utc("d_kst", "hour_label", zone),
+        "part_of_day": clock.part_of_day(F.col("hour_label") - 1),
+    }
+    return rows.withColumns(timed).drop("d_kst", "hour_label")
 
 
 def with_audit_times(rows: DataFrame, as_of: datetime | None) -> DataFrame:

@@ -7,39 +7,40 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import cells
 from sonolake.functions.clock import HOUR_LABELS
+from sonolake.functions.columns import evaluated_once
 from sonolake.operators import sheets
 from sonolake.operators.joins import join_summary
-from sonolake.operators.merges import count_repeated_labels
-from sonolake.operators.sheets import DAY_NIGHT_LABEL, SHEET
+from sonolake.operators.sheets import SHEET
 
 
-def file_verdicts(paths: DataFrame, entries: DataFrame) -> DataFrame:
-    """Whether each of the distinct ``paths`` can be loaded, given its ``parse_sheets`` entries.
-
-    A file loads whole or not at all. Its status is the first that applies of ``overflow`` (a level is too
-    large to store), ``repeated_key`` (it states a station and time twice), ``empty`` and ``ok``.
-    """
+def _faults_by_file(day_rows: DataFrame) -> DataFrame:
+    uses = f"transform(sequence(1, {len(HOUR_LABELS)}), label -> size(labels) - size(array_remove(labels, label)))"
+    repeated = " + ".join(["int(count(laeq_day) > 1)", *(f"int(sum(uses[{label - 1}]) > 1)" for label in HOUR_LABELS)])
     by_date = (
-        entries.withColumn("storable_label", F.when(~F.col("overflow"), F.col("hour_label")))
+        day_rows.withColumn("uses", evaluated_once(F.expr(uses)))
         .groupBy("path", "station_name", "d_kst")
-        .agg(
-            F.count_if("overflow").alias("n_overflow"),
-            count_repeated_labels("storable_label", [DAY_NIGHT_LABEL, *HOUR_LABELS]).alias("n_repeated"),
-        )
+        .agg(F.sum("n_overflow").alias("n_overflow"), F.expr(repeated).alias("n_repeated"))
     )
-    faults = by_date.groupBy("path").agg(
+    return by_date.groupBy("path").agg(
         F.sum("n_overflow").alias("n_overflow"), F.sum("n_repeated").alias("n_repeated_keys")
     )
+
+
+def file_verdicts(paths: DataFrame, day_rows: DataFrame) -> DataFrame:
+    """Whether each of the distinct ``paths`` can be loaded, given its day rows from ``parse_sheets``.
+
+    A file loads whole or not at all. Its status is the first that applies of ``overflow`` (a level is too
+    large to store), ``repeated_key`` (it states a station and time twice), ``empty`` and ``ok``.
+    """
     status = (
         F.when(F.col("n_overflow") > 0, "overflow")
         .when(F.col("n_repeated_keys") > 0, "repeated_key")
         .when(F.col("n_overflow").isNull(), "empty")
         .otherwise("ok")
     )
-    judged = paths.join(faults, "path", "left")
-    return judged.select(*paths.columns, status.alias("status"), "n_overflow", "n_repeated_keys").fillna(
-        0, ["n_overflow", "n_repeated_keys"]
-    )
+    faults = ["n_overflow", "n_repeated_keys"]
+    judged = paths.join(_faults_by_file(day_rows), "path", "left")
+    return judged.select(*paths.columns, status.alias("status"), *faults).fillna(0, faults)
 
 
 def validate_files(sheet_rows: DataFrame) -> DataFrame:
@@ -47,20 +48,17 @@ def validate_files(sheet_rows: DataFrame) -> DataFrame:
     return file_verdicts(sheet_rows.select("path").distinct(), sheets.parse_sheets(sheet_rows))
 
 
-def sheet_counts(sheet_rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows, readings and day-night pairs of each sheet, with the totals of its file."""
-    is_pair = F.col("hour_label") == DAY_NIGHT_LABEL
-    yields = (
-        entries.where(~F.col("overflow"))
-        .groupBy(*SHEET)
-        .agg(F.count_if(~is_pair).alias("n_hourly"), F.count_if(is_pair).alias("n_daily"))
-    )
-    sizes = sheet_rows.groupBy(*SHEET).agg(F.count("row_idx").alias("n_rows"))
-    by_file = yields.groupBy("path").agg(
-        F.sum("n_hourly").alias("file_hourly"), F.sum("n_daily").alias("file_daily")
-    )
-    counts = join_summary(sizes.join(yields, SHEET, "left"), by_file, "path", "left").fillna(0)
-    return counts.withColumn("file_skipped", F.col("file_hourly") + F.col("file_daily") == 0)
+def sheet_counts(sheet_rows: DataFrame, day_rows: DataFrame) -> DataFrame:
+    """The rows of each sheet, and the readings and day-night pairs that they give."""
+    sizes = sheet_rows.selectExpr(*SHEET, "int(row_idx IS NOT NULL) AS n_rows", "0 AS n_hourly", "0 AS n_daily")
+    yields = day_rows.selectExpr(*SHEET, "0", "size(labels)", "int(laeq_day IS NOT NULL)")
+    return sizes.union(yields).groupBy(*SHEET).agg(*(F.sum(name).alias(name) for name in sizes.columns[2:]))
+
+
+def with_file_counts(counts: DataFrame) -> DataFrame:
+    """Add its file's totals to each row of ``sheet_counts``, and whether a load would skip the file as empty."""
+    by_file = counts.groupBy("path").agg(F.sum("n_hourly").alias("file_hourly"), F.sum("n_daily").alias("file_daily"))
+    return join_summary(counts, by_file, "path").withColumn("file_skipped", F.expr("file_hourly + file_daily = 0"))
 
 
 def rejected_cells(sheet_rows: DataFrame) -> DataFrame:
@@ -74,11 +72,11 @@ def rejected_cells(sheet_rows: DataFrame) -> DataFrame:
     examined = body.select("*", F.posexplode("cells").alias("col_idx", "cell")).where(
         F.when(undated, F.col("col_idx") == F.col("date_idx")).otherwise(F.get("hour_labels", "col_idx").isNotNull())
     )
-    size = F.abs(cells.parse_level_hundredths("cell"))
-    fault = F.coalesce((size > sheets.MAX_READING).cast("int"), F.lit(2))
-    reason = F.when(undated, "bad_date").otherwise(F.get(F.lit([None, "overflow", "not_a_number"]), fault))
-    judged = examined.select(*SHEET, "row_idx", "col_idx", "cell", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull() & cells.is_filled("cell"))
+    size = F.abs(cells.round_to_hundredths("level"))
+    reason = F.when(undated, "bad_date").when(size.isNull(), "not_a_number").when(size > sheets.MAX_READING, "overflow")
+    judged = examined.withColumn("level", evaluated_once(cells.parse_level("cell"))).withColumn("reason", reason)
+    rejected = judged.where(F.when(F.col("reason").isNotNull(), cells.is_filled("cell")))
+    return rejected.select(*SHEET, "row_idx", "col_idx", "cell", "reason")
 
 
 def misfiled_dates(sheet_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import cells
 from sonolake.functions.acoustics import READING_TYPE, from_hundredths
+from sonolake.functions.clock import HOUR_LABELS
 from sonolake.functions.columns import evaluated_once
 from sonolake.operators.joins import join_summary
 
@@ -28,9 +29,6 @@ HEADER_SEARCH_ROWS = 30
 MAX_READING = 99_999
 MAX_DAILY_LEVEL = 999_999
 
-# Among a sheet's entries, this stands in place of an hour label for a date's day and night pair.
-DAY_NIGHT_LABEL = 0
-
 SHEET = ["path", "sheet"]
 
 
@@ -96,19 +94,28 @@ def dated_rows(sheet_rows: DataFrame) -> DataFrame:
     return body_rows(sheet_rows).where(F.col("d_kst").isNotNull())
 
 
-def _level_at(index: str | Column) -> Column:
-    return evaluated_once(cells.parse_level_hundredths(F.get("cells", index)))
+def _with_level(rows: DataFrame, name: str, index: str) -> DataFrame:
+    """Add the level in the cell at an index, in hundredths, or null if the cell holds none."""
+    parsed = rows.withColumn(name, evaluated_once(cells.parse_level(F.get("cells", index))))
+    return parsed.withColumn(name, cells.round_to_hundredths(name))
+
+
+def _with_pair(rows: DataFrame) -> DataFrame:
+    """Add ``day`` and ``night`` in hundredths, and ``pair_fits``, which is null unless both are levels."""
+    paired = _with_level(_with_level(rows, "day", "day_idx"), "night", "night_idx")
+    fits = f"if(day IS NULL OR night IS NULL, NULL, greatest(abs(day), abs(night)) <= {MAX_DAILY_LEVEL})"
+    return paired.withColumn("pair_fits", F.expr(fits))
 
 
-def unpivot_levels(rows: DataFrame, labels: str | Column = "hour_labels") -> DataFrame:
-    """Wide to long: a row per labelled column, with the ``hundredths`` in its cell or null if it has none."""
-    long = rows.select("*", F.posexplode(labels).alias("col_idx", "hour_label"))
-    return long.where(F.col("hour_label").isNotNull()).withColumn("hundredths", _level_at("col_idx"))
+def unpivot_hours(rows: DataFrame) -> DataFrame:
+    """Wide to long: a row per hour column, with the ``hundredths`` in its cell or null if it has no level."""
+    long = rows.select("*", F.posexplode("hour_labels").alias("col_idx", "hour_label"))
+    return _with_level(long.where(F.col("hour_label").isNotNull()), "hundredths", "col_idx")
 
 
 def hourly_readings(sheet_rows: DataFrame) -> DataFrame:
     """One row per hour cell that holds a level which the store can hold. Repeated dates and labels stay."""
-    levels = unpivot_levels(dated_rows(sheet_rows)).where(F.abs("hundredths") <= MAX_READING)
+    levels = unpivot_hours(dated_rows(sheet_rows)).where(F.abs("hundredths") <= MAX_READING)
     return levels.select(
         *SHEET,
         "row_idx",
@@ -120,43 +127,60 @@ def hourly_readings(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _pair_columns() -> list[Column]:
+    return [F.when(F.col("pair_fits"), from_hundredths(part)).alias(f"laeq_{part}") for part in ("day", "night")]
+
+
 def day_night_levels(sheet_rows: DataFrame) -> DataFrame:
     """The publisher's day and night level of each dated row that has both."""
-    pairs = dated_rows(sheet_rows).withColumn("day", _level_at("day_idx")).withColumn("night", _level_at("night_idx"))
-    return pairs.where((F.abs("day") <= MAX_DAILY_LEVEL) & (F.abs("night") <= MAX_DAILY_LEVEL)).select(
-        *SHEET,
-        "row_idx",
-        "station_name",
-        "d_kst",
-        from_hundredths("day").alias("laeq_day"),
-        from_hundredths("night").alias("laeq_night"),
-    )
+    pairs = _with_pair(dated_rows(sheet_rows)).where("pair_fits")
+    return pairs.select(*SHEET, "row_idx", "station_name", "d_kst", *_pair_columns())
 
 
 def parse_sheets(sheet_rows: DataFrame) -> DataFrame:
-    """Everything that the sheets offer to a load, in one pass: their *entries*.
+    """Everything that the sheets offer to a load, as one *day row* per dated row that offers anything.
 
-    An entry is an hourly reading, or a date's day and night pair under ``DAY_NIGHT_LABEL`` with the day in
-    ``level`` and the night in ``night_level``. Entries that the store cannot hold are marked ``overflow``.
+    ``labels`` and ``hundredths`` list its hourly readings, ``laeq_day`` and ``laeq_night`` are its pair, and
+    ``n_overflow`` counts what is left out of these as too large. Day rows let a load judge files and settle
+    corrections on a twenty-fourth of the rows.
     """
-    labels = F.transform(
-        "hour_labels", lambda label, index: F.when(index == F.col("day_idx"), DAY_NIGHT_LABEL).otherwise(label)
+    numbers = F.transform("cells", lambda cell: cells.parse_level(cell))
+    levels = F.transform(numbers, lambda number: cells.round_to_hundredths(number))
+    hours = F.filter(
+        F.arrays_zip(F.col("hour_labels").alias("label"), levels.alias("level")),
+        lambda hour: hour["label"].isNotNull() & hour["level"].isNotNull(),
     )
-    rows = dated_rows(sheet_rows).withColumn("night", _level_at("night_idx")).withColumn("labels", labels)
-    is_pair = F.col("hour_label") == DAY_NIGHT_LABEL
-    entries = unpivot_levels(rows, "labels").where(
-        F.col("hundredths").isNotNull() & (~is_pair | F.col("night").isNotNull())
+    rows = (
+        _with_pair(dated_rows(sheet_rows))
+        .withColumn("hours", evaluated_once(hours))
+        .where("size(hours) > 0 OR pair_fits IS NOT NULL")
+        .withColumn("fitting", F.expr(f"filter(hours, hour -> abs(hour.level) <= {MAX_READING})"))
     )
-    size = F.abs("hundredths")
-    overflow = F.when(is_pair, F.greatest(size, F.abs("night")) > MAX_DAILY_LEVEL).otherwise(size > MAX_READING)
-    return entries.select(
+    return rows.select(
         *SHEET,
         "station_name",
         "d_kst",
-        "hour_label",
-        from_hundredths("hundredths").alias("level"),
-        F.when(is_pair, from_hundredths("night")).alias("night_level"),
-        overflow.alias("overflow"),
+        F.col("fitting.label").alias("labels"),
+        F.col("fitting.level").cast("array<int>").alias("hundredths"),
+        *_pair_columns(),
+        F.expr("size(hours) - size(fitting) + int(pair_fits <=> false)").alias("n_overflow"),
+    )
+
+
+def latest_day_rows(day_rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    """One row per station name and date, with each hour and the pair from the greatest version that has it.
+
+    So a correction that leaves a cell blank erases nothing. ``slots`` holds the hundredths of labels 1 to 24.
+    """
+
+    def latest(value: str) -> str:
+        return f"max_by({value}, if({value} IS NULL, NULL, version))"
+
+    by_label = f"transform(sequence(1, {len(HOUR_LABELS)}), label -> get(hundredths, int(array_position(labels, label)) - 1))"
+    slotted = day_rows.withColumns({"slots": F.expr(by_label), "version": F.struct(*version)})
+    hours = ", ".join(latest(f"slots[{label - 1}]") for label in HOUR_LABELS)
+    return slotted.groupBy("station_name", "d_kst").agg(
+        F.expr(f"array({hours})").alias("slots"), *(F.expr(latest(name)).alias(name) for name in ("laeq_day", "laeq_night"))
     )
 
 

@@ -91,6 +91,6 @@ def workbooks_to_peak_report(spark: SparkSession, folder: str, output: str | Non
     load_workbooks(store, TableFolder(spark, folder).workbooks)
     report = reports.peaks_report(store.hourly.rows())
     path = write_report(report, store.stations.rows(), output or scratch.new_path("reports"), "csv")
-    return _by_name(read_csv_report(report, path), store).selectExpr(
-        "station_name", "peak_type AS kind", "date AS d_kst", "hour AS hour_kst", "laeq"
+    return read_csv_report(report, path).selectExpr(
+        "name AS station_name", "peak_type AS kind", "date AS d_kst", "hour AS hour_kst", "laeq"
     )

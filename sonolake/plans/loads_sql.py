@@ -70,7 +70,8 @@ all_rows AS (
     UNION ALL BY NAME FROM hours
     UNION ALL BY NAME SELECT *, true AS is_daily FROM days
 )
-SELECT name AS station_name, station_id IS NULL AS is_new, lon, lat,
+SELECT name AS station_name, station_id IS NULL AS is_new,
+    if(station_id IS NULL, 126.978, lon) AS lon, if(station_id IS NULL, 37.5665, lat) AS lat,
     count(db_level) AS n_readings, coalesce(sum(db_level), 0)::DECIMAL(20,2) AS sum_db_level,
     count(laeq) AS n_hours, coalesce(sum(laeq), 0)::DECIMAL(20,2) AS sum_laeq,
     count(is_daily) AS n_days, coalesce(sum(laeq_day), 0)::DECIMAL(20,2) AS sum_laeq_day,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sonolake.jobs import publish
 from sonolake.operators import reports
-from sonolake.operators.joins import attach_station_names, union_all
+from sonolake.operators.joins import union_all
 from sonolake.scratch import Scratch
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
 from sonolake.sources.folder import TableFolder
@@ -18,8 +18,7 @@ from sonolake.sources.folder import TableFolder
 
 def _export_as_csv(report: reports.Report, tables: TableFolder, output: str | None) -> DataFrame:
     path = write_report(report, tables.stations, output or Scratch(tables.spark).new_path("reports"), "csv")
-    named = attach_station_names(read_csv_report(report, path), tables.stations)
-    return named.select("station_id", "row_no", "name", *report.header)
+    return read_csv_report(report, path)
 
 
 def export_readings_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -52,7 +51,7 @@ def export_station_reports(spark: SparkSession, folder: str, output: str | None
     tables = TableFolder(spark, folder).snapshot()
     paths = publish.export_reports(tables, output or Scratch(spark).new_path("reports"))
     counts = union_all(count_xlsx_report(spark, path).withColumn("report", F.lit(name)) for name, path in paths.items())
-    return attach_station_names(counts, tables.stations).select("station_id", "report", "name", "n_rows")
+    return counts.select("station_id", "report", "name", "n_rows")
 
 
 def export_monthly_grids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

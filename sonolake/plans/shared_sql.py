@@ -56,6 +56,6 @@ LOCAL_READINGS = """(
 
 LOCATED_STATIONS = """(
     SELECT station_id, geom.lon AS lon, geom.lat AS lat FROM stations
-    WHERE geom.lon BETWEEN -180 AND 180 AND geom.lat BETWEEN -90 AND 90
+    WHERE geom.lon BETWEEN -180 AND 180 AND geom.lat BETWEEN -90 AND 90 AND isfinite(geom.lon + geom.lat)
         AND NOT (geom.lon = 126.978 AND geom.lat = 37.5665)
 )"""

@@ -49,7 +49,8 @@ def parse_day_night_levels(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each sheet and each file would add to a load."""
     sheet_rows = TableFolder(spark, folder).sheet_rows
-    return sheet_checks.sheet_counts(sheet_rows, sheets.parse_sheets(sheet_rows))
+    counts = sheet_checks.sheet_counts(sheet_rows, sheets.parse_sheets(sheet_rows))
+    return sheet_checks.with_file_counts(Scratch(spark).keep(counts))
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ FROM unseen WHERE name IS NOT NULL
 
 UPDATE_COORDINATES = """
 WITH newest AS (
-    FROM station_coords WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+    FROM station_coords WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND isfinite(lon + lat)
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY survey_id DESC) = 1
 )
 SELECT station_id, name, coalesce(newest.lon, geom.lon) AS lon, coalesce(newest.lat, geom.lat) AS lat,

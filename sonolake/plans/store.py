@@ -84,9 +84,9 @@ def refresh_touched_hours(spark: SparkSession, folder: str, as_of: datetime = AS
     tables, scratch = TableFolder(spark, folder), Scratch(spark)
     store = tables.working_copy(scratch)
     merged = upserts.upsert_readings(store, tables.staged_readings, scratch)
-    refreshed = upserts.refresh_touched_hours(store, merged, scratch, as_of)
-    before = tables.hourly.selectExpr("station_id", "ts_hour_kst", "laeq AS old_laeq")
-    return refreshed.join(before, ["station_id", "ts_hour_kst"], "left")
+    touched = upserts.refresh_touched_hours(store, merged, as_of)
+    refreshed = store.hourly.rows().join(touched, touched.columns, "semi").drop("created_at", "updated_at")
+    return refreshed.join(tables.hourly.selectExpr(*touched.columns, "laeq AS old_laeq"), touched.columns, "left")
 
 
 def upsert_day_night(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

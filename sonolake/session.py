@@ -11,6 +11,7 @@ SQL_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "4",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The default, INT96, carries no statistics, so a time range could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept data of any age, so their state belongs on disk and not on the heap.
@@ -20,6 +21,12 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set while a session starts. They shorten planning, which adds up over the steps of a load.
+STARTUP_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply each default that the session has not set itself. None of them affects a result."""
@@ -31,4 +38,4 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "sonolake") -> SparkSession:
     """The running session, or a new one as ``spark-submit`` describes it, with the defaults applied."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())

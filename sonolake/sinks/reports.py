@@ -40,6 +40,7 @@ _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": "\uffff\ufffe",
     "mode": "FAILFAST",
@@ -69,7 +70,8 @@ def write_report(
 def _count_pages(report: Report, stations: DataFrame, page_rows: int) -> DataFrame:
     sized = stations.select("station_id", "name").join(report.rows.groupBy("station_id").count(), "station_id", "left")
     paged = sized.fillna(0).selectExpr("*", f"explode(sequence(0, greatest(count - 1, 0) div {page_rows})) AS page")
-    return paged.selectExpr("station_id", "name", "page", f"least(count - page * {page_rows}, {page_rows}) AS n_rows")
+    extent = f"page * {page_rows} AS rows_before", f"least(count - rows_before, {page_rows}) AS n_rows"
+    return paged.selectExpr("station_id", "name", "page", *extent)
 
 
 def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
@@ -169,24 +171,23 @@ def _sheet_row(cells: list[Column]) -> Column:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The pages of a written report."""
-    schema = "station_id bigint, name string, page bigint, n_rows bigint, title string, file string"
+    schema = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
     return spark.read.json(f"{path}/*.json", schema)
 
 
-def _with_page(rows: DataFrame, label: Column) -> DataFrame:
-    """Add the ``station_id`` and ``page`` with which a file name or sheet title starts."""
-    station_id, sequel = (F.regexp_extract(label, r"^(-?\d+)(?:\.(\d+))?", group).try_cast("bigint") for group in (1, 2))
-    return rows.withColumns({"station_id": station_id, "page": F.coalesce(sequel - 1, F.lit(0))})
-
-
-def read_csv_report(report: Report, path: str, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """A written CSV report: ``station_id``, the ``row_no`` within the station, and the header's columns."""
-    schema = report.rows.select(*report.header).schema
-    reader = report.rows.sparkSession.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = reader.csv(path, schema).select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"))
-    line_no = F.row_number().over(Window.partitionBy(*_PAGE).orderBy("place"))
-    return _with_page(lines, F.col("file_name")).select(
-        "station_id", (F.col("page") * page_rows + line_no).alias("row_no"), *report.header
+def read_csv_report(report: Report, path: str) -> DataFrame:
+    """A written CSV report: ``station_id``, the ``row_no`` within the station, its ``name`` and the columns."""
+    spark = report.rows.sparkSession
+    reader = spark.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = reader.csv(path, ", ".join(f"`{name}` string" for name in report.header)).select(
+        *(F.col(name).cast(report.rows.schema[name].dataType) for name in report.header),
+        "_metadata.file_name",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("place")))
+    pages = read_index(spark, path).withColumn("file_name", F.substring_index("file", "/", -1))
+    return numbered.join(pages, "file_name").select(
+        "station_id", F.expr("rows_before + line_no AS row_no"), "name", *report.header
     )
 
 
@@ -194,4 +195,5 @@ def count_xlsx_report(spark: SparkSession, path: str) -> DataFrame:
     """The data rows that the sheets of a written XLSX report hold for each station."""
     workbooks = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     sheets = workbooks.select("content").mapInArrow(files.count_sheet_rows, "title string, n_lines bigint")
-    return _with_page(sheets, F.col("title")).groupBy("station_id").agg(F.sum(F.col("n_lines") - 1).alias("n_rows"))
+    indexed = sheets.join(read_index(spark, path), "title")
+    return indexed.groupBy("station_id", "name").agg(F.sum(F.col("n_lines") - 1).alias("n_rows"))

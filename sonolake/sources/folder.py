@@ -38,11 +38,14 @@ class TableFolder:
 
     @property
     def workbooks(self) -> DataFrame:
-        return self._read_spread("workbooks", schemas.WORKBOOKS, "path")
+        """Decoding costs far more than reading, so a small table is dealt out over the cores first."""
+        files, cores = self._read("workbooks", schemas.WORKBOOKS), self.spark.sparkContext.defaultParallelism
+        is_small = filesystem.total_bytes(self.spark, self._path("workbooks")) < cores * _SPREAD_BELOW_BYTES_PER_CORE
+        return files.repartition(cores, "path") if is_small else files
 
     @property
     def sheet_rows(self) -> DataFrame:
-        return self._read_spread("sheet_rows", schemas.SHEET_ROWS, "path", "sheet", "row_idx")
+        return self._read("sheet_rows", schemas.SHEET_ROWS)
 
     @property
     def staged_readings(self) -> DataFrame:
@@ -80,9 +83,3 @@ class TableFolder:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _read_spread(self, name: str, schema: str, *key: str) -> DataFrame:
-        """Read a table that is costly to parse. A small one is dealt out over the cores first."""
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.total_bytes(self.spark, self._path(name)) < cores * _SPREAD_BELOW_BYTES_PER_CORE
-        return rows.repartition(cores, *key) if is_small else rows

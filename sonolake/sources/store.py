@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,15 +70,26 @@ class Store:
             table.create(database)
         return self
 
+    def exists(self) -> bool:
+        return filesystem.exists(self.spark, self.stations.path)
+
     def snapshot(self) -> Snapshot:
         return Snapshot(*(table.read() for table in self.tables))
 
-    def log(self, name: str, findings: DataFrame) -> None:
-        """Append a job's findings, such as the files that it refused, to the log of that name."""
-        findings.write.mode("append").parquet(self._log_path(name))
+    def log(self, name: str, findings: DataFrame) -> DataFrame:
+        """Add a job's findings, such as the files that it refused, to the log of that name, and read them back."""
+        path = f"{self._log_path(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        findings.write.parquet(path)
+        return self.spark.read.schema(findings.schema).parquet(path)
 
     def read_log(self, name: str) -> DataFrame:
+        """The findings of all runs; ``run`` is the UTC time at which each was logged."""
         return self.spark.read.parquet(self._log_path(name))
 
+    def latest_log(self, name: str) -> DataFrame:
+        """The findings of the last run."""
+        runs = (run for run in filesystem.child_names(self.spark, self._log_path(name)) if run.startswith("run="))
+        return self.spark.read.parquet(f"{self._log_path(name)}/{max(runs)}")
+
     def _log_path(self, name: str) -> str:
         return f"{self.location}/logs/{name}"

@@ -1,6 +1,6 @@
 """Live levels from the feed: by hour, in sliding windows, and the peaks among the hours.
 
-A batch rewrites only the days that its messages fall on.
+A batch rewrites only the weeks that its messages fall in.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ MESSAGES = TableSpec(
     "live_messages",
     "station_id bigint, ts_utc timestamp, db_level decimal(5,2), received_at timestamp, message_id bigint",
     tuple(READING_KEY),
-    Partitioning("day_kst", lambda: clock.local_date("ts_utc")),
+    Partitioning("week_kst", lambda: clock.local_week("ts_utc")),
 )
 HOURS = TableSpec(
     "live_hours",
     "station_id bigint, ts_hour_kst timestamp_ntz, n_samples int, laeq decimal(6,2)",
     ("station_id", "ts_hour_kst"),
-    Partitioning("day_kst", lambda: F.to_date("ts_hour_kst")),
+    Partitioning("week_kst", lambda: clock.week_start("ts_hour_kst")),
 )
 DAY_PEAKS = TableSpec(
     "live_day_peaks", _PEAK, ("station_id", "d_kst"), Partitioning("month_kst", lambda: clock.month_start("d_kst"))
@@ -39,23 +39,23 @@ WINDOWS = TableSpec(
     "live_windows",
     "station_id bigint, window_start timestamp, n_messages bigint, max_level decimal(5,2), leq double",
     ("station_id", "window_start"),
-    Partitioning("day_kst", lambda: clock.local_date("window_start")),
+    Partitioning("week_kst", lambda: clock.local_week("window_start")),
 )
 
 
 def _refresh_hours(location: str, batch: DataFrame) -> set:
-    """Log a batch and recompute the hours that it touches from their winning messages; return their days.
+    """Log a batch and recompute the hours that it touches from their winning messages; return their weeks.
 
     Subtracting a replaced level's energy would leave a trace of it, so an hour is always computed afresh. A
     repeated batch only adds copies to the log, which change no winner.
     """
     log, hours = (Table(batch.sparkSession, location, spec) for spec in (MESSAGES, HOURS))
     log.append(batch)
-    days = log.partitions_of(batch)
+    weeks = log.partitions_of(batch)
     hour = clock.local_hour_start("ts_utc").alias("ts_hour_kst")
-    touched = log.rows(days).select("*", hour).join(batch.select("station_id", hour), list(HOURS.key), "semi")
-    hours.upsert(levels.hourly_laeq(winning_readings(touched)), partitions=days)
-    return days
+    touched = log.rows(weeks).select("*", hour).join(batch.select("station_id", hour), list(HOURS.key), "semi")
+    hours.upsert(levels.hourly_laeq(winning_readings(touched)), partitions=weeks)
+    return weeks
 
 
 def track_hourly_levels(
@@ -76,9 +76,9 @@ def track_peaks(messages: DataFrame, location: str, checkpoint: str, every: str
     )
 
     def refresh(batch: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
-        days = _refresh_hours(location, batch)
+        weeks = _refresh_hours(location, batch)
         touched = batch.select("station_id", clock.local_date("ts_utc").alias("d_kst"))
-        changed = peaks.hourly_slice(hours.rows(days)).join(touched, list(DAY_PEAKS.key), "semi")
+        changed = peaks.hourly_slice(hours.rows(weeks)).join(touched, list(DAY_PEAKS.key), "semi")
         day_peaks.upsert(peaks.daily_peaks(changed), partitions=day_peaks.partitions_of(touched))
         rivals = day_peaks.rows().join(touched, "station_id", "semi")
         global_peaks.upsert(peaks.global_peaks(rivals), partitions=global_peaks.partitions_of(touched))

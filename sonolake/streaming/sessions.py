@@ -24,7 +24,7 @@ SESSIONS = TableSpec(
     "station_id bigint, first_ts timestamp, last_ts timestamp, n_messages bigint, max_level decimal(5,2), "
     "batch_id bigint",
     ("station_id", "last_ts"),
-    Partitioning("day_kst", lambda: clock.local_date("last_ts")),
+    Partitioning("week_kst", lambda: clock.local_week("last_ts")),
 )
 
 
@@ -62,10 +62,10 @@ def merge_into_sessions(table: Table, messages: DataFrame, batch_id: int, gap: t
         F.timestamp_micros(F.unix_micros(F.min("ts_utc")) - margin).alias("earliest"),
         F.timestamp_micros(F.unix_micros(F.max("ts_utc")) + margin).alias("latest"),
     )
-    first_day = reach.agg(clock.local_date(F.min("earliest"))).first()[0]
-    if first_day is None:
+    first_week = reach.agg(clock.local_week(F.min("earliest"))).first()[0]
+    if first_week is None:
         return
-    recent = table.read().where(F.col("day_kst") >= first_day)
+    recent = table.read().where(F.col("week_kst") >= first_week)
     nearby = join_summary(recent, reach, "station_id").where("last_ts >= earliest AND first_ts <= latest")
     spans = nearby.select(*table.columns).unionByName(_pieces(messages, gap), allowMissingColumns=True)
     already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("n_messages")))
@@ -79,9 +79,9 @@ def merge_into_sessions(table: Table, messages: DataFrame, batch_id: int, gap: t
     )
     changed = scratch.keep(sessions.where("has_news").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     absorbed = changed.select("station_id", F.explode(F.array_append("absorbed", F.col("last_ts"))).alias("last_ts"))
-    days = table.partitions_of(absorbed)
-    kept = table.rows(days).join(absorbed, list(SESSIONS.key), "anti")
-    table.replace(kept.unionByName(changed.select(*table.columns)), days)
+    weeks = table.partitions_of(absorbed)
+    kept = table.rows(weeks).join(absorbed, list(SESSIONS.key), "anti")
+    table.replace(kept.unionByName(changed.select(*table.columns)), weeks)
 
 
 def track_loud_sessions(

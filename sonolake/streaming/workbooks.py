@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sonolake.functions import clock
-from sonolake.jobs.load import ENTRY_KEY, LoadOptions, accept_files, write_entries
-from sonolake.operators.merges import latest_rows
+from sonolake.jobs.load import LoadOptions, accept_files, write_day_rows
+from sonolake.operators.sheets import latest_day_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
 from sonolake.sources.table import Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
 
-DELIVERED_ENTRIES = TableSpec(
-    "delivered_entries",
-    "station_name string, d_kst date, hour_label int, modified_at timestamp, path string, "
-    "level decimal(6,2), night_level decimal(6,2)",
-    tuple(ENTRY_KEY),
+DELIVERED_DAYS = TableSpec(
+    "delivered_days",
+    "station_name string, d_kst date, modified_at timestamp, path string, labels array<int>, "
+    "hundredths array<int>, laeq_day decimal(6,2), laeq_night decimal(6,2)",
+    ("station_name", "d_kst"),
     Partitioning("month_kst", lambda: clock.month_start("d_kst")),
 )
 
@@ -27,17 +27,17 @@ def load_arriving_workbooks(
 ) -> StreamingQuery:
     """Load a stream of files. Where they share a key, the latest ``modified_at`` wins, then the greatest path.
 
-    Accepted entries are also appended to a table beside the store's own, with the file that they came from.
+    Accepted day rows are also appended to a table beside the store's own, with the file that they came from.
     Winners are chosen from there, so an older file that turns up late cannot undo a correction. There is no
     watermark, because a correction of any age is wanted.
     """
-    delivered = Table(store.spark, store.location, DELIVERED_ENTRIES)
+    delivered = Table(store.spark, store.location, DELIVERED_DAYS)
 
     def load(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        entries = accept_files(store, batch, scratch)
-        delivered.append(entries.join(batch.select("path", "modified_at"), "path"))
-        rivals = delivered.rows(delivered.partitions_of(entries)).join(entries, ENTRY_KEY, "semi")
-        winners = latest_rows(rivals, ENTRY_KEY, ["modified_at", "path"]).drop("modified_at", "path")
-        list(write_entries(store, scratch.keep(winners), scratch, options or LoadOptions()))
+        accepted = accept_files(store, batch, scratch)
+        delivered.append(accepted.join(batch.select("path", "modified_at"), "path"))
+        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, list(DELIVERED_DAYS.key), "semi")
+        latest = latest_day_rows(rivals, ["modified_at", "path"])
+        list(write_day_rows(store, latest, scratch, options or LoadOptions()))
 
     return for_each_batch(files, load, checkpoint, every)
