@@ -31,9 +31,15 @@ _MERGES = {
 }
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)
-    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -59,7 +65,7 @@ def _watch(store: Store, arguments: Namespace) -> None:
 
 def _feed(store: Store, arguments: Namespace) -> None:
     """Merge the live messages that have arrived in a folder of Parquet files since the last run."""
-    messages = read_feed(store.spark, arguments.folder)
+    messages = read_feed(store.spark, arguments.folder, max_lateness=arguments.max_lateness)
     upsert_feed(store, messages, arguments.checkpoint, arguments.every).awaitTermination()
 
 
@@ -82,6 +88,12 @@ def _request(store: Store, arguments: Namespace) -> None:
         _deliver(job(store, _read_input(store.spark, arguments.table, schemas.REQUESTS), scratch), arguments)
 
 
+def _compact(store: Store, arguments: Namespace) -> None:
+    """Sort the readings and levels by station and time again, after large merges have scattered them."""
+    for table in (store.readings, store.hourly, store.daily):
+        table.compact(arguments.month)
+
+
 def _audit(store: Store, arguments: Namespace) -> None:
     """Count the violations of the store's integrity rules."""
     _deliver(integrity.constraint_audit(store.snapshot().by_name()), arguments)
@@ -124,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("folder", help="folder of .xlsx files")
     added.add_argument("--refresh-all", action="store_true", help="recompute all hours, not only those loaded")
 
-    for added in (command("watch", _watch), command("feed", _feed)):
+    watch, feed = command("watch", _watch), command("feed", _feed)
+    feed.add_argument("--max-lateness", help="bound the state by ignoring older messages, such as '90 days'")
+    for added in (watch, feed):
         added.add_argument("folder", help="folder in which files arrive")
         added.add_argument("checkpoint", help="folder in which the stream keeps its progress")
         added.add_argument("--every", help="keep running and look again at this interval, such as '5 minutes'")
@@ -141,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("kind", choices=("retire", "rekey"))
     added.add_argument("table")
 
+    added = command("compact", _compact)
+    added.add_argument("--month", action="append", type=_month, help="only this month, as yyyy-MM; may be repeated")
+
     command("audit", _audit, has_result=True)
 
     added = command("peaks", _peaks, has_result=True)

@@ -13,10 +13,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.acoustics import READING_TYPE, from_hundredths
-from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
+from sonolake.concurrency import together
+from sonolake.functions.clock import LOCAL_ZONE
 from sonolake.jobs import stations, upserts
 from sonolake.operators import merges, registry, sheet_checks, sheets
+from sonolake.operators.day_rows import latest_day_rows
 from sonolake.operators.joins import resolve_station_ids
 from sonolake.operators.numbering import number_rows
 from sonolake.scratch import Scratch
@@ -26,6 +27,8 @@ from sonolake.sources.store import Store
 FILES_LOG = "loaded_files"
 SHEETS_LOG = "loaded_sheets"
 
+STATION_DATE = ["station_name", "d_kst"]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -46,24 +49,29 @@ def accept_files(store: Store, files: DataFrame, scratch: Scratch) -> DataFrame:
     decoded = scratch.keep(workbooks.decode_workbooks(files))
     sheet_rows = workbooks.sheet_rows(decoded)
     day_rows = scratch.keep(sheets.parse_sheets(sheet_rows))
-    store.log(SHEETS_LOG, sheet_checks.sheet_counts(sheet_rows, day_rows))
-    verdicts = sheet_checks.file_verdicts(workbooks.file_outcomes(decoded), day_rows)
-    verdicts = store.log(FILES_LOG, verdicts.withColumn("status", F.expr("if(error IS NULL, status, 'unreadable')")))
+
+    def judge_files() -> DataFrame:
+        judged = sheet_checks.file_verdicts(workbooks.file_outcomes(decoded), day_rows)
+        return store.log(FILES_LOG, judged.withColumn("status", F.expr("if(error IS NULL, status, 'unreadable')")))
+
+    def count_sheets() -> None:
+        store.log(SHEETS_LOG, sheet_checks.with_file_counts(sheet_checks.sheet_counts(sheet_rows, day_rows)))
+
+    verdicts, _ = together(store.spark, judge_files, count_sheets)
     return day_rows.join(verdicts.where("status != 'ok'").select("path"), "path", "anti")
 
 
 def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
     """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
     as_of = options.as_of or datetime.now(UTC)
-    days = number_rows(latest, ["station_name", "d_kst"], "day_no", scratch)
+    days = number_rows(latest, STATION_DATE, "day_no", scratch)
     if options.coordinates is not None:
         stations.update_coordinates(store, options.coordinates, scratch)
-    stations.register_stations(store, registry.station_names(days), scratch)
+    stations.register_stations(store, registry.station_names(days), scratch, skip_orphans=True)
     yield store.stations.spec.name
 
     days = resolve_station_ids(days, store.stations.rows())
-    readings = _as_readings(days, upserts.last_reading_id(store), options.zone)
-    store.readings.upsert(readings, retain=["reading_id"])
+    readings = upserts.merge_day_rows(store, days, options.zone)
     yield store.readings.spec.name
 
     if options.refresh_all:
@@ -72,27 +80,15 @@ def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: L
         upserts.refresh_touched_hours(store, readings, as_of, options.zone)
     yield store.hourly.spec.name
 
-    upserts.merge_day_night(store, days.where(F.col("laeq_day").isNotNull()), as_of)
+    pairs = days.where(F.col("laeq_day").isNotNull())
+    store.daily.upsert(merges.with_audit_times(pairs, as_of), retain=["created_at"])
     yield store.daily.spec.name
 
 
-def _as_readings(days: DataFrame, last_id: int, zone: str) -> DataFrame:
-    """A reading for each filled slot. Every numbered day has 24 ids set aside, so ids ascend with time."""
-    slots = days.select("station_id", "d_kst", "day_no", F.posexplode("slots").alias("slot", "hundredths")).dropna()
-    labelled = slots.withColumns(
-        {
-            "hour_label": F.col("slot") + 1,
-            "db_level": from_hundredths("hundredths", READING_TYPE),
-            "reading_id": (F.col("day_no") - 1) * len(HOUR_LABELS) + F.col("slot") + (last_id + 1),
-        }
-    )
-    return merges.labelled_readings(labelled, zone)
-
-
 def load_steps(store: Store, files: DataFrame, options: LoadOptions | None = None) -> Iterator[str]:
     """Load files one table at a time, yielding its name. Where files share a key, the greatest path wins."""
     with Scratch(store.spark) as scratch:
-        latest = sheets.latest_day_rows(accept_files(store, files, scratch), ["path"])
+        latest = latest_day_rows(accept_files(store, files, scratch), STATION_DATE, ["path"])
         yield from write_day_rows(store, latest, scratch, options or LoadOptions())
 
 

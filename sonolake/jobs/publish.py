@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.concurrency import together
 from sonolake.functions import clock
 from sonolake.operators import layers, reports
 from sonolake.sinks.output import write_output
@@ -22,25 +25,32 @@ def export_reports(
         reports.daily_report(tables.daily),
         reports.peaks_report(tables.hourly),
     )
-    return {report.name: write_report(report, tables.stations, folder, file_format, page_rows) for report in wanted}
+    writes = {
+        report.name: partial(write_report, report, tables.stations, folder, file_format, page_rows) for report in wanted
+    }
+    return dict(zip(writes, together(tables.stations.sparkSession, *writes.values()), strict=True))
 
 
 def export_monthly_grids(tables: Snapshot, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write the wide grids with a subfolder per month, and return them as written."""
     grids = reports.monthly_grids(tables.stations, tables.hourly, tables.daily)
-    by_month = grids.withColumn("month", clock.month_start("d_kst")).sortWithinPartitions("month", "station_id", "d_kst")
+    by_month = grids.withColumn("month", clock.month_start("d_kst")).sortWithinPartitions("station_id", "d_kst")
     return write_output(by_month, folder, "monthly_grids", file_format, split_by="month").drop("month")
 
 
 def export_map_layers(tables: Snapshot, folder: str) -> DataFrame:
     """Write the markers, heat points and centre as JSON, and return all three side by side for every station."""
     markers = layers.station_markers(layers.station_summary(tables.stations, tables.daily))
-    write_output(markers.where(layers.has_point()), folder, "markers", "json")
-    write_output(layers.heat_points(markers), folder, "heat", "json")
-    center = write_output(layers.network_center(tables.stations), folder, "center", "json").first().asDict()
+    wanted = {
+        "markers": markers.where(layers.has_point()),
+        "heat": layers.heat_points(markers),
+        "center": layers.network_center(tables.stations),
+    }
+    writes = (partial(write_output, layer, folder, name, "json") for name, layer in wanted.items())
+    *_, center = together(markers.sparkSession, *writes)
     return markers.withColumns(
         {
             "heat_weight": F.when(layers.has_point(), 1),
-            **{name: F.lit(degrees).cast("double") for name, degrees in center.items()},
+            **{name: F.lit(degrees).cast("double") for name, degrees in center.first().asDict().items()},
         }
     )

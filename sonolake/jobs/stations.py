@@ -9,14 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.concurrency import together
 from sonolake.operators import registry
+from sonolake.operators.joins import union_all
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
 
 
-def register_stations(store: Store, names: DataFrame, scratch: Scratch) -> DataFrame:
-    """Register those of the distinct ``names`` that are new, and return their registry rows."""
-    added = registry.new_stations(store.stations.rows(), names, scratch)
+def register_stations(store: Store, names: DataFrame, scratch: Scratch, skip_orphans: bool = False) -> DataFrame:
+    """Register those of the distinct ``names`` that are new, and return their registry rows.
+
+    Their ids follow the greatest in the registry. With ``skip_orphans`` they follow the greatest in any table,
+    so that a new station cannot inherit rows whose own station is missing.
+    """
+    tables = store.tables if skip_orphans else [store.stations]
+    used = union_all(table.greatest("station_id") for table in tables).dropna().collect()
+    last_id = max((row.station_id for row in used), default=0)
+    added = registry.new_stations(store.stations.rows(), names, last_id, scratch)
     store.stations.append(added)
     return added
 
@@ -32,8 +41,8 @@ def retire_stations(store: Store, requests: DataFrame, scratch: Scratch) -> Data
     """Remove the requested stations that have no readings, with their levels, and return every outcome."""
     outcomes = scratch.keep(registry.judge_retirements(requests, *store.snapshot()))
     retired = outcomes.where(F.col("outcome") == "retired").select("station_id")
-    for table in (store.hourly, store.daily, store.stations):
-        table.remove(retired)
+    together(store.spark, lambda: store.hourly.remove(retired), lambda: store.daily.remove(retired))
+    store.stations.remove(retired)
     return outcomes
 
 

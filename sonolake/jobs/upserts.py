@@ -9,32 +9,40 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.operators import levels, merges
+from sonolake.operators import day_rows, levels, merges
 from sonolake.operators.numbering import number_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
+from sonolake.sources.table import Table
 
 REFUSED_PATHS_LOG = "refused_paths"
 
+_DATE = ["station_id", "d_kst"]
 
-def last_reading_id(store: Store) -> int:
-    return store.readings.rows().agg(F.max("reading_id")).first()[0] or 0
 
+def _last_reading_id(store: Store) -> int:
+    return store.readings.greatest("reading_id").first()[0] or 0
 
-def merge_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> DataFrame:
-    """Upsert one reading per station and instant, and return them with the ids that they were offered.
+
+def merge_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> None:
+    """Upsert one reading per station and instant.
 
     Ids follow the greatest stored one, by station and time. A reading that replaces another takes over its
     id instead, which leaves a gap.
     """
-    numbered = number_rows(incoming, store.readings.spec.key, "reading_id", scratch, after=last_reading_id(store))
+    numbered = number_rows(incoming, store.readings.spec.key, "reading_id", scratch, after=_last_reading_id(store))
     store.readings.upsert(numbered, retain=["reading_id"])
-    return numbered
 
 
-def merge_day_night(store: Store, pairs: DataFrame, as_of: datetime | None = None) -> None:
-    """Upsert one day and night pair per station and date."""
-    store.daily.upsert(merges.with_audit_times(pairs, as_of), retain=["created_at"])
+def merge_day_rows(store: Store, days: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Like ``merge_readings`` for day rows numbered as ``day_no``; returns the readings with the ids offered."""
+    readings = day_rows.as_readings(days, _last_reading_id(store), zone)
+    store.readings.upsert(readings, retain=["reading_id"])
+    return readings
+
+
+def _with_hour(readings: DataFrame, zone: str) -> DataFrame:
+    return readings.withColumn("ts_hour_kst", clock.local_hour_start("ts_utc", zone))
 
 
 def refresh_hourly(
@@ -49,7 +57,8 @@ def refresh_hourly(
     A bound inside an hour gives that hour a partial level. Hours without readings stay as they are.
     """
     readings = levels.readings_in_range(store.readings.read(), from_utc, to_utc)
-    store.hourly.upsert(merges.with_audit_times(levels.hourly_laeq(readings, zone), as_of), retain=["created_at"])
+    fresh = merges.with_audit_times(levels.hourly_laeq(readings, zone), as_of)
+    store.hourly.upsert(fresh, retain=["created_at"], keys=_with_hour(readings, zone))
 
 
 def refresh_touched_hours(
@@ -59,38 +68,45 @@ def refresh_touched_hours(
 
     Only the months of readings that these hours reach into are opened.
     """
-    touched = changed.select("station_id", clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst"))
-    hour = F.expr("INTERVAL 1 HOUR")
-    reach = (clock.source_month(F.col("ts_utc") - hour), clock.source_month(F.col("ts_utc") + hour))
-    months = changed.select(clock.local_month("ts_utc", zone), *reach).distinct().collect()
-    readings = store.readings.rows({month for row in months for month in row[1:]})
-    fresh = levels.hourly_laeq(readings, zone).join(touched, touched.columns, "semi")
-    store.hourly.upsert(merges.with_audit_times(fresh, as_of), ["created_at"], {row[0] for row in months})
+    reach = changed.selectExpr("explode(array(ts_utc - INTERVAL 1 HOUR, ts_utc + INTERVAL 1 HOUR)) AS ts_utc")
+    fresh = levels.touched_hourly_laeq(store.readings.rows(store.readings.partitions_of(reach)), changed, zone)
+    touched = _with_hour(changed, zone).select(*store.hourly.spec.key)
+    store.hourly.upsert(merges.with_audit_times(fresh, as_of), retain=["created_at"], keys=touched)
     return touched
 
 
-def _winning_rows(store: Store, staged: DataFrame, table_name: str, scratch: Scratch) -> DataFrame:
-    """One staged row per key. A file that repeats a key is refused whole; otherwise the greatest path wins."""
-    usable = merges.usable_rows(staged, store.stations.rows())
-    refused = store.log(REFUSED_PATHS_LOG, merges.paths_with_repeats(usable).withColumn("table_name", F.lit(table_name)))
-    accepted = usable.join(refused.select("path"), "path", "anti")
-    return merges.latest_rows(accepted, merges.staged_key(accepted), ["path"]).drop("path")
+def _without_refused(store: Store, table: Table, by_date: DataFrame, scratch: Scratch) -> DataFrame:
+    """Drop, and log, every file that repeats a key."""
+    by_date = scratch.keep(by_date)
+    refused = merges.paths_with_repeats(by_date).withColumn("table_name", F.lit(table.spec.name))
+    return by_date.join(store.log(REFUSED_PATHS_LOG, refused), "path", "anti").drop("n_repeated")
 
 
-def upsert_readings(store: Store, staged: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Merge staged readings by name, date and hour label, and return those merged as ``merge_readings`` does."""
-    winners = _winning_rows(store, staged, store.readings.spec.name, scratch)
-    return merge_readings(store, merges.labelled_readings(winners, zone), scratch)
+def _winning_days(store: Store, table: Table, staged: DataFrame, level: str, scratch: Scratch) -> DataFrame:
+    by_date = day_rows.pivot_hours(merges.usable_rows(staged, store.stations.rows()), ["path", *_DATE], level)
+    return day_rows.latest_day_rows(_without_refused(store, table, by_date, scratch), _DATE, ["path"])
 
 
-def upsert_day_night(store: Store, staged: DataFrame, scratch: Scratch, as_of: datetime | None = None) -> None:
-    """Merge the publisher's staged daily levels. A row that lacks either level changes nothing."""
-    merge_day_night(store, _winning_rows(store, staged, store.daily.spec.name, scratch), as_of)
+def upsert_readings(store: Store, staged: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Merge staged readings by name, date and hour label, and return them as ``merge_day_rows`` does.
+
+    A file that repeats a key is refused whole. Among the other files the greatest path wins.
+    """
+    days = _winning_days(store, store.readings, staged, "db_level", scratch)
+    return merge_day_rows(store, number_rows(days, _DATE, "day_no", scratch), zone)
 
 
 def upsert_hourly_levels(store: Store, staged: DataFrame, scratch: Scratch, as_of: datetime | None = None) -> None:
-    """Merge staged ready-made hourly levels. They have no sample count, so a stored count is kept."""
-    hours = _winning_rows(store, staged, store.hourly.spec.name, scratch).withColumns(
-        {"ts_hour_kst": clock.label_to_wall_clock("d_kst", "hour_label"), "n_samples": F.lit(None).cast("int")}
-    )
+    """Merge staged ready-made hourly levels by the same rules. A stored sample count is kept."""
+    hours = day_rows.as_hourly_levels(scratch.keep(_winning_days(store, store.hourly, staged, "laeq", scratch)))
     store.hourly.upsert(merges.with_audit_times(hours, as_of), retain=["n_samples", "created_at"])
+
+
+def upsert_day_night(store: Store, staged: DataFrame, scratch: Scratch, as_of: datetime | None = None) -> None:
+    """Merge the publisher's staged daily levels by the same rules. A row that lacks either level changes nothing."""
+    by_date = merges.usable_rows(staged, store.stations.rows()).groupBy("path", *_DATE).agg(
+        *(F.max(level).alias(level) for level in ("laeq_day", "laeq_night")), F.expr("int(count(*) > 1) AS n_repeated")
+    )
+    accepted = _without_refused(store, store.daily, by_date, scratch)
+    winners = merges.with_audit_times(merges.latest_rows(accepted, _DATE, ["path"]), as_of)
+    store.daily.upsert(winners, retain=["created_at"], keys=accepted)

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.operators.levels import hour_of_day_levels
+from sonolake.functions.acoustics import energy_mean
+from sonolake.functions.clock import LOCAL_ZONE, local_clock_hour
 from sonolake.scratch import Scratch
 
 _RESTARTS = 3
@@ -25,11 +25,12 @@ class Clustering(NamedTuple):
 
 def day_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """For each station with readings at all clock hours, its 24 levels less their mean, as ``profile``."""
-    levels = F.sort_array(F.collect_list(F.struct("hour_local", "leq_by_hour")))["leq_by_hour"]
+    levels = F.sort_array(F.collect_list(F.struct("hour", "leq")))["leq"]
     return (
-        hour_of_day_levels(readings, zone)
+        readings.groupBy("station_id", local_clock_hour("ts_utc", zone).alias("hour"))
+        .agg(energy_mean("db_level").alias("leq"))
         .groupBy("station_id")
-        .agg(levels.alias("levels"), F.avg("leq_by_hour").alias("mean"))
+        .agg(levels.alias("levels"), F.avg("leq").alias("mean"))
         .where(F.size("levels") == 24)
         .selectExpr("station_id", "transform(levels, level -> level - mean) AS profile")
     )

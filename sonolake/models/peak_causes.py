@@ -75,9 +75,11 @@ def peak_evidence(
     )
     around = F.expr("explode(array(ts_hour_kst - INTERVAL 1 HOUR, ts_hour_kst + INTERVAL 1 HOUR))")
     own = peaks.select(*_HOUR, "laeq", F.col("station_id").alias("witness"), around.alias("witness_hour"))
-    next_door = peaks.join(nearest_stations(stations), "station_id").select(*_HOUR, "laeq", "neighbour_id", "ts_hour_kst")
+    next_door = peaks.join(nearest_stations(stations), "station_id").selectExpr(
+        *_HOUR, "laeq", "neighbour_id AS witness", "ts_hour_kst AS witness_hour"
+    )
     heard = hours.selectExpr("station_id AS witness", "ts_hour_kst AS witness_hour", "laeq AS heard_laeq", "excess")
-    context = own.union(next_door).join(heard, ["witness", "witness_hour"]).groupBy(*_HOUR).agg(
+    context = own.unionByName(next_door).join(heard, ["witness", "witness_hour"]).groupBy(*_HOUR).agg(
         F.expr("max(if(witness = station_id, excess, NULL)) AS adjacent_excess"),
         F.expr("max(if(witness != station_id, excess, NULL)) AS neighbour_excess"),
         F.expr("count_if(witness = station_id AND heard_laeq = laeq) AS n_repeats"),

@@ -1,7 +1,7 @@
 """Joins to the station registry and to other per-key tables.
 
-Nothing here forces a broadcast, because the registry grows with the network. Spark broadcasts a side whose
-measured size is under its threshold; otherwise it shuffles, and adaptive execution splits the hot keys.
+The registry grows with the network, so its broadcast is never forced. Spark broadcasts a side whose measured
+size is under its threshold; otherwise it shuffles, and adaptive execution splits the hot keys.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
@@ -44,34 +44,75 @@ def readings_in_range(
     return selected if by_month else selected.withColumn("src_month", clock.source_month("ts_utc"))
 
 
-def hourly_laeq(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The count and the rounded equivalent level of each station's readings in each local hour."""
-    return readings.groupBy("station_id", clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst")).agg(
-        F.count("*").cast("int").alias("n_samples"),
-        rounded_level(energy_mean("db_level")).alias("laeq"),
+def hours_by_date(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per station and local date; ``hours`` has the count ``n`` and total ``energy`` of each clock hour.
+
+    Most stations report once an hour, so grouping by hour would combine nothing before the shuffle.
+    """
+    timed = readings.select(
+        "station_id",
+        clock.local_date("ts_utc", zone).alias("d_kst"),
+        clock.local_clock_hour("ts_utc", zone).alias("hour"),
+        energy("db_level").alias("energy"),
     )
+    hours = ", ".join(
+        f"struct(count(*) FILTER (WHERE hour = {hour}) AS n, sum(energy) FILTER (WHERE hour = {hour}) AS energy)"
+        for hour in range(24)
+    )
+    return timed.groupBy("station_id", "d_kst").agg(F.expr(f"array({hours}) AS hours"))
 
 
-def monthly_leq(readings: DataFrame, stations: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The equivalent level per station name and month. Months are UTC months unless ``zone`` says otherwise."""
-    by_id = readings.groupBy("station_id", clock.local_month("ts_utc", zone).alias("month_start")).agg(
-        energy_mean("db_level").alias("leq_month")
+def level_of_hour(hour: Column) -> Column:
+    """The rounded equivalent level of one of the ``hours``; null if it has no readings."""
+    return rounded_level(decibels(hour["energy"] / F.greatest(hour["n"], F.lit(1))))
+
+
+def _as_hourly(dates: DataFrame, wanted: Column) -> DataFrame:
+    hours = dates.select("*", F.posexplode("hours").alias("clock_hour", "hour"))
+    return hours.where(wanted & (F.col("hour.n") > 0)).select(
+        "station_id",
+        clock.label_to_wall_clock("d_kst", F.col("clock_hour") + 1).alias("ts_hour_kst"),
+        F.col("hour.n").cast("int").alias("n_samples"),
+        level_of_hour(F.col("hour")).alias("laeq"),
     )
-    named = attach_station_names(by_id, stations)
-    return named.select("name", "month_start", "leq_month").orderBy("name", "month_start")
 
 
-def hour_of_day_levels(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The equivalent level per station id and local clock hour, over all dates."""
-    return readings.groupBy("station_id", clock.local_clock_hour("ts_utc", zone).alias("hour_local")).agg(
-        energy_mean("db_level").alias("leq_by_hour")
+def hourly_laeq(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The count and the rounded equivalent level of each station's readings in each local hour."""
+    return _as_hourly(hours_by_date(readings, zone), F.lit(True))
+
+
+def reported_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per station and local date; ``hour_mask`` has a bit set for each clock hour with a reading."""
+    hour_bit = F.call_function("shiftleft", F.lit(1), clock.local_clock_hour("ts_utc", zone))
+    by_date = readings.groupBy("station_id", clock.local_date("ts_utc", zone).alias("d_kst"))
+    return by_date.agg(F.bit_or(hour_bit).alias("hour_mask"))
+
+
+def touched_hourly_laeq(readings: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Like ``hourly_laeq``, for only the hours in which a ``changed`` reading lies."""
+    dates = hours_by_date(readings, zone).join(reported_hours(changed, zone), ["station_id", "d_kst"])
+    return _as_hourly(dates, F.getbit("hour_mask", "clock_hour") == 1)
+
+
+def _leq_by_name(readings: DataFrame, stations: DataFrame, period: Column, name: str) -> DataFrame:
+    """The level per station name and period, in that order. Readings are summed by id before the join."""
+    by_id = readings.groupBy("station_id", period).agg(
+        F.sum(energy("db_level")).alias("energy"), F.count("db_level").alias("n")
     )
+    key = ["name", by_id.columns[1]]
+    named = attach_station_names(by_id, stations).groupBy(*key)
+    return named.agg(decibels(F.sum("energy") / F.sum("n")).alias(name)).orderBy(*key)
+
+
+def monthly_leq(readings: DataFrame, stations: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The equivalent level per station name and month. Months are UTC months unless ``zone`` says otherwise."""
+    return _leq_by_name(readings, stations, clock.local_month("ts_utc", zone).alias("month_start"), "leq_month")
 
 
 def hour_of_day_leq(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each registered station's daily profile, by name."""
-    named = attach_station_names(hour_of_day_levels(readings, zone), stations)
-    return named.select("name", "hour_local", "leq_by_hour").orderBy("name", "hour_local")
+    """The equivalent level per station name and local clock hour, over all dates."""
+    return _leq_by_name(readings, stations, clock.local_clock_hour("ts_utc", zone).alias("hour_local"), "leq_by_hour")
 
 
 def daily_levels(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

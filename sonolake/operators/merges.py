@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
-from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
+from sonolake.functions.clock import HOUR_LABELS
 from sonolake.operators.joins import resolve_station_ids
 
 
@@ -32,6 +32,17 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], retai
     return old.join(new, list(key), "full").selectExpr(*map(merged, stored.columns))
 
 
+def merge_few_rows(stored: DataFrame, incoming: DataFrame, keys: DataFrame, retain: Sequence[str] = ()) -> DataFrame:
+    """Like ``merge_rows``, where the caller has counted that the incoming ``keys`` are few enough to broadcast.
+
+    Only the stored rows whose key hashes like one of them are shuffled; all others pass straight through.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+    hashes, may_match = F.broadcast(keys.select(key_hash.alias("key_hash"))), key_hash == F.col("key_hash")
+    merged = merge_rows(stored.join(hashes, may_match, "semi"), incoming, keys.columns, retain)
+    return merged.unionByName(stored.join(hashes, may_match, "anti"))
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key the row with the greatest version.
 
@@ -43,11 +54,6 @@ def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     return latest.select(*key, "latest.*")
 
 
-def staged_key(staged: DataFrame) -> list[str]:
-    """What a staged row is about: a station and a date, and an hour label if its table has one."""
-    return [name for name in ("station_id", "d_kst", "hour_label") if name in staged.columns]
-
-
 def complete_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that have every value and, if their table has hour labels, a valid one."""
     filled = staged.dropna()
@@ -61,28 +67,11 @@ def usable_rows(staged: DataFrame, stations: DataFrame) -> DataFrame:
     return resolve_station_ids(complete_rows(staged), stations).drop("station_name")
 
 
-def paths_with_repeats(usable: DataFrame) -> DataFrame:
-    """The files that state a key more than once, with the number of such keys.
-
-    A counter per hour label lets a station's whole date cross the shuffle as one row instead of 24.
-    """
-    if "hour_label" in usable.columns:
-        repeated = F.expr(" + ".join(f"int(count_if(hour_label = {label}) > 1)" for label in HOUR_LABELS))
-    else:
-        repeated = (F.count("*") > 1).cast("int")
-    by_date = usable.groupBy("path", "station_id", "d_kst").agg(repeated.alias("n_repeated"))
+def paths_with_repeats(by_date: DataFrame) -> DataFrame:
+    """The files that state a key more than once, given the ``n_repeated`` of each of their stations' dates."""
     return by_date.where("n_repeated > 0").groupBy("path").agg(F.sum("n_repeated").alias("n_repeated_keys"))
 
 
-def labelled_readings(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Replace the local date and the hour label by the instant and the part of day, as the store keeps them."""
-    timed = {
-        "ts_utc": clock.local_to_utc("d_kst", "hour_label", zone),
-        "part_of_day": clock.part_of_day(F.col("hour_label") - 1),
-    }
-    return rows.withColumns(timed).drop("d_kst", "hour_label")
-
-
 def with_audit_times(rows: DataFrame, as_of: datetime | None) -> DataFrame:
     """Stamp rows as created and updated at ``as_of``, by default now."""
     stamp = clock.wall_clock_literal(clock.in_utc(as_of or datetime.now(UTC)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import geo
@@ -97,7 +97,8 @@ def chained_groups(points: DataFrame, radius_m: float, scratch: Scratch) -> Data
     members = scratch.keep(join_summary(celled, cells, CELL).drop(*CELL))
 
     near = _within(_join_near(members, members.where("NOT is_crowded"), chord + _SLACK_M), radius_m)
-    links = [near.select("node", "other_node"), *_links_between_crowds(members.where("is_crowded"), side, chord, scratch)]
+    crowds = members.where("is_crowded")
+    links = [near.select("node", "other_node"), *_links_between_crowds(crowds, side, chord, scratch)]
     edges = union_all(links).where("node != other_node")
     edges = edges.selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b").distinct()
     labelled = members.join(connected_components(edges, scratch), "node", "left")

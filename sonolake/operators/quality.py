@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
-from sonolake.functions.clock import LOCAL_ZONE
+from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
 from sonolake.operators import levels
+from sonolake.operators.integrity import has_null
 from sonolake.operators.merges import complete_rows
+from sonolake.operators.numbering import number_rows_within
+from sonolake.scratch import Scratch
+
+_READING = ["station_name", "d_kst", "hour_label"]
 
 
 def reconcile_daily_levels(
@@ -38,16 +43,20 @@ def reconcile_daily_levels(
 
 def hourly_rollup_drift(hourly: DataFrame, readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per station and date, how many stored hours are missing, without readings, current or stale."""
-    fresh = levels.hourly_laeq(readings, zone).withColumnsRenamed({"n_samples": "fresh_n", "laeq": "fresh_laeq"})
-    paired = hourly.withColumn("is_stored", F.lit(True)).join(fresh, ["station_id", "ts_hour_kst"], "full")
-    stored, backed = F.col("is_stored").isNotNull(), F.col("fresh_n").isNotNull()
-    same = F.expr("laeq <=> fresh_laeq AND n_samples <=> fresh_n")
-    return paired.groupBy("station_id", F.to_date("ts_hour_kst").alias("d_kst")).agg(
-        F.count_if(~stored).alias("n_missing"),
-        F.count_if(~backed).alias("n_unbacked"),
-        F.count_if(stored & backed & same).alias("n_current"),
-        F.count_if(stored & backed & ~same).alias("n_stale"),
-        F.expr("max(abs(laeq - fresh_laeq))").alias("max_abs_diff"),
+    key = ["station_id", "d_kst"]
+    fresh = levels.hours_by_date(readings, zone).withColumn("n_hours", F.expr("size(array_remove(hours.n, 0))"))
+    paired = hourly.withColumn("d_kst", F.to_date("ts_hour_kst")).join(fresh, key, "full")
+    on_the_hour = clock.wall_clock_micros("ts_hour_kst") % clock.MICROS_PER_HOUR == 0
+    compared = paired.withColumn("hour", F.when(on_the_hour, F.get("hours", F.hour("ts_hour_kst")))).withColumns(
+        {"is_backed": F.col("hour.n") > 0, "diff": F.abs(F.col("laeq") - levels.level_of_hour(F.col("hour")))}
+    )
+    n_backed, n_current = F.count_if("is_backed"), F.expr("count_if(diff = 0 AND is_backed AND n_samples = hour.n)")
+    return compared.groupBy(*key).agg(
+        (F.greatest(F.max("n_hours"), F.lit(0)) - n_backed).alias("n_missing"),
+        (F.count("ts_hour_kst") - n_backed).alias("n_unbacked"),
+        n_current.alias("n_current"),
+        (n_backed - n_current).alias("n_stale"),
+        F.max("diff").alias("max_abs_diff"),
     )
 
 
@@ -56,11 +65,8 @@ def station_coverage(stations: DataFrame, readings: DataFrame, zone: str = LOCAL
 
     A date's hours are a 24-bit mask, so distinct hours are counted without a shuffle of their own.
     """
-    hour_bit = F.call_function("shiftleft", F.lit(1), clock.local_clock_hour("ts_utc", zone))
-    days = readings.groupBy("station_id", clock.local_date("ts_utc", zone).alias("date")).agg(
-        F.bit_count(F.bit_or(hour_bit)).alias("n_hours")
-    )
-    reported = days.groupBy("station_id", clock.month_start("date").alias("month_start")).agg(
+    days = levels.reported_hours(readings, zone).withColumn("n_hours", F.bit_count("hour_mask"))
+    reported = days.groupBy("station_id", clock.month_start("d_kst").alias("month_start")).agg(
         F.sum("n_hours").alias("n_hours"), F.count_if(F.col("n_hours") == 24).alias("n_full_days")
     )
     months = readings.select(clock.local_month("ts_utc", zone).alias("month")).distinct().agg(F.collect_list("month"))
@@ -71,21 +77,62 @@ def station_coverage(stations: DataFrame, readings: DataFrame, zone: str = LOCAL
     return covered.withColumn("coverage", F.expr("n_hours / (24 * day(last_day(month_start)))"))
 
 
-def correction_history(staged: DataFrame) -> DataFrame:
+def staged_row_outcomes(staged: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per file, how many staged rows a merge can use, and how many it drops without a word for each reason.
+
+    A row counts under the first that applies: a missing value, an hour label out of range, an unknown name.
+    """
+    has_label = F.col("hour_label").isin(*HOUR_LABELS) if "hour_label" in staged.columns else F.lit(True)
+    is_filled = ~has_null(*staged.columns)
+    by_name = staged.groupBy("path", "station_name").agg(
+        F.count_if(~is_filled).alias("missing"),
+        F.count_if(is_filled & ~has_label).alias("mislabelled"),
+        F.count_if(is_filled & has_label).alias("complete"),
+    )
+    matched = by_name.join(stations, F.col("station_name") == F.col("name"), "left")
+    return matched.groupBy("path").agg(
+        F.expr("sum(if(name IS NULL, 0, complete)) AS n_usable"),
+        F.sum("missing").alias("n_missing_value"),
+        F.sum("mislabelled").alias("n_bad_hour_label"),
+        F.expr("sum(if(name IS NULL, complete, 0)) AS n_unknown_station"),
+    )
+
+
+def correction_history(staged: DataFrame, scratch: Scratch, rows_per_window: int = 100_000) -> DataFrame:
     """Each staged reading whose level differs from the one in the file before it, in order of path.
 
-    A file that holds a reading several times counts with its highest level. A window then holds one row for
-    each file that states one hour of one station.
+    A file that holds a reading several times counts with its highest level. A station's date that was
+    delivered so often that it has more than ``rows_per_window`` rows is numbered across tasks instead.
     """
-    key = ["station_name", "d_kst", "hour_label"]
-    versions = complete_rows(staged).groupBy(*key, "path").agg(F.max("db_level").alias("db_level"))
-    in_order = Window.partitionBy(*key).orderBy("path")
-    history = versions.select(
-        *key,
+    rows, date = complete_rows(staged), _READING[:2]
+    crowded = scratch.keep(rows.groupBy(*date).count().where(F.col("count") > rows_per_window))
+    if crowded.isEmpty():
+        history = _history_by_window(rows)
+    else:
+        history = _history_by_window(rows.join(crowded, date, "anti"))
+        history = history.unionByName(_history_by_join(rows.join(crowded, date, "semi"), scratch))
+    return history.where("db_level != previous_level")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_READING, "path").agg(F.max("db_level").alias("db_level"))
+
+
+def _history_by_window(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_READING).orderBy("path")
+    return _versions(rows.repartition(*_READING)).select(
+        *_READING,
         "path",
         F.row_number().over(in_order).alias("version_no"),
         "db_level",
         F.lag("path").over(in_order).alias("previous_path"),
         F.lag("db_level").over(in_order).alias("previous_level"),
     )
-    return history.where("db_level != previous_level")
+
+
+def _history_by_join(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    numbered = number_rows_within(_versions(rows), _READING, ["path"], "version_no", scratch)
+    before = numbered.selectExpr(
+        *_READING, "version_no + 1 AS version_no", "path AS previous_path", "db_level AS previous_level"
+    )
+    return numbered.join(before, [*_READING, "version_no"]).withColumn("version_no", F.col("version_no").cast("int"))

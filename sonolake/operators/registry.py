@@ -18,12 +18,11 @@ def station_names(*deliveries: DataFrame) -> DataFrame:
     return union_all(rows.select(F.col("station_name").alias("name")) for rows in deliveries).dropna().distinct()
 
 
-def new_stations(stations: DataFrame, names: DataFrame, scratch: Scratch) -> DataFrame:
+def new_stations(stations: DataFrame, names: DataFrame, last_id: int, scratch: Scratch) -> DataFrame:
     """Registry rows for the distinct ``names`` that have none.
 
-    They stand on the placeholder point, and their ids follow the greatest stored one in order of name.
+    They stand on the placeholder point, and their ids follow ``last_id`` in order of name.
     """
-    last_id = stations.agg(F.max("station_id")).first()[0] or 0
     unseen = names.join(stations.select("name"), "name", "anti")
     numbered = number_rows(unseen, ["name"], "station_id", scratch, after=last_id)
     return numbered.select("station_id", "name", geo.placeholder_point().alias("geom"))

@@ -46,10 +46,14 @@ def peaks_report(hourly: DataFrame) -> Report:
 
 
 def monthly_grids(stations: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """The publisher's wide layout: a row per registered station and date, ``h01`` to ``h24``, day and night."""
-    key = ["station_id", "d_kst"]
-    timed = hourly.withColumns({"d_kst": F.to_date("ts_hour_kst"), "label": F.hour("ts_hour_kst") + 1})
-    hour_columns = {f"h{label:02}": f"min_by(laeq, if(label = {label}, ts_hour_kst, NULL))" for label in HOUR_LABELS}
-    wide = timed.groupBy(*key).agg(*(F.expr(f"{earliest} AS {name}") for name, earliest in hour_columns.items()))
-    named = attach_station_names(wide.join(daily, key, "full"), stations)
-    return named.select(*key, "name", *hour_columns, "laeq_day", "laeq_night")
+    """The publisher's wide layout: a row per registered station and date, ``h01`` to ``h24``, day and night.
+
+    Should an hour hold several rows, the earliest counts.
+    """
+    key, pair = ["station_id", "d_kst"], ["laeq_day", "laeq_night"]
+    hours = hourly.selectExpr("*", "date(ts_hour_kst) AS d_kst", "hour(ts_hour_kst) + 1 AS label")
+    columns = {f"h{label:02}": f"min_by(laeq, ts_hour_kst) FILTER (WHERE label = {label})" for label in HOUR_LABELS}
+    columns |= {name: f"max({name})" for name in pair}
+    both = hours.unionByName(daily.select(*key, *pair), allowMissingColumns=True)
+    wide = both.groupBy(*key).agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()))
+    return attach_station_names(wide, stations).select(*key, "name", *columns)

@@ -64,7 +64,7 @@ def loud_episodes(hourly: DataFrame, threshold: float = 70, min_hours: int = 3)
     )
     episodes = find_runs(
         pieces,
-        lambda previous: F.col("micros") - previous("last_micros") == MICROS_PER_HOUR,
+        lambda earlier, later: later("micros") - earlier("last_micros") == MICROS_PER_HOUR,
         {
             "first_hour": F.min("first_hour"),
             "last_hour": F.max("last_hour"),
@@ -91,7 +91,7 @@ def stuck_sensor_runs(readings: DataFrame, min_readings: int = 6, rows_per_slice
     )
     runs = find_runs(
         pieces,
-        lambda previous: F.col("db_level") == previous("db_level"),
+        lambda earlier, later: later("db_level") == earlier("db_level"),
         {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts"), "db_level": F.max("db_level")},
         min_readings,
     )

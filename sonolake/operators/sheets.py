@@ -15,7 +15,6 @@ from sonolake.functions import cells
 from sonolake.functions.acoustics import READING_TYPE, from_hundredths
 from sonolake.functions.clock import HOUR_LABELS
 from sonolake.functions.columns import evaluated_once
-from sonolake.operators.joins import join_summary
 
 # The publisher's header words. The header row holds "measurement date", and the date column's header
 # "measurement" or "time". Day and night headers match exactly and are listed in order of preference.
@@ -31,14 +30,25 @@ MAX_DAILY_LEVEL = 999_999
 
 SHEET = ["path", "sheet"]
 
+# Rows meet their layout in blocks of this many, so that an enormous sheet is parsed by many tasks.
+_ROWS_PER_BLOCK = 512
+
+
+def _block() -> Column:
+    return F.expr(f"greatest(row_idx, 0) div {_ROWS_PER_BLOCK}")
+
 
 def header_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Each sheet's header: the first of its top rows that holds the marker, even in a title."""
-    marked = sheet_rows.where(
-        (F.col("row_idx") < HEADER_SEARCH_ROWS) & F.array_join("cells", " ").contains(HEADER_MARKER)
-    )
+    """Each sheet's header, which is the first of its top rows that holds the marker, and its ``blocks`` of rows."""
+    is_marked = (F.col("row_idx") < HEADER_SEARCH_ROWS) & F.array_join("cells", " ").contains(HEADER_MARKER)
     header = F.struct(F.col("row_idx").alias("header_idx"), F.col("cells").alias("headers"))
-    return marked.groupBy(*SHEET).agg(F.min(header).alias("header")).select(*SHEET, "header.*")
+    return (
+        sheet_rows.where(is_marked | (_block() > 0))
+        .groupBy(*SHEET)
+        .agg(F.min(F.when(is_marked, header)).alias("header"), F.collect_set(_block()).alias("blocks"))
+        .where(F.col("header").isNotNull())
+        .select(*SHEET, "header.*", "blocks")
+    )
 
 
 def _index_of(values: Column, wanted: object) -> Column:
@@ -70,8 +80,8 @@ def layouts(sheet_rows: DataFrame) -> DataFrame:
         named_column(headers, DAY_HEADERS).alias("day_idx"),
         named_column(headers, NIGHT_HEADERS).alias("night_idx"),
     )
-    found = header_rows(sheet_rows).select(*SHEET, "header_idx", evaluated_once(layout).alias("layout"))
-    return found.select(*SHEET, "header_idx", "layout.*")
+    found = header_rows(sheet_rows).withColumn("layout", evaluated_once(layout))
+    return found.select(*SHEET, "blocks", "header_idx", "layout.*")
 
 
 def describe_layouts(sheet_rows: DataFrame) -> DataFrame:
@@ -85,7 +95,9 @@ def describe_layouts(sheet_rows: DataFrame) -> DataFrame:
 
 def body_rows(sheet_rows: DataFrame) -> DataFrame:
     """The rows below each header with their sheet's layout, and their date as ``d_kst`` if they have one."""
-    below = join_summary(sheet_rows, layouts(sheet_rows), SHEET).where("row_idx > header_idx")
+    by_block = layouts(sheet_rows).withColumn("block", F.explode("blocks")).drop("blocks")
+    laid_out = sheet_rows.withColumn("block", _block()).join(by_block.hint("merge"), [*SHEET, "block"])
+    below = laid_out.where("row_idx > header_idx").drop("block")
     return below.withColumn("d_kst", evaluated_once(cells.parse_date(F.get("cells", "date_idx"))))
 
 
@@ -140,9 +152,8 @@ def day_night_levels(sheet_rows: DataFrame) -> DataFrame:
 def parse_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Everything that the sheets offer to a load, as one *day row* per dated row that offers anything.
 
-    ``labels`` and ``hundredths`` list its hourly readings, ``laeq_day`` and ``laeq_night`` are its pair, and
-    ``n_overflow`` counts what is left out of these as too large. Day rows let a load judge files and settle
-    corrections on a twenty-fourth of the rows.
+    ``slots`` holds its hourly readings, and ``labels`` lists their labels with any repeats. ``laeq_day`` and
+    ``laeq_night`` are its pair. ``n_overflow`` counts what is left out of all these as too large.
     """
     numbers = F.transform("cells", lambda cell: cells.parse_level(cell))
     levels = F.transform(numbers, lambda number: cells.round_to_hundredths(number))
@@ -155,35 +166,20 @@ def parse_sheets(sheet_rows: DataFrame) -> DataFrame:
         .withColumn("hours", evaluated_once(hours))
         .where("size(hours) > 0 OR pair_fits IS NOT NULL")
         .withColumn("fitting", F.expr(f"filter(hours, hour -> abs(hour.level) <= {MAX_READING})"))
+        .selectExpr("*", "fitting.label AS labels", "fitting.level AS levels")
     )
+    slot = "int(get(levels, int(array_position(labels, label)) - 1))"
     return rows.select(
         *SHEET,
         "station_name",
         "d_kst",
-        F.col("fitting.label").alias("labels"),
-        F.col("fitting.level").cast("array<int>").alias("hundredths"),
+        F.expr(f"transform(sequence(1, {len(HOUR_LABELS)}), label -> {slot}) AS slots"),
+        "labels",
         *_pair_columns(),
         F.expr("size(hours) - size(fitting) + int(pair_fits <=> false)").alias("n_overflow"),
     )
 
 
-def latest_day_rows(day_rows: DataFrame, version: Sequence[str]) -> DataFrame:
-    """One row per station name and date, with each hour and the pair from the greatest version that has it.
-
-    So a correction that leaves a cell blank erases nothing. ``slots`` holds the hundredths of labels 1 to 24.
-    """
-
-    def latest(value: str) -> str:
-        return f"max_by({value}, if({value} IS NULL, NULL, version))"
-
-    by_label = f"transform(sequence(1, {len(HOUR_LABELS)}), label -> get(hundredths, int(array_position(labels, label)) - 1))"
-    slotted = day_rows.withColumns({"slots": F.expr(by_label), "version": F.struct(*version)})
-    hours = ", ".join(latest(f"slots[{label - 1}]") for label in HOUR_LABELS)
-    return slotted.groupBy("station_name", "d_kst").agg(
-        F.expr(f"array({hours})").alias("slots"), *(F.expr(latest(name)).alias(name) for name in ("laeq_day", "laeq_night"))
-    )
-
-
 def declared_periods(sheet_rows: DataFrame) -> DataFrame:
     """The year and month of each sheet that declares one: the first valid one, column by column."""
     titles = sheet_rows.where(F.array_join("cells", "|").contains(cells.PERIOD_MARKER))

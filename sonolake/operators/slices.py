@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
@@ -21,7 +21,7 @@ _MAX_CROWDED_DAYS = 100_000
 
 _HOURLY_SLICE_MICROS = 32 * MICROS_PER_DAY
 
-Previous = Callable[[str], Column]
+Piece = Callable[[str], Column]
 
 
 def slice_readings(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -56,13 +56,13 @@ def slice_hours(hourly: DataFrame, look_back_micros: int = 0) -> DataFrame:
 
 
 def find_runs(
-    pieces: DataFrame, continues: Callable[[Previous], Column], measures: Mapping[str, Column], min_rows: int
+    pieces: DataFrame, continues: Callable[[Piece, Piece], Column], measures: Mapping[str, Column], min_rows: int
 ) -> DataFrame:
     """The longest runs of a station's consecutive rows, where they have at least ``min_rows``.
 
     A piece is a sliced row, described as a run of its own: by its ``micros``, a ``tiebreak`` among equal
     times, and a column for each of ``measures``, the aggregates that combine pieces. ``continues`` tells
-    whether a piece extends the one before it, given a function that fetches that one's columns.
+    whether a later piece extends an earlier one; each is given as a function that fetches its columns.
 
     The result has ``station_id``, ``n_rows`` and the measures.
     """
@@ -74,15 +74,23 @@ def find_runs(
     ]
     long_enough = F.col("n_rows") >= min_rows
 
-    def run_number(order, joins: Callable[[Previous], Column]) -> Column:
-        starts = F.when(joins(lambda name: F.lag(name).over(order)), 0).otherwise(1)
-        return F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    def extends(order: WindowSpec) -> Column:
+        return F.coalesce(continues(lambda name: F.lag(name).over(order), F.col), F.lit(False))
+
+    def run_number(order: WindowSpec, extends_previous: Column) -> Column:
+        return F.count_if(~extends_previous).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
     in_slice = Window.partitionBy("station_id", "slice").orderBy("micros", "tiebreak")
-    at_edge = F.lag("micros").over(in_slice).isNull() | F.lead("micros").over(in_slice).isNull()
+    neighbourhood = {
+        "extends": extends(in_slice),
+        "is_extended": continues(F.col, lambda name: F.lead(name).over(in_slice)),
+        "at_edge": F.lag("micros").over(in_slice).isNull() | F.lead("micros").over(in_slice).isNull(),
+    }
     partial_runs = (
         pieces.withColumns({"last_micros": F.col("micros"), "n_rows": F.lit(1)})
-        .withColumns({"run": run_number(in_slice, continues), "at_edge": at_edge})
+        .withColumns(neighbourhood)
+        .where(F.expr("extends OR is_extended OR at_edge") | long_enough)
+        .withColumn("run", run_number(in_slice, F.col("extends")))
         .groupBy("station_id", "slice", F.col("run").alias("tiebreak"))
         .agg(F.max("at_edge").alias("at_edge"), *combined)
         .where(F.col("at_edge") | long_enough)
@@ -90,7 +98,7 @@ def find_runs(
 
     # Runs at an edge meet in one window per station. The others are final and stay with their slice.
     across = Window.partitionBy("station_id", "inner_slice").orderBy("slice", "tiebreak")
-    stitched = run_number(across, lambda previous: (previous("slice") != F.col("slice")) & continues(previous))
+    stitched = run_number(across, extends(across) & (F.lag("slice").over(across) != F.col("slice")))
     return (
         partial_runs.withColumn("inner_slice", F.when(~F.col("at_edge"), F.col("slice")))
         .withColumn("run", stitched)

@@ -43,12 +43,16 @@ WITH levels AS (
 node_rows AS (SELECT *, round(lat * 200)::INTEGER + unnest(range(-3, 4)) AS node_y FROM levels),
 nodes AS (
     SELECT *, unnest(if(
-        abs(lat) > 80 OR abs(lon) > 179, range(-36000, 36001), range((lon * 200)::INTEGER - 12, (lon * 200)::INTEGER + 13)
+        abs(lat) > 80 OR abs(lon) > 179,
+        range(-36000, 36001),
+        range((lon * 200)::INTEGER - 12, (lon * 200)::INTEGER + 13)
     )) AS node_x
     FROM node_rows WHERE abs(node_y) <= 18000
 ),
 placed AS (SELECT *, {{lon: lon, lat: lat}} AS station, {{lon: node_x / 200, lat: node_y / 200}} AS node FROM nodes),
-measured AS (SELECT *, {distance("station", "node")} AS distance_m, pow(greatest(distance_m, 10), -2) AS weight FROM placed)
+measured AS (
+    SELECT *, {distance("station", "node")} AS distance_m, pow(greatest(distance_m, 10), -2) AS weight FROM placed
+)
 SELECT node_x::INTEGER AS node_x, node_y::INTEGER AS node_y, count(*) AS n_stations,
     sum(weight * level) / sum(weight) AS level_day
 FROM measured WHERE distance_m <= 1000 GROUP BY ALL

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sonolake.operators import integrity, quality, series
+from sonolake.operators.joins import union_all
+from sonolake.scratch import Scratch
 from sonolake.sources.folder import TableFolder
 
 
@@ -26,9 +29,23 @@ def hourly_rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hourly_rollup_drift(tables.hourly, tables.readings)
 
 
+def staged_row_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each file of the three staged tables, how many rows a merge can use and why it drops the others."""
+    tables = TableFolder(spark, folder)
+    staged = {
+        "staged_readings": tables.staged_readings,
+        "staged_hour_levels": tables.staged_hour_levels,
+        "staged_day_night": tables.staged_day_night,
+    }
+    return union_all(
+        quality.staged_row_outcomes(rows, tables.stations).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in staged.items()
+    )
+
+
 def correction_history(spark: SparkSession, folder: str) -> DataFrame:
     """The staged readings that one file changes from another, with both levels."""
-    return quality.correction_history(TableFolder(spark, folder).staged_readings)
+    return quality.correction_history(TableFolder(spark, folder).staged_readings, Scratch(spark))
 
 
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,25 @@ SELECT station_id, ts_hour_kst::DATE AS d_kst, count(*) FILTER (state = 'missing
 FROM hours GROUP BY ALL
 """
 
+STAGED_ROW_OUTCOMES = """
+WITH staged AS (
+    SELECT 'staged_readings' AS table_name, path, station_name, d_kst, hour_label, db_level FROM staged_readings
+    UNION ALL SELECT 'staged_hour_levels', path, station_name, d_kst, hour_label, laeq FROM staged_hour_levels
+    UNION ALL SELECT 'staged_day_night', path, station_name, d_kst, 1, laeq_day + laeq_night FROM staged_day_night
+),
+judged AS (
+    SELECT table_name, path,
+        CASE WHEN station_name IS NULL OR d_kst IS NULL OR hour_label IS NULL OR db_level IS NULL THEN 'missing'
+            WHEN hour_label NOT BETWEEN 1 AND 24 THEN 'label'
+            WHEN station_name NOT IN (SELECT name FROM stations) THEN 'unknown' ELSE 'usable' END AS outcome
+    FROM staged
+)
+SELECT table_name, path, count(*) FILTER (outcome = 'usable') AS n_usable,
+    count(*) FILTER (outcome = 'missing') AS n_missing_value, count(*) FILTER (outcome = 'label') AS n_bad_hour_label,
+    count(*) FILTER (outcome = 'unknown') AS n_unknown_station
+FROM judged GROUP BY ALL
+"""
+
 CORRECTION_HISTORY = """
 WITH versions AS (
     SELECT station_name, d_kst, hour_label, path, max(db_level) AS db_level FROM staged_readings

@@ -10,7 +10,9 @@ def _report(rows: str, order: str, columns: str) -> str:
 
 
 READINGS_REPORT = _report(
-    "noise_reading", "reading_id", f"timezone('UTC', ts_utc) AS ts_utc, db_level, part_of_day, {SOURCE_MONTH} AS src_month"
+    "noise_reading",
+    "reading_id",
+    f"timezone('UTC', ts_utc) AS ts_utc, db_level, part_of_day, {SOURCE_MONTH} AS src_month",
 )
 
 HOURLY_REPORT = _report("noise_level_h", "ts_hour_kst", "ts_hour_kst, n_samples, laeq")

@@ -46,8 +46,7 @@ def sql_query(spark: SparkSession, folder: str, part: str = "night", min_level:
 def create_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create a store, copy the stored tables in, create it again, and count its rows by table and month."""
     store = Store(spark, Scratch(spark).new_path("store")).create()
-    for table, rows in zip(store.tables, TableFolder(spark, folder).snapshot(), strict=True):
-        table.append(rows)
+    store.append(TableFolder(spark, folder).snapshot())
     store.create()
     return union_all(
         integrity.period_counts(table.spec.name, table.read(), None if table is store.stations else table.partition)

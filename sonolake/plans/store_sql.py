@@ -43,7 +43,7 @@ incoming AS (
     SELECT station_id, timezone('Asia/Seoul', d_kst + to_hours(hour_label - 1)) AS ts_utc, db_level,
         if(hour_label BETWEEN 7 AND 21, 'day', 'night') AS part_of_day,
         (SELECT coalesce(max(reading_id), 0) FROM noise_reading)
-            + row_number() OVER (ORDER BY station_id, d_kst, hour_label) AS reading_id
+            + 24 * (dense_rank() OVER (ORDER BY station_id, d_kst) - 1) + hour_label AS reading_id
     FROM winners
 )
 SELECT station_id, ts_utc, coalesce(kept.reading_id, incoming.reading_id) AS reading_id,
@@ -67,7 +67,8 @@ FROM noise_level_h kept FULL JOIN ({hourly_levels("in_range")}) incoming USING (
 REFRESH_TOUCHED_HOURS = f"""
 WITH touched AS (
     FROM ({UPSERT_READINGS})
-    QUALIFY bool_or(outcome <> 'kept') OVER (PARTITION BY station_id, date_trunc('hour', timezone('Asia/Seoul', ts_utc)))
+    QUALIFY bool_or(outcome <> 'kept')
+        OVER (PARTITION BY station_id, date_trunc('hour', timezone('Asia/Seoul', ts_utc)))
 )
 SELECT fresh.*, kept.laeq AS old_laeq
 FROM ({hourly_levels("touched")}) fresh LEFT JOIN noise_level_h kept USING (station_id, ts_hour_kst)

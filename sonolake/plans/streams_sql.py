@@ -42,7 +42,8 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM {_MESSAGES}) GROUP BY ALL
 
 FEED_LOUD_SESSIONS = f"""
 WITH loud AS (
-    SELECT *, lag(ts_utc) OVER (PARTITION BY station_id ORDER BY ts_utc) AS previous FROM {_MESSAGES} WHERE db_level >= 70
+    SELECT *, lag(ts_utc) OVER (PARTITION BY station_id ORDER BY ts_utc) AS previous
+    FROM {_MESSAGES} WHERE db_level >= 70
 ),
 numbered AS (
     SELECT *, sum(if(ts_utc <= previous + INTERVAL 10 MINUTE, 0, 1))

@@ -12,6 +12,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A task may write to several months at once instead of sorting its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # The default, INT96, carries no statistics, so a time range could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept data of any age, so their state belongs on disk and not on the heap.

@@ -1,4 +1,4 @@
-"""The task side of writing reports: streaming lines that Spark has rendered and sorted into their files."""
+"""The task side of reports: streaming lines that Spark has rendered and sorted into files, and reading them back."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import posixpath
 import re
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
@@ -16,7 +16,7 @@ from xml.sax.saxutils import quoteattr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
+from pyarrow import csv, fs
 
 from sonolake.shipping import ship_with_tasks
 
@@ -60,7 +60,7 @@ def _workbook_parts(titles: dict[int, str]) -> dict[str, str]:
     """All parts but the sheets. Cell style 1 shows a date, and style 2 a date and a time."""
 
     def links(targets: dict[str, tuple[str, str]]) -> str:
-        items = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        items = (f'<Relationship Id="{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in targets.items())
         return f'<Relationships xmlns="{_PACKAGE}/relationships">{"".join(items)}</Relationships>'
 
     sheets = {f"rId{number}": ("worksheet", f"worksheets/sheet{number}.xml") for number in titles}
@@ -127,6 +127,29 @@ def write_files(
         yield pa.record_batch({"file": [file]})
 
 
+def read_csv_pages(header: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of whole CSV files as text, with their station and their number, which no splitting reader keeps.
+
+    An empty field is a null, and a pair of quotes is empty text.
+    """
+    as_text = csv.ConvertOptions(
+        column_types=dict.fromkeys(header, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    for batch in batches:
+        pages = []
+        for page in batch.to_pylist():
+            in_one_block = csv.ReadOptions(use_threads=False, block_size=len(page["content"]))
+            rows = csv.read_csv(pa.BufferReader(page["content"]), in_one_block, None, as_text)
+            owner = {name: pa.repeat(page[name], rows.num_rows) for name in ("station_id", "name")}
+            row_no = page["rows_before"] + 1 + np.arange(rows.num_rows)
+            pages.append(pa.table({**owner, "row_no": row_no, **{name: rows[name] for name in header}}))
+        if pages:
+            yield from pa.concat_tables(pages).combine_chunks().to_batches(50_000)
+
+
 def count_sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The title and the number of rows of each sheet that ``encode_workbook`` wrote."""
     for batch in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType
 
+from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
 from sonolake.operators.numbering import number_rows_within
 from sonolake.operators.reports import Report
@@ -29,22 +30,16 @@ _NOT_IN_TITLES = r"[\[\]:*?/\\'\p{Cc}\x{FFFE}-\x{10FFFF}]"
 _SERIAL_OF_1970 = 25_569
 _FIRST_SERIAL = 61
 
+_TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
+_NUMBER_CELL = "<c><v>{}</v></c>"
+_DATE_CELL = '<c s="1"><v>{}</v></c>'
+_TIME_CELL = '<c s="2"><v>{}</v></c>'
+
 _IDS_PER_WORKBOOK = 50
 _IDS_PER_FOLDER = 5_000
 
 _PAGE = ["station_id", "page"]
-
-# In CSV a null is an empty field and empty text is a pair of quotes. The reader needs a stand-in for null to
-# tell the two apart.
-_CSV_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "nullValue": "\uffff\ufffe",
-    "mode": "FAILFAST",
-}
+_INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
 
 
 def write_report(
@@ -58,9 +53,9 @@ def write_report(
         raise ValueError(f"Unknown report format: {file_format}")
     spark, is_csv = stations.sparkSession, file_format == "csv"
     path = output_path(spark, folder, report.name)
+    _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows).write.mode("overwrite").json(path)
+    pages = read_index(spark, path).withColumn("file_no", F.xxhash64("file"))
     with Scratch(spark) as scratch:
-        pages = scratch.keep(_place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows))
-        pages.drop("file_no").write.mode("overwrite").json(path)
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
         write = partial(files.write_files, path, files.encode_text if is_csv else files.encode_workbook)
         _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.save(format="noop", mode="append")
@@ -91,8 +86,7 @@ def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
         in_workbook = Window.partitionBy(first_id(_IDS_PER_WORKBOOK)).orderBy(*_PAGE)
         volume = F.floor((F.sum("n_rows").over(in_workbook) - F.col("n_rows")) / page_rows)
         name = F.concat(numbered(first_id(_IDS_PER_WORKBOOK), volume), F.lit(".xlsx"))
-    placed = pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", first_id(_IDS_PER_FOLDER), name)})
-    return placed.withColumn("file_no", F.xxhash64("file"))
+    return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", first_id(_IDS_PER_FOLDER), name)})
 
 
 def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:
@@ -114,15 +108,13 @@ def _lines(report: Report, rows: DataFrame, pages: DataFrame, is_csv: bool) -> D
     fields = [rows.schema[name] for name in report.header]
     both = rows.unionByName(pages.select(*_PAGE, "file_no", "file", "title"), allowMissingColumns=True)
     by_file = both.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_no")
-    in_page = [F.col("file").isNull(), *report.order]
+    ordered = by_file.sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
     if is_csv:
-        ordered = by_file.sortWithinPartitions("file_no", *_PAGE, *in_page)
         header, line = F.lit(",".join(report.header) + "\n"), _csv_line(fields)
     else:
-        line_no = F.row_number().over(Window.partitionBy("file_no", *_PAGE).orderBy(*in_page))
-        ordered = by_file.withColumn("line_no", line_no.cast("string"))
-        header = _sheet_row([_text_cell(F.lit(name)) for name in report.header])
-        line = _sheet_row([_sheet_cell(field) for field in fields])
+        header = F.lit(f"<row>{''.join(_TEXT_CELL.format(name) for name in report.header)}</row>")
+        cells = (F.coalesce(_sheet_cell(field), F.lit("<c/>")) for field in fields)
+        line = F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
     return ordered.select("file", "title", F.when(F.col("file").isNull(), line).otherwise(header).alias("line"))
 
 
@@ -135,16 +127,17 @@ def _csv_line(fields: list[StructField]) -> Column:
     return F.expr(" || ',' || ".join(map(text, fields)) + r" || '\n'")
 
 
+def _filled(template: str, value: Column) -> Column:
+    before, after = template.split("{}")
+    return F.concat(F.lit(before), value.cast("string"), F.lit(after))
+
+
 def _text_cell(text: Column) -> Column:
-    """A cell's XML after its address. Characters that XML cannot hold become U+FFFD."""
+    """Characters that XML cannot hold become U+FFFD."""
     escaped = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\ufffd")
     for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is>"))
-
-
-def _number_cell(number: Column, style: str = "") -> Column:
-    return F.concat(F.lit(f"{style}><v>"), number.cast("string"), F.lit("</v>"))
+    return _filled(_TEXT_CELL, escaped)
 
 
 def _sheet_cell(field: StructField) -> Column:
@@ -152,48 +145,40 @@ def _sheet_cell(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return _text_cell(value)
     if isinstance(field.dataType, DateType):
-        serial, style = F.unix_date(value) + _SERIAL_OF_1970, ' s="1"'
+        serial, template = F.unix_date(value) + _SERIAL_OF_1970, _DATE_CELL
     elif isinstance(field.dataType, TimestampNTZType):
-        serial, style = wall_clock_micros(value) / MICROS_PER_DAY + _SERIAL_OF_1970, ' s="2"'
+        serial, template = wall_clock_micros(value) / MICROS_PER_DAY + _SERIAL_OF_1970, _TIME_CELL
     else:
-        return _number_cell(value)
-    return F.when(serial >= _FIRST_SERIAL, _number_cell(serial, style)).otherwise(_text_cell(value.cast("string")))
-
-
-def _sheet_row(cells: list[Column]) -> Column:
-    """A ``<row>`` element for up to 26 cells, without those that are null."""
-    addressed = (
-        F.concat(F.lit(f'<c r="{chr(ord("A") + index)}'), "line_no", F.lit('"'), cell, F.lit("</c>"))
-        for index, cell in enumerate(cells)
-    )
-    return F.concat_ws("", F.lit('<row r="'), "line_no", F.lit('">'), *addressed, F.lit("</row>"))
+        return _filled(_NUMBER_CELL, value)
+    return F.when(serial >= _FIRST_SERIAL, _filled(template, serial)).otherwise(_text_cell(value.cast("string")))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The pages of a written report."""
-    schema = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
-    return spark.read.json(f"{path}/*.json", schema)
+    parts = sorted(name for name in filesystem.child_names(spark, path) if name.endswith(".json"))
+    return spark.read.json([f"{path}/{name}" for name in parts], _INDEX)
+
+
+def _written_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def read_csv_report(report: Report, path: str) -> DataFrame:
     """A written CSV report: ``station_id``, the ``row_no`` within the station, its ``name`` and the columns."""
     spark = report.rows.sparkSession
-    reader = spark.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = reader.csv(path, ", ".join(f"`{name}` string" for name in report.header)).select(
-        *(F.col(name).cast(report.rows.schema[name].dataType) for name in report.header),
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("place"),
-    )
-    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("place")))
-    pages = read_index(spark, path).withColumn("file_name", F.substring_index("file", "/", -1))
-    return numbered.join(pages, "file_name").select(
-        "station_id", F.expr("rows_before + line_no AS row_no"), "name", *report.header
+    same_name = F.substring_index("path", "/", -1) == F.substring_index("file", "/", -1)
+    pages = _written_files(spark, path, "*.csv").join(read_index(spark, path), same_name)
+    schema = "station_id bigint, name string, row_no bigint, " + ", ".join(f"`{name}` string" for name in report.header)
+    rows = pages.select("station_id", "name", "rows_before", "content").mapInArrow(
+        partial(files.read_csv_pages, report.header), schema
     )
+    typed = (F.col(name).cast(report.rows.schema[name].dataType) for name in report.header)
+    return rows.select("station_id", "row_no", "name", *typed)
 
 
 def count_xlsx_report(spark: SparkSession, path: str) -> DataFrame:
     """The data rows that the sheets of a written XLSX report hold for each station."""
-    workbooks = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    sheets = workbooks.select("content").mapInArrow(files.count_sheet_rows, "title string, n_lines bigint")
+    workbooks = _written_files(spark, path, "*.xlsx").select("content")
+    sheets = workbooks.mapInArrow(files.count_sheet_rows, "title string, n_lines bigint")
     indexed = sheets.join(read_index(spark, path), "title")
     return indexed.groupBy("station_id", "name").agg(F.sum(F.col("n_lines") - 1).alias("n_rows"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake import filesystem, schemas
+from sonolake.concurrency import together
 from sonolake.functions import clock
 from sonolake.sources.table import SINGLE_PARTITION, Partitioning, Seed, SeededTable, Table, TableSpec
 
@@ -76,6 +78,11 @@ class Store:
     def snapshot(self) -> Snapshot:
         return Snapshot(*(table.read() for table in self.tables))
 
+    def append(self, tables: Snapshot) -> None:
+        """Add the rows of four tables as they are, such as those of a database that this store replaces."""
+        pairs = zip(self.tables, tables, strict=True)
+        together(self.spark, *(partial(table.append, rows) for table, rows in pairs))
+
     def log(self, name: str, findings: DataFrame) -> DataFrame:
         """Add a job's findings, such as the files that it refused, to the log of that name, and read them back."""
         path = f"{self._log_path(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"

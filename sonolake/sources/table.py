@@ -10,9 +10,24 @@ from pyspark.sql import functions as F
 
 from sonolake import filesystem
 from sonolake.operators.joins import empty_frame
-from sonolake.operators.merges import merge_rows
+from sonolake.operators.merges import merge_few_rows, merge_rows
 from sonolake.session import configure
 
+# A batch of at most this many rows, whose key hashes take some tens of megabytes, is broadcast to partitions of
+# at least this size. Smaller partitions are quicker to shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+MIN_BYTES_FOR_BROADCAST = 128 << 20
+
+_PARTITIONS_SCANNED_WHOLE = 6
+
+# Reading ids and instants ascend within a station, so delta encoding makes the files about four times smaller.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#reading_id": "false",
+    "parquet.enable.dictionary#ts_utc": "false",
+}
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -74,21 +89,32 @@ class Table:
         reader = self.spark.read.schema(self.spec.stored_schema)
         if partitions is None:
             return reader.parquet(self.path) if filesystem.exists(self.spark, self.path) else self._empty
-        folders = filesystem.child_names(self.spark, self.path) & set(map(self._folder_of, partitions))
-        if not folders:
-            return self._empty
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
+        paths = self._existing_paths(partitions)
+        return reader.option("basePath", self.path).parquet(*paths) if paths else self._empty
 
     def rows(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, without the partition column."""
         return self.read(partitions).drop(self.partition)
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions in which rows belong."""
-        return {row[0] for row in rows.select(self.spec.partitioning.value()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict:
+        """The partitions in which rows belong, each with its number of them."""
+        return dict(rows.groupBy(self.spec.partitioning.value()).count().collect())
+
+    def greatest(self, column: str) -> DataFrame:
+        """One row with the greatest value of an id column, which is null for an empty table.
+
+        Of a long history only the newest partition is scanned. Elsewhere, Parquet's statistics rule out all
+        row groups but those that hold something greater.
+        """
+        rows = self.read()
+        folders = sorted(name for name in filesystem.child_names(self.spark, self.path) if "=" in name)
+        if len(folders) > _PARTITIONS_SCANNED_WHOLE:
+            newest = rows.where(F.col(self.partition) == folders[-1].partition("=")[2])
+            rows = rows.where(F.col(column) >= newest.agg(F.coalesce(F.max(column), F.lit(-(2**63)))).scalar())
+        return rows.agg(F.max(column).alias(column))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(rows.sortWithinPartitions(*self.spec.key), "append")
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the content of the given partitions, each of which must get at least one."""
@@ -99,7 +125,7 @@ class Table:
         """Like ``rewrite``, where some of the partitions may be left without rows."""
         if not partitions:
             return
-        emptied = set(partitions) - self.partitions_of(rows)
+        emptied = set(partitions) - set(self.partitions_of(rows))
         self.rewrite(rows, partitions)
         for partition in emptied:
             no_rows = self._empty.drop(self.partition)
@@ -107,13 +133,30 @@ class Table:
         if emptied:
             self._refresh_catalog()
 
-    def upsert(self, incoming: DataFrame, retain: Sequence[str] = (), partitions: Collection | None = None) -> None:
+    def upsert(self, incoming: DataFrame, retain: Sequence[str] = (), keys: DataFrame | None = None) -> None:
         """Merge one row per key into the table; a matched row keeps its values in the ``retain`` columns.
 
-        Pass the rows' ``partitions`` if they are known, to save computing ``incoming`` twice.
+        Stored rows that a small batch cannot match are copied without being shuffled. If ``incoming`` is
+        costly to compute, pass a cheaper frame that has the same ``keys``.
+        """
+        keys = (incoming if keys is None else keys).select(*self.spec.key)
+        partitions = self.partitions_of(keys)
+        stored = self.rows(partitions)
+        stored_bytes = sum(filesystem.total_bytes(self.spark, path) for path in self._existing_paths(partitions))
+        if sum(partitions.values()) <= MAX_BROADCAST_KEYS and stored_bytes >= MIN_BYTES_FOR_BROADCAST:
+            self.rewrite(merge_few_rows(stored, incoming, keys, retain), partitions)
+        else:
+            self.rewrite(merge_rows(stored, incoming, self.spec.key, retain), partitions)
+
+    def compact(self, partitions: Collection | None = None) -> None:
+        """Rewrite partitions, by default all, as even files that each hold one range of keys in order.
+
+        Large merges scatter a station's rows over many files. This brings them together again, which shrinks
+        the files and lets a query for one station skip nearly all of them.
         """
-        partitions = self.partitions_of(incoming) if partitions is None else partitions
-        self.rewrite(merge_rows(self.rows(partitions), incoming, self.spec.key, retain), partitions)
+        partitions = self.partitions_of(self.rows()) if partitions is None else partitions
+        order = (self.partition, *self.spec.key)
+        self.rewrite(self.read(partitions).repartitionByRange(*order).sortWithinPartitions(*order), partitions)
 
     def remove(self, keys: DataFrame) -> None:
         """Take out the rows that match ``keys`` in all of its columns."""
@@ -123,14 +166,16 @@ class Table:
     def _folder_of(self, partition: object) -> str:
         return f"{self.partition}={partition}"
 
+    def _existing_paths(self, partitions: Collection) -> list[str]:
+        folders = filesystem.child_names(self.spark, self.path) & set(map(self._folder_of, partitions))
+        return [f"{self.path}/{name}" for name in sorted(folders)]
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*self.columns).to(self._empty.drop(self.partition).schema)
         return typed.withColumn(self.partition, self.spec.partitioning.value())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        ordered = self._with_partition(rows).sortWithinPartitions(self.partition, *self.spec.key)
-        writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        self._with_partition(rows).write.options(**_WRITE_OPTIONS).parquet(self.path, mode, self.partition)
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:

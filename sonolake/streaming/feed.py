@@ -1,7 +1,8 @@
 """Taking in the live feed: checking its messages, merging them into the store and tracking each station.
 
 Messages may arrive twice, out of order and months late, and a later message may correct an earlier one. The
-jobs therefore set no watermark. What they must remember sits in Spark's keyed state, on disk.
+jobs therefore need no watermark. What they must remember sits in Spark's keyed state, on disk, and is kept for
+good unless ``read_feed`` is given a limit on lateness.
 """
 
 from __future__ import annotations
@@ -35,9 +36,22 @@ LATEST_READINGS = TableSpec(
 )
 
 
-def read_feed(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files of messages that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def read_feed(
+    spark: SparkSession, inbox: str, files_per_batch: int = 1000, max_lateness: str | None = None
+) -> DataFrame:
+    """The Parquet files of messages that arrive in a folder, as a stream.
+
+    A ``max_lateness`` such as ``"90 days"`` bounds the jobs' state: they may then ignore messages measured
+    that long before the newest one, and forget those that they have seen.
+    """
+    reader = spark.readStream.schema(schemas.FEED).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    messages = reader.parquet(inbox)
+    return messages.withWatermark("ts_utc", max_lateness) if max_lateness else messages
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once. Copies share their time, and having it in the key lets a watermark expire the state."""
+    return messages.dropDuplicates(["message_id", "ts_utc"])
 
 
 def complete_messages(messages: DataFrame) -> DataFrame:
@@ -76,7 +90,7 @@ def validate_feed(
         writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("output", "batch_id").parquet(f"{location}/messages")
 
-    return for_each_batch(messages.dropDuplicates(["message_id"]), route, checkpoint, every)
+    return for_each_batch(distinct_messages(messages), route, checkpoint, every)
 
 
 def validated_messages(spark: SparkSession, location: str, output: str) -> DataFrame:

@@ -5,6 +5,8 @@ A batch rewrites only the weeks that its messages fall in.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from sonolake.operators import levels, peaks
 from sonolake.scratch import Scratch
 from sonolake.sources.table import SINGLE_PARTITION, Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
-from sonolake.streaming.feed import READING_KEY, complete_messages, winning_readings
+from sonolake.streaming.feed import READING_KEY, complete_messages, distinct_messages, winning_readings
 
 _PEAK = "station_id bigint, d_kst date, hour_kst int, laeq decimal(6,2)"
 
@@ -43,7 +45,7 @@ WINDOWS = TableSpec(
 )
 
 
-def _refresh_hours(location: str, batch: DataFrame) -> set:
+def _refresh_hours(location: str, batch: DataFrame) -> Collection:
     """Log a batch and recompute the hours that it touches from their winning messages; return their weeks.
 
     Subtracting a replaced level's energy would leave a trace of it, so an hour is always computed afresh. A
@@ -53,8 +55,9 @@ def _refresh_hours(location: str, batch: DataFrame) -> set:
     log.append(batch)
     weeks = log.partitions_of(batch)
     hour = clock.local_hour_start("ts_utc").alias("ts_hour_kst")
-    touched = log.rows(weeks).select("*", hour).join(batch.select("station_id", hour), list(HOURS.key), "semi")
-    hours.upsert(levels.hourly_laeq(winning_readings(touched)), partitions=weeks)
+    touched = batch.select("station_id", hour)
+    rivals = log.rows(weeks).select("*", hour).join(touched, touched.columns, "semi")
+    hours.upsert(levels.hourly_laeq(winning_readings(rivals)), keys=touched)
     return weeks
 
 
@@ -79,9 +82,9 @@ def track_peaks(messages: DataFrame, location: str, checkpoint: str, every: str
         weeks = _refresh_hours(location, batch)
         touched = batch.select("station_id", clock.local_date("ts_utc").alias("d_kst"))
         changed = peaks.hourly_slice(hours.rows(weeks)).join(touched, list(DAY_PEAKS.key), "semi")
-        day_peaks.upsert(peaks.daily_peaks(changed), partitions=day_peaks.partitions_of(touched))
+        day_peaks.upsert(peaks.daily_peaks(changed), keys=touched)
         rivals = day_peaks.rows().join(touched, "station_id", "semi")
-        global_peaks.upsert(peaks.global_peaks(rivals), partitions=global_peaks.partitions_of(touched))
+        global_peaks.upsert(peaks.global_peaks(rivals), keys=touched)
 
     return for_each_batch(complete_messages(messages), refresh, checkpoint, every)
 
@@ -97,11 +100,11 @@ def live_peaks(spark: SparkSession, location: str) -> DataFrame:
 
 def sliding_leq(messages: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
     """Each station's levels in overlapping windows. A message counts once, and a correction is one more."""
-    distinct = complete_messages(messages).dropDuplicates(["message_id"])
-    windows = distinct.groupBy("station_id", F.window("ts_utc", length, step).start.alias("window_start"))
-    return windows.agg(
+    windows = distinct_messages(complete_messages(messages)).groupBy("station_id", F.window("ts_utc", length, step))
+    measured = windows.agg(
         F.count("*").alias("n_messages"), F.max("db_level").alias("max_level"), energy_mean("db_level").alias("leq")
     )
+    return measured.selectExpr("station_id", "window.start AS window_start", "n_messages", "max_level", "leq")
 
 
 def track_sliding_leq(messages: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

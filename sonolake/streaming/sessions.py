@@ -17,7 +17,7 @@ from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 from sonolake.sources.table import Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
-from sonolake.streaming.feed import complete_messages
+from sonolake.streaming.feed import complete_messages, distinct_messages
 
 SESSIONS = TableSpec(
     "loud_sessions",
@@ -94,7 +94,7 @@ def track_loud_sessions(
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current. Each message counts once; quieter ones and corrections end nothing."""
     table = Table(messages.sparkSession, location, SESSIONS)
-    loud = complete_messages(messages).where(F.col("db_level") >= loud_from).dropDuplicates(["message_id"])
+    loud = distinct_messages(complete_messages(messages).where(F.col("db_level") >= loud_from))
 
     def merge(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         merge_into_sessions(table, batch, batch_id, gap, scratch)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sonolake.functions import clock
-from sonolake.jobs.load import LoadOptions, accept_files, write_day_rows
-from sonolake.operators.sheets import latest_day_rows
+from sonolake.jobs.load import STATION_DATE, LoadOptions, accept_files, write_day_rows
+from sonolake.operators.day_rows import latest_day_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
 from sonolake.sources.table import Partitioning, Table, TableSpec
@@ -15,9 +15,9 @@ from sonolake.streaming.batches import for_each_batch
 
 DELIVERED_DAYS = TableSpec(
     "delivered_days",
-    "station_name string, d_kst date, modified_at timestamp, path string, labels array<int>, "
-    "hundredths array<int>, laeq_day decimal(6,2), laeq_night decimal(6,2)",
-    ("station_name", "d_kst"),
+    "station_name string, d_kst date, modified_at timestamp, path string, slots array<int>, "
+    "laeq_day decimal(6,2), laeq_night decimal(6,2)",
+    tuple(STATION_DATE),
     Partitioning("month_kst", lambda: clock.month_start("d_kst")),
 )
 
@@ -36,8 +36,8 @@ def load_arriving_workbooks(
     def load(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         accepted = accept_files(store, batch, scratch)
         delivered.append(accepted.join(batch.select("path", "modified_at"), "path"))
-        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, list(DELIVERED_DAYS.key), "semi")
-        latest = latest_day_rows(rivals, ["modified_at", "path"])
+        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, STATION_DATE, "semi")
+        latest = latest_day_rows(rivals, STATION_DATE, ["modified_at", "path"])
         list(write_day_rows(store, latest, scratch, options or LoadOptions()))
 
     return for_each_batch(files, load, checkpoint, every)

@@ -78,7 +78,9 @@ def _readings(rng):
     rows = [
         (station, moment, level, rng.choice(PARTS))
         for station in (1, 2, 5, 6, 7, -8, 22, HUGE_ID, UNREGISTERED_ID)
-        for moment, level in _series(rng, starts.get(station, datetime(2024, 1, 30)), steps[3:7] if station == 7 else steps, 150)
+        for moment, level in _series(
+            rng, starts.get(station, datetime(2024, 1, 30)), steps[3:7] if station == 7 else steps, 150
+        )
     ]
     return [(number, *row) for number, row in zip(rng.sample(range(-50, 9000), len(rows)), rows, strict=True)]
 
@@ -175,13 +177,14 @@ def build_tables() -> dict:
     positions = [(127.5, 37.0), (180.0, -90.0), (37.0, 127.5), (None, 37.0), (math.nan, 37.0)]
     requests = [
         *[("retire", station, None) for station in (1, 3, 3, 23, 999, UNREGISTERED_ID, None)],
-        *[("rekey", *ids) for ids in [(22, 500), (22, 500), (1, 501), (5, 2), (998, 502), (6, 502), (4, 503), (4, 504)]],
+        *[("rekey", *ids) for ids in [(22, 500), (22, 500), (1, 501), (5, 2)]],
+        *[("rekey", *ids) for ids in [(998, 502), (6, 502), (4, 503), (4, 504)]],
         *[("rekey", 5, None), ("Retire", 4, None), (None, 4, 505)],
     ]
     tables = {
         "stations": (schemas.STATIONS, _stations()),
         "noise_reading": (schemas.READINGS, _readings(rng)),
-        "noise_level_h": (schemas.HOURLY, [(s, t, n, laeq, rng.choice([None, t]), t) for s, t, laeq, n in _hourly(rng)]),
+        "noise_level_h": (schemas.HOURLY, [(s, t, n, db, rng.choice([None, t]), t) for s, t, db, n in _hourly(rng)]),
         "noise_level_d": (schemas.DAILY, _daily(rng)),
         "workbooks": (schemas.WORKBOOKS, _workbooks(rng, files)),
         "sheet_rows": (schemas.SHEET_ROWS, [row for item in files.items() for row in grid_rows(*item)]),
@@ -189,7 +192,10 @@ def build_tables() -> dict:
         "staged_hour_levels": (schemas.STAGED_HOUR_LEVELS, _staged(rng, hours)),
         "staged_day_night": (schemas.STAGED_DAY_NIGHT, _staged(rng, lambda: [(level(), level())])),
         "reading_feed": (schemas.FEED, _feed(rng)),
-        "station_coords": (schemas.COORDINATES, [(n, rng.choice([*IDS, None]), *rng.choice(positions)) for n in range(40)]),
+        "station_coords": (
+            schemas.COORDINATES,
+            [(number, rng.choice([*IDS, None]), *rng.choice(positions)) for number in range(40)],
+        ),
         "station_requests": (schemas.REQUESTS, [(number, *request) for number, request in enumerate(requests)]),
     }
     return {name: arrow_table(schema, rng.sample(rows, len(rows))) for name, (schema, rows) in tables.items()}

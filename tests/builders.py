@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -65,7 +66,7 @@ def grid_rows(path: str, sheets: dict[str, list[list]]) -> list[tuple]:
 
 def _links(targets: list[tuple[str, str]]) -> str:
     items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
 
 def raw_workbook(sheets: dict[str, str], strings: str = "", styles: str = "", properties: str = "") -> bytes:
@@ -77,7 +78,8 @@ def raw_workbook(sheets: dict[str, str], strings: str = "", styles: str = "", pr
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", _links([("officeDocument", "xl/book.xml")]))
         archive.writestr("xl/_rels/book.xml.rels", _links(targets))
-        archive.writestr("xl/book.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>')
+        book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/book.xml", book)
         archive.writestr("xl/strings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
         archive.writestr("xl/looks.xml", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
         for part, rows in parts.items():
@@ -91,4 +93,7 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
     def cell(value) -> str:
         return "<c/>" if value is None else f'<c t="inlineStr"><is><t>{escape(str(value))}</t></is></c>'
 
-    return raw_workbook({name: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in grid) for name, grid in sheets.items()})
+    def rows(grid) -> str:
+        return "".join(f"<row>{''.join(map(cell, row))}</row>" for row in grid)
+
+    return raw_workbook({name: rows(grid) for name, grid in sheets.items()})

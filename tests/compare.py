@@ -37,6 +37,6 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table, tolerance
             assert found.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=field.name)
         elif not found.equals(wanted):
-            place = next(n for n, (a, b) in enumerate(zip(found.to_pylist(), wanted.to_pylist(), strict=True)) if a != b)
+            place = next(place for place in range(len(found)) if found[place] != wanted[place])
             rows = actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist()
             raise AssertionError(f"{field.name} differs: {rows[0]} instead of {rows[1]}")

@@ -18,20 +18,22 @@ def forget_last_commit(checkpoint: Path) -> None:
 class Feed:
     """An inbox, a checkpoint and an output location for ``job(messages, location, checkpoint)``."""
 
-    def __init__(self, spark, root: Path, job):
+    def __init__(self, spark, root: Path, job, max_lateness: str | None = None):
         self.location = str(root / "live")
         self._spark, self._job, self._inbox, self._checkpoint = spark, job, root / "inbox", root / "checkpoint"
+        self._max_lateness = max_lateness
         self._inbox.mkdir()
 
-    def deliver(self, messages: pa.Table) -> None:
+    def deliver(self, messages: pa.Table):
         pq.write_table(messages, self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet")
-        self._catch_up()
+        return self._catch_up()
 
     def repeat_last_batch(self) -> None:
         forget_last_commit(self._checkpoint)
         assert self._catch_up().lastProgress["numInputRows"] > 0
 
     def _catch_up(self):
-        query = self._job(read_feed(self._spark, str(self._inbox)), self.location, str(self._checkpoint))
+        messages = read_feed(self._spark, str(self._inbox), max_lateness=self._max_lateness)
+        query = self._job(messages, self.location, str(self._checkpoint))
         query.awaitTermination()
         return query

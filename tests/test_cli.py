@@ -30,6 +30,7 @@ def test_from_workbooks_to_reports(tmp_path, capsys):
     assert "|1|global_peak|2025-02-01|1|70.00|" in run("peaks", "--station", 1, "--start", "2025-02-01")
     run("feed", tmp_path / "inbox", tmp_path / "fed")
     run("refresh", "--start", "2025-02-01T00:00+09:00")
+    run("compact", "--month", "2025-02")
     assert "|1|global_peak|2025-02-01|0|77.03|" in run("peaks")
     assert "|2|refused|2|" in run("request", "retire", tmp_path / "requests.csv")
     assert "|37.25|" in run("sql", "SELECT geom.lat FROM stations WHERE name = :n", "--parameters", '{"n": "first"}')

@@ -60,8 +60,10 @@ def test_hour_labels(spark):
 
 
 def test_dates(spark):
-    accepted = ["2025-1-5", "2025.01.05", "2025/01/05", "20250105", "2025-01-05 00:00:00", "\xa02025-01-05T9\nx", "20250105\n"]
-    refused = ["2025-02-30", "평균", "45662", "2025", "2025-01", "2025-01/05", "202501055", "0000-01-05", "2025-01-05\tx", None]
+    accepted = ["2025-1-5", "2025.01.05", "2025/01/05", "20250105"]
+    accepted += ["2025-01-05 00:00:00", "\xa02025-01-05T9\nx", "20250105\n"]
+    refused = ["2025-02-30", "평균", "45662", "2025", "2025-01", None]
+    refused += ["2025-01/05", "202501055", "0000-01-05", "2025-01-05\tx"]
     expected = dict.fromkeys(accepted, "2025-01-05") | dict.fromkeys(refused)
     assert applied(spark, cells.parse_date("x"), "string", expected) == expected
 
@@ -89,7 +91,8 @@ def test_local_hours_agree_with_the_zone_database(spark, zone):
 def test_early_labels_of_the_first_belong_to_the_utc_month_before(spark):
     labels = frame(spark, "d date, label int", [("2025-02-01", label) for label in (1, 6, 7, 9, 10, 21, 22)])
     instant = clock.local_to_utc("d", "label")
-    assert plain_rows(labels.select("label", instant, clock.source_month(instant), clock.part_of_day(F.col("label") - 1))) == [
+    timed = labels.select("label", instant, clock.source_month(instant), clock.part_of_day(F.col("label") - 1))
+    assert plain_rows(timed) == [
         (1, "2025-01-31 15:00", "2025-01-01", "night"),
         (6, "2025-01-31 20:00", "2025-01-01", "night"),
         (7, "2025-01-31 21:00", "2025-01-01", "day"),
@@ -106,6 +109,7 @@ def test_the_utc_wall_clock_keeps_microseconds(spark):
 
 
 def test_distances(spark):
-    pairs = frame(spark, "a double, b double, c double, d double", [(0, 0, 0, 0), (179.5, 0, -179.5, 0), (0, 90, 0, -90)])
+    ends = [(0, 0, 0, 0), (179.5, 0, -179.5, 0), (0, 90, 0, -90)]
+    pairs = frame(spark, "a double, b double, c double, d double", ends)
     distances = [distance for (distance,) in plain_rows(pairs.select(geo.distance_m("a", "b", "c", "d")))]
     assert distances == pytest.approx([0, 111_194.93, 20_015_086.80], abs=0.01)

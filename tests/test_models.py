@@ -42,14 +42,13 @@ def test_the_models_beat_their_baselines(spark, sample_folder):
 def test_the_forecast_does_not_see_the_future(spark, awkward_folder):
     hourly = TableFolder(spark, awkward_folder).hourly
     altered = hourly.withColumn("laeq", F.expr("if(month(ts_hour_kst) = 1, laeq, 1.00)"))
-    assert_same_rows(forecast.backtest(altered, FEBRUARY).drop("laeq"), forecast.backtest(hourly, FEBRUARY).drop("laeq").toArrow())
+    assert_same_rows(*(forecast.backtest(rows, FEBRUARY).drop("laeq").toArrow() for rows in (altered, hourly)))
 
 
 def test_an_hour_never_seen_falls_back_to_the_station(spark):
     noons = [(1, FEBRUARY - timedelta(days=n, hours=12), 1, 60 + (n == 0)) for n in range(168)]
-    [(baseline, predicted)] = plain_rows(
-        forecast.backtest(frame(spark, schemas.HOURLY, [*noons, (1, FEBRUARY, 1, 0)]), FEBRUARY), "baseline", "predicted"
-    )
+    hourly = frame(spark, schemas.HOURLY, [*noons, (1, FEBRUARY, 1, 0)])
+    [(baseline, predicted)] = plain_rows(forecast.backtest(hourly, FEBRUARY), "baseline", "predicted")
     assert (baseline, predicted) == (61, pytest.approx(60, abs=0.1))
 
 
@@ -132,11 +131,12 @@ def street_with_incidents(spark):
                 extra |= {(station, hour): size, (station + 1, hour): size * rng.uniform(0.5, 0.9)}
             else:
                 extra[station, hour] = size if kind == "spike" else 900
-            causes |= dict.fromkeys([(station, day), (station + 1, day)], "event" if kind in ("lasting", "shared") else "fault")
+            cause = "event" if kind in ("lasting", "shared") else "fault"
+            causes |= dict.fromkeys([(station, day), (station + 1, day)], cause)
     start = FEBRUARY - timedelta(hours=9)
     readings = [
-        (0, station, start + timedelta(hours=hour), 60 + hour % 24 / 4 + rng.gauss(0, 1.2) + extra.get((station, hour), 0))
-        for station in range(12)
+        (0, n, start + timedelta(hours=hour), 60 + hour % 24 / 4 + rng.gauss(0, 1.2) + extra.get((n, hour), 0))
+        for n in range(12)
         for hour in range(42 * 24)
     ]
     stations = [(n, str(n), (127 + n * 0.002 + n // 4, 37.0)) for n in range(12)]
@@ -160,7 +160,8 @@ def test_peak_causes_are_right_for_peaks_that_the_model_did_not_learn_from(spark
 
 
 def test_peak_causes_cover_each_station_day_at_most_once(spark, any_folder):
-    rows = plain_rows(models.peak_cause_classes(spark, any_folder), "station_id", "ts_hour_kst", "fault_probability", "cause")
+    classes = models.peak_cause_classes(spark, any_folder)
+    rows = plain_rows(classes, "station_id", "ts_hour_kst", "fault_probability", "cause")
     assert len({(station, hour[:10]) for station, hour, *_ in rows}) == len(rows)
     assert all(0 <= probability <= 1 for _, _, probability, _ in rows)
     assert {cause for *_, cause in rows} == {"event", "fault"}

@@ -54,7 +54,7 @@ def test_the_nearest_search_looks_at_few_points_of_a_crowd(spark):
 
 
 @pytest.mark.parametrize(("apart_m", "n_zones"), [(499.9, 1), (500.1, 2)])
-def test_two_crowded_streets_are_one_zone_only_if_they_come_close_enough(spark, awkward_folder, scratch, apart_m, n_zones):
+def test_two_crowded_streets_are_one_zone_only_if_close_enough(spark, awkward_folder, scratch, apart_m, n_zones):
     def street(offset_m):
         along = [rng.uniform(0, 400) for _ in range(300)]
         return [((t + offset_m) / 2**0.5 * DEGREES_PER_M, (t - offset_m) / 2**0.5 * DEGREES_PER_M) for t in along]

@@ -81,7 +81,8 @@ def test_long_series_continue_on_further_sheets_with_legal_names(spark, awkward_
     for station in awkward.NAMES:
         pages = [sheets[title][1:] for owner, _, title, _ in index if owner == station]
         assert [len(page) for page in pages] in ([0], [50, 50, 50])
-        assert [float(row[1]) for page in pages for row in page] == [level for _, owner, level in readings if owner == station]
+        written = [float(row[1]) for page in pages for row in page]
+        assert written == [level for _, owner, level in readings if owner == station]
     assert {n_rows for (n_rows,) in plain_rows(count_xlsx_report(spark, path), "n_rows")} == {0, 150}
 
 
@@ -90,8 +91,9 @@ def test_long_series_continue_on_further_sheets_with_legal_names(spark, awkward_
 def test_any_text_comes_back_from_csv(spark, tmp_path_factory, texts):
     rows = [(n, 1, "2025-01-01 00:00:00.000001", 60, text) for n, text in enumerate([*texts, "", " ", None], 1)]
     report = reports.readings_report(frame(spark, schemas.READINGS, rows))
-    path = write_report(report, frame(spark, schemas.STATIONS, STATIONS), str(tmp_path_factory.mktemp("csv")), "csv", 25)
-    assert plain_rows(read_csv_report(report, path), "row_no", "station_id", "ts_utc", "db_level", "part_of_day") == rows
+    stations = frame(spark, schemas.STATIONS, STATIONS)
+    path = write_report(report, stations, str(tmp_path_factory.mktemp("csv")), "csv", page_rows=25)
+    assert plain_rows(read_csv_report(report, path), "row_no", "station_id", *report.header[:3]) == rows
 
 
 def test_a_report_replaces_the_earlier_one_and_nothing_else(small_report, tmp_path):
@@ -116,7 +118,7 @@ def test_grids_are_split_by_month_and_lose_stale_months(spark, awkward_folder, t
     publish.export_monthly_grids(tables, str(tmp_path))
     assert (tmp_path / "monthly_grids" / "month=2023-10-01").exists()
     publish.export_monthly_grids(tables._replace(daily=tables.daily.limit(0)), str(tmp_path))
-    assert sorted(path.name for path in tmp_path.glob("monthly_grids/month=*")) == ["month=2024-01-01", "month=2024-02-01"]
+    assert {path.name for path in tmp_path.glob("monthly_grids/month=*")} == {"month=2024-01-01", "month=2024-02-01"}
 
 
 def test_map_layers_hold_only_stations_with_a_point(spark, awkward_folder, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonolake import schemas
-from sonolake.operators import series
+from sonolake.operators import quality, series
 from sonolake.operators.numbering import number_rows, number_rows_within
 from sonolake.operators.slices import slice_readings
 from sonolake.plans import quality_sql
@@ -41,7 +41,8 @@ def test_a_burst_is_cut_into_slices_of_about_the_asked_size(spark):
 
 def test_an_episode_and_a_moving_window_may_outlast_several_slices(spark):
     start = datetime(2024, 1, 1)
-    hourly = frame(spark, schemas.HOURLY, [(1, start + timedelta(hours=n), 1, 70 + (n % 1000 == 900)) for n in range(2400)])
+    rows = [(1, start + timedelta(hours=n), 1, 70 + (n % 1000 == 900)) for n in range(2400)]
+    hourly = frame(spark, schemas.HOURLY, rows)
     assert plain_rows(series.loud_episodes(hourly).drop("leq")) == [
         (1, "2024-01-01 00:00", "2024-04-09 23:00", 2400, 71, "2024-02-07 12:00")
     ]
@@ -56,6 +57,12 @@ def test_only_short_gaps_of_whole_hours_are_bridged(spark):
     assert plain_rows(filled, "ts_hour_kst", "laeq") == [("2024-01-01 01:00", 62), ("2024-01-01 02:00", 64)]
 
 
+@pytest.mark.parametrize("rows_per_window", [0, 20])
+def test_the_history_of_often_delivered_dates_is_the_same(spark, awkward_folder, scratch, rows_per_window):
+    history = quality.correction_history(TableFolder(spark, awkward_folder).staged_readings, scratch, rows_per_window)
+    assert_same_rows(history, run_in_duckdb(awkward_folder, quality_sql.CORRECTION_HISTORY))
+
+
 def test_numbering_is_consecutive_across_ranges(spark, scratch, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS place").selectExpr("place", "int(place >= 4000) AS half")

@@ -35,12 +35,14 @@ def assert_clipped_as_by_brute_force(result, readings):
     for station, levels in by_station.items():
         kept = clipped(levels)
         leq = 10 * math.log10(sum(10 ** (level / 1000) for level in kept) / len(kept))
-        expected.append((station, len(levels), len(kept), min(kept) / 100, max(kept) / 100, pytest.approx(leq, abs=1e-9)))
+        extremes = min(kept) / 100, max(kept) / 100
+        expected.append((station, len(levels), len(kept), *extremes, pytest.approx(leq, abs=1e-9)))
     assert plain_rows(result) == expected
 
 
 def test_clipping(spark, any_folder):
-    assert_clipped_as_by_brute_force(statistics.clipped_station_leq(spark, any_folder), TableFolder(spark, any_folder).readings)
+    readings = TableFolder(spark, any_folder).readings
+    assert_clipped_as_by_brute_force(statistics.clipped_station_leq(spark, any_folder), readings)
 
 
 def test_clipping_keeps_a_level_at_exactly_three_deviations_and_goes_on_as_long_as_needed(spark):
@@ -59,7 +61,7 @@ def test_estimated_station_counts_are_close(spark, any_folder):
 
 
 def test_estimated_station_counts_stay_close_for_a_large_network(spark):
-    readings = spark.range(300_000).selectExpr("id AS station_id", "timestamp_seconds(0) AS ts_utc", "id % 100 AS db_level")
+    readings = spark.range(300_000).selectExpr("id station_id", "timestamp_seconds(0) ts_utc", "id % 100 db_level")
     for counts in plain_rows(distribution.active_stations(readings), "n_active", "n_loud"):
         assert counts == pytest.approx((300_000, 75_000), rel=0.03)
 

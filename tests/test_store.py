@@ -1,6 +1,7 @@
 """What the merge and registry jobs leave in a store that already has files."""
 
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -47,7 +48,9 @@ def test_creating_adopts_the_files_and_the_catalog_follows_later_writes(spark, s
     assert plain_rows(spark.table("adopted.noise_reading"), "db_level") == [(1,), (2,), (60,), (70,)]
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch):
+@pytest.mark.parametrize("min_bytes", [0, 2**60], ids=["broadcast", "shuffled"])
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch, monkeypatch, min_bytes):
+    monkeypatch.setattr("sonolake.sources.table.MIN_BYTES_FOR_BROADCAST", min_bytes)
     february = files_of(store.readings, "src_month=2025-02-01")
     staged = [
         ("a", "both", "2025-02-01", 1, 61),
@@ -61,7 +64,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch)
         assert plain_rows(store.readings.rows()) == [
             (10, 1, "2025-01-31 15:00", 63, "night"),
             *READINGS[1:],
-            (14, 1, "2025-01-31 21:00", 75, "day"),
+            (12 + 7, 1, "2025-01-31 21:00", 75, "day"),
         ]
     assert february and files_of(store.readings, "src_month=2025-02-01") == february
     assert plain_rows(store.latest_log(upserts.REFUSED_PATHS_LOG)) == [("c repeats", 1, "noise_reading")]
@@ -75,6 +78,19 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(store):
     assert plain_rows(store.stations.rows(), "station_id", "name") == before
 
 
+def test_compacting_gives_each_file_its_own_range_of_stations(spark, store, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    scattered = [(n, n % 50, datetime(2025, 6, 1 + n // 50), 60, None) for n in range(1000)]
+    store.readings.append(frame(spark, schemas.READINGS, scattered).repartition(5))
+    before = plain_rows(store.readings.rows())
+    store.readings.compact()
+    june = store.readings.read().where("src_month = '2025-06-01'")
+    by_file = june.groupBy("_metadata.file_path").agg(F.min("station_id"), F.max("station_id"))
+    ranges = plain_rows(by_file.drop("file_path"))
+    assert len(ranges) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert plain_rows(store.readings.rows()) == before
+
+
 def test_a_refresh_keeps_creation_times_and_hours_without_readings(store):
     upserts.refresh_hourly(store, as_of=AS_OF)
     assert plain_rows(store.hourly.rows()) == [
@@ -90,7 +106,8 @@ def test_a_refresh_bound_inside_an_hour_gives_a_partial_level(store):
 
 
 def test_a_touched_hour_is_whole_even_if_it_spans_two_stored_months(spark, store):
-    store.readings.append(frame(spark, schemas.READINGS, [(20, 2, "2025-03-31 23:45", 60), (21, 2, "2025-04-01 00:15", 70)]))
+    around_midnight = [(20, 2, "2025-03-31 23:45", 60), (21, 2, "2025-04-01 00:15", 70)]
+    store.readings.append(frame(spark, schemas.READINGS, around_midnight))
     upserts.refresh_touched_hours(store, store.readings.rows().where("reading_id = 21"), AS_OF, "Asia/Kolkata")
     assert plain_rows(store.hourly.rows()) == [HOURLY[0], (2, "2025-04-01 05:00", 2, 67.4, NOW, NOW), HOURLY[1]]
 
@@ -118,6 +135,18 @@ def test_registering_twice_adds_once(spark, store, scratch):
     assert store.stations.rows().count() == 5
 
 
+def test_a_new_station_need_not_inherit_orphaned_rows(spark, store, scratch):
+    store.daily.append(frame(spark, schemas.DAILY, [(4, "2025-02-01", 50, 40)]))
+    added = stations.register_stations(store, frame(spark, "name string", [("new",)]), scratch, skip_orphans=True)
+    assert plain_rows(added, "station_id") == [(5,)]
+
+
+def test_the_greatest_id_is_found_in_any_month_of_a_long_history(spark, store):
+    history = [(100 if month == 3 else month, 1, datetime(2020, month, 1), 60) for month in range(1, 10)]
+    store.readings.append(frame(spark, schemas.READINGS, history))
+    assert plain_rows(store.readings.greatest("reading_id")) == [(100,)]
+
+
 def test_coordinates_by_name(spark, store, scratch):
     positions = [(1, "readings only", 1.0, 2.0), (2, "readings only", 1.0, 200.0), (3, "unknown", 5.0, 5.0)]
     by_name = frame(spark, "survey_id bigint, name string, lon double, lat double", positions)
@@ -137,7 +166,8 @@ def test_retiring_removes_the_levels_even_of_a_month_that_becomes_empty(spark, s
 def test_rekeying_takes_the_readings_along(spark, store, scratch):
     requests = frame(spark, schemas.REQUESTS, [(1, "rekey", 1, 7), (2, "rekey", 2, 8)])
     assert plain_rows(stations.rekey_stations(store, requests, scratch)) == [(1, 7, "blocked", 0), (2, 8, "moved", 1)]
-    assert plain_rows(store.stations.rows(), "station_id", "name") == [(1, "both"), (3, "levels only"), (8, "readings only")]
+    names = dict(plain_rows(store.stations.rows(), "station_id", "name"))
+    assert names == {1: "both", 3: "levels only", 8: "readings only"}
     assert plain_rows(store.readings.rows()) == [*READINGS[:2], (12, 8, "2025-02-10 03:00", 65, "day")]
 
 

@@ -106,8 +106,10 @@ def _cells_by_patterns(content: bytes):
     strings = [text(item) for item in re.findall(r"<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)]
     targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]*)"', parts["_rels/workbook.xml.rels"]))
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in parts["workbook.xml"] else datetime(1899, 12, 30)
-    for sheet_idx, (name, link) in enumerate(re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["workbook.xml"])):
-        for letters, row, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[targets[link]], re.DOTALL):
+    tabs = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["workbook.xml"])
+    for sheet_idx, (name, link) in enumerate(tabs):
+        cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[targets[link]], re.DOTALL)
+        for letters, row, kind, body in cells:
             value = text(body) if "inlineStr" in kind else re.search("<v>(.*)</v>", body)[1]
             if 't="s"' in kind:
                 value = strings[int(value)]
