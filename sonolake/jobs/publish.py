@@ -34,8 +34,10 @@ def export_reports(
 def export_monthly_grids(tables: Snapshot, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write the wide grids with a subfolder per month, and return them as written."""
     grids = reports.monthly_grids(tables.stations, tables.hourly, tables.daily)
-    by_month = grids.withColumn("month", clock.month_start("d_kst")).sortWithinPartitions("station_id", "d_kst")
-    return write_output(by_month, folder, "monthly_grids", file_format, split_by="month").drop("month")
+    order = ("month", "station_id", "d_kst")
+    by_month = grids.withColumn("month", clock.month_start("d_kst")).repartitionByRange(*order)
+    in_order = by_month.sortWithinPartitions(*order)
+    return write_output(in_order, folder, "monthly_grids", file_format, split_by="month").drop("month")
 
 
 def export_map_layers(tables: Snapshot, folder: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 The model is ``laeq_day = station level + date effect``, fitted by least squares. A station's level is the mean
 of its rows less the effects of its dates, so the stations can be eliminated. That leaves one equation per
-calendar date, however large the network is. Spark sums these equations over the stations, and conjugate
-gradients solve them.
+calendar date, however large the network is, and Spark sums these equations over the stations.
 
-Started from zero, that method finds the solution of least norm. This is the one whose effects average 0 within
-each set of dates that stations connect, so those sets need not be found.
+Of their many solutions, both solvers here find the one of least norm. This is the one whose effects average 0
+within each set of dates that stations connect, so those sets need not be found.
 """
 
 from __future__ import annotations
@@ -25,12 +24,14 @@ from sonolake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many dates, the equations' matrix is summed in one pass and collected. Beyond it, each step of the
-# solver is a pass of its own that collects one number per date.
+# Up to this many dates, the equations' matrix is summed in one pass and collected. Beyond it, each step of
+# conjugate gradients is a pass of its own that collects one number per date.
 MAX_DATES_IN_MATRIX = 1_500
 
 _STATIONS_PER_BLOCK = 2_000
-_TOLERANCE = 1e-13
+
+# Relative to the sums that they come from, smaller eigenvalues and residuals are rounding errors.
+_NOISE = 1e-13
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -70,7 +71,13 @@ def _summed(series: DataFrame, share: Callable, size: int) -> np.ndarray:
     return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size)
 
 
-def _conjugate_gradients(product: Product, target: np.ndarray, tolerance: float) -> np.ndarray:
+def _solve_directly(overlaps: np.ndarray, counts: np.ndarray, target: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(np.diag(counts) - overlaps)
+    solid = values > _NOISE * counts.sum()
+    return vectors[:, solid] @ (target @ vectors[:, solid] / values[solid])
+
+
+def _solve_by_conjugate_gradients(product: Product, target: np.ndarray, tolerance: float) -> np.ndarray:
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(100 + 20 * len(target)):
         error = residual @ residual
@@ -92,14 +99,13 @@ def _solve_effects(series: DataFrame, max_dates_in_matrix: int) -> tuple[np.ndar
     days, counts, target, scale = (column.to_numpy() for column in by_date.toArrow().sort_by("day").columns)
     size = len(days)
     if 0 < size <= max_dates_in_matrix:
-        overlap = _summed(series, partial(_sum_overlaps, days), size * size).reshape(size, size).dot
-    else:
+        overlaps = _summed(series, partial(_sum_overlaps, days), size * size).reshape(size, size)
+        return days, _solve_directly(overlaps, counts, target)
 
-        def overlap(effects: np.ndarray) -> np.ndarray:
-            return _summed(series, partial(_sum_mean_effects, days, effects), size)
+    def product(effects: np.ndarray) -> np.ndarray:
+        return counts * effects - _summed(series, partial(_sum_mean_effects, days, effects), size)
 
-    tolerance = _TOLERANCE * np.linalg.norm(scale)
-    return days, _conjugate_gradients(lambda effects: counts * effects - overlap(effects), target, tolerance)
+    return days, _solve_by_conjugate_gradients(product, target, _NOISE * np.linalg.norm(scale))
 
 
 def date_adjusted_levels(

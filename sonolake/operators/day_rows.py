@@ -43,11 +43,17 @@ def _filled_slots(days: DataFrame) -> DataFrame:
 
 
 def as_readings(days: DataFrame, last_id: int, zone: str = LOCAL_ZONE) -> DataFrame:
-    """A reading per filled slot. Each ``day_no``, from 1, has 24 ids after ``last_id`` set aside for it."""
-    return _filled_slots(days).select(
+    """A reading per filled slot. Each ``day_no``, from 1, has 24 ids after ``last_id`` set aside for it.
+
+    An hour that the clocks skip shares its instant with the next one, and gives way to it.
+    """
+    instant, next_instant = (clock.local_to_utc("d_kst", F.col("hour_label") + step, zone) for step in (0, 1))
+    gives_way = (instant == next_instant) & F.get("slots", "hour_label").isNotNull()
+    slots = _filled_slots(days).where(~gives_way)
+    return slots.select(
         ((F.col("day_no") - 1) * len(HOUR_LABELS) + F.col("hour_label") + last_id).alias("reading_id"),
         "station_id",
-        clock.local_to_utc("d_kst", "hour_label", zone).alias("ts_utc"),
+        instant.alias("ts_utc"),
         from_hundredths("hundredths", READING_TYPE).alias("db_level"),
         clock.part_of_day("slot").alias("part_of_day"),
     )

@@ -27,10 +27,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     """Join rows to a table that was just aggregated by the join key, keeping a hot key splittable.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which an
-    aggregate on the same key does not. Rebalancing the summary gives it that shuffle. Spark cannot know the
-    summary's size in advance, so it is also kept from broadcasting the rows instead.
+    aggregate on the same key does not. Partitioning the summary otherwise gives it that shuffle. Spark cannot
+    know the summary's size in advance, so it is also kept from broadcasting the rows instead.
     """
-    return rows.join(summary.hint("rebalance").hint("merge"), on, how)
+    key = [on] if isinstance(on, str) else on
+    return rows.join(summary.repartition(F.xxhash64(*key)).hint("merge"), key, how)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, for work that is far greater than their size lets Spark expect."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

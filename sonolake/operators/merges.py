@@ -32,15 +32,14 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], retai
     return old.join(new, list(key), "full").selectExpr(*map(merged, stored.columns))
 
 
-def merge_few_rows(stored: DataFrame, incoming: DataFrame, keys: DataFrame, retain: Sequence[str] = ()) -> DataFrame:
-    """Like ``merge_rows``, where the caller has counted that the incoming ``keys`` are few enough to broadcast.
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key hashes like one of ``keys``, and all the others, without a shuffle.
 
-    Only the stored rows whose key hashes like one of them are shuffled; all others pass straight through.
+    The caller must have counted that the keys are few enough to broadcast.
     """
     key_hash = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
     hashes, may_match = F.broadcast(keys.select(key_hash.alias("key_hash"))), key_hash == F.col("key_hash")
-    merged = merge_rows(stored.join(hashes, may_match, "semi"), incoming, keys.columns, retain)
-    return merged.unionByName(stored.join(hashes, may_match, "anti"))
+    return stored.join(hashes, may_match, "semi"), stored.join(hashes, may_match, "anti")
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

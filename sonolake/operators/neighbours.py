@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.acoustics import hundredths
 from sonolake.operators import proximity
-from sonolake.operators.joins import join_summary
+from sonolake.operators.joins import join_summary, spread
 from sonolake.operators.registry import located_stations
 from sonolake.operators.slices import slice_hours
 from sonolake.scratch import Scratch
@@ -60,8 +60,10 @@ def neighbour_agreement(
         .groupBy("station_id", "slice")
         .agg(F.map_from_entries(F.collect_list(F.struct("micros", hundredths("laeq")))).alias("levels"))
     )
-    side_by_side = pairs.join(months.toDF("station_a", "slice", "levels_a"), "station_a").join(
-        months.toDF("station_b", "slice", "levels_b"), ["station_b", "slice"]
+    side_by_side = (
+        spread(pairs, "station_a", "station_b")
+        .join(months.toDF("station_a", "slice", "levels_a"), "station_a")
+        .join(months.toDF("station_b", "slice", "levels_b"), ["station_b", "slice"])
     )
     shared = side_by_side.selectExpr(
         "station_a",

@@ -60,16 +60,17 @@ def hourly_rollup_drift(hourly: DataFrame, readings: DataFrame, zone: str = LOCA
     )
 
 
-def station_coverage(stations: DataFrame, readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def station_coverage(stations: DataFrame, readings: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:
     """The share of each month's hours in which a station reported, for every month that has any reading.
 
     A date's hours are a 24-bit mask, so distinct hours are counted without a shuffle of their own.
     """
     days = levels.reported_hours(readings, zone).withColumn("n_hours", F.bit_count("hour_mask"))
-    reported = days.groupBy("station_id", clock.month_start("d_kst").alias("month_start")).agg(
+    by_month = days.groupBy("station_id", clock.month_start("d_kst").alias("month_start")).agg(
         F.sum("n_hours").alias("n_hours"), F.count_if(F.col("n_hours") == 24).alias("n_full_days")
     )
-    months = readings.select(clock.local_month("ts_utc", zone).alias("month")).distinct().agg(F.collect_list("month"))
+    reported = scratch.keep(by_month)
+    months = reported.agg(F.collect_set("month_start"))
     expected = stations.select("station_id", months.scalar().alias("months")).select(
         "station_id", F.explode("months").alias("month_start")
     )

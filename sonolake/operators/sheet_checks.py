@@ -13,7 +13,8 @@ from sonolake.operators.joins import join_summary
 from sonolake.operators.sheets import SHEET
 
 
-def _faults_by_file(day_rows: DataFrame) -> DataFrame:
+def faults_by_file(day_rows: DataFrame) -> DataFrame:
+    """For each file with a day row, its levels that are too large and the keys that it states more than once."""
     uses = f"transform(sequence(1, {len(HOUR_LABELS)}), label -> size(labels) - size(array_remove(labels, label)))"
     repeated = " + ".join(["int(count(laeq_day) > 1)", *(f"int(sum(uses[{label - 1}]) > 1)" for label in HOUR_LABELS)])
     by_date = (
@@ -39,7 +40,7 @@ def file_verdicts(paths: DataFrame, day_rows: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     faults = ["n_overflow", "n_repeated_keys"]
-    judged = paths.join(_faults_by_file(day_rows), "path", "left")
+    judged = paths.join(faults_by_file(day_rows), "path", "left")
     return judged.select(*paths.columns, status.alias("status"), *faults).fillna(0, faults)
 
 

@@ -51,7 +51,7 @@ def correction_history(spark: SparkSession, folder: str) -> DataFrame:
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month every registered station has readings for."""
     tables = TableFolder(spark, folder)
-    return quality.station_coverage(tables.stations, tables.readings)
+    return quality.station_coverage(tables.stations, tables.readings, Scratch(spark))
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:

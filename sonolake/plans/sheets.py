@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sonolake.operators import layers, merges, sheet_checks, sheets
 from sonolake.scratch import Scratch
@@ -71,8 +70,9 @@ def misfiled_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheets_to_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The map's day and night figures as they would be once the acceptable sheets were loaded."""
-    tables = TableFolder(spark, folder)
-    refused = sheet_checks.validate_files(tables.sheet_rows).where(F.col("status") != "ok").select("path")
-    accepted = sheets.day_night_levels(tables.sheet_rows).join(Scratch(spark).keep(refused), "path", "anti")
-    winners = merges.latest_rows(accepted.drop("sheet", "row_idx"), ["station_name", "d_kst"], ["path"])
+    tables, scratch = TableFolder(spark, folder), Scratch(spark)
+    day_rows = scratch.keep(sheets.parse_sheets(tables.sheet_rows).drop("sheet", "slots"))
+    refused = sheet_checks.faults_by_file(day_rows).where("n_overflow + n_repeated_keys > 0")
+    pairs = day_rows.join(scratch.keep(refused), "path", "anti").drop("labels", "n_overflow").dropna()
+    winners = merges.latest_rows(pairs, ["station_name", "d_kst"], ["path"])
     return layers.summary_after_merge(tables.stations, tables.daily, winners)

@@ -8,7 +8,6 @@ SQL_DEFAULTS = {
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reading takes about three bytes in Parquet, so a byte stands for far more work than Spark assumes.
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -30,14 +29,26 @@ STARTUP_DEFAULTS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply each default that the session has not set itself. None of them affects a result."""
-    for key, value in SQL_DEFAULTS.items():
+def _set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply each default that the session has not set itself. None of them affects a result."""
+    _set_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session(app_name: str = "sonolake") -> SparkSession:
     """The running session, or a new one as ``spark-submit`` describes it, with the defaults applied."""
-    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate()
+    if is_local(spark):
+        _set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return configure(spark)

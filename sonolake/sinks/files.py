@@ -113,7 +113,7 @@ def write_files(
 ) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name of its own and then move it into place.
 
-    A task that runs twice writes the same bytes again, and one that dies leaves no partial report behind.
+    A task that runs twice writes the same content again, and one that dies leaves no half-written report file.
     """
     filesystem, root = _open_folder(folder)
     for file, of_file in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[0]):

@@ -2,7 +2,8 @@
 
 A station's rows are cut into *pages* no longer than a sheet. A CSV report has a file per page, and an XLSX
 report a sheet per page, with the sheets of neighbouring ids in one workbook. The report's folder also gets an
-index in JSON that tells each page's station, file, title and number of rows.
+index in JSON that tells each page's station, file, title and number of rows. Last of all, the files written
+are listed in ``_complete``; a report without that list is unfinished.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType
 
-from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
+from sonolake.operators.joins import spread
 from sonolake.operators.numbering import number_rows_within
 from sonolake.operators.reports import Report
 from sonolake.scratch import Scratch
@@ -40,6 +41,7 @@ _IDS_PER_FOLDER = 5_000
 
 _PAGE = ["station_id", "page"]
 _INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
+_INDEX_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def write_report(
@@ -53,12 +55,14 @@ def write_report(
         raise ValueError(f"Unknown report format: {file_format}")
     spark, is_csv = stations.sparkSession, file_format == "csv"
     path = output_path(spark, folder, report.name)
-    _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows).write.mode("overwrite").json(path)
+    index = _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows)
+    writer = index.withColumn("content", F.lit("index")).write.partitionBy("content")
+    writer.options(**_INDEX_OPTIONS).json(path, "overwrite")
     pages = read_index(spark, path).withColumn("file_no", F.xxhash64("file"))
     with Scratch(spark) as scratch:
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
         write = partial(files.write_files, path, files.encode_text if is_csv else files.encode_workbook)
-        _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.save(format="noop", mode="append")
+        _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{path}/_complete")
     return path
 
 
@@ -72,8 +76,8 @@ def _count_pages(report: Report, stations: DataFrame, page_rows: int) -> DataFra
 def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
     """Give each page a ``title`` and a ``file``. Both start from the id, so no two stations can collide."""
 
-    def first_id(width: int) -> Column:
-        return F.expr(f"station_id - station_id % {width}")
+    def id_block(width: int) -> Column:
+        return F.expr(f"'stations_' || string(station_id - station_id % {width})")
 
     def numbered(stem: Column, sequel: Column) -> Column:
         return F.concat_ws(".", stem, F.when(sequel > 0, sequel + 1))
@@ -83,10 +87,10 @@ def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
     if is_csv:
         name = F.concat(label, F.lit(".csv"))
     else:
-        in_workbook = Window.partitionBy(first_id(_IDS_PER_WORKBOOK)).orderBy(*_PAGE)
+        in_workbook = Window.partitionBy(id_block(_IDS_PER_WORKBOOK)).orderBy(*_PAGE)
         volume = F.floor((F.sum("n_rows").over(in_workbook) - F.col("n_rows")) / page_rows)
-        name = F.concat(numbered(first_id(_IDS_PER_WORKBOOK), volume), F.lit(".xlsx"))
-    return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", first_id(_IDS_PER_FOLDER), name)})
+        name = F.concat(numbered(id_block(_IDS_PER_WORKBOOK), volume), F.lit(".xlsx"))
+    return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", id_block(_IDS_PER_FOLDER), name)})
 
 
 def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:
@@ -104,11 +108,9 @@ def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch
 
 def _lines(report: Report, rows: DataFrame, pages: DataFrame, is_csv: bool) -> DataFrame:
     """Headers and rows as text, with each file's lines in one task and in order. Text is made after the shuffle."""
-    spark = rows.sparkSession
     fields = [rows.schema[name] for name in report.header]
     both = rows.unionByName(pages.select(*_PAGE, "file_no", "file", "title"), allowMissingColumns=True)
-    by_file = both.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_no")
-    ordered = by_file.sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
+    ordered = spread(both, "file_no").sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
     if is_csv:
         header, line = F.lit(",".join(report.header) + "\n"), _csv_line(fields)
     else:
@@ -155,8 +157,7 @@ def _sheet_cell(field: StructField) -> Column:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The pages of a written report."""
-    parts = sorted(name for name in filesystem.child_names(spark, path) if name.endswith(".json"))
-    return spark.read.json([f"{path}/{name}" for name in parts], _INDEX)
+    return spark.read.json(f"{path}/content=index", _INDEX)
 
 
 def _written_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sonolake import filesystem
 from sonolake.operators.joins import empty_frame
-from sonolake.operators.merges import merge_few_rows, merge_rows
+from sonolake.operators.merges import merge_rows, split_by_keys
 from sonolake.session import configure
 
 # A batch of at most this many rows, whose key hashes take some tens of megabytes, is broadcast to partitions of
@@ -18,7 +18,8 @@ from sonolake.session import configure
 MAX_BROADCAST_KEYS = 2_000_000
 MIN_BYTES_FOR_BROADCAST = 128 << 20
 
-_PARTITIONS_SCANNED_WHOLE = 6
+# Beyond this many partitions it pays to spend a job on not scanning, or not writing to, all of them everywhere.
+_FEW_PARTITIONS = 12
 
 # Reading ids and instants ascend within a station, so delta encoding makes the files about four times smaller.
 _WRITE_OPTIONS = {
@@ -74,21 +75,20 @@ class Table:
     def create(self, database: str) -> None:
         """Create the table in the session's catalog unless it is there. Files already written are adopted."""
         self._catalog_name = f"{database}.{self.spec.name}"
-        has_files = filesystem.child_names(self.spark, self.path)
         filesystem.make_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({self.spec.stored_schema}) USING parquet "
             f"PARTITIONED BY ({self.partition}) LOCATION :path",
             {"path": self.path},
         )
-        if has_files:
+        if self._folders():
             self._refresh_catalog()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as they are now, with the partition column. Only the given partitions are listed."""
         reader = self.spark.read.schema(self.spec.stored_schema)
         if partitions is None:
-            return reader.parquet(self.path) if filesystem.exists(self.spark, self.path) else self._empty
+            return reader.parquet(self.path) if self._folders() else self._empty
         paths = self._existing_paths(partitions)
         return reader.option("basePath", self.path).parquet(*paths) if paths else self._empty
 
@@ -106,9 +106,8 @@ class Table:
         Of a long history only the newest partition is scanned. Elsewhere, Parquet's statistics rule out all
         row groups but those that hold something greater.
         """
-        rows = self.read()
-        folders = sorted(name for name in filesystem.child_names(self.spark, self.path) if "=" in name)
-        if len(folders) > _PARTITIONS_SCANNED_WHOLE:
+        rows, folders = self.read(), self._folders()
+        if len(folders) > _FEW_PARTITIONS:
             newest = rows.where(F.col(self.partition) == folders[-1].partition("=")[2])
             rows = rows.where(F.col(column) >= newest.agg(F.coalesce(F.max(column), F.lit(-(2**63)))).scalar())
         return rows.agg(F.max(column).alias(column))
@@ -117,9 +116,12 @@ class Table:
         self._write(rows.sortWithinPartitions(*self.spec.key), "append")
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make ``rows`` the content of the given partitions, each of which must get at least one."""
+        """Make ``rows`` the content of the given partitions, each of which must get at least one.
+
+        Rows for many partitions are sorted into ranges first, or each task would leave a tiny file in each.
+        """
         if partitions:
-            self._write(rows, "overwrite")
+            self._write(self._in_ranges(rows) if len(partitions) > _FEW_PARTITIONS else rows, "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Like ``rewrite``, where some of the partitions may be left without rows."""
@@ -136,17 +138,25 @@ class Table:
     def upsert(self, incoming: DataFrame, retain: Sequence[str] = (), keys: DataFrame | None = None) -> None:
         """Merge one row per key into the table; a matched row keeps its values in the ``retain`` columns.
 
-        Stored rows that a small batch cannot match are copied without being shuffled. If ``incoming`` is
-        costly to compute, pass a cheaper frame that has the same ``keys``.
+        If ``incoming`` is costly to compute, pass a cheaper frame that has the same ``keys``.
         """
         keys = (incoming if keys is None else keys).select(*self.spec.key)
         partitions = self.partitions_of(keys)
-        stored = self.rows(partitions)
         stored_bytes = sum(filesystem.total_bytes(self.spark, path) for path in self._existing_paths(partitions))
         if sum(partitions.values()) <= MAX_BROADCAST_KEYS and stored_bytes >= MIN_BYTES_FOR_BROADCAST:
-            self.rewrite(merge_few_rows(stored, incoming, keys, retain), partitions)
+            self._upsert_few(incoming, retain, keys, partitions)
         else:
-            self.rewrite(merge_rows(stored, incoming, self.spec.key, retain), partitions)
+            self.rewrite(merge_rows(self.rows(partitions), incoming, self.spec.key, retain), partitions)
+
+    def _upsert_few(self, incoming: DataFrame, retain: Sequence[str], keys: DataFrame, partitions: Collection) -> None:
+        """Append to the partitions in which no key matches. In the others, shuffle only the rows that may."""
+        matched = self.partitions_of(split_by_keys(self.rows(partitions), keys)[0])
+        in_matched = self.spec.partitioning.value().isin(list(matched))
+        if len(matched) < len(partitions):
+            self.append(incoming.where(~in_matched))
+        reached, untouched = split_by_keys(self.rows(matched), keys)
+        merged = merge_rows(reached, incoming.where(in_matched), self.spec.key, retain)
+        self.rewrite(merged.unionByName(untouched), matched)
 
     def compact(self, partitions: Collection | None = None) -> None:
         """Rewrite partitions, by default all, as even files that each hold one range of keys in order.
@@ -155,25 +165,32 @@ class Table:
         the files and lets a query for one station skip nearly all of them.
         """
         partitions = self.partitions_of(self.rows()) if partitions is None else partitions
-        order = (self.partition, *self.spec.key)
-        self.rewrite(self.read(partitions).repartitionByRange(*order).sortWithinPartitions(*order), partitions)
+        self.rewrite(self._in_ranges(self.rows(partitions)), partitions)
 
     def remove(self, keys: DataFrame) -> None:
         """Take out the rows that match ``keys`` in all of its columns."""
         partitions = self.partitions_of(self.rows().join(keys, keys.columns, "semi"))
         self.replace(self.rows(partitions).join(keys, keys.columns, "anti"), partitions)
 
+    def _folders(self) -> list[str]:
+        names = filesystem.child_names(self.spark, self.path)
+        return sorted(name for name in names if name.startswith(f"{self.partition}="))
+
     def _folder_of(self, partition: object) -> str:
         return f"{self.partition}={partition}"
 
     def _existing_paths(self, partitions: Collection) -> list[str]:
-        folders = filesystem.child_names(self.spark, self.path) & set(map(self._folder_of, partitions))
-        return [f"{self.path}/{name}" for name in sorted(folders)]
+        wanted = set(map(self._folder_of, partitions))
+        return [f"{self.path}/{name}" for name in self._folders() if name in wanted]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*self.columns).to(self._empty.drop(self.partition).schema)
         return typed.withColumn(self.partition, self.spec.partitioning.value())
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        order = (self.partition, *self.spec.key)
+        return self._with_partition(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._with_partition(rows).write.options(**_WRITE_OPTIONS).parquet(self.path, mode, self.partition)
         self._refresh_catalog()

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake import filesystem
@@ -58,9 +58,10 @@ def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 10_0
     return _as_files(reader.load(folder), folder)
 
 
-def is_workbook_path(path: Column) -> Column:
-    """Whether a load reads a file: a workbook at the top of the folder that is no lock file."""
-    return path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/") & ~path.startswith(LOCK_FILE_PREFIX)
+def workbook_files(files: DataFrame) -> DataFrame:
+    """The files that a load reads: workbooks at the top of the folder that are no lock files."""
+    path = F.col("path")
+    return files.where(path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/") & ~path.startswith(LOCK_FILE_PREFIX))
 
 
 def _decoded_rows(path: str, content: bytes, with_cells: bool) -> Iterator[tuple]:
@@ -93,7 +94,7 @@ def decode_workbooks(files: DataFrame, with_cells: bool = True) -> DataFrame:
         for chunk in itertools.batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), _DECODED_TYPES)), _DECODED_NAMES)
 
-    return files.where(is_workbook_path(F.col("path"))).select("path", "content").mapInArrow(decode, _DECODED)
+    return workbook_files(files).select("path", "content").mapInArrow(decode, _DECODED)
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.builders import plain_rows, workbook
 from tests.compare import assert_same_rows, run_in_duckdb
 from tests.streams import forget_last_commit
 
+# The levels in this workbook are made up for the tests.
 FEBRUARY = {
     "성수(시간별)": [
         ["측정월 : 2025년 2월"],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sonolake.operators import levels, peaks, sheets
 from sonolake.operators.joins import attach_station_names, join_summary
-from sonolake.operators.merges import merge_few_rows
+from sonolake.operators.merges import split_by_keys
 from sonolake.scratch import shared_folder
 from sonolake.session import configure
 from sonolake.sources.folder import TableFolder
@@ -55,11 +55,11 @@ def test_the_registry_is_broadcast_only_while_it_is_small(store, set_conf):
     assert "Broadcast" not in plan_of(attach_station_names(store.readings.read(), store.stations.read()))
 
 
-def test_a_small_merge_lets_unmatched_rows_pass_without_a_shuffle(store):
+def test_a_small_merge_lets_unmatched_rows_pass_without_a_shuffle(store, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     stored = store.daily.rows()
-    incoming = stored.where("station_id = 1")
-    plan = plan_of(merge_few_rows(stored, incoming, incoming.select("station_id", "d_kst")), "simple")
-    assert "hashpartitioning" not in plan[plan.index("LeftAnti") :]
+    _, untouched = split_by_keys(stored, stored.where("station_id = 1").select("station_id", "d_kst"))
+    assert "hashpartitioning" not in plan_of(untouched)
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, set_conf):
@@ -83,6 +83,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_defaults_leave_a_session_s_own_settings_alone(spark, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", "1g")
-    assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+def test_the_defaults_leave_explicit_settings_alone(spark, set_conf):
+    set_conf("spark.sql.files.openCostInBytes", "1g")
+    assert configure(spark).conf.get("spark.sql.files.openCostInBytes") == "1g"

@@ -70,6 +70,21 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch,
     assert plain_rows(store.latest_log(upserts.REFUSED_PATHS_LOG)) == [("c repeats", 1, "noise_reading")]
 
 
+def test_new_keys_are_only_appended_to_a_large_month(spark, store, monkeypatch):
+    monkeypatch.setattr("sonolake.sources.table.MIN_BYTES_FOR_BROADCAST", 0)
+    february = files_of(store.readings, "src_month=2025-02-01")
+    corrected, added = (13, 1, "2025-01-31 15:00", 61, "night"), (14, 2, "2025-02-10 04:00", 66, "day")
+    store.readings.upsert(frame(spark, schemas.READINGS, [corrected, added]), retain=["reading_id"])
+    assert plain_rows(store.readings.rows()) == [(10, *corrected[1:]), *READINGS[1:], added]
+    assert set(february) < set(files_of(store.readings, "src_month=2025-02-01"))
+
+
+def test_an_hour_that_the_clocks_skip_repeats_no_instant(spark, store, scratch):
+    staged = frame(spark, schemas.STAGED_READINGS, [("a", "both", "2025-03-30", label, label) for label in (2, 3, 4)])
+    merged = upserts.upsert_readings(store, staged, scratch, zone="Europe/Berlin")
+    assert plain_rows(merged, "ts_utc", "db_level") == [("2025-03-30 00:00", 2), ("2025-03-30 01:00", 4)]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(store):
     before = plain_rows(store.stations.rows(), "station_id", "name")
     failing = store.stations.rows().withColumn("name", F.expr("if(station_id = 3, raise_error('lost'), 'x')"))
@@ -142,8 +157,9 @@ def test_a_new_station_need_not_inherit_orphaned_rows(spark, store, scratch):
 
 
 def test_the_greatest_id_is_found_in_any_month_of_a_long_history(spark, store):
-    history = [(100 if month == 3 else month, 1, datetime(2020, month, 1), 60) for month in range(1, 10)]
-    store.readings.append(frame(spark, schemas.READINGS, history))
+    history = [(100 if month == 3 else 20 + month, 1, datetime(2020, month, 1), 60) for month in range(1, 13)]
+    store.readings.upsert(frame(spark, schemas.READINGS, [*history, *READINGS]))
+    assert store.readings.rows().count() == 15
     assert plain_rows(store.readings.greatest("reading_id")) == [(100,)]
 
 
