@@ -1,4 +1,4 @@
-"""The workbook load: decode, parse and judge all files at once, then write the four tables in turn.
+"""The workbook load: decode, parse and judge all files at once, then write stations, readings and levels.
 
 There is no transaction across the tables. Instead each write is repeatable and depends only on the files and
 on what is stored, so a load that stopped is finished by running it again.
@@ -64,29 +64,33 @@ def accept_files(store: Store, files: DataFrame, scratch: Scratch) -> DataFrame:
 def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
     """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
     as_of = options.as_of or datetime.now(UTC)
-    days = number_rows(latest, STATION_DATE, "day_no", scratch)
-    if options.coordinates is not None:
-        stations.update_coordinates(store, options.coordinates, scratch)
-    stations.register_stations(store, registry.station_names(days), scratch, skip_orphans=True)
+
+    def write_stations() -> None:
+        if options.coordinates is not None:
+            stations.update_coordinates(store, options.coordinates, scratch)
+        stations.register_stations(store, registry.station_names(latest), scratch, skip_orphans=True)
+
+    numbered, _ = together(store.spark, lambda: number_rows(latest, STATION_DATE, "day_no", scratch), write_stations)
     yield store.stations.spec.name
 
-    days = resolve_station_ids(days, store.stations.rows())
+    days = resolve_station_ids(numbered, store.stations.rows())
     readings = upserts.merge_day_rows(store, days, options.zone)
     yield store.readings.spec.name
 
-    if options.refresh_all:
-        upserts.refresh_hourly(store, as_of=as_of, zone=options.zone)
-    else:
-        upserts.refresh_touched_hours(store, readings, as_of, options.zone)
-    yield store.hourly.spec.name
+    def write_hours() -> None:
+        if options.refresh_all:
+            upserts.refresh_hourly(store, as_of=as_of, zone=options.zone)
+        else:
+            upserts.refresh_touched_hours(store, readings, as_of, options.zone)
 
-    pairs = days.where(F.col("laeq_day").isNotNull())
-    store.daily.upsert(merges.with_audit_times(pairs, as_of), retain=["created_at"])
+    pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
+    together(store.spark, write_hours, lambda: store.daily.upsert(pairs, retain=["created_at"]))
+    yield store.hourly.spec.name
     yield store.daily.spec.name
 
 
 def load_steps(store: Store, files: DataFrame, options: LoadOptions | None = None) -> Iterator[str]:
-    """Load files one table at a time, yielding its name. Where files share a key, the greatest path wins."""
+    """Load files, yielding each table's name once written. Where files share a key, the greatest path wins."""
     with Scratch(store.spark) as scratch:
         latest = latest_day_rows(accept_files(store, files, scratch), STATION_DATE, ["path"])
         yield from write_day_rows(store, latest, scratch, options or LoadOptions())

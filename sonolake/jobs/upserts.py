@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sonolake.functions import clock
 from sonolake.functions.clock import LOCAL_ZONE
 from sonolake.operators import day_rows, levels, merges
+from sonolake.operators.joins import resolve_station_ids
 from sonolake.operators.numbering import number_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
@@ -18,6 +19,7 @@ from sonolake.sources.table import Table
 REFUSED_PATHS_LOG = "refused_paths"
 
 _DATE = ["station_id", "d_kst"]
+_STAGED_DATE = ["path", "station_name", "d_kst"]
 
 
 def _last_reading_id(store: Store) -> int:
@@ -75,16 +77,16 @@ def refresh_touched_hours(
     return touched
 
 
-def _without_refused(store: Store, table: Table, by_date: DataFrame, scratch: Scratch) -> DataFrame:
-    """Drop, and log, every file that repeats a key."""
-    by_date = scratch.keep(by_date)
+def _accepted_dates(store: Store, table: Table, by_date: DataFrame, scratch: Scratch) -> DataFrame:
+    """The dates of registered stations, by id. A file that repeats a key among them is dropped whole and logged."""
+    by_date = scratch.keep(resolve_station_ids(by_date, store.stations.rows()).drop("station_name"))
     refused = merges.paths_with_repeats(by_date).withColumn("table_name", F.lit(table.spec.name))
     return by_date.join(store.log(REFUSED_PATHS_LOG, refused), "path", "anti").drop("n_repeated")
 
 
 def _winning_days(store: Store, table: Table, staged: DataFrame, level: str, scratch: Scratch) -> DataFrame:
-    by_date = day_rows.pivot_hours(merges.usable_rows(staged, store.stations.rows()), ["path", *_DATE], level)
-    return day_rows.latest_day_rows(_without_refused(store, table, by_date, scratch), _DATE, ["path"])
+    by_date = day_rows.pivot_hours(merges.complete_rows(staged), _STAGED_DATE, level)
+    return day_rows.latest_day_rows(_accepted_dates(store, table, by_date, scratch), _DATE, ["path"])
 
 
 def upsert_readings(store: Store, staged: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -104,9 +106,8 @@ def upsert_hourly_levels(store: Store, staged: DataFrame, scratch: Scratch, as_o
 
 def upsert_day_night(store: Store, staged: DataFrame, scratch: Scratch, as_of: datetime | None = None) -> None:
     """Merge the publisher's staged daily levels by the same rules. A row that lacks either level changes nothing."""
-    by_date = merges.usable_rows(staged, store.stations.rows()).groupBy("path", *_DATE).agg(
-        *(F.max(level).alias(level) for level in ("laeq_day", "laeq_night")), F.expr("int(count(*) > 1) AS n_repeated")
-    )
-    accepted = _without_refused(store, store.daily, by_date, scratch)
+    pair = (F.max(level).alias(level) for level in ("laeq_day", "laeq_night"))
+    by_date = merges.complete_rows(staged).groupBy(*_STAGED_DATE).agg(*pair, F.expr("int(count(*) > 1) AS n_repeated"))
+    accepted = _accepted_dates(store, store.daily, by_date, scratch)
     winners = merges.with_audit_times(merges.latest_rows(accepted, _DATE, ["path"]), as_of)
     store.daily.upsert(winners, retain=["created_at"], keys=accepted)

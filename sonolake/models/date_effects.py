@@ -33,6 +33,7 @@ _STATIONS_PER_BLOCK = 2_000
 # Relative to the sums that they come from, smaller eigenvalues and residuals are rounding errors.
 _NOISE = 1e-13
 
+Batches = Iterator[pa.RecordBatch]
 Product = Callable[[np.ndarray], np.ndarray]
 
 
@@ -42,7 +43,7 @@ def _unpack(batch: pa.RecordBatch, days: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(days, batch["days"].flatten().to_numpy()), sizes
 
 
-def _sum_overlaps(days: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_overlaps(days: np.ndarray, batches: Batches) -> Batches:
     """A task's share of the matrix that tells how much two dates have their stations in common."""
     overlaps = np.zeros((len(days), len(days)))
     for batch in batches:
@@ -55,7 +56,7 @@ def _sum_overlaps(days: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"place": places, "value": overlaps.ravel()[places]})
 
 
-def _sum_mean_effects(days: np.ndarray, effects: np.ndarray, batches: Iterator[pa.RecordBatch]):
+def _sum_mean_effects(days: np.ndarray, effects: np.ndarray, batches: Batches) -> Batches:
     """A task's share of that matrix times ``effects``: per date, its stations' mean effects added up."""
     totals = np.zeros(len(days))
     for batch in batches:

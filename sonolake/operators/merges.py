@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.functions.clock import HOUR_LABELS
-from sonolake.operators.joins import resolve_station_ids
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], retain: Sequence[str] = ()) -> DataFrame:
@@ -61,11 +60,6 @@ def complete_rows(staged: DataFrame) -> DataFrame:
     return filled
 
 
-def usable_rows(staged: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ``complete_rows`` of registered stations, by id instead of by name."""
-    return resolve_station_ids(complete_rows(staged), stations).drop("station_name")
-
-
 def paths_with_repeats(by_date: DataFrame) -> DataFrame:
     """The files that state a key more than once, given the ``n_repeated`` of each of their stations' dates."""
     return by_date.where("n_repeated > 0").groupBy("path").agg(F.sum("n_repeated").alias("n_repeated_keys"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, scratch: Scrat
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = scratch.keep(ranged.withColumn(name, F.monotonically_increasing_id()))
+    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn(name, place + (after + 1))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
-    starts = [after + 1]
-    for number in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(number, 0))
-    start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), range_no)
-    return placed.withColumn(name, start + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
+    by_range = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    return placed.withColumn(name, by_range[range_no] + place)
 
 
 def number_rows_within(

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.functions.acoustics import energy_mean, hundredths, rounded_level
 
 
-def _by_month(daily: DataFrame):
+def _by_month(daily: DataFrame) -> GroupedData:
     return daily.groupBy("station_id", clock.month_start("d_kst").alias("month_start"))
 
 

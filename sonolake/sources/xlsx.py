@@ -7,7 +7,9 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import IO
 from xml.etree import ElementTree
 
 from sonolake.shipping import ship_with_tasks
@@ -108,7 +110,7 @@ def _column_index(letters: str) -> int:
     return number - 1
 
 
-def _rows(part, strings: list[str], date_styles: set[str], from_1904: bool):
+def _rows(part: IO[bytes], strings: list[str], date_styles: set[str], from_1904: bool) -> Iterator[Row]:
     """Stream a sheet's rows. A row or cell without an address follows the one before it."""
     row_idx, known_columns = -1, {}
     for _, row in ElementTree.iterparse(part):

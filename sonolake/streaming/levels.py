@@ -56,7 +56,7 @@ def _refresh_hours(location: str, batch: DataFrame) -> Collection:
     weeks = log.partitions_of(batch)
     hour = clock.local_hour_start("ts_utc").alias("ts_hour_kst")
     touched = batch.select("station_id", hour)
-    rivals = log.rows(weeks).select("*", hour).join(touched, touched.columns, "semi")
+    rivals = log.rows(weeks).select("*", hour).join(touched.distinct(), touched.columns, "semi")
     hours.upsert(levels.hourly_laeq(winning_readings(rivals)), keys=touched)
     return weeks
 
@@ -81,9 +81,9 @@ def track_peaks(messages: DataFrame, location: str, checkpoint: str, every: str
     def refresh(batch: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
         weeks = _refresh_hours(location, batch)
         touched = batch.select("station_id", clock.local_date("ts_utc").alias("d_kst"))
-        changed = peaks.hourly_slice(hours.rows(weeks)).join(touched, list(DAY_PEAKS.key), "semi")
+        changed = peaks.hourly_slice(hours.rows(weeks)).join(touched.distinct(), touched.columns, "semi")
         day_peaks.upsert(peaks.daily_peaks(changed), keys=touched)
-        rivals = day_peaks.rows().join(touched, "station_id", "semi")
+        rivals = day_peaks.rows().join(batch.select("station_id").distinct(), "station_id", "semi")
         global_peaks.upsert(peaks.global_peaks(rivals), keys=touched)
 
     return for_each_batch(complete_messages(messages), refresh, checkpoint, every)

@@ -36,7 +36,8 @@ def load_arriving_workbooks(
     def load(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         accepted = accept_files(store, batch, scratch)
         delivered.append(accepted.join(batch.select("path", "modified_at"), "path"))
-        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, STATION_DATE, "semi")
+        touched = accepted.select(*STATION_DATE).distinct()
+        rivals = delivered.rows(delivered.partitions_of(accepted)).join(touched, STATION_DATE, "semi")
         latest = latest_day_rows(rivals, STATION_DATE, ["modified_at", "path"])
         list(write_day_rows(store, latest, scratch, options or LoadOptions()))
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -65,3 +66,14 @@ def awkward_folder(spark, tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_folder", "awkward_folder"])
 def any_folder(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_folder):
+    """Run a module's ``compare(spark, folder, case)`` for all its selected cases side by side.
+
+    Small Spark jobs spend most of their time waiting. Each test then takes the outcome of its own case.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(request.module.compare, spark, any_folder, case) for case in dict.fromkeys(cases)}

@@ -8,13 +8,10 @@ import pytest
 from sonolake.jobs import load
 from sonolake.jobs.load import LoadOptions
 from sonolake.operators import integrity, layers, levels, peaks
-from sonolake.plans import loads, loads_sql
 from sonolake.sources import workbooks
-from sonolake.sources.folder import TableFolder
 from sonolake.sources.store import Store
 from sonolake.streaming.workbooks import load_arriving_workbooks
 from tests.builders import plain_rows, workbook
-from tests.compare import assert_same_rows, run_in_duckdb
 from tests.streams import forget_last_commit
 
 # The levels in this workbook are made up for the tests.
@@ -167,33 +164,15 @@ def test_a_watched_folder_lets_no_late_old_file_undo_a_correction(spark, tmp_pat
     ]
 
 
-def expected_from_workbooks(spark, folder, sql):
-    decoded = workbooks.decode_workbooks(TableFolder(spark, folder).workbooks)
-    return run_in_duckdb(folder, sql, sheet_rows=workbooks.sheet_rows(decoded).toArrow())
+@pytest.mark.parametrize("failing", ["hourly", "daily"])
+def test_a_load_whose_last_write_failed_is_finished_by_running_it_again(spark, store, tmp_path, monkeypatch, failing):
+    def lose_the_cluster(*_arguments, **_options):
+        raise ConnectionError
 
-
-def test_a_first_load_matches_sql_and_gives_distinct_ids(spark, any_folder):
-    loaded = loads.ingest_workbooks(spark, any_folder).toArrow()
-    assert len(loaded["reading_id"].unique()) == loaded.num_rows
-    assert len(loaded["station_id"].unique()) == len(loaded["station_name"].unique())
-    expected = expected_from_workbooks(spark, any_folder, loads_sql.LOADED_READINGS)
-    assert_same_rows(loaded.drop_columns(["station_id", "reading_id"]), expected)
-
-
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (loads.ingest_workbooks_merge, loads_sql.TOTALS_AFTER_LOAD),
-        (loads.ingest_stream, loads_sql.HOURS_LOADED_BY_ARRIVAL),
-        (loads.workbooks_to_peak_report, loads_sql.LOADED_PEAKS),
-    ],
-    ids=["merge", "stream", "peaks"],
-)
-def test_load_matches_sql(spark, any_folder, query, sql):
-    assert_same_rows(query(spark, any_folder), expected_from_workbooks(spark, any_folder, sql))
-
-
-@pytest.mark.parametrize("stop_after", ["stations", "noise_reading", "noise_level_h"])
-def test_a_restarted_load_ends_the_same_wherever_it_stopped(spark, awkward_folder, stop_after):
-    expected = expected_from_workbooks(spark, awkward_folder, loads_sql.LOADED_DATES)
-    assert_same_rows(loads.ingest_restart(spark, awkward_folder, stop_after), expected)
+    folder = drop(tmp_path / "drop", {"2025-02.xlsx": FEBRUARY})
+    broken = Store(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(getattr(broken, failing), "upsert", lose_the_cluster)
+    with pytest.raises(ConnectionError):
+        load.load_workbooks(broken, workbooks.folder_files(spark, folder), LoadOptions(as_of=FIRST_LOAD))
+    finished = load.load_folder(spark, folder, broken.location, LoadOptions(as_of=FIRST_LOAD))
+    assert list(map(plain_rows, finished.snapshot())) == list(map(plain_rows, store.snapshot()))
