@@ -75,7 +75,7 @@ def peak_evidence(
     )
     around = F.expr("explode(array(ts_hour_kst - INTERVAL 1 HOUR, ts_hour_kst + INTERVAL 1 HOUR))")
     own = peaks.select(*_HOUR, "laeq", F.col("station_id").alias("witness"), around.alias("witness_hour"))
-    next_door = peaks.join(nearest_stations(stations), "station_id").selectExpr(
+    next_door = peaks.join(nearest_stations(stations, scratch), "station_id").selectExpr(
         *_HOUR, "laeq", "neighbour_id AS witness", "ts_hour_kst AS witness_hour"
     )
     heard = hours.selectExpr("station_id AS witness", "ts_hour_kst AS witness_hour", "laeq AS heard_laeq", "excess")

@@ -15,7 +15,7 @@ from sonolake.scratch import Scratch
 SITE = ["lon", "lat"]
 
 
-def nearest_stations(stations: DataFrame, places: int = 3, radius_m: float = 2000) -> DataFrame:
+def nearest_stations(stations: DataFrame, scratch: Scratch, places: int = 3, radius_m: float = 2000) -> DataFrame:
     """Each located station's nearest others within ``radius_m``, by distance to the millimetre and then by id.
 
     The search runs once per occupied point. Of the stations that share a point, only the few lowest ids can
@@ -26,7 +26,7 @@ def nearest_stations(stations: DataFrame, places: int = 3, radius_m: float = 200
     by_id = Window.partitionBy(*SITE).orderBy("station_id")
     eligible = located.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= with_itself)
     sites = eligible.where("place = 1").select(*SITE)
-    pairs = proximity.nearest_points(sites, eligible.drop("place"), with_itself, radius_m)
+    pairs = proximity.nearest_points(sites, eligible.drop("place"), with_itself, radius_m, scratch)
 
     nearest_first = Window.partitionBy(*SITE).orderBy(F.expr("floor(distance_m * 1000 + 0.5D)"), "other_station_id")
     entry = F.struct("place", F.col("other_station_id").alias("neighbour_id"), "distance_m")

@@ -7,13 +7,14 @@ proportion to the number of points even where a great many of them crowd into on
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import geo
 from sonolake.operators.components import connected_components
-from sonolake.operators.joins import join_summary, union_all
+from sonolake.operators.joins import join_summary, spread, union_all
 from sonolake.scratch import Scratch
 
 AXES = ("x", "y", "z")
@@ -54,7 +55,7 @@ def _join_near(left: DataFrame, right: DataFrame, reach: Column | float, on: tup
     for axis in AXES:
         lowest, highest = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
         left = left.withColumn(f"cell_{axis}", F.explode(F.sequence(lowest, highest)))
-    pairs = left.join(_as_other(_in_cells(right, side), (*on, *CELL)), [*on, *CELL])
+    pairs = left.join(_as_other(_in_cells(right, side), (*on, *CELL)).hint("merge"), [*on, *CELL])
     return pairs.where(_squared_chord() <= reach * reach).drop(*CELL)
 
 
@@ -68,20 +69,33 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFram
     return _within(_join_near(_in_space(left), _in_space(right), radius_m + _SLACK_M), radius_m)
 
 
-def nearest_points(left: DataFrame, right: DataFrame, count: int, radius_m: float) -> DataFrame:
+def nearest_points(left: DataFrame, right: DataFrame, count: int, radius_m: float, scratch: Scratch) -> DataFrame:
     """Pairs as in ``pairs_within`` that include each left point's ``count`` nearest, and few others.
 
-    Right points are counted in cells of ever halving size. The smallest cell around a left point that holds
-    ``count`` of them proves that its nearest lie within that cell's diagonal, so it searches only that far.
+    Where right points crowd, they are counted in cells of ever halving size. The smallest cell around a left
+    point that holds ``count`` of them proves that its nearest lie within that cell's diagonal, so it searches
+    only that far.
     """
-    depths = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(math.log2(radius_m / _SLACK_M)))))
+    seekers, targets = (_in_cells(_in_space(points), radius_m / math.sqrt(3)) for points in (left, right))
+    filled = scratch.keep(targets.groupBy(*CELL).count().where(F.col("count") >= count))
+    if filled.where(F.col("count") > _CROWD).isEmpty():
+        return pairs_within(left, right, radius_m)
+
+    def at_depths(points: DataFrame, depths: Iterable[int]) -> DataFrame:
+        return points.withColumn("depth", F.explode(F.lit(list(depths))))
+
     diagonal = F.lit(float(radius_m)) / F.expr("shiftleft(1L, depth)")
-    side = diagonal / math.sqrt(3)
-    seekers, targets = _in_space(left), _in_space(right).withColumn("depth", depths)
-    full = _in_cells(targets, side).groupBy("depth", *CELL).count().where(F.col("count") >= count)
-    probed = join_summary(_in_cells(seekers.withColumn("depth", depths), side), full, ["depth", *CELL], "left")
-    deepest = probed.groupBy(*seekers.columns).agg(F.expr("max(if(count IS NULL, 0, depth)) AS depth"))
-    return _within(_join_near(deepest, targets, diagonal + _SLACK_M, on=("depth",)), radius_m)
+    all_depths = range(math.ceil(math.log2(radius_m / _SLACK_M)) + 1)
+    probes, counted = (
+        _in_cells(at_depths(spread(points.join(filled, CELL, "semi"), *AXES), all_depths), diagonal / math.sqrt(3))
+        for points in (seekers, targets)
+    )
+    full = counted.groupBy("depth", *CELL).count().where(F.col("count") >= count)
+    probed = join_summary(probes, full, ["depth", *CELL], "left").groupBy(*left.columns, *AXES)
+    deepest = scratch.keep(probed.agg(F.expr("max(if(count IS NULL, 0, depth)) AS depth")))
+    used_depths = {0, *(depth for (depth,) in deepest.select("depth").distinct().collect())}
+    searches = deepest.unionByName(at_depths(seekers.join(filled, CELL, "anti").drop(*CELL), [0]))
+    return _within(_join_near(searches, at_depths(targets, used_depths), diagonal + _SLACK_M, ("depth",)), radius_m)
 
 
 def chained_groups(points: DataFrame, radius_m: float, scratch: Scratch) -> DataFrame:

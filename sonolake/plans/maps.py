@@ -41,7 +41,7 @@ def interpolated_level_surface(spark: SparkSession, folder: str, output: str | N
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's three closest neighbours within two kilometres."""
-    return neighbours.nearest_stations(TableFolder(spark, folder).stations)
+    return neighbours.nearest_stations(TableFolder(spark, folder).stations, Scratch(spark))
 
 
 def neighbour_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType
 
+from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
 from sonolake.operators.joins import spread
 from sonolake.operators.numbering import number_rows_within
@@ -58,6 +59,7 @@ def write_report(
     index = _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows)
     writer = index.withColumn("content", F.lit("index")).write.partitionBy("content")
     writer.options(**_INDEX_OPTIONS).json(path, "overwrite")
+    filesystem.make_folder(spark, _index_path(path))
     pages = read_index(spark, path).withColumn("file_no", F.xxhash64("file"))
     with Scratch(spark) as scratch:
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
@@ -155,9 +157,13 @@ def _sheet_cell(field: StructField) -> Column:
     return F.when(serial >= _FIRST_SERIAL, _filled(template, serial)).otherwise(_text_cell(value.cast("string")))
 
 
+def _index_path(path: str) -> str:
+    return f"{path}/content=index"
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The pages of a written report."""
-    return spark.read.json(f"{path}/content=index", _INDEX)
+    return spark.read.json(_index_path(path), _INDEX)
 
 
 def _written_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:

@@ -96,9 +96,10 @@ class Table:
         """Like ``read``, without the partition column."""
         return self.read(partitions).drop(self.partition)
 
-    def partitions_of(self, rows: DataFrame) -> dict:
-        """The partitions in which rows belong, each with its number of them."""
-        return dict(rows.groupBy(self.spec.partitioning.value()).count().collect())
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions in which rows belong, as their folders spell them, each with its number of rows."""
+        counts = rows.groupBy(self.spec.partitioning.value().alias("value")).count()
+        return dict(counts.selectExpr("string(value)", "count").collect())
 
     def greatest(self, column: str) -> DataFrame:
         """One row with the greatest value of an id column, which is null for an empty table.

@@ -32,7 +32,7 @@ def crowd(rng, lon, lat, width_m, count):
     return [(lon + rng.random() * width, lat + rng.random() * width) for _ in range(count)]
 
 
-def test_nearest_stations_in_and_beside_crowds(spark, awkward_folder):
+def test_nearest_stations_in_and_beside_crowds(spark, awkward_folder, scratch):
     rng = random.Random(5)
     points = [
         *crowd(rng, 127, 37, 8000, 60),
@@ -45,12 +45,12 @@ def test_nearest_stations_in_and_beside_crowds(spark, awkward_folder):
     ]
     stations, daily = network(spark, points)
     expected = brute_force(awkward_folder, maps_sql.NEAREST_STATIONS, stations, daily)
-    assert_same_rows(neighbours.nearest_stations(stations), expected, tolerance=1e-7)
+    assert_same_rows(neighbours.nearest_stations(stations, scratch), expected, tolerance=1e-7)
 
 
-def test_the_nearest_search_looks_at_few_points_of_a_crowd(spark):
+def test_the_nearest_search_looks_at_few_points_of_a_crowd(spark, scratch):
     points = frame(spark, "lon double, lat double", crowd(random.Random(2), 127, 37, 300, 5000))
-    assert proximity.nearest_points(points, points, 4, 2000).count() < 100 * 5000
+    assert proximity.nearest_points(points, points, 4, 2000, scratch).count() < 100 * 5000
 
 
 @pytest.mark.parametrize(("apart_m", "n_zones"), [(499.9, 1), (500.1, 2)])

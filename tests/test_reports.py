@@ -104,6 +104,12 @@ def test_a_report_replaces_the_earlier_one_and_nothing_else(small_report, tmp_pa
     assert sorted(path.name for path in tmp_path.rglob("*.csv")) == ["2.csv", "notes.csv"]
 
 
+def test_an_empty_registry_gives_a_finished_report_without_files(spark, small_report, tmp_path):
+    report, stations = small_report
+    assert count_xlsx_report(spark, write_report(report, stations.limit(0), str(tmp_path))).isEmpty()
+    assert (tmp_path / "readings" / "_complete" / "_SUCCESS").exists()
+
+
 def test_a_folder_that_is_no_earlier_output_is_refused(spark, tmp_path):
     (tmp_path / "daily").mkdir()
     (tmp_path / "daily" / "diary.txt").write_text("mine")

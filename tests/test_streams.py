@@ -116,3 +116,18 @@ def test_a_limit_on_lateness_expires_the_state_but_not_the_results(spark, tmp_pa
     running.deliver(messages((1, "2024-01-01 00:00", 60), (3, "2024-01-01 00:00", 99)))
     windows = Table(spark, running.location, levels.WINDOWS).rows()
     assert plain_rows(windows, "n_messages", "max_level") == [(1, 60)] * 4 + [(1, 70)] * 4
+
+
+def test_a_running_job_passes_over_a_batch_without_usable_messages(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "live")
+    inbox.mkdir()
+    pq.write_table(messages((1, "2024-01-05 00:00", None)), inbox / "1.parquet")
+    pq.write_table(messages((2, "2024-01-05 00:00", 60)), inbox / "2.parquet")
+    stream = feed.read_feed(spark, str(inbox), files_per_batch=1)
+    query = levels.track_peaks(stream, location, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert plain_rows(levels.live_peaks(spark, location), "kind", "laeq") == [("day_peak", 60), ("global_peak", 60)]
