@@ -45,7 +45,7 @@ def readings_in_range(
 
 
 def hours_by_date(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One row per station and local date; ``hours`` has the count ``n`` and total ``energy`` of each clock hour.
+    """One row per station and local date, with the ``counts`` and the total ``energies`` of its 24 clock hours.
 
     Most stations report once an hour, so grouping by hour would combine nothing before the shuffle.
     """
@@ -55,25 +55,26 @@ def hours_by_date(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         clock.local_clock_hour("ts_utc", zone).alias("hour"),
         energy("db_level").alias("energy"),
     )
-    hours = ", ".join(
-        f"struct(count(*) FILTER (WHERE hour = {hour}) AS n, sum(energy) FILTER (WHERE hour = {hour}) AS energy)"
-        for hour in range(24)
-    )
-    return timed.groupBy("station_id", "d_kst").agg(F.expr(f"array({hours}) AS hours"))
+
+    def by_hour(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate} FILTER (WHERE hour = {hour})' for hour in range(24))})")
+
+    by_date = timed.groupBy("station_id", "d_kst")
+    return by_date.agg(by_hour("count(*)").alias("counts"), by_hour("sum(energy)").alias("energies"))
 
 
-def level_of_hour(hour: Column) -> Column:
-    """The rounded equivalent level of one of the ``hours``; null if it has no readings."""
-    return rounded_level(decibels(hour["energy"] / F.greatest(hour["n"], F.lit(1))))
+def level_of_hour(clock_hour: str) -> Column:
+    """The rounded equivalent level of one hour in a row of ``hours_by_date``; null if it has no readings."""
+    return rounded_level(decibels(F.get("energies", clock_hour) / F.greatest(F.get("counts", clock_hour), F.lit(1))))
 
 
 def _as_hourly(dates: DataFrame, wanted: Column) -> DataFrame:
-    hours = dates.select("*", F.posexplode("hours").alias("clock_hour", "hour"))
-    return hours.where(wanted & (F.col("hour.n") > 0)).select(
+    hours = dates.select("*", F.posexplode("counts").alias("clock_hour", "n"))
+    return hours.where(wanted & (F.col("n") > 0)).select(
         "station_id",
         clock.label_to_wall_clock("d_kst", F.col("clock_hour") + 1).alias("ts_hour_kst"),
-        F.col("hour.n").cast("int").alias("n_samples"),
-        level_of_hour(F.col("hour")).alias("laeq"),
+        F.col("n").cast("int").alias("n_samples"),
+        level_of_hour("clock_hour").alias("laeq"),
     )
 
 

@@ -44,13 +44,14 @@ def reconcile_daily_levels(
 def hourly_rollup_drift(hourly: DataFrame, readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per station and date, how many stored hours are missing, without readings, current or stale."""
     key = ["station_id", "d_kst"]
-    fresh = levels.hours_by_date(readings, zone).withColumn("n_hours", F.expr("size(array_remove(hours.n, 0))"))
+    fresh = levels.hours_by_date(readings, zone).withColumn("n_hours", F.expr("size(array_remove(counts, 0))"))
     paired = hourly.withColumn("d_kst", F.to_date("ts_hour_kst")).join(fresh, key, "full")
     on_the_hour = clock.wall_clock_micros("ts_hour_kst") % clock.MICROS_PER_HOUR == 0
-    compared = paired.withColumn("hour", F.when(on_the_hour, F.get("hours", F.hour("ts_hour_kst")))).withColumns(
-        {"is_backed": F.col("hour.n") > 0, "diff": F.abs(F.col("laeq") - levels.level_of_hour(F.col("hour")))}
+    timed = paired.withColumn("hour", F.when(on_the_hour, F.hour("ts_hour_kst")))
+    compared = timed.withColumns(
+        {"n": F.get("counts", "hour"), "diff": F.abs(F.col("laeq") - levels.level_of_hour("hour"))}
     )
-    n_backed, n_current = F.count_if("is_backed"), F.expr("count_if(diff = 0 AND is_backed AND n_samples = hour.n)")
+    n_backed, n_current = F.expr("count_if(n > 0)"), F.expr("count_if(diff = 0 AND n_samples = n)")
     return compared.groupBy(*key).agg(
         (F.greatest(F.max("n_hours"), F.lit(0)) - n_backed).alias("n_missing"),
         (F.count("ts_hour_kst") - n_backed).alias("n_unbacked"),

@@ -3,13 +3,18 @@
 import contextlib
 import io
 import re
+import threading
 
 from pyspark.sql import DataFrame
 
+# ``explain`` prints, and all threads share one standard output.
+_PRINTING = threading.Lock()
+
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
+    assert "Physical Plan" in text.getvalue()
     return text.getvalue()
 
 
