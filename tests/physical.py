@@ -1,21 +1,15 @@
 """Looking at physical plans."""
 
-import contextlib
-import io
 import re
-import threading
 
 from pyspark.sql import DataFrame
 
-# ``explain`` prints, and all threads share one standard output.
-_PRINTING = threading.Lock()
-
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    assert "Physical Plan" in text.getvalue()
-    return text.getvalue()
+    """What ``explain`` would print. Capturing that instead is unsafe, as all threads share standard output."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+    assert "Physical Plan" in plan
+    return plan
 
 
 def assert_scalable(rows: DataFrame) -> None:
