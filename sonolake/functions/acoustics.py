@@ -6,6 +6,7 @@ Levels are logarithmic, so they are averaged as energies: 60 dB and 70 dB give 6
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ from sonolake.functions.columns import ColumnOrName, as_column
 LEVEL_TYPE = "decimal(6,2)"
 READING_TYPE = "decimal(5,2)"
 
+# A double holds the energy of any reading, but hourly and daily levels reach ±9999.99 dB. Their energies are taken
+# relative to each of these levels, by column name; every mean lies within 2,500 dB of one of them.
+REFERENCES = {f"energy_{number}": level for number, level in enumerate((0, 5_000, -5_000, 10_000, -10_000))}
 
-def energy(level: ColumnOrName) -> Column:
-    """Relative sound energy, ``10^(level/10)``."""
-    return F.exp(as_column(level).cast("double") * (math.log(10) / 10))
+
+def energy(level: ColumnOrName, reference: int = 0) -> Column:
+    """Relative sound energy, ``10^((level - reference)/10)``."""
+    return F.exp((as_column(level).cast("double") - reference) * (math.log(10) / 10))
 
 
 def decibels(relative_energy: ColumnOrName) -> Column:
@@ -31,6 +36,22 @@ def energy_mean(level: ColumnOrName) -> Column:
     return decibels(F.avg(energy(level)))
 
 
+def wide_energies(level: ColumnOrName) -> dict[str, Column]:
+    """A level's energy relative to each of the ``REFERENCES``."""
+    return {name: energy(level, reference) for name, reference in REFERENCES.items()}
+
+
+def wide_decibels(mean_of: Callable[[str], Column]) -> Column:
+    """The level of a mean that is given for each name of the ``REFERENCES``, from the first that stayed in range."""
+    means = ((mean_of(name), reference) for name, reference in REFERENCES.items())
+    return F.coalesce(*(F.when(mean.between(1e-260, 1e260), decibels(mean) + reference) for mean, reference in means))
+
+
+def wide_energy_mean(level: ColumnOrName) -> Column:
+    """Aggregate: ``energy_mean`` for hourly and daily levels, finite for all that the store can hold."""
+    return wide_decibels(lambda name: F.avg(energy(level, REFERENCES[name])))
+
+
 def hundredths(level: ColumnOrName) -> Column:
     """A stored level as a whole number of hundredths, for exact integer arithmetic."""
     return F.rint(as_column(level).cast("double") * 100).cast("bigint")

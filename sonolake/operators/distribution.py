@@ -6,21 +6,15 @@ exact percentiles as cheap as a sketch, whatever share of the rows one group hol
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
-from math import isqrt
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.functions.acoustics import READING_TYPE, decibels, energy, from_hundredths, hundredths
 from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
+from sonolake.functions.columns import evaluated_once, let
 
 # Each statistical level, and the tenths of all readings that lie at or below it.
 EXCEEDED_LEVELS = {"l10": 9, "l50": 5, "l90": 1}
@@ -116,21 +110,35 @@ def hourly_outliers(hourly: DataFrame, deviations: int = 5, min_rows: int = 10)
     )
 
 
-def _clip_histogram(levels: list[int], counts: list[int], sigmas: int) -> tuple[int, int]:
-    """The lowest and highest of the ascending ``levels`` that survive repeated clipping, in exact integers."""
-    moments = [
-        list(accumulate((count * level**power for level, count in zip(levels, counts, strict=True)), initial=0))
-        for power in range(3)
-    ]
-    start, stop = 0, len(levels)
-    while True:
-        n, total, squares = (moment[stop] - moment[start] for moment in moments)
-        reach = isqrt(sigmas**2 * (n * squares - total**2))
-        lowest, highest = -((reach - total) // n), (total + reach) // n
-        kept = bisect_left(levels, lowest, start, stop), bisect_right(levels, highest, start, stop)
-        if kept == (start, stop):
-            return levels[start], levels[stop - 1]
-        start, stop = kept
+def _clip_once(bars: Column, sigmas: int) -> Column:
+    """The bars within ``sigmas`` deviations of their mean, by an exact test on integers."""
+    exact = "decimal(38,0)"
+
+    def add(sums: Column, bar: Column) -> Column:
+        total = bar["n"] * bar["level"]
+        terms = {"n": bar["n"], "total": total, "squares": total.cast(exact) * bar["level"]}
+        return F.struct(*((sums[name] + term).alias(name) for name, term in terms.items()))
+
+    def survivors(sums: Column) -> Column:
+        n, total = sums["n"], sums["total"]
+
+        def within(limit: Column) -> Column:
+            return F.filter(bars, lambda bar: (gap := (n * bar["level"] - total).cast(exact)) * gap <= limit)
+
+        return let((sums["squares"] * n - total.cast(exact) * total) * sigmas**2, within)
+
+    nothing = F.expr(f"struct(0L AS n, 0L AS total, cast(0 AS {exact}) AS squares)")
+    return F.aggregate(bars, nothing, add, survivors)
+
+
+def _clipped(bars: Column, sigmas: int) -> Column:
+    """Clip until nothing changes. Each round but the last removes a bar, so there is at most one round per bar."""
+
+    def next_round(state: Column, _bar: Column) -> Column:
+        clipped = F.struct(_clip_once(state["kept"], sigmas).alias("kept"), F.size(state["kept"]).alias("before"))
+        return F.when(F.size(state["kept"]) == state["before"], state).otherwise(clipped)
+
+    return F.aggregate(bars, F.struct(bars.alias("kept"), F.lit(0).alias("before")), next_round)["kept"]
 
 
 def clipped_leq(readings: DataFrame, sigmas: int = 3) -> DataFrame:
@@ -138,16 +146,10 @@ def clipped_leq(readings: DataFrame, sigmas: int = 3) -> DataFrame:
 
     All the passes run on the station's histogram, so the readings are scanned once.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def kept_range(levels: pa.Array, counts: pa.Array) -> pa.Array:
-        pairs = zip(levels.to_numpy(zero_copy_only=False), counts.to_numpy(zero_copy_only=False), strict=True)
-        return pa.array([_clip_histogram(a.tolist(), b.tolist(), sigmas) for a, b in pairs], pa.list_(pa.int64()))
-
     bars = readings.groupBy("station_id", hundredths("db_level").alias("level")).agg(F.count("*").alias("n"))
     histograms = bars.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("level", "n"))).alias("bars"))
-    judged = histograms.withColumn("kept", kept_range("bars.level", "bars.n")).selectExpr(
-        "station_id", "kept[0] AS lowest", "kept[1] AS highest", "inline(bars)"
+    judged = histograms.withColumn("kept", evaluated_once(_clipped(F.col("bars"), sigmas)["level"])).selectExpr(
+        "station_id", "kept[0] AS lowest", "element_at(kept, -1) AS highest", "inline(bars)"
     )
     n_kept = F.expr("if(level BETWEEN lowest AND highest, n, 0)")
     return judged.groupBy("station_id").agg(

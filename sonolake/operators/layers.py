@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import geo
-from sonolake.functions.acoustics import decibels, energy, mean_to_tenths
+from sonolake.functions.acoustics import mean_to_tenths, wide_energy_mean
 from sonolake.functions.columns import evaluated_once
 from sonolake.operators.registry import located_stations, station_points
 
@@ -62,20 +62,20 @@ def heat_points(summary: DataFrame, weight: Column | None = None) -> DataFrame:
 
 def loudness_grid(stations: DataFrame, daily: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """The number of located stations in each map cell and their day and night levels, each weighing the same."""
-    energies = daily.groupBy("station_id").agg(
-        F.avg(energy("laeq_day")).alias("day"), F.avg(energy("laeq_night")).alias("night")
+    levels = daily.groupBy("station_id").agg(
+        wide_energy_mean("laeq_day").alias("day"), wide_energy_mean("laeq_night").alias("night")
     )
     return (
         located_stations(stations)
-        .join(energies, "station_id", "left")
+        .join(levels, "station_id", "left")
         .groupBy(
             F.floor(F.col("lon") * cells_per_degree).cast("int").alias("cell_x"),
             F.floor(F.col("lat") * cells_per_degree).cast("int").alias("cell_y"),
         )
         .agg(
             F.count("*").alias("n_stations"),
-            decibels(F.avg("day")).alias("leq_day"),
-            decibels(F.avg("night")).alias("leq_night"),
+            wide_energy_mean("day").alias("leq_day"),
+            wide_energy_mean("night").alias("leq_night"),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
-from sonolake.functions.acoustics import energy_mean, hundredths, rounded_level
+from sonolake.functions.acoustics import hundredths, rounded_level, wide_energy_mean
 
 
 def _by_month(daily: DataFrame) -> GroupedData:
@@ -28,8 +28,8 @@ def day_series(daily: DataFrame) -> DataFrame:
 def monthly_change(daily: DataFrame) -> DataFrame:
     """Each station's monthly day and night levels, and their change from the calendar month before."""
     months = _by_month(daily).agg(
-        rounded_level(energy_mean("laeq_day")).alias("leq_day"),
-        rounded_level(energy_mean("laeq_night")).alias("leq_night"),
+        rounded_level(wide_energy_mean("laeq_day")).alias("leq_day"),
+        rounded_level(wide_energy_mean("laeq_night")).alias("leq_night"),
     )
     in_order = Window.partitionBy("station_id").orderBy("month_start")
     follows = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
