@@ -26,8 +26,8 @@ _SLACK_M = 0.002
 # A cell with more points than this is never compared point by point with another such cell.
 _CROWD = 32
 
-# Boxes smaller than this are as good as points.
-_SMALLEST_SIDE_M = 1e-7
+# Straight-line and great-circle distances agree to within this. Boxes this small are compared point by point.
+_ROUNDING_M = 1e-6
 
 
 def _in_space(points: DataFrame) -> DataFrame:
@@ -46,16 +46,17 @@ def _squared_chord() -> Column:
     return F.expr(" + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in AXES))
 
 
-def _join_near(left: DataFrame, right: DataFrame, reach: Column | float, on: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs at most ``reach`` apart in a straight line, with the right side's columns prefixed ``other_``.
-
-    Cells are twice as wide as the reach, so a left point looks into at most two per axis.
-    """
-    side = reach * 2
+def _around(points: DataFrame, reach: Column | float) -> DataFrame:
+    """Each point in every cell within its reach. Cells are twice that wide, so these are at most two per axis."""
     for axis in AXES:
-        lowest, highest = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
-        left = left.withColumn(f"cell_{axis}", F.explode(F.sequence(lowest, highest)))
-    pairs = left.join(_as_other(_in_cells(right, side), (*on, *CELL)).hint("merge"), [*on, *CELL])
+        lowest, highest = (F.floor((F.col(axis) + step * reach) / (reach * 2)) for step in (-1, 1))
+        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(lowest, highest)))
+    return points
+
+
+def _join_near(left: DataFrame, right: DataFrame, reach: Column | float, on: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs at most ``reach`` apart in a straight line, with the right side's columns prefixed ``other_``."""
+    pairs = _around(left, reach).join(_as_other(_in_cells(right, reach * 2), (*on, *CELL)).hint("merge"), [*on, *CELL])
     return pairs.where(_squared_chord() <= reach * reach).drop(*CELL)
 
 
@@ -65,8 +66,22 @@ def _within(pairs: DataFrame, radius_m: float) -> DataFrame:
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
-    """Each left point with each right point at most ``radius_m`` away (as ``other_*``) and their ``distance_m``."""
-    return _within(_join_near(_in_space(left), _in_space(right), radius_m + _SLACK_M), radius_m)
+    """Each left point with each right point at most ``radius_m`` away (as ``other_*``) and their ``distance_m``.
+
+    The right points of a crowded cell are dealt into small parts and the left ones repeated for each part, so
+    that many tasks share the cell's pairs.
+    """
+    reach = radius_m + _SLACK_M
+    targets = _in_cells(_in_space(right), 2 * reach)
+    crowding = targets.groupBy(*CELL).agg(F.ceil(F.count("*") / _CROWD).alias("parts"))
+    own_part, every_part = F.pmod(F.xxhash64(*right.columns), "parts"), F.expr("explode(sequence(0, parts - 1))")
+    key = [*CELL, "part"]
+    seekers, targets = (
+        spread(join_summary(points, crowding, CELL).withColumn("part", part).drop("parts"), *key)
+        for points, part in ((_around(_in_space(left), reach), every_part), (targets, own_part))
+    )
+    pairs = seekers.join(_as_other(targets, tuple(key)).hint("merge"), key)
+    return _within(pairs.where(_squared_chord() <= reach * reach).drop(*key), radius_m)
 
 
 def nearest_points(left: DataFrame, right: DataFrame, count: int, radius_m: float, scratch: Scratch) -> DataFrame:
@@ -79,7 +94,7 @@ def nearest_points(left: DataFrame, right: DataFrame, count: int, radius_m: floa
     seekers, targets = (_in_cells(_in_space(points), radius_m / math.sqrt(3)) for points in (left, right))
     filled = scratch.keep(targets.groupBy(*CELL).count().where(F.col("count") >= count))
     if filled.where(F.col("count") > _CROWD).isEmpty():
-        return pairs_within(left, right, radius_m)
+        return _within(_join_near(_in_space(left), _in_space(right), radius_m + _SLACK_M), radius_m)
 
     def at_depths(points: DataFrame, depths: Iterable[int]) -> DataFrame:
         return points.withColumn("depth", F.explode(F.lit(list(depths))))
@@ -112,7 +127,7 @@ def chained_groups(points: DataFrame, radius_m: float, scratch: Scratch) -> Data
 
     near = _within(_join_near(members, members.where("NOT is_crowded"), chord + _SLACK_M), radius_m)
     crowds = members.where("is_crowded")
-    links = [near.select("node", "other_node"), *_links_between_crowds(crowds, side, chord, scratch)]
+    links = [near.select("node", "other_node"), *_links_between_crowds(crowds, side, radius_m, scratch)]
     edges = union_all(links).where("node != other_node")
     edges = edges.selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b").distinct()
     labelled = members.join(connected_components(edges, scratch), "node", "left")
@@ -122,30 +137,37 @@ def chained_groups(points: DataFrame, radius_m: float, scratch: Scratch) -> Data
 def _boxes(members: DataFrame, side: float) -> DataFrame:
     """Each occupied cell of that size: its bounding box, one of its points, and the cell of twice its size."""
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
-    boxes = _in_cells(members, side).groupBy("node", *CELL).agg(*bounds, F.min(F.struct(*AXES)).alias("sample"))
+    sample = F.min(F.struct(*AXES, "lon", "lat")).alias("sample")
+    boxes = _in_cells(members, side).groupBy("node", *CELL).agg(*bounds, sample)
     parent = F.array(*(F.shiftright(cell, 1) for cell in CELL))
     return boxes.select("*", "sample.*", F.array(*CELL).alias("box"), parent.alias("parent")).drop(*CELL, "sample")
 
 
-def _links_between_crowds(members: DataFrame, side: float, chord: float, scratch: Scratch) -> list[DataFrame]:
-    """The pairs of crowded cells that have two points within ``chord`` of each other.
+def _links_between_crowds(members: DataFrame, side: float, radius_m: float, scratch: Scratch) -> list[DataFrame]:
+    """The pairs of crowded cells that have two points within ``radius_m`` of each other.
 
     Two boxes are linked if their sample points are close enough, and apart if the boxes themselves are not.
-    Only the undecided pairs are halved and looked at again.
+    Only the undecided pairs are halved and looked at again. Those still undecided when the boxes are as small
+    as rounding errors are settled point by point.
     """
     if members.isEmpty():
         return []
+    chord = geo.chord_m(radius_m)
     gaps = (f"greatest(0, min_{axis} - other_max_{axis}, other_min_{axis} - max_{axis})" for axis in AXES)
-    may_link = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= chord**2
+    may_link = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= (chord + _ROUNDING_M) ** 2
     cell_pair = ["node", "other_node"]
     boxes = _boxes(members, side)
     pairs = scratch.keep(_join_near(boxes, boxes, 3 * chord).where("node < other_node").where(may_link))
     links = []
-    while side > _SMALLEST_SIDE_M and not pairs.isEmpty():
-        links.append(pairs.where(_squared_chord() <= chord**2).select(*cell_pair).distinct())
+    while not pairs.isEmpty():
+        links.append(_within(pairs, radius_m).select(*cell_pair).distinct())
         undecided = join_summary(pairs, links[-1], cell_pair, "anti")
+        parents = undecided.selectExpr("box AS parent", "other_box AS other_parent")
+        if side <= _ROUNDING_M:
+            points = _in_cells(members, side).select("node", "lon", "lat", F.array(*CELL).alias("parent")).distinct()
+            leftovers = parents.join(points, "parent").join(_as_other(points), "other_parent")
+            return [*links, _within(leftovers, radius_m).select(*cell_pair)]
         side /= 2
         halves = _boxes(members, side)
-        parents = undecided.selectExpr("box AS parent", "other_box AS other_parent")
         pairs = scratch.keep(parents.join(halves, "parent").join(_as_other(halves), "other_parent").where(may_link))
     return links

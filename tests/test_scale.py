@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sonolake.operators import levels, peaks, sheets
+from sonolake.operators import levels, peaks, proximity, sheets
 from sonolake.operators.joins import attach_station_names, join_summary
 from sonolake.operators.merges import split_by_keys
 from sonolake.scratch import shared_folder
@@ -86,3 +86,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_the_defaults_leave_explicit_settings_alone(spark, set_conf):
     set_conf("spark.sql.files.openCostInBytes", "1g")
     assert configure(spark).conf.get("spark.sql.files.openCostInBytes") == "1g"
+
+
+def test_no_task_makes_more_than_a_quarter_of_a_crowded_blocks_pairs(spark):
+    block = spark.range(3000).selectExpr("id", "127 + id % 60 * 1e-5 AS lon", "37 + id div 60 * 1e-5 AS lat")
+    pairs = proximity.pairs_within(block, block, 500).where("id < other_id")
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3000 * 2999 // 2 and max(by_task) < sum(by_task) / 4
