@@ -4,14 +4,14 @@ The model is ``laeq_day = station level + date effect``, fitted by least squares
 of its rows less the effects of its dates, so the stations can be eliminated. That leaves one equation per
 calendar date, however large the network is, and Spark sums these equations over the stations.
 
-Of their many solutions, both solvers here find the one of least norm. This is the one whose effects average 0
+The summed equations are sparse and the calendar bounds them, so they are collected once and solved by conjugate
+gradients. Of their many solutions, that finds the one of least norm. This is the one whose effects average 0
 within each set of dates that stations connect, so those sets need not be found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,10 @@ from sonolake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many dates, the equations' matrix is summed in one pass and collected. Beyond it, each step of
-# conjugate gradients is a pass of its own that collects one number per date.
-MAX_DATES_IN_MATRIX = 1_500
+# A task works on blocks of at most this many stations, and halves a block that spans more dates than that.
+_BLOCK_SIDE = 2_000
 
-_STATIONS_PER_BLOCK = 2_000
-
-# Relative to the sums that they come from, smaller eigenvalues and residuals are rounding errors.
+# Relative to the sums that they come from, smaller residuals are rounding errors.
 _NOISE = 1e-13
 
 Batches = Iterator[pa.RecordBatch]
@@ -43,39 +40,19 @@ def _unpack(batch: pa.RecordBatch, days: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(days, batch["days"].flatten().to_numpy()), sizes
 
 
-def _sum_overlaps(days: np.ndarray, batches: Batches) -> Batches:
-    """A task's share of the matrix that tells how much two dates have their stations in common."""
-    overlaps = np.zeros((len(days), len(days)))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _STATIONS_PER_BLOCK):
-            station, date, sizes = _unpack(batch.slice(start, _STATIONS_PER_BLOCK), days)
-            present = np.zeros((len(sizes), len(days)))
-            np.add.at(present, (station, date), 1)
-            overlaps += present.T @ (present / sizes[:, None])
-    places = np.flatnonzero(overlaps)
-    yield pa.record_batch({"place": places, "value": overlaps.ravel()[places]})
-
-
-def _sum_mean_effects(days: np.ndarray, effects: np.ndarray, batches: Batches) -> Batches:
-    """A task's share of that matrix times ``effects``: per date, its stations' mean effects added up."""
-    totals = np.zeros(len(days))
-    for batch in batches:
-        station, date, sizes = _unpack(batch, days)
-        totals += np.bincount(date, (np.bincount(station, effects[date]) / sizes)[station], len(days))
-    places = np.flatnonzero(totals)
-    yield pa.record_batch({"place": places, "value": totals[places]})
-
-
-def _summed(series: DataFrame, share: Callable, size: int) -> np.ndarray:
-    shares = series.select("days").mapInArrow(share, "place bigint, value double")
-    sums = shares.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size)
-
-
-def _solve_directly(overlaps: np.ndarray, counts: np.ndarray, target: np.ndarray) -> np.ndarray:
-    values, vectors = np.linalg.eigh(np.diag(counts) - overlaps)
-    solid = values > _NOISE * counts.sum()
-    return vectors[:, solid] @ (target @ vectors[:, solid] / values[solid])
+def _overlaps(block: pa.RecordBatch, days: np.ndarray) -> Batches:
+    """Some stations' share of the matrix that tells how much two dates have their stations in common."""
+    station, date, sizes = _unpack(block, days)
+    dates, column = np.unique(date, return_inverse=True)
+    if len(sizes) > 1 and max(len(sizes), len(dates)) > _BLOCK_SIDE:
+        for half in (block[: len(sizes) // 2], block[len(sizes) // 2 :]):
+            yield from _overlaps(half, days)
+        return
+    present = np.zeros((len(sizes), len(dates)))
+    np.add.at(present, (station, column), 1)
+    overlaps = present.T @ (present / sizes[:, None])
+    first, second = np.nonzero(overlaps)
+    yield pa.record_batch({"first": dates[first], "second": dates[second], "value": overlaps[first, second]})
 
 
 def _solve_by_conjugate_gradients(product: Product, target: np.ndarray, tolerance: float) -> np.ndarray:
@@ -91,27 +68,26 @@ def _solve_by_conjugate_gradients(product: Product, target: np.ndarray, toleranc
     raise ArithmeticError("The date effects did not converge.")
 
 
-def _solve_effects(series: DataFrame, max_dates_in_matrix: int) -> tuple[np.ndarray, np.ndarray]:
+def _solve_effects(series: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ascending dates and their effects, in hundredths of a decibel."""
     deviations = series.selectExpr("total / size(days) AS mean", "inline(arrays_zip(days, levels)) AS (day, level)")
     by_date = deviations.groupBy("day").agg(
         F.count("*").alias("n"), F.expr("sum(level - mean) AS target"), F.expr("sum(abs(level)) AS scale")
     )
     days, counts, target, scale = (column.to_numpy() for column in by_date.toArrow().sort_by("day").columns)
-    size = len(days)
-    if 0 < size <= max_dates_in_matrix:
-        overlaps = _summed(series, partial(_sum_overlaps, days), size * size).reshape(size, size)
-        return days, _solve_directly(overlaps, counts, target)
+    shares = series.select("days").mapInArrow(
+        lambda batches: (share for batch in batches for share in _overlaps(batch, days)),
+        "first bigint, second bigint, value double",
+    )
+    first, second, overlap = (column.to_numpy() for column in shares.groupBy("first", "second").sum("value").toArrow())
 
     def product(effects: np.ndarray) -> np.ndarray:
-        return counts * effects - _summed(series, partial(_sum_mean_effects, days, effects), size)
+        return counts * effects - np.bincount(first, overlap * effects[second], len(days))
 
     return days, _solve_by_conjugate_gradients(product, target, _NOISE * np.linalg.norm(scale))
 
 
-def date_adjusted_levels(
-    daily: DataFrame, scratch: Scratch, max_dates_in_matrix: int = MAX_DATES_IN_MATRIX
-) -> DataFrame:
+def date_adjusted_levels(daily: DataFrame, scratch: Scratch) -> DataFrame:
     """Each station's plain mean day level, and its level once the effects of its dates are taken out."""
     rows = F.collect_list(F.struct("day", "level"))
     series = scratch.keep(
@@ -119,7 +95,7 @@ def date_adjusted_levels(
         .groupBy("station_id")
         .agg(rows["day"].alias("days"), rows["level"].alias("levels"), F.sum("level").alias("total"))
     )
-    days, effects = _solve_effects(series, max_dates_in_matrix)
+    days, effects = _solve_effects(series)
 
     @F.arrow_udf("double")
     def total_effect(own_days: pa.Array) -> pa.Array:
