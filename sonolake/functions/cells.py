@@ -6,6 +6,9 @@ matched against a pattern first. Text that does not match gives null.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +27,16 @@ WHITE_SPACE = (
 
 _NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
-# yyyy-M-d, yyyy.M.d, yyyy/M/d or yyyyMMdd; whatever follows a space or a T is a time of day.
-_DATE = (
-    r"(?sU)^\s*+(?!0000)([0-9]{4})(?:([-./])([0-9]{1,2})\2([0-9]{1,2})|([0-9]{2})([0-9]{2}))"
-    r"(?:[ T].*+|\s*+)\z"
-)
+DATE_FORMATS = ("yyyy-M-d", "yyyy.M.d", "yyyy/M/d", "yyyyMMdd")
+
+# The fields of a date format and the digits that they stand for. Everything else in a format is literal.
+_DATE_FIELDS = {
+    "yyyy": "(?!0000)(?<y>[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "M": "(?<M>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+}
 
 
 def strip_space(text: ColumnOrName) -> Column:
@@ -65,10 +73,23 @@ def parse_hour_label(header: ColumnOrName) -> Column:
     return F.when(label.between(1, 24), label.try_cast("int"))
 
 
-def parse_date(cell: ColumnOrName) -> Column:
-    """The real calendar date written in a cell, without any time of day."""
+def _date_pattern(date_format: str) -> str:
+    """Whatever follows a date after a space or a T is a time of day."""
+    parts = re.findall("|".join([*_DATE_FIELDS, "."]), date_format)
+    if sorted(part[0] for part in parts if part in _DATE_FIELDS) != ["M", "d", "y"]:
+        raise ValueError(f"A date format needs one each of yyyy, M or MM, and d or dd: {date_format}")
+    return r"(?sU)^\s*+" + "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts) + r"(?:[ T].*+|\s*+)\z"
+
+
+def parse_date(cell: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date in a cell, without any time of day, by the first format under which it is a real one."""
     cell = as_column(cell)
-    return F.when(cell.rlike(_DATE), F.regexp_replace(cell, _DATE, "$1-$3$5-$4$6").try_cast("date"))
+    return F.coalesce(
+        *(
+            F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, "${y}-${M}-${d}").try_cast("date"))
+            for pattern in map(_date_pattern, formats)
+        )
+    )
 
 
 def parse_period(cell: ColumnOrName) -> tuple[Column, Column]:

@@ -10,7 +10,7 @@ from sonolake.functions.clock import HOUR_LABELS
 from sonolake.functions.columns import evaluated_once
 from sonolake.operators import sheets
 from sonolake.operators.joins import join_summary
-from sonolake.operators.sheets import SHEET
+from sonolake.operators.sheets import DEFAULT_PROFILE, SHEET, SheetProfile
 
 
 def faults_by_file(day_rows: DataFrame) -> DataFrame:
@@ -86,3 +86,33 @@ def misfiled_dates(sheet_rows: DataFrame) -> DataFrame:
     return declared.where("year(d_kst) != period_year OR month(d_kst) != period_month").select(
         *SHEET, "row_idx", "d_kst", "period_year", "period_month"
     )
+
+
+def profile_trial(sheet_rows: DataFrame, trial: SheetProfile, current: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per sheet, what a trial profile would parse, and the rows that it would gain and lose against the current one.
+
+    A cell's level does not depend on the profile, so a sheet row's readings are the same wherever both profiles
+    give it the same date and the column the same label. Rows are therefore compared whole, not cell by cell.
+    """
+
+    def offers(profile: SheetProfile, name: str) -> DataFrame:
+        rows = sheets.parsed_rows(sheet_rows, profile)
+        pair = F.when(F.col("pair_fits"), F.struct("day", "night")).alias("pair")
+        return rows.select(*SHEET, "row_idx", F.struct("d_kst", "fitting", pair).alias(name))
+
+    def size(name: str) -> str:
+        return f"coalesce(array_size({name}.fitting), 0) + int({name}.pair IS NOT NULL)"
+
+    both = offers(trial, "new").join(offers(current, "old"), [*SHEET, "row_idx"], "full")
+    shared = "size(array_intersect(new.fitting, old.fitting)) + coalesce(int(new.pair = old.pair), 0)"
+    totals = both.withColumn("n_shared", F.expr(f"if(new.d_kst = old.d_kst, {shared}, 0)")).groupBy(*SHEET).agg(
+        F.expr("sum(array_size(new.fitting)) AS n_hourly"),
+        F.expr("count(new.pair) AS n_daily"),
+        F.expr("sum(aggregate(new.fitting.level, 0L, (total, level) -> total + bigint(level))) AS sum_db_level"),
+        F.expr(f"sum({size('new')} - n_shared) AS n_gained"),
+        F.expr(f"sum({size('old')} - n_shared) AS n_lost"),
+    )
+    found = sheets.layouts(sheet_rows, trial).select(*SHEET, "header_idx", "date_idx")
+    every_sheet = sheet_rows.select(*SHEET).distinct().join(found, SHEET, "left").join(totals, SHEET, "left")
+    filled = every_sheet.fillna(0, totals.columns[2:])
+    return filled.withColumn("sum_db_level", F.expr("cast(sum_db_level * 0.01 AS decimal(20,2))"))

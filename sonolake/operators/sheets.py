@@ -7,6 +7,8 @@ to the rows, and cells are addressed by position. All sheets of all files are pa
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,26 @@ from sonolake.functions.acoustics import READING_TYPE, from_hundredths
 from sonolake.functions.clock import HOUR_LABELS
 from sonolake.functions.columns import evaluated_once
 
-# The publisher's header words. The header row holds "measurement date", and the date column's header
-# "measurement" or "time". Day and night headers match exactly and are listed in order of preference.
-HEADER_MARKER = "측정일"
-DATE_MARKERS = ("측정", "시간")
-DAY_HEADERS = ("낮", "day", "Day", "DAY")
-NIGHT_HEADERS = ("밤", "night", "Night", "NIGHT")
-HEADER_SEARCH_ROWS = 30
+
+@dataclass(frozen=True)
+class SheetProfile:
+    """How a publisher words its sheets. Words are literal text, and case matters.
+
+    The header is the first of the top ``header_rows`` rows with a cell that contains one of ``header_words``.
+    The date column is the leftmost whose header contains one of ``date_words``, or else the first. Day and night
+    headers match exactly and are listed in order of preference. The default words mean "measurement date",
+    "measurement", "time", "day" and "night".
+    """
+
+    header_words: Sequence[str] = ("측정일",)
+    date_words: Sequence[str] = ("측정", "시간")
+    day_headers: Sequence[str] = ("낮", "day", "Day", "DAY")
+    night_headers: Sequence[str] = ("밤", "night", "Night", "NIGHT")
+    header_rows: int = 30
+    date_formats: Sequence[str] = cells.DATE_FORMATS
+
+
+DEFAULT_PROFILE = SheetProfile()
 
 # The largest levels that the store can hold, in hundredths of a decibel.
 MAX_READING = 99_999
@@ -38,9 +53,14 @@ def _block() -> Column:
     return F.expr(f"greatest(row_idx, 0) div {_ROWS_PER_BLOCK}")
 
 
-def header_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Each sheet's header, which is the first of its top rows that holds the marker, and its ``blocks`` of rows."""
-    is_marked = (F.col("row_idx") < HEADER_SEARCH_ROWS) & F.array_join("cells", " ").contains(HEADER_MARKER)
+def _contains_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(lambda found, word: found | text.contains(word), words, F.lit(False))
+
+
+def header_rows(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Each sheet's header, which is the first of its top rows that holds a header word, and its ``blocks`` of rows."""
+    has_word = F.exists("cells", lambda cell: _contains_any(cell, profile.header_words))
+    is_marked = (F.col("row_idx") < profile.header_rows) & has_word
     header = F.struct(F.col("row_idx").alias("header_idx"), F.col("cells").alias("headers"))
     return (
         sheet_rows.where(is_marked | (_block() > 0))
@@ -55,33 +75,34 @@ def _index_of(values: Column, wanted: object) -> Column:
     return (F.nullif(F.array_position(values, wanted), F.lit(0)) - 1).cast("int")
 
 
-def date_column(headers: Column) -> Column:
-    """The index of the leftmost header that holds a date marker."""
-    return _index_of(F.transform(headers, lambda header: header.rlike("|".join(DATE_MARKERS))), True)
+def date_column(headers: Column, words: Sequence[str]) -> Column:
+    """The index of the leftmost header that holds one of the words, or else 0."""
+    return F.zeroifnull(_index_of(F.transform(headers, lambda header: _contains_any(header, words)), True))
 
 
-def hour_columns(headers: Column) -> Column:
-    """For each column its hour label, or null if it is no hour column."""
-    return F.transform(headers, lambda header: cells.parse_hour_label(header))
+def hour_columns(headers: Column, date_idx: Column) -> Column:
+    """For each column its hour label, or null if it is no hour column. The date column never is one."""
+    return F.transform(headers, lambda header, index: F.when(index != date_idx, cells.parse_hour_label(header)))
 
 
 def named_column(headers: Column, names: Sequence[str]) -> Column:
     """The index of the leftmost header equal to the first of ``names`` that is present."""
-    return F.coalesce(*(_index_of(headers, name) for name in names))
+    return F.coalesce(*(_index_of(headers, name) for name in names), F.lit(None).cast("int"))
 
 
-def layouts(sheet_rows: DataFrame) -> DataFrame:
+def layouts(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
     """The station and the meaning of the columns, for each sheet that has a header."""
     headers = F.col("headers")
     layout = F.struct(
         cells.clean_station_name("sheet").alias("station_name"),
-        date_column(headers).alias("date_idx"),
-        hour_columns(headers).alias("hour_labels"),
-        named_column(headers, DAY_HEADERS).alias("day_idx"),
-        named_column(headers, NIGHT_HEADERS).alias("night_idx"),
+        "date_idx",
+        hour_columns(headers, F.col("date_idx")).alias("hour_labels"),
+        named_column(headers, profile.day_headers).alias("day_idx"),
+        named_column(headers, profile.night_headers).alias("night_idx"),
     )
-    found = header_rows(sheet_rows).withColumn("layout", evaluated_once(layout))
-    return found.select(*SHEET, "blocks", "header_idx", "layout.*")
+    date_idx = evaluated_once(date_column(headers, profile.date_words))
+    found = header_rows(sheet_rows, profile).withColumn("date_idx", date_idx)
+    return found.withColumn("layout", evaluated_once(layout)).select(*SHEET, "blocks", "header_idx", "layout.*")
 
 
 def describe_layouts(sheet_rows: DataFrame) -> DataFrame:
@@ -93,17 +114,17 @@ def describe_layouts(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def body_rows(sheet_rows: DataFrame) -> DataFrame:
+def body_rows(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
     """The rows below each header with their sheet's layout, and their date as ``d_kst`` if they have one."""
-    by_block = layouts(sheet_rows).withColumn("block", F.explode("blocks")).drop("blocks")
+    by_block = layouts(sheet_rows, profile).withColumn("block", F.explode("blocks")).drop("blocks")
     laid_out = sheet_rows.withColumn("block", _block()).join(by_block.hint("merge"), [*SHEET, "block"])
     below = laid_out.where("row_idx > header_idx").drop("block")
-    return below.withColumn("d_kst", evaluated_once(cells.parse_date(F.get("cells", "date_idx"))))
+    return below.withColumn("d_kst", evaluated_once(cells.parse_date(F.get("cells", "date_idx"), profile.date_formats)))
 
 
-def dated_rows(sheet_rows: DataFrame) -> DataFrame:
+def dated_rows(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
     """The ``body_rows`` that have a date, which leaves out footers, notes and repeated headers."""
-    return body_rows(sheet_rows).where(F.col("d_kst").isNotNull())
+    return body_rows(sheet_rows, profile).where(F.col("d_kst").isNotNull())
 
 
 def _with_level(rows: DataFrame, name: str, index: str) -> DataFrame:
@@ -125,9 +146,9 @@ def unpivot_hours(rows: DataFrame) -> DataFrame:
     return _with_level(long.where(F.col("hour_label").isNotNull()), "hundredths", "col_idx")
 
 
-def hourly_readings(sheet_rows: DataFrame) -> DataFrame:
+def hourly_readings(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per hour cell that holds a level which the store can hold. Repeated dates and labels stay."""
-    levels = unpivot_hours(dated_rows(sheet_rows)).where(F.abs("hundredths") <= MAX_READING)
+    levels = unpivot_hours(dated_rows(sheet_rows, profile)).where(F.abs("hundredths") <= MAX_READING)
     return levels.select(
         *SHEET,
         "row_idx",
@@ -143,31 +164,39 @@ def _pair_columns() -> list[Column]:
     return [F.when(F.col("pair_fits"), from_hundredths(part)).alias(f"laeq_{part}") for part in ("day", "night")]
 
 
-def day_night_levels(sheet_rows: DataFrame) -> DataFrame:
+def day_night_levels(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
     """The publisher's day and night level of each dated row that has both."""
-    pairs = _with_pair(dated_rows(sheet_rows)).where("pair_fits")
+    pairs = _with_pair(dated_rows(sheet_rows, profile)).where("pair_fits")
     return pairs.select(*SHEET, "row_idx", "station_name", "d_kst", *_pair_columns())
 
 
-def parse_sheets(sheet_rows: DataFrame) -> DataFrame:
-    """Everything that the sheets offer to a load, as one *day row* per dated row that offers anything.
+def parsed_rows(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The dated rows that offer anything, with their pair, their ``hours`` and those of them ``fitting`` the store.
 
-    ``slots`` holds its hourly readings, and ``labels`` lists their labels with any repeats. ``laeq_day`` and
-    ``laeq_night`` are its pair. ``n_overflow`` counts what is left out of all these as too large.
+    An hour has its ``label``, its ``level`` in hundredths and its column's ``index``.
     """
     numbers = F.transform("cells", lambda cell: cells.parse_level(cell))
     levels = F.transform(numbers, lambda number: cells.round_to_hundredths(number))
+    indexes = F.sequence(F.lit(0), F.size("hour_labels") - 1)
     hours = F.filter(
-        F.arrays_zip(F.col("hour_labels").alias("label"), levels.alias("level")),
+        F.arrays_zip(F.col("hour_labels").alias("label"), levels.alias("level"), indexes.alias("index")),
         lambda hour: hour["label"].isNotNull() & hour["level"].isNotNull(),
     )
-    rows = (
-        _with_pair(dated_rows(sheet_rows))
+    return (
+        _with_pair(dated_rows(sheet_rows, profile))
         .withColumn("hours", evaluated_once(hours))
         .where("size(hours) > 0 OR pair_fits IS NOT NULL")
         .withColumn("fitting", F.expr(f"filter(hours, hour -> abs(hour.level) <= {MAX_READING})"))
-        .selectExpr("*", "fitting.label AS labels", "fitting.level AS levels")
     )
+
+
+def parse_sheets(sheet_rows: DataFrame, profile: SheetProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Everything that the sheets offer to a load, as one *day row* per dated row that offers anything.
+
+    ``slots`` holds its hourly readings, and ``labels`` lists their labels with any repeats. ``laeq_day`` and
+    ``laeq_night`` are its pair. ``n_overflow`` counts what is left out of all these as too large.
+    """
+    rows = parsed_rows(sheet_rows, profile).selectExpr("*", "fitting.label AS labels", "fitting.level AS levels")
     slot = "int(get(levels, int(array_position(labels, label)) - 1))"
     return rows.select(
         *SHEET,

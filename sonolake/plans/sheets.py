@@ -10,6 +10,15 @@ from sonolake.sinks.output import write_output
 from sonolake.sources import workbooks
 from sonolake.sources.folder import TableFolder
 
+# Looks for the header by its day column, further down, and accepts "late night" and American dates.
+TRIAL_PROFILE = sheets.SheetProfile(
+    header_words=("낮", "day", "Day"),
+    date_words=("측정일",),
+    night_headers=(*sheets.DEFAULT_PROFILE.night_headers, "심야"),
+    header_rows=40,
+    date_formats=("yyyy-M-d", "yyyy.M.d", "yyyy/M/d", "M/d/yyyy"),
+)
+
 
 def workbook_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The files of the drop folder, and which of them a load would read."""
@@ -68,6 +77,11 @@ def misfiled_dates(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_checks.misfiled_dates(TableFolder(spark, folder).sheet_rows)
 
 
+def parsing_profile_trial(spark: SparkSession, folder: str, trial: sheets.SheetProfile = TRIAL_PROFILE) -> DataFrame:
+    """What each sheet would yield under other header words and date formats, against the defaults."""
+    return sheet_checks.profile_trial(TableFolder(spark, folder).sheet_rows, trial)
+
+
 def sheets_to_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The map's day and night figures as they would be once the acceptable sheets were loaded."""
     tables, scratch = TableFolder(spark, folder), Scratch(spark)

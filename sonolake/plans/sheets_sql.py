@@ -23,32 +23,35 @@ def _first_of(*headers: str) -> str:
     return "coalesce(" + ", ".join(f"min(col_idx) FILTER (cell = '{header}')" for header in headers) + ")"
 
 
-PARSED_SHEETS = rf"""
+def _parsed_sheets(is_header: str, is_date: str, more_nights: tuple[str, ...], last_format: tuple[str, str]) -> str:
+    """The steps of parsing. ``last_format`` is the pattern and the format of the fourth way to write a date."""
+    return rf"""
 WITH sheets AS (SELECT path, sheet, count(*) AS n_rows FROM sheet_rows GROUP BY ALL),
 cells AS (
     SELECT path, sheet, row_idx, (generate_subscripts(cells, 1) - 1)::INTEGER AS col_idx, unnest(cells) AS cell
     FROM sheet_rows
 ),
 header_rows AS (
-    SELECT path, sheet, min(row_idx) AS row_idx FROM cells WHERE row_idx < 30 AND cell LIKE '%측정일%' GROUP BY ALL
+    SELECT path, sheet, min(row_idx) AS row_idx FROM cells WHERE {is_header} GROUP BY ALL
 ),
 headers AS (SELECT *, {_number("cell")} AS number FROM cells JOIN header_rows USING (path, sheet, row_idx)),
-hour_columns AS (
-    SELECT path, sheet, col_idx, round_even(number, 0)::INTEGER AS hour_label
-    FROM headers WHERE number > 0.5 AND number <= 24.5
-),
 layouts AS (
     SELECT path, sheet, row_idx AS header_idx,
-        min(col_idx) FILTER (cell LIKE '%측정%' OR cell LIKE '%시간%') AS date_idx,
+        coalesce(min(col_idx) FILTER ({is_date}), 0) AS date_idx,
         {_first_of("낮", "day", "Day", "DAY")} AS day_idx,
-        {_first_of("밤", "night", "Night", "NIGHT")} AS night_idx
+        {_first_of("밤", "night", "Night", "NIGHT", *more_nights)} AS night_idx
     FROM headers GROUP BY path, sheet, row_idx
 ),
+hour_columns AS (
+    SELECT path, sheet, col_idx, round_even(number, 0)::INTEGER AS hour_label
+    FROM headers JOIN layouts USING (path, sheet) WHERE number > 0.5 AND number <= 24.5 AND col_idx <> date_idx
+),
 body AS (
     SELECT *, {_trimmed("replace(sheet, '(시간별)', '')")} AS station_name,
         regexp_extract({_trimmed("cells[date_idx + 1]")}, '^[^ T]*') AS date_text,
-        CASE WHEN regexp_full_match(date_text, '\d{{4}}([-./]\d\d?[-./]\d\d?|\d{{4}})') AND date_text NOT LIKE '0000%'
-            THEN try_strptime(date_text, ['%Y-%m-%d', '%Y.%m.%d', '%Y/%m/%d', '%Y%m%d'])::DATE END AS d_kst
+        CASE WHEN regexp_full_match(date_text, '\d{{4}}[-./]\d\d?[-./]\d\d?|{last_format[0]}')
+            AND NOT regexp_matches(date_text, '^0000|/0000')
+            THEN try_strptime(date_text, ['%Y-%m-%d', '%Y.%m.%d', '%Y/%m/%d', '{last_format[1]}'])::DATE END AS d_kst
     FROM sheet_rows JOIN layouts USING (path, sheet) WHERE row_idx > header_idx
 ),
 hour_cells AS (
@@ -98,6 +101,34 @@ periods AS (
     QUALIFY row_number() OVER (PARTITION BY path, sheet ORDER BY col_idx, row_idx) = 1
 )"""
 
+
+PARSED_SHEETS = _parsed_sheets(
+    "row_idx < 30 AND cell LIKE '%측정일%'", "cell LIKE '%측정%' OR cell LIKE '%시간%'", (), (r"\d{8}", "%Y%m%d")
+)
+_PARSED_ON_TRIAL = _parsed_sheets(
+    "row_idx < 40 AND regexp_matches(cell, '낮|day|Day')",
+    "cell LIKE '%측정일%'",
+    ("심야",),
+    (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+)
+
+PROFILE_GAINS_AND_LOSSES = f"""
+WITH trial AS ({_PARSED_ON_TRIAL} FROM hourly UNION ALL BY NAME FROM daily),
+defaults AS ({PARSED_SHEETS} FROM hourly UNION ALL BY NAME FROM daily),
+found AS (
+    {_PARSED_ON_TRIAL} SELECT path, sheet, header_idx, date_idx FROM sheets LEFT JOIN layouts USING (path, sheet)
+),
+tagged AS (
+    SELECT *, 'trial' AS tag FROM trial
+    UNION ALL SELECT *, 'gained' FROM (FROM trial EXCEPT ALL FROM defaults)
+    UNION ALL SELECT *, 'lost' FROM (FROM defaults EXCEPT ALL FROM trial)
+)
+SELECT found.*, count(db_level) FILTER (tag = 'trial') AS n_hourly, count(laeq_day) FILTER (tag = 'trial') AS n_daily,
+    coalesce(sum(db_level) FILTER (tag = 'trial'), 0)::DECIMAL(20,2) AS sum_db_level,
+    count(*) FILTER (tag = 'gained') AS n_gained, count(*) FILTER (tag = 'lost') AS n_lost
+FROM found LEFT JOIN tagged USING (path, sheet) GROUP BY ALL
+"""
+
 SHEET_LAYOUTS = f"""{PARSED_SHEETS},
 labels AS (SELECT path, sheet, list_sort(list(DISTINCT hour_label)) AS labels FROM hour_columns GROUP BY ALL)
 SELECT path, sheet, header_idx, date_idx, coalesce(array_to_string(labels, ','), '') AS hours, day_idx, night_idx
