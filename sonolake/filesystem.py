@@ -18,12 +18,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many names lie between the root of its file system and the end of a path."""
-    filesystem, located = hadoop_path(spark, path)
-    return filesystem.makeQualified(located).depth()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, located = hadoop_path(spark, path)
     return filesystem.exists(located)
@@ -48,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, located = hadoop_path(spark, source)
+    if not filesystem.rename(located, hadoop_path(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its parent folders, unless it exists."""
     filesystem, located = hadoop_path(spark, path)

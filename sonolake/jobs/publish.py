@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,16 +20,17 @@ def export_reports(
     tables: Snapshot, folder: str, file_format: str = "xlsx", page_rows: int = PAGE_ROWS
 ) -> dict[str, str]:
     """Write the readings, hourly, daily and peaks reports from one state of a store; return their folders."""
-    wanted = (
+    write = partial(write_report, stations=tables.stations, folder=folder, file_format=file_format, page_rows=page_rows)
+    plain = (
         reports.readings_report(tables.readings),
         reports.hourly_report(tables.hourly),
         reports.daily_report(tables.daily),
-        reports.peaks_report(tables.hourly),
     )
-    writes = {
-        report.name: partial(write_report, report, tables.stations, folder, file_format, page_rows) for report in wanted
-    }
-    return dict(zip(writes, together(tables.stations.sparkSession, *writes.values()), strict=True))
+    peaks, spark = reports.peaks_report(tables.hourly), tables.stations.sparkSession
+    with Scratch(spark) as scratch:
+        writes = {report.name: partial(write, report) for report in plain}
+        writes[peaks.name] = lambda: write(replace(peaks, rows=scratch.keep(peaks.rows)))
+        return dict(zip(writes, together(spark, *writes.values()), strict=True))
 
 
 def export_monthly_grids(tables: Snapshot, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -40,8 +42,8 @@ def export_monthly_grids(tables: Snapshot, folder: str, file_format: str = "parq
     return write_output(in_order, folder, "monthly_grids", file_format, split_by="month").drop("month")
 
 
-def export_map_layers(tables: Snapshot, folder: str) -> DataFrame:
-    """Write the markers, heat points and centre as JSON, and return all three side by side for every station."""
+def write_map_layers(tables: Snapshot, folder: str) -> list[DataFrame]:
+    """Write the markers, the heat points and the centre as JSON, and return the three as read back."""
     markers = layers.station_markers(layers.station_summary(tables.stations, tables.daily))
     wanted = {
         "markers": markers.where(layers.has_point()),
@@ -49,7 +51,13 @@ def export_map_layers(tables: Snapshot, folder: str) -> DataFrame:
         "center": layers.network_center(tables.stations),
     }
     writes = (partial(write_output, layer, folder, name, "json") for name, layer in wanted.items())
-    *_, center = together(markers.sparkSession, *writes)
+    return together(markers.sparkSession, *writes)
+
+
+def export_map_layers(tables: Snapshot, folder: str) -> DataFrame:
+    """Write the map layers, and return all three side by side for every station, even one without a point."""
+    markers = layers.station_markers(layers.station_summary(tables.stations, tables.daily))
+    *_, center = write_map_layers(tables, folder)
     return markers.withColumns(
         {
             "heat_weight": F.when(layers.has_point(), 1),

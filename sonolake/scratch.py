@@ -25,15 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A newly made, uniquely named folder for one piece of work.
+    """A newly made, uniquely named folder for one piece of work, in the shared folder unless a ``parent`` is given.
 
     It is removed at the end of a ``with`` block. Without one it stays until the application ends, so
     lazy results may keep reading from it.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self._path = f"{shared_folder(spark).rstrip('/')}/sonolake-{uuid.uuid4().hex}"
+        self._path = f"{(parent or shared_folder(spark)).rstrip('/')}/sonolake-{uuid.uuid4().hex}"
         self._numbers = itertools.count()
         self._filesystem, self._own_folder = hadoop_path(spark, self._path)
         self._filesystem.mkdirs(self._own_folder)

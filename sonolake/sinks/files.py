@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import itertools
 import posixpath
-import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,9 +15,10 @@ from xml.sax.saxutils import quoteattr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv, fs
+from pyarrow import csv
 
 from sonolake.shipping import ship_with_tasks
+from sonolake.task_folder import TaskFolder
 
 ship_with_tasks(__name__)
 
@@ -101,21 +101,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.Bu
             yield file, title, run.as_buffer()
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", folder, re.DOTALL).groups("")
-    filesystem, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return filesystem, root.rstrip("/") + path
-
-
 def write_files(
-    folder: str, encode: Callable[[BinaryIO, Pages], None], batches: Iterator[pa.RecordBatch]
+    folder: TaskFolder, encode: Callable[[BinaryIO, Pages], None], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name of its own and then move it into place.
 
     A task that runs twice writes the same content again, and one that dies leaves no half-written report file.
     """
-    filesystem, root = _open_folder(folder)
+    filesystem, root = folder.open()
     for file, of_file in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[0]):
         parent = posixpath.dirname(f"{root}/{file}")
         draft = f"{parent}/.{uuid.uuid4().hex}.part"

@@ -21,12 +21,14 @@ from sonolake.operators.numbering import number_rows_within
 from sonolake.operators.reports import Report
 from sonolake.scratch import Scratch
 from sonolake.sinks import files
-from sonolake.sinks.output import output_path
+from sonolake.sinks.output import NO_MARKER, output_path, replacing
+from sonolake.task_folder import task_folder
 
 # A sheet has 1,048,576 rows, one of them the header, and a name of at most 31 characters.
 PAGE_ROWS = 1_048_575
 _TITLE_LENGTH = 31
 _NOT_IN_TITLES = r"[\[\]:*?/\\'\p{Cc}\x{FFFE}-\x{10FFFF}]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 # The day number of 1 January 1970 in a workbook, and the first day from which such numbers are reliable.
 _SERIAL_OF_1970 = 25_569
@@ -42,7 +44,6 @@ _IDS_PER_FOLDER = 5_000
 
 _PAGE = ["station_id", "page"]
 _INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
-_INDEX_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def write_report(
@@ -50,21 +51,22 @@ def write_report(
 ) -> str:
     """Write a report for every registered station in place of an earlier one, and return its folder.
 
-    A station without rows gets just the header. Rows of unregistered ids are left out.
+    A station without rows gets just the header. Rows of unregistered ids are left out. If the export fails,
+    the earlier report stays as it was.
     """
     if file_format not in ("csv", "xlsx"):
         raise ValueError(f"Unknown report format: {file_format}")
     spark, is_csv = stations.sparkSession, file_format == "csv"
     path = output_path(spark, folder, report.name)
     index = _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows)
-    writer = index.withColumn("content", F.lit("index")).write.partitionBy("content")
-    writer.options(**_INDEX_OPTIONS).json(path, "overwrite")
-    filesystem.make_folder(spark, _index_path(path))
-    pages = read_index(spark, path).withColumn("file_no", F.xxhash64("file"))
-    with Scratch(spark) as scratch:
+    encode = files.encode_text if is_csv else files.encode_workbook
+    with replacing(spark, path) as draft, Scratch(spark) as scratch:
+        index.withColumn("content", F.lit("index")).write.partitionBy("content").options(**NO_MARKER).json(draft)
+        filesystem.make_folder(spark, _index_path(draft))
+        pages = read_index(spark, draft).withColumn("file_no", F.xxhash64("file"))
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
-        write = partial(files.write_files, path, files.encode_text if is_csv else files.encode_workbook)
-        _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{path}/_complete")
+        write = partial(files.write_files, task_folder(spark, draft), encode)
+        _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
     return path
 
 
@@ -137,8 +139,13 @@ def _filled(template: str, value: Column) -> Column:
 
 
 def _text_cell(text: Column) -> Column:
-    """Characters that XML cannot hold become U+FFFD."""
-    escaped = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\ufffd")
+    """Characters that XML cannot hold are spelled ``_xHHHH_``, as is the underscore of text that looks like that."""
+    spelled = F.aggregate(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(_NOT_IN_XML), 0)),
+        F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_"),
+        lambda so_far, odd: F.replace(so_far, odd, F.format_string("_x%04X_", F.ascii(odd))),
+    )
+    escaped = F.when(text.rlike(f"_x|{_NOT_IN_XML}"), spelled).otherwise(text)
     for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return _filled(_TEXT_CELL, escaped)

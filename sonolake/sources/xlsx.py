@@ -31,16 +31,24 @@ DAMAGE = (
     ValueError,
 )
 
-# The format's limit on columns, and its built-in number formats for dates and times (ECMA-376).
-_MAX_COLUMNS = 16_384
+# The format's limits on rows and columns, and its built-in number formats for dates and times (ECMA-376).
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DATE_FORMAT_IDS = frozenset((*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)))
 
 # Parts of a format code that are shown or applied as they are: quoted and escaped text, colours and locales.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 
+# How the format spells a character that XML cannot hold. Halves of surrogate pairs are no characters.
+_ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+
 
 def read_workbook(content: bytes) -> list[tuple[str, list[Row]]]:
     """The name and the filled rows of each sheet, in tab order. Raises one of ``DAMAGE`` for a bad file."""
+    return [(name, list(rows)) for name, rows in stream_sheets(content)]
+
+
+def stream_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Row]]]:
+    """Like ``read_workbook``, a row at a time. A sheet's rows must be read before the next sheet is asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_part = dict(_relationships(archive, "").values())["officeDocument"]
         links = _relationships(archive, book_part)
@@ -54,12 +62,10 @@ def read_workbook(content: bytes) -> list[tuple[str, list[Row]]]:
         if "styles" in parts:
             date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-        sheets = []
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
             with archive.open(links[link][1]) as part:
-                sheets.append((sheet.attrib["name"], list(_rows(part, strings, date_styles, from_1904))))
-        return sheets
+                yield sheet.attrib["name"], _rows(part, strings, date_styles, from_1904)
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -77,7 +83,8 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
 
 def _text(item: ElementTree.Element) -> str:
     """A string with its formatted runs joined, and without phonetic hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    text = "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -117,6 +124,8 @@ def _rows(part: IO[bytes], strings: list[str], date_styles: set[str], from_1904:
         if not row.tag.endswith("}row"):
             continue
         row_idx = int(row.get("r", row_idx + 2)) - 1
+        if not 0 <= row_idx < _MAX_ROWS:
+            raise ValueError(f"No such row: {row_idx + 1}")
         namespace = row.tag.removesuffix("row")
         value_tag, values, column = f"{namespace}v", {}, -1
         for cell in row.findall(f"{namespace}c"):

@@ -3,11 +3,14 @@
 import csv
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sonolake import schemas
 from sonolake.jobs import publish
@@ -48,12 +51,32 @@ def test_sheets_hold_a_header_and_typed_cells_in_load_order(small_report, tmp_pa
             header,
             ["2025-02-01 11:00:00", "-99.90", None, "2025-02-01 00:00:00"],
             ["2025-01-31 15:00:00", "60.00", "a <&> b", "2025-01-01 00:00:00"],
-            ["1899-01-01 00:00:00", "70.50", "bell\ufffd", "1899-01-01"],
+            ["1899-01-01 00:00:00", "70.50", "bell\x07", "1899-01-01"],
         ],
         "2 silent": [header],
     }
 
 
+def test_odd_text_comes_back_from_a_sheet_unchanged(spark, tmp_path):
+    texts = ["".join(map(chr, range(32))), "\ufffe\uffff😀", "_x0041_", "_x005F_x0007_", "_x0041\x01", "_x00", " a_x "]
+    readings = frame(spark, schemas.READINGS, [(n, 1, "2025-02-01", 60, text) for n, text in enumerate(texts)])
+    write_report(reports.readings_report(readings), frame(spark, schemas.STATIONS, STATIONS), str(tmp_path))
+    assert [row[2] for row in sheets_in(tmp_path)["1 성수"][1:]] == texts
+
+
+def test_an_export_that_fails_halfway_leaves_the_earlier_report(spark, small_report, tmp_path):
+    def files():
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    report, stations = small_report
+    write_report(report, stations, str(tmp_path))
+    before = files()
+    failing = report.rows.repartition(2).withColumn("part_of_day", F.expr("string(raise_error('lost' || db_level))"))
+    with pytest.raises(PySparkException, match="lost"):
+        write_report(replace(report, rows=failing), stations, str(tmp_path))
+    assert files() == before and len(sheets_in(tmp_path)) == 2
+
+
 def test_csv_files_hold_a_header_and_rows_in_load_order(small_report, tmp_path):
     write_report(*small_report, str(tmp_path), "csv", page_rows=2)
     header = ["ts_utc", "db_level", "part_of_day", "src_month"]
