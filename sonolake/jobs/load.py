@@ -6,7 +6,7 @@ on what is stored, so a load that stopped is finished by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -17,15 +17,19 @@ from sonolake.concurrency import together
 from sonolake.functions.clock import LOCAL_ZONE
 from sonolake.jobs import stations, upserts
 from sonolake.operators import merges, registry, sheet_checks, sheets
-from sonolake.operators.day_rows import latest_day_rows
+from sonolake.operators.day_rows import instants, latest_day_rows, wins_by_file
+from sonolake.operators.footprints import Footprint, footprint_of
 from sonolake.operators.joins import resolve_station_ids
 from sonolake.operators.numbering import number_rows
+from sonolake.operators.sheets import DEFAULT_PROFILE, SheetProfile
 from sonolake.scratch import Scratch
 from sonolake.sources import workbooks
+from sonolake.sources.drop_folder import folder_files
 from sonolake.sources.store import Store
 
 FILES_LOG = "loaded_files"
 SHEETS_LOG = "loaded_sheets"
+LEDGER_LOG = "file_ledger"
 
 STATION_DATE = ["station_name", "d_kst"]
 
@@ -34,25 +38,35 @@ STATION_DATE = ["station_name", "d_kst"]
 class LoadOptions:
     """How a load treats the store.
 
-    ``coordinates`` are positions for stations that are already registered. ``refresh_all`` recomputes every
-    hour that has readings instead of only the hours loaded. ``as_of`` is the audit time, by default now.
+    ``coordinates`` are positions by id for stations that are already registered. ``positions`` are positions by
+    name, which also reach the stations that the load registers; of several for a name, the greatest ``survey_id``
+    wins. ``profile`` tells how the sheets are worded. ``refresh_all`` recomputes every hour that has readings
+    instead of only the hours loaded. ``ledger`` also logs how many rows each file won. ``as_of`` is the audit
+    time, by default now.
     """
 
     coordinates: DataFrame | None = None
+    positions: DataFrame | None = None
+    profile: SheetProfile = DEFAULT_PROFILE
     refresh_all: bool = False
+    ledger: bool = False
     as_of: datetime | None = None
     zone: str = LOCAL_ZONE
 
 
-def accept_files(store: Store, files: DataFrame, scratch: Scratch) -> DataFrame:
-    """The day rows of the files that can be loaded. Every workbook and sheet is reported in the store's logs."""
+def accept_files(
+    store: Store, files: DataFrame, scratch: Scratch, profile: SheetProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """The day rows of the files that can be loaded. Every file and sheet is reported in the store's logs."""
     decoded = scratch.keep(workbooks.decode_workbooks(files))
     sheet_rows = workbooks.sheet_rows(decoded)
-    day_rows = scratch.keep(sheets.parse_sheets(sheet_rows))
+    day_rows = scratch.keep(sheets.parse_sheets(sheet_rows, profile))
 
     def judge_files() -> DataFrame:
-        judged = sheet_checks.file_verdicts(workbooks.file_outcomes(decoded), day_rows)
-        return store.log(FILES_LOG, judged.withColumn("status", F.expr("if(error IS NULL, status, 'unreadable')")))
+        outcomes = workbooks.file_outcomes(decoded).withColumnRenamed("status", "access")
+        judged = sheet_checks.file_verdicts(outcomes, day_rows)
+        status = F.expr("if(access = 'readable', status, access)")
+        return store.log(FILES_LOG, judged.withColumn("status", status).drop("access"))
 
     def count_sheets() -> None:
         store.log(SHEETS_LOG, sheet_checks.with_file_counts(sheet_checks.sheet_counts(sheet_rows, day_rows)))
@@ -61,39 +75,64 @@ def accept_files(store: Store, files: DataFrame, scratch: Scratch) -> DataFrame:
     return day_rows.join(verdicts.where("status != 'ok'").select("path"), "path", "anti")
 
 
-def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
-    """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
-    as_of = options.as_of or datetime.now(UTC)
+def register_days(
+    store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions
+) -> tuple[DataFrame, Footprint]:
+    """Bring the registry up to date; return the day rows with ``station_id`` and ``day_no``, and where they lie."""
+
+    def number_days() -> tuple[DataFrame, Footprint]:
+        days = number_rows(latest, STATION_DATE, "day_no", scratch)
+        return days, footprint_of(instants(days, options.zone), options.zone, days.where("laeq_day IS NOT NULL"))
 
     def write_stations() -> None:
         if options.coordinates is not None:
             stations.update_coordinates(store, options.coordinates, scratch)
         stations.register_stations(store, registry.station_names(latest), scratch, skip_orphans=True)
+        if options.positions is not None:
+            stations.update_coordinates(store, options.positions, scratch, on="name")
+
+    (numbered, footprint), _ = together(store.spark, number_days, write_stations)
+    return resolve_station_ids(numbered, store.stations.rows()), footprint
+
 
-    numbered, _ = together(store.spark, lambda: number_rows(latest, STATION_DATE, "day_no", scratch), write_stations)
+def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
+    """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
+    as_of = options.as_of or datetime.now(UTC)
+    days, footprint = register_days(store, latest, scratch, options)
     yield store.stations.spec.name
 
-    days = resolve_station_ids(numbered, store.stations.rows())
-    readings = upserts.merge_day_rows(store, days, options.zone)
+    readings = upserts.merge_day_rows(store, days, options.zone, footprint)
     yield store.readings.spec.name
 
     def write_hours() -> None:
         if options.refresh_all:
             upserts.refresh_hourly(store, as_of=as_of, zone=options.zone)
         else:
-            upserts.refresh_touched_hours(store, readings, as_of, options.zone)
+            upserts.refresh_touched_hours(store, readings, as_of, options.zone, footprint)
 
     pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
-    together(store.spark, write_hours, lambda: store.daily.upsert(pairs, retain=["created_at"]))
+    together(store.spark, write_hours, lambda: store.daily.upsert(pairs, ["created_at"], footprint.day_months))
     yield store.hourly.spec.name
     yield store.daily.spec.name
 
 
+def write_ledger(store: Store, verdicts: DataFrame, accepted: DataFrame, version: Sequence[str]) -> DataFrame:
+    """Log each file's status, the hourly and daily rows that it offered, and how many of these won."""
+    offered = accepted.groupBy("path").agg(
+        F.sum(F.size(F.array_compact("slots"))).alias("n_hourly"), F.count("laeq_day").alias("n_daily")
+    )
+    counts = offered.join(wins_by_file(accepted, STATION_DATE, version), "path", "left")
+    return store.log(LEDGER_LOG, verdicts.select("path", "status").join(counts, "path", "left").fillna(0))
+
+
 def load_steps(store: Store, files: DataFrame, options: LoadOptions | None = None) -> Iterator[str]:
     """Load files, yielding each table's name once written. Where files share a key, the greatest path wins."""
+    options = options or LoadOptions()
     with Scratch(store.spark) as scratch:
-        latest = latest_day_rows(accept_files(store, files, scratch), STATION_DATE, ["path"])
-        yield from write_day_rows(store, latest, scratch, options or LoadOptions())
+        accepted = accept_files(store, files, scratch, options.profile)
+        yield from write_day_rows(store, latest_day_rows(accepted, STATION_DATE, ["path"]), scratch, options)
+        if options.ledger:
+            write_ledger(store, store.latest_log(FILES_LOG), accepted, ["path"])
 
 
 def load_workbooks(store: Store, files: DataFrame, options: LoadOptions | None = None) -> list[str]:
@@ -104,5 +143,5 @@ def load_workbooks(store: Store, files: DataFrame, options: LoadOptions | None =
 def load_folder(spark: SparkSession, folder: str, location: str, options: LoadOptions | None = None) -> Store:
     """Load a folder of workbooks into the store at ``location``, which is created if it is absent."""
     store = Store(spark, location).create()
-    load_workbooks(store, workbooks.folder_files(spark, folder), options)
+    load_workbooks(store, folder_files(spark, folder), options)
     return store

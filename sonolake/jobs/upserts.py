@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sonolake.functions import clock
 from sonolake.functions.clock import LOCAL_ZONE
 from sonolake.operators import day_rows, levels, merges
+from sonolake.operators.footprints import Footprint, footprint_of
 from sonolake.operators.joins import resolve_station_ids
 from sonolake.operators.numbering import number_rows
 from sonolake.scratch import Scratch
@@ -22,24 +23,26 @@ _DATE = ["station_id", "d_kst"]
 _STAGED_DATE = ["path", "station_name", "d_kst"]
 
 
-def _last_reading_id(store: Store) -> int:
-    return store.readings.greatest("reading_id").first()[0] or 0
+def last_reading_id(store: Store) -> int:
+    """The id that those of new readings follow."""
+    return max((row.reading_id or 0 for row in store.readings.greatest("reading_id").collect()), default=0)
 
 
-def merge_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> None:
-    """Upsert one reading per station and instant.
+def amend_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> None:
+    """Upsert one reading per station and instant as a change, which rewrites nothing.
 
     Ids follow the greatest stored one, by station and time. A reading that replaces another takes over its
     id instead, which leaves a gap.
     """
-    numbered = number_rows(incoming, store.readings.spec.key, "reading_id", scratch, after=_last_reading_id(store))
-    store.readings.upsert(numbered, retain=["reading_id"])
+    store.readings.amend(number_rows(incoming, store.readings.spec.key, "reading_id", scratch, last_reading_id(store)))
 
 
-def merge_day_rows(store: Store, days: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Like ``merge_readings`` for day rows numbered as ``day_no``; returns the readings with the ids offered."""
-    readings = day_rows.as_readings(days, _last_reading_id(store), zone)
-    store.readings.upsert(readings, retain=["reading_id"])
+def merge_day_rows(
+    store: Store, days: DataFrame, zone: str = LOCAL_ZONE, footprint: Footprint | None = None
+) -> DataFrame:
+    """Merge day rows numbered as ``day_no`` into the readings, and return those with the ids that they offered."""
+    readings = day_rows.as_readings(days, last_reading_id(store), zone)
+    store.readings.upsert(readings, ["reading_id"], footprint and footprint.reading_months)
     return readings
 
 
@@ -59,22 +62,29 @@ def refresh_hourly(
     A bound inside an hour gives that hour a partial level. Hours without readings stay as they are.
     """
     readings = levels.readings_in_range(store.readings.read(), from_utc, to_utc)
-    fresh = merges.with_audit_times(levels.hourly_laeq(readings, zone), as_of)
-    store.hourly.upsert(fresh, retain=["created_at"], keys=_with_hour(readings, zone))
+    with Scratch(store.spark) as scratch:
+        fresh = scratch.keep(levels.hourly_laeq(readings, zone))
+        store.hourly.upsert(merges.with_audit_times(fresh, as_of), retain=["created_at"])
+
+
+def touched_hours(store: Store, changed: DataFrame, footprint: Footprint, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The hours that hold a ``changed`` reading, from only the stored months, times and stations around these."""
+    readings = store.readings.rows(footprint.months_nearby).where(footprint.nearby)
+    return levels.touched_hourly_laeq(readings, changed, zone, footprint.is_small)
 
 
 def refresh_touched_hours(
-    store: Store, changed: DataFrame, as_of: datetime | None = None, zone: str = LOCAL_ZONE
+    store: Store,
+    changed: DataFrame,
+    as_of: datetime | None = None,
+    zone: str = LOCAL_ZONE,
+    footprint: Footprint | None = None,
 ) -> DataFrame:
-    """Recompute only the whole hours that hold a ``changed`` reading, and return their keys, perhaps repeated.
-
-    Only the months of readings that these hours reach into are opened.
-    """
-    reach = changed.selectExpr("explode(array(ts_utc - INTERVAL 1 HOUR, ts_utc + INTERVAL 1 HOUR)) AS ts_utc")
-    fresh = levels.touched_hourly_laeq(store.readings.rows(store.readings.partitions_of(reach)), changed, zone)
-    touched = _with_hour(changed, zone).select(*store.hourly.spec.key)
-    store.hourly.upsert(merges.with_audit_times(fresh, as_of), retain=["created_at"], keys=touched)
-    return touched
+    """Recompute only the whole hours that hold a ``changed`` reading, and return their keys, perhaps repeated."""
+    footprint = footprint or footprint_of(changed, zone)
+    fresh = touched_hours(store, changed, footprint, zone)
+    store.hourly.upsert(merges.with_audit_times(fresh, as_of), ["created_at"], footprint.hour_months)
+    return _with_hour(changed, zone).select(*store.hourly.spec.key)
 
 
 def _accepted_dates(store: Store, table: Table, by_date: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,4 +120,4 @@ def upsert_day_night(store: Store, staged: DataFrame, scratch: Scratch, as_of: d
     by_date = merges.complete_rows(staged).groupBy(*_STAGED_DATE).agg(*pair, F.expr("int(count(*) > 1) AS n_repeated"))
     accepted = _accepted_dates(store, store.daily, by_date, scratch)
     winners = merges.with_audit_times(merges.latest_rows(accepted, _DATE, ["path"]), as_of)
-    store.daily.upsert(winners, retain=["created_at"], keys=accepted)
+    store.daily.upsert(winners, ["created_at"], store.daily.partitions_of(accepted))

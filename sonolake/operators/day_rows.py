@@ -42,6 +42,25 @@ def _filled_slots(days: DataFrame) -> DataFrame:
     return slots.where(F.col("hundredths").isNotNull()).withColumn("hour_label", F.col("slot") + 1)
 
 
+def instants(days: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The ``ts_utc`` of every filled slot."""
+    return _filled_slots(days).select(clock.local_to_utc("d_kst", "hour_label", zone).alias("ts_utc"))
+
+
+def wins_by_file(days: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """For each ``path`` that wins anything in ``latest_day_rows``, its ``n_hourly_won`` and ``n_daily_won``."""
+    signed = days.selectExpr(
+        *dict.fromkeys((*key, *version)),
+        "transform(slots, level -> if(level IS NULL, NULL, path)) AS slots",
+        "if(laeq_day IS NULL, NULL, path) AS laeq_day",
+    )
+    latest = latest_day_rows(signed, key, version)
+    winners = latest.selectExpr("posexplode(array_prepend(slots, laeq_day)) (slot, path)")
+    return winners.dropna().groupBy("path").agg(
+        F.count_if(F.col("slot") > 0).alias("n_hourly_won"), F.count_if(F.col("slot") == 0).alias("n_daily_won")
+    )
+
+
 def as_readings(days: DataFrame, last_id: int, zone: str = LOCAL_ZONE) -> DataFrame:
     """A reading per filled slot. Each ``day_no``, from 1, has 24 ids after ``last_id`` set aside for it.
 

@@ -11,9 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
-from sonolake.functions.acoustics import decibels, energy, energy_mean, rounded_level
+from sonolake.functions.acoustics import (
+    REFERENCES,
+    decibels,
+    energy,
+    energy_mean,
+    rounded_level,
+    wide_decibels,
+    wide_energy_mean,
+)
 from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.operators.joins import attach_station_names
+from sonolake.operators.joins import attach_station_names, join_summary
 
 # The periods of the day-evening-night rating: their clock hours and their penalty in decibels.
 RATING_PERIODS = {
@@ -68,9 +76,10 @@ def level_of_hour(clock_hour: str) -> Column:
     return rounded_level(decibels(F.get("energies", clock_hour) / F.greatest(F.get("counts", clock_hour), F.lit(1))))
 
 
-def _as_hourly(dates: DataFrame, wanted: Column) -> DataFrame:
-    hours = dates.select("*", F.posexplode("counts").alias("clock_hour", "n"))
-    return hours.where(wanted & (F.col("n") > 0)).select(
+def hourly_laeq(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The count and the rounded equivalent level of each station's readings in each local hour."""
+    hours = hours_by_date(readings, zone).select("*", F.posexplode("counts").alias("clock_hour", "n"))
+    return hours.where(F.col("n") > 0).select(
         "station_id",
         clock.label_to_wall_clock("d_kst", F.col("clock_hour") + 1).alias("ts_hour_kst"),
         F.col("n").cast("int").alias("n_samples"),
@@ -78,11 +87,6 @@ def _as_hourly(dates: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
-def hourly_laeq(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The count and the rounded equivalent level of each station's readings in each local hour."""
-    return _as_hourly(hours_by_date(readings, zone), F.lit(True))
-
-
 def reported_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per station and local date; ``hour_mask`` has a bit set for each clock hour with a reading."""
     hour_bit = F.call_function("shiftleft", F.lit(1), clock.local_clock_hour("ts_utc", zone))
@@ -90,10 +94,19 @@ def reported_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return by_date.agg(F.bit_or(hour_bit).alias("hour_mask"))
 
 
-def touched_hourly_laeq(readings: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Like ``hourly_laeq``, for only the hours in which a ``changed`` reading lies."""
-    dates = hours_by_date(readings, zone).join(reported_hours(changed, zone), ["station_id", "d_kst"])
-    return _as_hourly(dates, F.getbit("hour_mask", "clock_hour") == 1)
+def touched_hourly_laeq(
+    readings: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE, are_few: bool = False
+) -> DataFrame:
+    """Like ``hourly_laeq``, for only the hours in which a ``changed`` reading lies.
+
+    The other readings are dropped before the aggregate. If the caller has counted that the changes ``are_few``
+    enough to broadcast, they are dropped in the scan.
+    """
+    touched = reported_hours(changed, zone)
+    dated = readings.withColumn("d_kst", clock.local_date("ts_utc", zone))
+    key = ["station_id", "d_kst"]
+    masked = dated.join(F.broadcast(touched), key) if are_few else join_summary(dated, touched, key)
+    return hourly_laeq(masked.where(F.getbit("hour_mask", clock.local_clock_hour("ts_utc", zone)) == 1), zone)
 
 
 def _leq_by_name(readings: DataFrame, stations: DataFrame, period: Column, name: str) -> DataFrame:
@@ -205,11 +218,12 @@ def weekly_leq(hourly: DataFrame) -> DataFrame:
     An hour without a sample count weighs as one sample.
     """
     weight = F.greatest("n_samples", F.lit(1))
+    by_samples = wide_decibels(lambda name: F.sum(weight * energy("laeq", REFERENCES[name])) / F.sum(weight))
     return hourly.groupBy("station_id", clock.week_start("ts_hour_kst").alias("week_start")).agg(
         F.count("*").alias("n_hours"),
         F.sum(weight).alias("total_weight"),
-        energy_mean("laeq").alias("leq_by_time"),
-        decibels(F.sum(weight * energy("laeq")) / F.sum(weight)).alias("leq_by_samples"),
+        wide_energy_mean("laeq").alias("leq_by_time"),
+        by_samples.alias("leq_by_samples"),
     )
 
 
@@ -221,9 +235,13 @@ def daily_lden(hourly: DataFrame) -> DataFrame:
     periods = timed.groupBy("station_id", "d_kst").agg(
         F.count("*").cast("int").alias("n_hours"),
         *(
-            energy_mean(F.when(F.col("hour").isin(hours), F.col("laeq"))).alias(period)
+            wide_energy_mean(F.when(F.col("hour").isin(hours), F.col("laeq"))).alias(period)
             for period, (hours, _) in RATING_PERIODS.items()
         ),
     )
-    rated = sum(energy(F.col(period) + penalty) * len(hours) for period, (hours, penalty) in RATING_PERIODS.items())
-    return periods.withColumn("lden", decibels(rated / 24))
+
+    def rated(name: str) -> Column:
+        parts = RATING_PERIODS.items()
+        return sum(energy(period, REFERENCES[name] - penalty) * len(hours) for period, (hours, penalty) in parts) / 24
+
+    return periods.withColumn("lden", wide_decibels(rated))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from sonolake.functions import clock
 from sonolake.functions.clock import HOUR_LABELS
 
+# At most this many keys are ever broadcast. Their hashes take some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], retain: Sequence[str] = ()) -> DataFrame:
     """The stored rows after an upsert of ``incoming``, which has the same columns and one row per key.
@@ -41,6 +44,21 @@ def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
     return stored.join(hashes, may_match, "semi"), stored.join(hashes, may_match, "anti")
 
 
+def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], retain: Sequence[str] = ()) -> DataFrame:
+    """The stored rows after changes that also have ``change_no`` and ``is_removed``; a key's latest change wins.
+
+    The ``retain`` columns come from the stored row, or else from the key's first change. Stored rows that no
+    change names are not merged, so they need no shuffle while the changes are small.
+    """
+    values = [name for name in (*stored.columns, "is_removed") if name not in key]
+    latest = changes.groupBy(*key).agg(
+        *((F.min_by if name in retain else F.max_by)(name, "change_no").alias(name) for name in values)
+    )
+    reached, untouched = (stored.join(changes.select(*key), list(key), how) for how in ("semi", "anti"))
+    merged = merge_rows(reached.withColumn("is_removed", F.lit(False)), latest, key, retain) if retain else latest
+    return merged.where("NOT is_removed").select(*stored.columns).unionByName(untouched)
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key the row with the greatest version.
 

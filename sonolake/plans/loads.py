@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.jobs.load import LoadOptions, load_steps, load_workbooks
-from sonolake.operators import integrity, reports
+from sonolake.jobs.publish import write_map_layers
+from sonolake.operators import integrity, registry, reports
 from sonolake.operators.joins import attach_station_names
 from sonolake.scratch import Scratch
 from sonolake.sinks.reports import read_csv_report, write_report
@@ -94,3 +95,28 @@ def workbooks_to_peak_report(spark: SparkSession, folder: str, output: str | Non
     return read_csv_report(report, path).selectExpr(
         "name AS station_name", "peak_type AS kind", "date AS d_kst", "hour AS hour_kst", "laeq"
     )
+
+
+def workbooks_to_station_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the workbooks with positions by name, write the map layers, and return each marker with its counts.
+
+    The folder's ``stations`` table is only the list of positions; a greater id is a newer entry.
+    """
+    tables, scratch = TableFolder(spark, folder), Scratch(spark)
+    store = _new_store(scratch)
+    positions = tables.stations.selectExpr("station_id AS survey_id", "name", "geom.lon", "geom.lat")
+    load_workbooks(store, tables.workbooks, LoadOptions(positions=positions))
+    loaded = store.snapshot()
+    markers, _, center = write_map_layers(loaded, output or scratch.new_path("map"))
+    counts = integrity.control_totals(*loaded).select("station_id", "n_readings", "n_days")
+    placed = registry.apply_coordinates(loaded.stations, positions, "name").select("station_id", "surveyed")
+    return (
+        markers.join(counts, "station_id")
+        .join(placed, "station_id")
+        .select(
+            F.col("name").alias("station_name"),
+            F.col("surveyed").alias("positioned"),
+            *("lat", "lon", "n_readings", "n_days", "laeq_day", "laeq_night", "laeq_avg", "label"),
+            *(F.lit(degrees).cast("double").alias(name) for name, degrees in center.first().asDict().items()),
+        )
+    )

@@ -4,7 +4,8 @@ SQL cannot open a workbook, so these statements expect ``sheet_rows`` to hold th
 leave out the ids, whose values a load is free to choose.
 """
 
-from sonolake.plans.shared_sql import SOURCE_MONTH, hourly_levels, peaks
+from sonolake.plans.maps_sql import MARKER_COLUMNS
+from sonolake.plans.shared_sql import SOURCE_MONTH, hourly_levels, mean_to_tenths, peaks
 from sonolake.plans.sheets_sql import PARSED_SHEETS
 from sonolake.plans.stations_sql import UPDATE_COORDINATES
 
@@ -45,6 +46,31 @@ SELECT station_name, ts_hour_kst, 1 AS n_samples, db_level::DECIMAL(6,2) AS laeq
 FROM loaded_hours LEFT JOIN loaded_days USING (station_name, d_kst)
 """
 
+LOADED_MARKERS = f"""{_loaded("path DESC")},
+points AS (
+    SELECT name AS station_name, arg_max(geom, station_id) AS geom FROM stations
+    WHERE geom.lon BETWEEN -180 AND 180 AND geom.lat BETWEEN -90 AND 90 GROUP BY name
+),
+summary AS (
+    SELECT station_name, geom IS NOT NULL AS positioned, coalesce(geom.lat, 37.5665) AS lat,
+        coalesce(geom.lon, 126.978) AS lon, count(db_level) AS n_readings, count(laeq_day) AS n_days,
+        {mean_to_tenths("laeq_day")} AS laeq_day, {mean_to_tenths("laeq_night")} AS laeq_night
+    FROM (FROM loaded_hours UNION ALL BY NAME FROM loaded_days) LEFT JOIN points USING (station_name) GROUP BY ALL
+)
+SELECT * EXCLUDE (name), {MARKER_COLUMNS}, avg(lat) OVER () AS center_lat, avg(lon) OVER () AS center_lon
+FROM (SELECT *, station_name AS name FROM summary)
+"""
+
+
+def _file_ledger(winner_first: str) -> str:
+    counts = {"hourly": "n_hourly", "daily": "n_daily", "loaded_hours": "n_hourly_won", "loaded_days": "n_daily_won"}
+    counted = (f"(SELECT count(*) FROM {rows} WHERE path = accepted.path) AS {name}" for rows, name in counts.items())
+    return f"{_loaded(winner_first)} SELECT path, {', '.join(counted)} FROM accepted"
+
+
+ACCEPTED_FILES_BY_PATH = _file_ledger("path DESC")
+ACCEPTED_FILES_BY_ARRIVAL = _file_ledger("modified_at DESC, path DESC")
+
 TOTALS_AFTER_LOAD = f"""{_loaded("path DESC")},
 readings AS (
     SELECT DISTINCT ON (station_name, ts_utc) station_name AS station_id, ts_utc, db_level FROM (

@@ -17,10 +17,13 @@ SELECT station_id, name, if(isnan(geom.lat), NULL, geom.lat) AS lat, if(isnan(ge
 FROM stations LEFT JOIN noise_level_d USING (station_id) GROUP BY ALL
 """
 
-STATION_MAP_LAYERS = f"""
-SELECT *, (round_even(((laeq_day + laeq_night) * 10)::BIGINT / 2, 0)::BIGINT * 0.1)::DECIMAL(6,1) AS laeq_avg,
+MARKER_COLUMNS = """
+    (round_even(((laeq_day + laeq_night) * 10)::BIGINT / 2, 0)::BIGINT * 0.1)::DECIMAL(6,1) AS laeq_avg,
     '<b>' || name || '</b><br>🌞 Day: ' || laeq_day || ' dB<br>🌙 Night: ' || laeq_night
-        || ' dB<br>📊 Average: ' || laeq_avg || ' dB' AS label,
+        || ' dB<br>📊 Average: ' || laeq_avg || ' dB' AS label"""
+
+STATION_MAP_LAYERS = f"""
+SELECT *, {MARKER_COLUMNS},
     if(lat IS NULL OR lon IS NULL, NULL, 1) AS heat_weight,
     avg(lat) OVER () AS center_lat, avg(lon) OVER () AS center_lon
 FROM ({STATION_SUMMARY})

@@ -26,4 +26,5 @@ FEED = (
     "received_at timestamp"
 )
 COORDINATES = "survey_id bigint, station_id bigint, lon double, lat double"
+POSITIONS = "survey_id bigint, name string, lon double, lat double"
 REQUESTS = "request_id bigint, request_kind string, station_id bigint, new_station_id bigint"

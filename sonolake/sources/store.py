@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -20,18 +21,21 @@ READINGS = TableSpec(
     schemas.READINGS,
     ("station_id", "ts_utc"),
     Partitioning("src_month", lambda: clock.source_month("ts_utc")),
+    retained=("reading_id",),
 )
 HOURLY = TableSpec(
     "noise_level_h",
     schemas.HOURLY,
     ("station_id", "ts_hour_kst"),
     Partitioning("month_kst", lambda: clock.month_start("ts_hour_kst")),
+    retained=("created_at",),
 )
 DAILY = TableSpec(
     "noise_level_d",
     schemas.DAILY,
     ("station_id", "d_kst"),
     Partitioning("month_kst", lambda: clock.month_start("d_kst")),
+    retained=("created_at",),
 )
 SPECS = (STATIONS, READINGS, HOURLY, DAILY)
 
@@ -83,12 +87,19 @@ class Store:
         pairs = zip(self.tables, tables, strict=True)
         together(self.spark, *(partial(table.append, rows) for table, rows in pairs))
 
+    def compact(self, months: Collection | None = None) -> None:
+        """Sort the given months of the readings and levels, by default all, by station and time again."""
+        together(self.spark, *(partial(table.compact, months) for table in (self.readings, self.hourly, self.daily)))
+
     def log(self, name: str, findings: DataFrame) -> DataFrame:
         """Add a job's findings, such as the files that it refused, to the log of that name, and read them back."""
         path = f"{self._log_path(name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
         findings.write.parquet(path)
         return self.spark.read.schema(findings.schema).parquet(path)
 
+    def has_log(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self._log_path(name))
+
     def read_log(self, name: str) -> DataFrame:
         """The findings of all runs; ``run`` is the UTC time at which each was logged."""
         return self.spark.read.parquet(self._log_path(name))

@@ -1,26 +1,35 @@
-"""A partitioned Parquet table that is changed by rewriting only the partitions concerned."""
+"""A partitioned Parquet table that is changed by rewriting some partitions, or by appending changes beside them.
+
+A batch job rewrites the partitions that it touches. A stream cannot afford that for every micro-batch, so it
+appends its rows as a numbered *change*. Reading lays the changes over the settled rows, the latest winning, and
+the next rewrite of a partition folds them in.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake import filesystem
 from sonolake.operators.joins import empty_frame
-from sonolake.operators.merges import merge_rows, split_by_keys
+from sonolake.operators.merges import MAX_BROADCAST_KEYS, apply_changes, merge_rows, split_by_keys
 from sonolake.session import configure
 
-# A batch of at most this many rows, whose key hashes take some tens of megabytes, is broadcast to partitions of
-# at least this size. Smaller partitions are quicker to shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
-MIN_BYTES_FOR_BROADCAST = 128 << 20
-
 # Beyond this many partitions it pays to spend a job on not scanning, or not writing to, all of them everywhere.
 _FEW_PARTITIONS = 12
 
+# More ranges of stations than this would skip too little to be worth a filter.
+_MAX_STATION_RANGES = 100
+
+# A partition takes in its changes once it has this many and they amount to this share of its settled bytes.
+# The rewrites then cost a fixed multiple of the changes themselves.
+CHANGES_BEFORE_FOLDING = 32
+_SHARE_BEFORE_FOLDING = 0.25
+
 # Reading ids and instants ascend within a station, so delta encoding makes the files about four times smaller.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
@@ -46,10 +55,13 @@ SINGLE_PARTITION = Partitioning("edition", lambda: F.lit("current"), "string")
 
 @dataclass(frozen=True)
 class TableSpec:
+    """``retained`` names the columns in which a row keeps its first values when a change replaces it."""
+
     name: str
     schema: str
     key: tuple[str, ...]
     partitioning: Partitioning
+    retained: tuple[str, ...] = ()
 
     @property
     def stored_schema(self) -> str:
@@ -67,13 +79,17 @@ class Table:
         self.spark = configure(spark)
         self.spec = spec
         self.path = f"{location}/{spec.name}"
+        self._changes_path = f"{location}/changes/{spec.name}"
         self.partition = spec.partitioning.name
         self._empty = empty_frame(spark, spec.stored_schema)
         self._catalog_name: str | None = None
         self.columns = self._empty.columns[:-1]
 
     def create(self, database: str) -> None:
-        """Create the table in the session's catalog unless it is there. Files already written are adopted."""
+        """Create the table in the session's catalog unless it is there. Files already written are adopted.
+
+        The catalog sees the settled rows only, so it lags behind a stream until ``compact`` has run.
+        """
         self._catalog_name = f"{database}.{self.spec.name}"
         filesystem.make_folder(self.spark, self.path)
         self.spark.sql(
@@ -86,11 +102,10 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as they are now, with the partition column. Only the given partitions are listed."""
-        reader = self.spark.read.schema(self.spec.stored_schema)
-        if partitions is None:
-            return reader.parquet(self.path) if self._folders() else self._empty
-        paths = self._existing_paths(partitions)
-        return reader.option("basePath", self.path).parquet(*paths) if paths else self._empty
+        settled, pending = self._settled(partitions), self._pending(partitions)
+        if not pending:
+            return settled
+        return apply_changes(settled, self._changes(pending), (*self.spec.key, self.partition), self.spec.retained)
 
     def rows(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, without the partition column."""
@@ -101,28 +116,64 @@ class Table:
         counts = rows.groupBy(self.spec.partitioning.value().alias("value")).count()
         return dict(counts.selectExpr("string(value)", "count").collect())
 
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """Rows that include all that share a station and a partition with one of ``keys``.
+
+        Each partition is read only for the range of stations that it is asked for. Files are sorted by station,
+        so Parquet's statistics skip the rest.
+        """
+        by_partition = keys.groupBy(self.spec.partitioning.value().cast("string"))
+        ranges = by_partition.agg(F.min("station_id"), F.max("station_id"))
+        wanted = {partition: F.col("station_id").between(low, high) for partition, low, high in ranges.collect()}
+        if len(wanted) > _MAX_STATION_RANGES:
+            return self.rows(wanted)
+        return self.rows(wanted).where(reduce(lambda either, other: either | other, wanted.values(), F.lit(False)))
+
+    def is_empty(self) -> bool:
+        """Whether nothing was ever written, which takes no Spark job to tell."""
+        return not self._folders() and not self._pending()
+
     def greatest(self, column: str) -> DataFrame:
-        """One row with the greatest value of an id column, which is null for an empty table.
+        """At most one row, with a value that no row exceeds in an id column; none or null for an empty table.
 
-        Of a long history only the newest partition is scanned. Elsewhere, Parquet's statistics rule out all
-        row groups but those that hold something greater.
+        Only the latest change is scanned, or else the newest partition of a long history. Elsewhere, Parquet's
+        statistics rule out all row groups but those that hold something greater.
         """
-        rows, folders = self.read(), self._folders()
-        if len(folders) > _FEW_PARTITIONS:
+        if self.is_empty():
+            return self._empty.select(column)
+        rows, pending, folders, newest = self._settled(), self._pending(), self._folders(), None
+        if pending:
+            changes = self._changes(pending)
+            newest = changes.where(F.col("change_no") == max(map(max, pending.values())))
+            rows = rows.select(column).union(changes.select(column))
+        elif len(folders) > _FEW_PARTITIONS:
             newest = rows.where(F.col(self.partition) == folders[-1].partition("=")[2])
+        if newest is not None:
             rows = rows.where(F.col(column) >= newest.agg(F.coalesce(F.max(column), F.lit(-(2**63)))).scalar())
         return rows.agg(F.max(column).alias(column))
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows.sortWithinPartitions(*self.spec.key), "append")
 
-    def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
+    def amend(self, rows: DataFrame) -> None:
+        """Like ``upsert``, at the cost of writing just these rows: one per key, as a change."""
+        self._record(rows, is_removed=False)
+
+    def retract(self, keys: DataFrame) -> None:
+        """Take out the rows with these distinct keys, as a change."""
+        self._record(keys.unionByName(self._empty, allowMissingColumns=True), is_removed=True)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection, in_ranges: bool = False) -> None:
         """Make ``rows`` the content of the given partitions, each of which must get at least one.
 
-        Rows for many partitions are sorted into ranges first, or each task would leave a tiny file in each.
+        Rows for many partitions are always sorted into ranges, or each task would leave a tiny file in each.
         """
-        if partitions:
-            self._write(self._in_ranges(rows) if len(partitions) > _FEW_PARTITIONS else rows, "overwrite")
+        if not partitions:
+            return
+        self._write(self._in_ranges(rows) if in_ranges or len(partitions) > _FEW_PARTITIONS else rows, "overwrite")
+        no_changes = self._empty.withColumn("change_no", F.lit(0)).write.option("partitionOverwriteMode", "static")
+        for partition in self._pending(partitions):
+            no_changes.parquet(f"{self._changes_path}/{self._folder_of(partition)}", "overwrite", "change_no")
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Like ``rewrite``, where some of the partitions may be left without rows."""
@@ -136,43 +187,81 @@ class Table:
         if emptied:
             self._refresh_catalog()
 
-    def upsert(self, incoming: DataFrame, retain: Sequence[str] = (), keys: DataFrame | None = None) -> None:
-        """Merge one row per key into the table; a matched row keeps its values in the ``retain`` columns.
+    def upsert(
+        self, incoming: DataFrame, retain: Sequence[str] = (), partitions: Mapping[str, int] | None = None
+    ) -> None:
+        """Merge one row per key into the table in one write; a matched row keeps its ``retain`` columns.
 
-        If ``incoming`` is costly to compute, pass a cheaper frame that has the same ``keys``.
+        Pass the ``partitions_of`` the rows if they are known. The size of the batch chooses only the join: few
+        keys are broadcast, and the rows that they cannot match are copied without a shuffle. Either way the
+        merged rows are written in ranges of keys.
         """
-        keys = (incoming if keys is None else keys).select(*self.spec.key)
-        partitions = self.partitions_of(keys)
-        stored_bytes = sum(filesystem.total_bytes(self.spark, path) for path in self._existing_paths(partitions))
-        if sum(partitions.values()) <= MAX_BROADCAST_KEYS and stored_bytes >= MIN_BYTES_FOR_BROADCAST:
-            self._upsert_few(incoming, retain, keys, partitions)
+        partitions = self.partitions_of(incoming) if partitions is None else partitions
+        stored = self.rows(partitions)
+        if self.is_empty():
+            self.rewrite(incoming.sortWithinPartitions(*self.spec.key), partitions)
+        elif sum(partitions.values()) > MAX_BROADCAST_KEYS:
+            self.rewrite(merge_rows(stored, incoming, self.spec.key, retain), partitions, in_ranges=True)
         else:
-            self.rewrite(merge_rows(self.rows(partitions), incoming, self.spec.key, retain), partitions)
-
-    def _upsert_few(self, incoming: DataFrame, retain: Sequence[str], keys: DataFrame, partitions: Collection) -> None:
-        """Append to the partitions in which no key matches. In the others, shuffle only the rows that may."""
-        matched = self.partitions_of(split_by_keys(self.rows(partitions), keys)[0])
-        in_matched = self.spec.partitioning.value().isin(list(matched))
-        if len(matched) < len(partitions):
-            self.append(incoming.where(~in_matched))
-        reached, untouched = split_by_keys(self.rows(matched), keys)
-        merged = merge_rows(reached, incoming.where(in_matched), self.spec.key, retain)
-        self.rewrite(merged.unionByName(untouched), matched)
+            reached, untouched = split_by_keys(stored, incoming.select(*self.spec.key))
+            merged = self._in_ranges(merge_rows(reached, incoming, self.spec.key, retain))
+            self.rewrite(merged.drop(self.partition).unionByName(untouched), partitions)
 
     def compact(self, partitions: Collection | None = None) -> None:
         """Rewrite partitions, by default all, as even files that each hold one range of keys in order.
 
-        Large merges scatter a station's rows over many files. This brings them together again, which shrinks
-        the files and lets a query for one station skip nearly all of them.
+        Merges and streams scatter a station's rows over many files. This brings them together again, which
+        shrinks the files and lets a query for one station skip nearly all of them.
         """
-        partitions = self.partitions_of(self.rows()) if partitions is None else partitions
-        self.rewrite(self._in_ranges(self.rows(partitions)), partitions)
+        filled = self.partitions_of(self.rows(partitions))
+        self.rewrite(self.rows(filled), filled, in_ranges=True)
 
     def remove(self, keys: DataFrame) -> None:
         """Take out the rows that match ``keys`` in all of its columns."""
         partitions = self.partitions_of(self.rows().join(keys, keys.columns, "semi"))
         self.replace(self.rows(partitions).join(keys, keys.columns, "anti"), partitions)
 
+    def _settled(self, partitions: Collection | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.stored_schema)
+        if partitions is None:
+            return reader.parquet(self.path) if self._folders() else self._empty
+        paths = self._existing_paths(partitions)
+        return reader.option("basePath", self.path).parquet(*paths) if paths else self._empty
+
+    def _pending(self, partitions: Collection | None = None) -> dict[str, list[int]]:
+        """The partitions that have changes, each with the numbers of these."""
+
+        def values(path: str, column: str) -> list[str]:
+            names = filesystem.child_names(self.spark, path)
+            return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+        changed = set(values(self._changes_path, self.partition))
+        return {
+            partition: list(map(int, numbers))
+            for partition in (changed if partitions is None else changed.intersection(map(str, partitions)))
+            if (numbers := values(f"{self._changes_path}/{self._folder_of(partition)}", "change_no"))
+        }
+
+    def _changes(self, partitions: Collection) -> DataFrame:
+        reader = self.spark.read.schema(f"is_removed boolean, {self.spec.stored_schema}, change_no bigint")
+        paths = (f"{self._changes_path}/{self._folder_of(partition)}" for partition in partitions)
+        return reader.option("basePath", self._changes_path).parquet(*paths)
+
+    def _record(self, rows: DataFrame, is_removed: bool) -> None:
+        pending = self._pending()
+        number = max(map(max, pending.values()), default=0) + 1
+        change = self._with_partition(rows).withColumns({"is_removed": F.lit(is_removed), "change_no": F.lit(number)})
+        writer = change.sortWithinPartitions(self.partition, *self.spec.key).write.options(**_WRITE_OPTIONS)
+        writer.parquet(self._changes_path, "append", [self.partition, "change_no"])
+
+        def size(root: str, partition: str) -> int:
+            path = f"{root}/{self._folder_of(partition)}"
+            return filesystem.total_bytes(self.spark, path) if filesystem.exists(self.spark, path) else 0
+
+        busy = (partition for partition, numbers in pending.items() if len(numbers) >= CHANGES_BEFORE_FOLDING)
+        if due := [p for p in busy if size(self._changes_path, p) >= size(self.path, p) * _SHARE_BEFORE_FOLDING]:
+            self.compact(due)
+
     def _folders(self) -> list[str]:
         names = filesystem.child_names(self.spark, self.path)
         return sorted(name for name in names if name.startswith(f"{self.partition}="))
@@ -189,7 +278,7 @@ class Table:
         return typed.withColumn(self.partition, self.spec.partitioning.value())
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        order = (self.partition, *self.spec.key)
+        order = (self.partition, *self.spec.key, *self.spec.retained)
         return self._with_partition(rows).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -211,23 +300,26 @@ class SeededTable(Table):
         super().__init__(spark, location, spec)
         self._seed: Seed | None = seed
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        if self._seed is None:
-            return super().read(partitions)
-        rows = self._with_partition(self._seed(self.spec))
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+    def is_empty(self) -> bool:
+        return self._seed is None and super().is_empty()
 
     def append(self, rows: DataFrame) -> None:
         super().append(self._with_seed(rows, replaced=()))
         self._seed = None
 
-    def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection, in_ranges: bool = False) -> None:
         if partitions:
-            super().rewrite(self._with_seed(rows, replaced=partitions), partitions)
+            super().rewrite(self._with_seed(rows, replaced=partitions), partitions, in_ranges)
             self._seed = None
 
+    def _settled(self, partitions: Collection | None = None) -> DataFrame:
+        if self._seed is None:
+            return super()._settled(partitions)
+        rows = self._with_partition(self._seed(self.spec))
+        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+
     def _with_seed(self, rows: DataFrame, replaced: Collection) -> DataFrame:
         if self._seed is None:
             return rows
-        untouched = self.read().where(~F.col(self.partition).isin(list(replaced)))
+        untouched = self._settled().where(~F.col(self.partition).isin(list(replaced)))
         return rows.select(*self.columns).unionByName(untouched.select(*self.columns))

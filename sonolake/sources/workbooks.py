@@ -1,22 +1,20 @@
-"""Workbook files as a source: listing a drop folder and decoding its files on the executors.
+"""Workbook files as a source: choosing them and decoding them on the executors.
 
-A *files* frame has one row per file: its ``path`` relative to the folder, ``modified_at`` and ``content``.
+A *files* frame has one row per file: its ``path`` relative to the drop folder, ``modified_at`` and ``content``.
+If it comes from a real folder it also has ``n_bytes``, and no content for the files that were not opened.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake import filesystem
-from sonolake.session import configure
 from sonolake.shipping import ship_with_tasks
-from sonolake.sources.xlsx import DAMAGE, read_workbook
+from sonolake.sources.xlsx import DAMAGE, stream_sheets
 
 ship_with_tasks(__name__)
 
@@ -24,82 +22,67 @@ ship_with_tasks(__name__)
 WORKBOOK_SUFFIX = ".xlsx"
 LOCK_FILE_PREFIX = "~$"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED = "path string, n_sheets int, error string, sheet string, sheet_idx int, row_idx int, cells array<string>"
 _DECODED_TYPES = (pa.string(), pa.int32(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.string()))
 _DECODED_NAMES = [column.split()[0] for column in _DECODED.split(", ")]
 _ROWS_PER_BATCH = 10_000
 
 
-def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    depth = filesystem.depth(binary_files.sparkSession, folder)
-    relative = F.regexp_replace("path", rf"^[^/]*(?://[^/]*)?/(?:[^/]*/){{{depth}}}", "")
-    return binary_files.select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-
+def is_workbook() -> Column:
+    """Whether a load reads a file: it is a workbook at the top of the folder, and no lock file."""
+    path = F.col("path")
+    return path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/") & ~path.startswith(LOCK_FILE_PREFIX)
 
-def folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in and below a folder, but for those that Spark hides: names starting with ``_`` or ``.``.
 
-    Spark lists empty files but does not read them. They are added back, so that a load can report them.
-    """
-    binary_files = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = _as_files(binary_files, folder)
-    depth = filesystem.depth(spark, folder)
-    names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in binary_files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-    unread = listed.join(files.select("path"), "path", "anti").withColumn("content", F.lit(b""))
-    return files.unionByName(unread, allowMissingColumns=True)
+def _file_row(path: str, n_sheets: int | None = None, error: str | None = None) -> tuple:
+    return path, n_sheets, error, None, None, None, None
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a folder as a stream. A file is read once, so a correction needs a name of its own."""
-    reader = configure(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return _as_files(reader.load(folder), folder)
+def _decoded_rows(path: str, content: bytes | None, with_cells: bool) -> Iterator[tuple]:
+    if content is None:
+        raise OSError("The file is gone, forbidden or too large")
+    n_sheets = 0
+    for n_sheets, (sheet, rows) in enumerate(stream_sheets(content), 1):
+        for row_idx, cells in itertools.chain([next(rows, (None, None))], rows):
+            if with_cells:
+                yield path, None, None, sheet, n_sheets - 1, row_idx, cells
+    yield _file_row(path, n_sheets)
 
 
-def workbook_files(files: DataFrame) -> DataFrame:
-    """The files that a load reads: workbooks at the top of the folder that are no lock files."""
-    path = F.col("path")
-    return files.where(path.endswith(WORKBOOK_SUFFIX) & ~path.contains("/") & ~path.startswith(LOCK_FILE_PREFIX))
+def _as_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+    columns = (zip(*chunk, strict=True) for chunk in itertools.batched(rows, _ROWS_PER_BATCH))
+    return [pa.record_batch(list(map(pa.array, chunk, _DECODED_TYPES)), _DECODED_NAMES) for chunk in columns]
 
 
-def _decoded_rows(path: str, content: bytes, with_cells: bool) -> Iterator[tuple]:
+def _decode_file(path: str, is_wanted: bool, content: bytes | None, with_cells: bool) -> list[pa.RecordBatch]:
+    """A file's rows wait, in Arrow's compact form, until its last sheet has proved sound."""
     try:
-        sheets = read_workbook(content)
+        return _as_batches(_decoded_rows(path, content, with_cells) if is_wanted else [_file_row(path)])
     except DAMAGE as damage:
-        yield path, None, f"{type(damage).__name__}: {damage}", None, None, None, None
-        return
-    yield path, len(sheets), None, None, None, None, None
-    if with_cells:
-        for sheet_idx, (sheet, rows) in enumerate(sheets):
-            for row_idx, cells in rows or [(None, None)]:
-                yield path, None, None, sheet, sheet_idx, row_idx, cells
+        return _as_batches([_file_row(path, error=f"{type(damage).__name__}: {damage}")])
 
 
 def decode_workbooks(files: DataFrame, with_cells: bool = True) -> DataFrame:
     """Decode each workbook once. ``file_outcomes`` and ``sheet_rows`` take the result apart.
 
-    It has one row per file, with its number of sheets or its error; one per filled sheet row; and one for
-    each sheet that has none. A damaged file gives its error and no sheet rows, and stops nothing.
+    It has one row per file, with its number of sheets, its error, or neither if it is ignored; one per filled
+    sheet row; and one for each sheet that has none. A damaged file gives no sheet rows, and stops nothing.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for path, content in zip(batch["path"], batch["content"], strict=True)
-            for row in _decoded_rows(path.as_py(), content.as_py(), with_cells)
-        )
-        for chunk in itertools.batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*chunk, strict=True), _DECODED_TYPES)), _DECODED_NAMES)
+        for batch in batches:
+            for file in zip(*batch.columns, strict=True):
+                yield from _decode_file(*(value.as_py() for value in file), with_cells)
 
-    return workbook_files(files).select("path", "content").mapInArrow(decode, _DECODED)
+    wanted = F.when(is_workbook(), F.col("content")).alias("content")
+    return files.select("path", is_workbook().alias("is_wanted"), wanted).mapInArrow(decode, _DECODED)
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:
-    """One row per workbook: its number of sheets, or why it could not be read."""
-    return decoded.where(F.col("sheet").isNull()).select("path", "n_sheets", "error")
+    """One row per file, whose ``status`` is ``ignored``, ``unreadable`` with an error or ``readable`` with sheets."""
+    status = F.when(F.col("n_sheets").isNotNull(), "readable").when(F.col("error").isNotNull(), "unreadable")
+    files = decoded.where(F.col("sheet").isNull())
+    return files.select("path", "n_sheets", "error", status.otherwise("ignored").alias("status"))
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -116,8 +99,7 @@ def sheet_cells(decoded: DataFrame) -> DataFrame:
 def inventory(files: DataFrame) -> DataFrame:
     """Each file with its size and whether a load would find it ``ignored``, ``unreadable`` or ``readable``."""
     outcomes = file_outcomes(decode_workbooks(files, with_cells=False))
-    status = F.when(F.col("n_sheets").isNotNull(), "readable").when(F.col("error").isNotNull(), "unreadable")
-    sized = files.select("path", F.length("content").cast("bigint").alias("n_bytes"))
-    return sized.join(outcomes, "path", "left").select(
-        "path", status.otherwise("ignored").alias("status"), "n_bytes", "n_sheets"
+    size = F.col("n_bytes") if "n_bytes" in files.columns else F.length("content").cast("bigint")
+    return files.select("path", size.alias("n_bytes")).join(outcomes, "path").select(
+        "path", "status", "n_bytes", "n_sheets"
     )

@@ -14,9 +14,13 @@ from sonolake.session import configure
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int, Scratch], None], checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int, Scratch], None],
+    checkpoint: str,
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``apply(rows, batch_id, scratch)`` with the new or changed rows of each micro-batch.
+    """Call ``apply(rows, batch_id, scratch)`` with the rows of each micro-batch, after any ``prepare``.
 
     After a failure Spark hands over the same batch again, so ``apply`` must be repeatable. The rows are kept
     first, so ``apply`` may read them as often as it likes. With an interval such as ``"1 minute"`` for
@@ -26,7 +30,7 @@ def for_each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            apply(scratch.keep(batch), batch_id, scratch)
+            apply(scratch.keep(prepare(batch) if prepare else batch), batch_id, scratch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -1,8 +1,8 @@
 """Taking in the live feed: checking its messages, merging them into the store and tracking each station.
 
 Messages may arrive twice, out of order and months late, and a later message may correct an earlier one. The
-jobs therefore need no watermark. What they must remember sits in Spark's keyed state, on disk, and is kept for
-good unless ``read_feed`` is given a limit on lateness.
+jobs therefore have no watermark and drop nothing. Nor do they keep state per message: what they must remember
+is a Parquet log by week and station, of which a batch reads only the part around its own messages.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sonolake import schemas
+from sonolake import filesystem, schemas
 from sonolake.functions import clock
 from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.jobs.upserts import merge_readings
+from sonolake.jobs.upserts import amend_readings
 from sonolake.operators.integrity import has_bad_part_of_day, has_null
 from sonolake.operators.merges import latest_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.store import Store
-from sonolake.sources.table import SINGLE_PARTITION, Table, TableSpec
+from sonolake.sources.table import SINGLE_PARTITION, Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
 
 MEASUREMENT = ["station_id", "ts_utc", "db_level"]
@@ -31,27 +31,29 @@ VERSION = ["received_at", "message_id"]
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
+MESSAGES = TableSpec(
+    "live_messages",
+    "station_id bigint, ts_utc timestamp, db_level decimal(5,2), received_at timestamp, message_id bigint, "
+    "batch_id bigint",
+    tuple(READING_KEY),
+    Partitioning("week_kst", lambda: clock.local_week("ts_utc")),
+)
 LATEST_READINGS = TableSpec(
     "latest_readings", "station_id bigint, ts_utc timestamp, db_level decimal(5,2)", ("station_id",), SINGLE_PARTITION
 )
 
 
-def read_feed(
-    spark: SparkSession, inbox: str, files_per_batch: int = 1000, max_lateness: str | None = None
-) -> DataFrame:
-    """The Parquet files of messages that arrive in a folder, as a stream.
-
-    A ``max_lateness`` such as ``"90 days"`` bounds the jobs' state: they may then ignore messages measured
-    that long before the newest one, and forget those that they have seen.
-    """
+def read_feed(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files of messages that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(schemas.FEED).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    messages = reader.parquet(inbox)
-    return messages.withWatermark("ts_utc", max_lateness) if max_lateness else messages
+    return reader.parquet(inbox)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once. Copies share their time, and having it in the key lets a watermark expire the state."""
-    return messages.dropDuplicates(["message_id", "ts_utc"])
+def log_messages(location: str, batch: DataFrame, batch_id: int) -> Table:
+    """Add a batch of complete messages to the log. A repeated batch only adds copies, which readers count once."""
+    log = Table(batch.sparkSession, location, MESSAGES)
+    log.append(batch.withColumn("batch_id", F.lit(batch_id)))
+    return log
 
 
 def complete_messages(messages: DataFrame) -> DataFrame:
@@ -81,35 +83,50 @@ def validate_feed(
 ) -> StreamingQuery:
     """Write each message once with its verdict, to the accepted table or to the quarantine under ``location``.
 
-    Each batch has a partition of its own, which a repeated batch writes again.
+    Each batch has a partition of its own, which a repeated batch writes again. The outputs also tell which
+    messages have been seen. Copies share their time of receipt, so only the batch's span of these is read.
     """
+    spark = messages.sparkSession
+    filesystem.make_folder(spark, f"{location}/messages")
 
     def route(batch: DataFrame, batch_id: int, _scratch: Scratch) -> None:
-        judged = judge_messages(batch, stations).withColumn("batch_id", F.lit(batch_id))
+        first, last = batch.agg(*(F.unix_micros(end("received_at")) for end in (F.min, F.max))).first()
+        in_span = F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        earlier = _routed(spark, location).where((F.col("batch_id") < batch_id) & (in_span | F.isnull("received_at")))
+        unseen = batch.distinct().join(earlier, "message_id", "anti")
+        judged = judge_messages(unseen, stations).withColumn("batch_id", F.lit(batch_id))
         routed = judged.withColumn("output", F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE))
         writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("output", "batch_id").parquet(f"{location}/messages")
 
-    return for_each_batch(distinct_messages(messages), route, checkpoint, every)
+    return for_each_batch(messages, route, checkpoint, every)
+
+
+def _routed(spark: SparkSession, location: str) -> DataFrame:
+    reader = spark.read.schema(f"{schemas.FEED}, verdict string, output string, batch_id bigint")
+    return reader.parquet(f"{location}/messages")
 
 
 def validated_messages(spark: SparkSession, location: str, output: str) -> DataFrame:
     """What ``validate_feed`` has written to its ``ACCEPTED`` or its ``QUARANTINE`` output."""
-    reader = spark.read.schema(f"{schemas.FEED}, verdict string, output string, batch_id bigint")
-    return reader.parquet(f"{location}/messages").where(F.col("output") == output).drop("output", "batch_id")
+    return _routed(spark, location).where(F.col("output") == output).drop("output", "batch_id")
 
 
 def upsert_feed(
     store: Store, messages: DataFrame, checkpoint: str, every: str | None = None, zone: str = LOCAL_ZONE
 ) -> StreamingQuery:
-    """Merge the winning message for each instant of a registered station into the stored readings."""
+    """Merge the winning message for each instant of a registered station into the stored readings.
+
+    The log of messages is kept beside the store's tables, and each batch's winners are written as a change.
+    """
 
-    def merge(winners: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        registered = winners.join(store.stations.rows(), "station_id", "semi")
+    def merge(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        rivals = log_messages(store.location, batch, batch_id).rows_near(batch).join(batch, READING_KEY, "semi")
+        registered = winning_readings(rivals).join(store.stations.rows(), "station_id", "semi")
         part_of_day = clock.part_of_day(clock.local_clock_hour("ts_utc", zone))
-        merge_readings(store, registered.select(*MEASUREMENT, part_of_day.alias("part_of_day")), scratch)
+        amend_readings(store, registered.select(*MEASUREMENT, part_of_day.alias("part_of_day")), scratch)
 
-    return for_each_batch(winning_readings(messages), merge, checkpoint, every)
+    return for_each_batch(complete_messages(messages), merge, checkpoint, every)
 
 
 def track_latest_readings(
@@ -119,7 +136,7 @@ def track_latest_readings(
     table = Table(messages.sparkSession, location, LATEST_READINGS)
     plausible = complete_messages(messages).where("ts_utc <= received_at")
     newest = latest_rows(plausible, ["station_id"], ["ts_utc", *VERSION])
-    return for_each_batch(newest, lambda changed, _batch_id, _scratch: table.upsert(changed), checkpoint, every)
+    return for_each_batch(newest, lambda changed, _batch_id, _scratch: table.amend(changed), checkpoint, every)
 
 
 def station_status(

@@ -1,12 +1,10 @@
 """Live levels from the feed: by hour, in sliding windows, and the peaks among the hours.
 
-A batch rewrites only the weeks that its messages fall in.
+A batch recomputes only the rows that its messages belong to, and appends them as a change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,16 +15,10 @@ from sonolake.operators import levels, peaks
 from sonolake.scratch import Scratch
 from sonolake.sources.table import SINGLE_PARTITION, Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
-from sonolake.streaming.feed import READING_KEY, complete_messages, distinct_messages, winning_readings
+from sonolake.streaming.feed import MEASUREMENT, complete_messages, log_messages, winning_readings
 
 _PEAK = "station_id bigint, d_kst date, hour_kst int, laeq decimal(6,2)"
 
-MESSAGES = TableSpec(
-    "live_messages",
-    "station_id bigint, ts_utc timestamp, db_level decimal(5,2), received_at timestamp, message_id bigint",
-    tuple(READING_KEY),
-    Partitioning("week_kst", lambda: clock.local_week("ts_utc")),
-)
 HOURS = TableSpec(
     "live_hours",
     "station_id bigint, ts_hour_kst timestamp_ntz, n_samples int, laeq decimal(6,2)",
@@ -45,20 +37,15 @@ WINDOWS = TableSpec(
 )
 
 
-def _refresh_hours(location: str, batch: DataFrame) -> Collection:
-    """Log a batch and recompute the hours that it touches from their winning messages; return their weeks.
+def _refresh_hours(location: str, batch: DataFrame, batch_id: int) -> None:
+    """Log a batch and recompute the hours that it touches from their winning messages.
 
-    Subtracting a replaced level's energy would leave a trace of it, so an hour is always computed afresh. A
-    repeated batch only adds copies to the log, which change no winner.
+    Subtracting a replaced level's energy would leave a trace of it, so an hour is always computed afresh.
     """
-    log, hours = (Table(batch.sparkSession, location, spec) for spec in (MESSAGES, HOURS))
-    log.append(batch)
-    weeks = log.partitions_of(batch)
     hour = clock.local_hour_start("ts_utc").alias("ts_hour_kst")
-    touched = batch.select("station_id", hour)
-    rivals = log.rows(weeks).select("*", hour).join(touched.distinct(), touched.columns, "semi")
-    hours.upsert(levels.hourly_laeq(winning_readings(rivals)), keys=touched)
-    return weeks
+    logged = log_messages(location, batch, batch_id).rows_near(batch).select("*", hour)
+    rivals = logged.join(batch.select("station_id", hour), list(HOURS.key), "semi")
+    Table(batch.sparkSession, location, HOURS).amend(levels.hourly_laeq(winning_readings(rivals)))
 
 
 def track_hourly_levels(
@@ -66,25 +53,40 @@ def track_hourly_levels(
 ) -> StreamingQuery:
     """Keep the equivalent level of each station and local hour current in ``HOURS``."""
 
-    def refresh(batch: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
-        _refresh_hours(location, batch)
+    def refresh(batch: DataFrame, batch_id: int, _scratch: Scratch) -> None:
+        _refresh_hours(location, batch, batch_id)
 
     return for_each_batch(complete_messages(messages), refresh, checkpoint, every)
 
 
+def _refresh_global_peaks(global_peaks: Table, day_peaks: Table, changed: DataFrame, scratch: Scratch) -> None:
+    """Let the changed day peaks challenge the standing ones. Only a peak that was lowered needs its station's past."""
+    standing = global_peaks.rows_near(changed).join(changed, "station_id", "semi")
+    now = changed.selectExpr(*DAY_PEAKS.key, "laeq AS laeq_now")
+    standing = scratch.keep(standing.join(now, list(DAY_PEAKS.key), "left"))
+    rivals = changed.unionByName(standing.where("laeq_now IS NULL").drop("laeq_now"))
+    lowered = standing.where("laeq_now < laeq")
+    lowest, highest = lowered.agg(F.min("station_id"), F.max("station_id")).first()
+    if lowest is not None:
+        past = day_peaks.rows().where(F.col("station_id").between(lowest, highest))
+        rivals = rivals.unionByName(past.join(lowered, "station_id", "semi"))
+    global_peaks.amend(peaks.global_peaks(rivals))
+
+
 def track_peaks(messages: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep ``HOURS`` current, and with it the peaks. A correction that lowers an hour can take a peak back."""
     hours, day_peaks, global_peaks = (
         Table(messages.sparkSession, location, spec) for spec in (HOURS, DAY_PEAKS, GLOBAL_PEAKS)
     )
 
-    def refresh(batch: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
-        weeks = _refresh_hours(location, batch)
-        touched = batch.select("station_id", clock.local_date("ts_utc").alias("d_kst"))
-        changed = peaks.hourly_slice(hours.rows(weeks)).join(touched.distinct(), touched.columns, "semi")
-        day_peaks.upsert(peaks.daily_peaks(changed), keys=touched)
-        rivals = day_peaks.rows().join(batch.select("station_id").distinct(), "station_id", "semi")
-        global_peaks.upsert(peaks.global_peaks(rivals), keys=touched)
+    def refresh(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        _refresh_hours(location, batch, batch_id)
+        hour = clock.local_hour_start("ts_utc").alias("ts_hour_kst")
+        touched = batch.select("station_id", hour, clock.local_date("ts_utc").alias("d_kst"))
+        of_dates = peaks.hourly_slice(hours.rows_near(touched)).join(touched, list(DAY_PEAKS.key), "semi")
+        changed = scratch.keep(peaks.daily_peaks(of_dates))
+        day_peaks.amend(changed)
+        _refresh_global_peaks(global_peaks, day_peaks, changed, scratch)
 
     return for_each_batch(complete_messages(messages), refresh, checkpoint, every)
 
@@ -98,17 +100,32 @@ def live_peaks(spark: SparkSession, location: str) -> DataFrame:
     return day_peaks.unionByName(global_peaks)
 
 
-def sliding_leq(messages: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
-    """Each station's levels in overlapping windows. A message counts once, and a correction is one more."""
-    windows = distinct_messages(complete_messages(messages)).groupBy("station_id", F.window("ts_utc", length, step))
-    measured = windows.agg(
-        F.count("*").alias("n_messages"), F.max("db_level").alias("max_level"), energy_mean("db_level").alias("leq")
-    )
-    return measured.selectExpr("station_id", "window.start AS window_start", "n_messages", "max_level", "leq")
+def _in_windows(messages: DataFrame, length: str, step: str) -> DataFrame:
+    return messages.select("*", F.window("ts_utc", length, step)).withColumn("window_start", F.col("window.start"))
 
 
-def track_sliding_leq(messages: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``WINDOWS`` current: one-hour levels that advance every quarter of an hour."""
+def track_sliding_leq(
+    messages: DataFrame,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
+    length: str = "60 minutes",
+    step: str = "15 minutes",
+) -> StreamingQuery:
+    """Keep each station's overlapping ``WINDOWS`` current. A message counts once, and a correction is one more."""
     table = Table(messages.sparkSession, location, WINDOWS)
-    windows = sliding_leq(messages)
-    return for_each_batch(windows, lambda changed, _batch_id, _scratch: table.upsert(changed), checkpoint, every)
+
+    def refresh(batch: DataFrame, batch_id: int, _scratch: Scratch) -> None:
+        touched = _in_windows(batch, length, step)
+        reach = touched.selectExpr("station_id", "explode(array(window.start, ts_utc, window.end)) AS ts_utc")
+        logged = log_messages(location, batch, batch_id).rows_near(reach).select(*MEASUREMENT, "message_id")
+        members = _in_windows(logged, length, step).drop("window").join(touched, list(WINDOWS.key), "semi").distinct()
+        table.amend(
+            members.groupBy(*WINDOWS.key).agg(
+                F.count("*").alias("n_messages"),
+                F.max("db_level").alias("max_level"),
+                energy_mean("db_level").alias("leq"),
+            )
+        )
+
+    return for_each_batch(complete_messages(messages), refresh, checkpoint, every)

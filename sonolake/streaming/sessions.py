@@ -17,7 +17,7 @@ from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 from sonolake.sources.table import Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
-from sonolake.streaming.feed import complete_messages, distinct_messages
+from sonolake.streaming.feed import complete_messages, log_messages
 
 SESSIONS = TableSpec(
     "loud_sessions",
@@ -55,17 +55,19 @@ def merge_into_sessions(table: Table, messages: DataFrame, batch_id: int, gap: t
     """Add messages that have not been seen before to the stored sessions.
 
     A session records the last batch that changed it. If that is this batch, the batch is being repeated and
-    the session already counts its messages.
+    the session already counts its messages. Sessions that were absorbed are taken out last, so a batch that
+    stops halfway loses nothing.
     """
     margin = gap // timedelta(microseconds=1)
     reach = messages.groupBy("station_id").agg(
         F.timestamp_micros(F.unix_micros(F.min("ts_utc")) - margin).alias("earliest"),
         F.timestamp_micros(F.unix_micros(F.max("ts_utc")) + margin).alias("latest"),
     )
-    first_week = reach.agg(clock.local_week(F.min("earliest"))).first()[0]
+    extent = reach.agg(clock.local_week(F.min("earliest")), F.min("station_id"), F.max("station_id"))
+    first_week, lowest, highest = extent.first()
     if first_week is None:
         return
-    recent = table.read().where(F.col("week_kst") >= first_week)
+    recent = table.read().where((F.col("week_kst") >= first_week) & F.col("station_id").between(lowest, highest))
     nearby = join_summary(recent, reach, "station_id").where("last_ts >= earliest AND first_ts <= latest")
     spans = nearby.select(*table.columns).unionByName(_pieces(messages, gap), allowMissingColumns=True)
     already_counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("n_messages")))
@@ -78,10 +80,9 @@ def merge_into_sessions(table: Table, messages: DataFrame, batch_id: int, gap: t
         F.collect_list(F.when(F.col("batch_id").isNotNull(), F.col("last_ts"))).alias("absorbed"),
     )
     changed = scratch.keep(sessions.where("has_news").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    absorbed = changed.select("station_id", F.explode(F.array_append("absorbed", F.col("last_ts"))).alias("last_ts"))
-    weeks = table.partitions_of(absorbed)
-    kept = table.rows(weeks).join(absorbed, list(SESSIONS.key), "anti")
-    table.replace(kept.unionByName(changed.select(*table.columns)), weeks)
+    table.amend(changed)
+    absorbed = changed.select("station_id", F.explode(F.array_remove("absorbed", F.col("last_ts"))).alias("last_ts"))
+    table.retract(absorbed)
 
 
 def track_loud_sessions(
@@ -94,9 +95,11 @@ def track_loud_sessions(
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current. Each message counts once; quieter ones and corrections end nothing."""
     table = Table(messages.sparkSession, location, SESSIONS)
-    loud = distinct_messages(complete_messages(messages).where(F.col("db_level") >= loud_from))
+    loud = complete_messages(messages).where(F.col("db_level") >= loud_from)
 
     def merge(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        merge_into_sessions(table, batch, batch_id, gap, scratch)
+        logged = log_messages(f"{location}/loud", batch, batch_id).rows_near(batch)
+        unseen = batch.distinct().join(logged.where(F.col("batch_id") < batch_id), "message_id", "anti")
+        merge_into_sessions(table, scratch.keep(unseen), batch_id, gap, scratch)
 
     return for_each_batch(loud, merge, checkpoint, every)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.concurrency import together
 from sonolake.functions import clock
-from sonolake.jobs.load import STATION_DATE, LoadOptions, accept_files, write_day_rows
-from sonolake.operators.day_rows import latest_day_rows
+from sonolake.jobs import load, upserts
+from sonolake.jobs.load import STATION_DATE, LoadOptions
+from sonolake.operators import day_rows, merges
+from sonolake.operators.joins import spread
 from sonolake.scratch import Scratch
+from sonolake.sources.drop_folder import MAX_FILE_BYTES, announce_files, announced_files
 from sonolake.sources.store import Store
 from sonolake.sources.table import Partitioning, Table, TableSpec
 from sonolake.streaming.batches import for_each_batch
 
+_VERSION = ["modified_at", "path"]
+
 DELIVERED_DAYS = TableSpec(
     "delivered_days",
     "station_name string, d_kst date, modified_at timestamp, path string, slots array<int>, "
@@ -22,6 +31,21 @@ DELIVERED_DAYS = TableSpec(
 )
 
 
+def _amend_store(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> None:
+    """Like ``load.write_day_rows``, as changes that leave the stored months as they are."""
+    as_of = options.as_of or datetime.now(UTC)
+    days, footprint = load.register_days(store, latest, scratch, options)
+    readings = day_rows.as_readings(days, upserts.last_reading_id(store), options.zone)
+
+    def write_readings_and_hours() -> None:
+        store.readings.amend(readings)
+        hours = upserts.touched_hours(store, readings, footprint, options.zone)
+        store.hourly.amend(merges.with_audit_times(hours, as_of))
+
+    pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
+    together(store.spark, write_readings_and_hours, lambda: store.daily.amend(pairs))
+
+
 def load_arriving_workbooks(
     store: Store, files: DataFrame, checkpoint: str, every: str | None = None, options: LoadOptions | None = None
 ) -> StreamingQuery:
@@ -31,14 +55,42 @@ def load_arriving_workbooks(
     Winners are chosen from there, so an older file that turns up late cannot undo a correction. There is no
     watermark, because a correction of any age is wanted.
     """
-    delivered = Table(store.spark, store.location, DELIVERED_DAYS)
+    delivered, options = Table(store.spark, store.location, DELIVERED_DAYS), options or LoadOptions()
 
-    def load(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        accepted = accept_files(store, batch, scratch)
+    def load_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
+        accepted = load.accept_files(store, batch, scratch, options.profile)
         delivered.append(accepted.join(batch.select("path", "modified_at"), "path"))
-        touched = accepted.select(*STATION_DATE).distinct()
-        rivals = delivered.rows(delivered.partitions_of(accepted)).join(touched, STATION_DATE, "semi")
-        latest = latest_day_rows(rivals, STATION_DATE, ["modified_at", "path"])
-        list(write_day_rows(store, latest, scratch, options or LoadOptions()))
+        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, STATION_DATE, "semi")
+        _amend_store(store, day_rows.latest_day_rows(rivals, STATION_DATE, _VERSION), scratch, options)
 
-    return for_each_batch(files, load, checkpoint, every)
+    def newest_of_each_path(batch: DataFrame) -> DataFrame:
+        return merges.latest_rows(spread(batch.select(*_VERSION, "content"), "path"), ["path"], ["modified_at"])
+
+    return for_each_batch(files, load_batch, checkpoint, every, newest_of_each_path)
+
+
+def watch_folder(
+    store: Store,
+    folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    options: LoadOptions | None = None,
+    files_per_batch: int = 10_000,
+    max_bytes: int = MAX_FILE_BYTES,
+) -> None:
+    """Load the files that are new or changed in a folder since the last call with this checkpoint.
+
+    With an interval such as ``"5 minutes"`` for ``every``, it looks again and again until its query is stopped.
+    """
+    spark, manifests = store.spark, f"{checkpoint}/manifests"
+    announce_files(spark, folder, manifests, files_per_batch)
+    files = announced_files(spark, folder, manifests, max_bytes)
+    query = load_arriving_workbooks(store, files, checkpoint, every, options)
+    if every:
+        pause = spark.range(1).select(F.expr(f"INTERVAL '{every}'")).first()[0]
+        while not query.awaitTermination(pause.total_seconds()):
+            announce_files(spark, folder, manifests, files_per_batch)
+    query.awaitTermination()
+    if options and options.ledger and store.has_log(load.FILES_LOG):
+        verdicts = merges.latest_rows(store.read_log(load.FILES_LOG), ["path"], ["run"])
+        load.write_ledger(store, verdicts, Table(spark, store.location, DELIVERED_DAYS).rows().distinct(), _VERSION)

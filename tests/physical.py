@@ -1,8 +1,11 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at the work that Spark has done."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -17,3 +20,45 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows, "simple")
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
+@dataclass
+class Work:
+    """What ran inside a block, the writes of merges, exports and micro-batches included."""
+
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+    plans: list[str] = field(default_factory=list)
+
+    def assert_scalable(self) -> None:
+        assert any("InsertIntoHadoopFsRelationCommand" in plan for plan in self.plans)
+        for plan in self.plans:
+            assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+            for exchange in re.findall(r"Sort \(\d+\)\n.*Exchange \((\d+)\)", plan):
+                assert not re.search(rf"\({exchange}\) Exchange\n.*\nArguments: SinglePartition", plan), plan
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """Fill in a ``Work`` from the session's listeners when the block ends. Nothing else may run meanwhile."""
+    context, executions = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def latest_ids() -> tuple[int, int, int]:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        last = executions.executionsList(executions.executionsCount() - 1, 1).head()
+        return last.executionId(), last.jobs().keys().head(), last.stages().head()
+
+    work, (first_execution, first_job, first_stage) = Work(), latest_ids()
+    yield work
+    last_execution, last_job, last_stage = latest_ids()
+    work.jobs = last_job - first_job - 1
+    found = (executions.execution(number) for number in range(first_execution + 1, last_execution))
+    work.plans = [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, range(first_stage + 1, last_stage)):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_written += stage.outputRecords()

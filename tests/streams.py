@@ -18,10 +18,9 @@ def forget_last_commit(checkpoint: Path) -> None:
 class Feed:
     """An inbox, a checkpoint and an output location for ``job(messages, location, checkpoint)``."""
 
-    def __init__(self, spark, root: Path, job, max_lateness: str | None = None):
+    def __init__(self, spark, root: Path, job):
         self.location = str(root / "live")
         self._spark, self._job, self._inbox, self._checkpoint = spark, job, root / "inbox", root / "checkpoint"
-        self._max_lateness = max_lateness
         self._inbox.mkdir()
 
     def deliver(self, messages: pa.Table):
@@ -33,7 +32,7 @@ class Feed:
         assert self._catch_up().lastProgress["numInputRows"] > 0
 
     def _catch_up(self):
-        messages = read_feed(self._spark, str(self._inbox), max_lateness=self._max_lateness)
+        messages = read_feed(self._spark, str(self._inbox))
         query = self._job(messages, self.location, str(self._checkpoint))
         query.awaitTermination()
         return query

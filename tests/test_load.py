@@ -8,9 +8,9 @@ import pytest
 from sonolake.jobs import load
 from sonolake.jobs.load import LoadOptions
 from sonolake.operators import integrity, layers, levels, peaks
-from sonolake.sources import workbooks
+from sonolake.sources.drop_folder import folder_files
 from sonolake.sources.store import Store
-from sonolake.streaming.workbooks import load_arriving_workbooks
+from sonolake.streaming.workbooks import watch_folder
 from tests.builders import plain_rows, workbook
 from tests.streams import forget_last_commit
 
@@ -150,8 +150,7 @@ def test_a_watched_folder_lets_no_late_old_file_undo_a_correction(spark, tmp_pat
         os.utime(tmp_path / "drop" / name, (modified.timestamp(),) * 2)
 
     def catch_up():
-        files = workbooks.arriving_files(spark, str(tmp_path / "drop"))
-        load_arriving_workbooks(store, files, str(checkpoint)).awaitTermination()
+        watch_folder(store, str(tmp_path / "drop"), str(checkpoint))
 
     arrive("a correction.xlsx", datetime(2025, 6, 1), 63)
     catch_up()
@@ -173,6 +172,6 @@ def test_a_load_whose_last_write_failed_is_finished_by_running_it_again(spark, s
     broken = Store(spark, str(tmp_path / "store"))
     monkeypatch.setattr(getattr(broken, failing), "upsert", lose_the_cluster)
     with pytest.raises(ConnectionError):
-        load.load_workbooks(broken, workbooks.folder_files(spark, folder), LoadOptions(as_of=FIRST_LOAD))
+        load.load_workbooks(broken, folder_files(spark, folder), LoadOptions(as_of=FIRST_LOAD))
     finished = load.load_folder(spark, folder, broken.location, LoadOptions(as_of=FIRST_LOAD))
     assert list(map(plain_rows, finished.snapshot())) == list(map(plain_rows, store.snapshot()))

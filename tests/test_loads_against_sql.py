@@ -22,6 +22,7 @@ CASES = {
     "first": (first_load_with_distinct_ids, loads_sql.LOADED_READINGS),
     "merge": (loads.ingest_workbooks_merge, loads_sql.TOTALS_AFTER_LOAD),
     "peaks": (loads.workbooks_to_peak_report, loads_sql.LOADED_PEAKS),
+    "map": (loads.workbooks_to_station_map, loads_sql.LOADED_MARKERS),
     **{
         f"restart after {table}": (partial(loads.ingest_restart, stop_after=table), loads_sql.LOADED_DATES)
         for table in ("stations", "noise_reading", "noise_level_h")

@@ -48,9 +48,9 @@ def test_creating_adopts_the_files_and_the_catalog_follows_later_writes(spark, s
     assert plain_rows(spark.table("adopted.noise_reading"), "db_level") == [(1,), (2,), (60,), (70,)]
 
 
-@pytest.mark.parametrize("min_bytes", [0, 2**60], ids=["broadcast", "shuffled"])
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch, monkeypatch, min_bytes):
-    monkeypatch.setattr("sonolake.sources.table.MIN_BYTES_FOR_BROADCAST", min_bytes)
+@pytest.mark.parametrize("max_keys", [2**60, 0], ids=["broadcast", "shuffled"])
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch, monkeypatch, max_keys):
+    monkeypatch.setattr("sonolake.sources.table.MAX_BROADCAST_KEYS", max_keys)
     february = files_of(store.readings, "src_month=2025-02-01")
     staged = [
         ("a", "both", "2025-02-01", 1, 61),
@@ -70,13 +70,40 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, store, scratch,
     assert plain_rows(store.latest_log(upserts.REFUSED_PATHS_LOG)) == [("c repeats", 1, "noise_reading")]
 
 
-def test_new_keys_are_only_appended_to_a_large_month(spark, store, monkeypatch):
-    monkeypatch.setattr("sonolake.sources.table.MIN_BYTES_FOR_BROADCAST", 0)
-    february = files_of(store.readings, "src_month=2025-02-01")
+@pytest.mark.parametrize("max_keys", [2**60, 0], ids=["broadcast", "shuffled"])
+def test_a_merge_that_fails_leaves_no_part_of_its_batch(spark, store, monkeypatch, max_keys):
+    monkeypatch.setattr("sonolake.sources.table.MAX_BROADCAST_KEYS", max_keys)
     corrected, added = (13, 1, "2025-01-31 15:00", 61, "night"), (14, 2, "2025-02-10 04:00", 66, "day")
-    store.readings.upsert(frame(spark, schemas.READINGS, [corrected, added]), retain=["reading_id"])
+    batch = frame(spark, schemas.READINGS, [corrected, added]).repartition(2)
+    with pytest.raises(PySparkException, match="lost"):
+        store.readings.upsert(batch.withColumn("part_of_day", F.expr("if(reading_id = 13, raise_error('lost'), 'x')")))
+    assert plain_rows(store.readings.rows()) == READINGS
+    store.readings.upsert(batch, retain=["reading_id"])
     assert plain_rows(store.readings.rows()) == [(10, *corrected[1:]), *READINGS[1:], added]
-    assert set(february) < set(files_of(store.readings, "src_month=2025-02-01"))
+
+
+def test_changes_are_read_over_the_settled_rows_until_a_rewrite_folds_them_in(spark, store):
+    table, january = store.create("amended").readings, files_of(store.readings, "src_month=2025-01-01")
+    table.amend(frame(spark, schemas.READINGS, [(13, 1, "2025-01-31 15:00", 61, "x"), (14, 2, "2025-04-01", 1, "x")]))
+    table.amend(frame(spark, schemas.READINGS, [(15, 1, "2025-01-31 15:00", 62), (16, 2, "2025-04-01", 2)]))
+    table.retract(table.rows().where("reading_id = 11").select(*table.spec.key))
+    expected = [(10, 1, "2025-01-31 15:00", 62, None), READINGS[2], (14, 2, "2025-04-01 00:00", 2, None)]
+    assert plain_rows(Store(spark, store.location).readings.rows()) == expected
+    assert files_of(table, "src_month=2025-01-01") == january and upserts.last_reading_id(store) == 16
+
+    table.upsert(frame(spark, schemas.READINGS, [(10, 1, "2025-01-31 15:00", 63)]))
+    store.compact()
+    expected[0] = (10, 1, "2025-01-31 15:00", 63, None)
+    assert plain_rows(table.rows()) == plain_rows(spark.table("amended.noise_reading").drop("src_month")) == expected
+    assert not list(Path(store.location.removeprefix("file:"), "changes").rglob("*.parquet"))
+
+
+def test_a_partition_takes_in_its_changes_once_they_are_many(spark, store, monkeypatch):
+    monkeypatch.setattr("sonolake.sources.table.CHANGES_BEFORE_FOLDING", 2)
+    for level in (61, 62, 63):
+        store.readings.amend(frame(spark, schemas.READINGS, [(level, 1, "2025-01-31 15:00", level)]))
+    assert plain_rows(store.readings.rows()) == [(10, 1, "2025-01-31 15:00", 63, None), *READINGS[1:]]
+    assert not list(Path(store.location.removeprefix("file:"), "changes").rglob("*.parquet"))
 
 
 def test_an_hour_that_the_clocks_skip_repeats_no_instant(spark, store, scratch):

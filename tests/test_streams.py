@@ -109,13 +109,13 @@ def test_a_late_message_joins_two_sessions_across_partitions(spark, tmp_path):
     assert plain_rows(table.rows().drop("batch_id")) == [(1, "2024-03-03 14:50", "2024-03-03 15:10", 3, 72)]
 
 
-def test_a_limit_on_lateness_expires_the_state_but_not_the_results(spark, tmp_path):
-    running = Feed(spark, tmp_path, levels.track_sliding_leq, max_lateness="30 days")
+def test_no_message_is_too_late_and_none_is_held_in_state(spark, tmp_path):
+    running = Feed(spark, tmp_path, levels.track_sliding_leq)
     query = running.deliver(messages((1, "2024-01-01 00:00", 60), (2, "2024-03-01 00:00", 70)))
-    assert sorted(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == [1, 4]
+    assert not query.lastProgress["stateOperators"]
     running.deliver(messages((1, "2024-01-01 00:00", 60), (3, "2024-01-01 00:00", 99)))
     windows = Table(spark, running.location, levels.WINDOWS).rows()
-    assert plain_rows(windows, "n_messages", "max_level") == [(1, 60)] * 4 + [(1, 70)] * 4
+    assert plain_rows(windows, "n_messages", "max_level") == [(1, 70)] * 4 + [(2, 99)] * 4
 
 
 def test_a_running_job_passes_over_a_batch_without_usable_messages(spark, tmp_path):

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from sonolake.plans import sheets
 from sonolake.sources import workbooks
+from sonolake.sources.drop_folder import folder_files
 from sonolake.sources.xlsx import DAMAGE, read_workbook
 from tests.builders import plain_rows, raw_workbook, workbook
 
@@ -84,13 +85,16 @@ def test_inventory_of_a_folder(spark, tmp_path):
         "cut.xlsx": (SMALL[:-40], "unreadable", None),
         "empty %41.xlsx": (b"", "unreadable", None),
         "broken sheet.xlsx": (raw_workbook({"s": "<row>"}), "unreadable", None),
+        "_fix.xlsx": (SMALL, "readable", 2),
+        ".dot[1]*{a,b}:.xlsx": (SMALL, "readable", 2),
+        "old/_hidden": (b"", "ignored", None),
         "~$a.xlsx": (b"lock", "ignored", None),
         "a.XLSX": (SMALL, "ignored", None),
         "old/a.xlsx": (SMALL, "ignored", None),
     }
     for name, (content, *_) in files.items():
         (folder / name).write_bytes(content)
-    assert plain_rows(workbooks.inventory(workbooks.folder_files(spark, str(folder)))) == sorted(
+    assert plain_rows(workbooks.inventory(folder_files(spark, str(folder)))) == sorted(
         (name, status, len(content), n_sheets) for name, (content, status, n_sheets) in files.items()
     )
 
