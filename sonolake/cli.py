@@ -6,21 +6,22 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake import schemas
-from sonolake.jobs import load, publish, stations, upserts
+from sonolake.jobs import load, publish, repairs, stations, upserts
 from sonolake.jobs.sql import run_sql
 from sonolake.operators import integrity, peaks
+from sonolake.operators.sheets import SheetProfile
 from sonolake.scratch import Scratch
 from sonolake.session import get_session
 from sonolake.sinks.output import write_output
 from sonolake.sources.store import Store
-from sonolake.sources.workbooks import arriving_files
 from sonolake.streaming.feed import read_feed, upsert_feed
-from sonolake.streaming.workbooks import load_arriving_workbooks
+from sonolake.streaming.workbooks import watch_folder
 
 # What ``merge`` accepts: each kind of input with its columns and the job that takes it in.
 _MERGES = {
@@ -51,21 +52,27 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
+def _load_options(spark: SparkSession, arguments: Namespace) -> load.LoadOptions:
+    positions = arguments.positions and _read_input(spark, arguments.positions, schemas.POSITIONS)
+    return load.LoadOptions(positions=positions, profile=SheetProfile(**arguments.profile), ledger=arguments.ledger)
+
+
 def _load(store: Store, arguments: Namespace) -> None:
     """Load a folder of workbooks, creating the store if it is absent."""
-    load.load_folder(store.spark, arguments.folder, store.location, load.LoadOptions(refresh_all=arguments.refresh_all))
-    _deliver(store.latest_log(load.FILES_LOG).orderBy("path"), arguments)
+    options = replace(_load_options(store.spark, arguments), refresh_all=arguments.refresh_all)
+    load.load_folder(store.spark, arguments.folder, store.location, options)
+    _deliver(store.latest_log(load.LEDGER_LOG if arguments.ledger else load.FILES_LOG).orderBy("path"), arguments)
 
 
 def _watch(store: Store, arguments: Namespace) -> None:
-    """Load the workbooks that have arrived in a folder since the last run."""
-    files = arriving_files(store.spark, arguments.folder)
-    load_arriving_workbooks(store.create(), files, arguments.checkpoint, arguments.every).awaitTermination()
+    """Load the workbooks that have arrived or changed in a folder since the last run."""
+    options = _load_options(store.spark, arguments)
+    watch_folder(store.create(), arguments.folder, arguments.checkpoint, arguments.every, options)
 
 
 def _feed(store: Store, arguments: Namespace) -> None:
     """Merge the live messages that have arrived in a folder of Parquet files since the last run."""
-    messages = read_feed(store.spark, arguments.folder, max_lateness=arguments.max_lateness)
+    messages = read_feed(store.spark, arguments.folder)
     upsert_feed(store, messages, arguments.checkpoint, arguments.every).awaitTermination()
 
 
@@ -89,9 +96,15 @@ def _request(store: Store, arguments: Namespace) -> None:
 
 
 def _compact(store: Store, arguments: Namespace) -> None:
-    """Sort the readings and levels by station and time again, after large merges have scattered them."""
-    for table in (store.readings, store.hourly, store.daily):
-        table.compact(arguments.month)
+    """Fold in the changes that streams have left, and sort the readings and levels by station and time again."""
+    store.compact(arguments.month)
+
+
+def _repair(store: Store, arguments: Namespace) -> None:
+    """Fold duplicate stations into one, or quarantine implausible and stuck readings."""
+    job = repairs.merge_duplicate_stations if arguments.kind == "stations" else repairs.quarantine_bad_readings
+    with Scratch(store.spark) as scratch:
+        _deliver(job(store, scratch), arguments)
 
 
 def _audit(store: Store, arguments: Namespace) -> None:
@@ -132,12 +145,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--show", type=int, default=50, help="rows to print when there is no --output")
         return added
 
-    added = command("load", _load, has_result=True)
-    added.add_argument("folder", help="folder of .xlsx files")
-    added.add_argument("--refresh-all", action="store_true", help="recompute all hours, not only those loaded")
+    at_once = command("load", _load, has_result=True)
+    at_once.add_argument("folder", help="folder of .xlsx files")
+    at_once.add_argument("--refresh-all", action="store_true", help="recompute all hours, not only those loaded")
 
     watch, feed = command("watch", _watch), command("feed", _feed)
-    feed.add_argument("--max-lateness", help="bound the state by ignoring older messages, such as '90 days'")
+    for added in (at_once, watch):
+        added.add_argument("--positions", help="Parquet or CSV table of survey_id, name, lon and lat")
+        added.add_argument("--profile", type=json.loads, default={}, help="fields of a SheetProfile, as a JSON object")
+        added.add_argument("--ledger", action="store_true", help="also log how many rows each file won")
     for added in (watch, feed):
         added.add_argument("folder", help="folder in which files arrive")
         added.add_argument("checkpoint", help="folder in which the stream keeps its progress")
@@ -158,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("compact", _compact)
     added.add_argument("--month", action="append", type=_month, help="only this month, as yyyy-MM; may be repeated")
 
+    command("repair", _repair, has_result=True).add_argument("kind", choices=("stations", "readings"))
     command("audit", _audit, has_result=True)
 
     added = command("peaks", _peaks, has_result=True)

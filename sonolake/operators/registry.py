@@ -78,6 +78,13 @@ def name_variants(stations: DataFrame, names: DataFrame, scratch: Scratch) -> Da
     return join_summary(folded, groups.where("n_spellings > 1"), "folded").drop("folded")
 
 
+def duplicate_stations(stations: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``station_id`` and ``name`` of each station with a lower id under a variant name, that ``survivor_id``."""
+    folded = scratch.keep(stations.select("station_id", "name", _folded("name").alias("folded")))
+    survivors = folded.groupBy("folded").agg(F.min("station_id").alias("survivor_id"))
+    return join_summary(folded, survivors, "folded").where("station_id != survivor_id").drop("folded")
+
+
 def _with_holdings(
     asked: DataFrame, stations: DataFrame, readings: DataFrame, hourly: DataFrame, daily: DataFrame
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.functions.acoustics import decibels, energy, from_hundredths, hundredths
+from sonolake.functions.acoustics import REFERENCES, from_hundredths, hundredths, wide_decibels, wide_energies
 from sonolake.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND
 from sonolake.operators.slices import ROWS_PER_SLICE, find_runs, slice_hours, slice_readings
+from sonolake.scratch import Scratch
 
 
 def rolling_leq(hourly: DataFrame, hours: int = 24) -> DataFrame:
@@ -18,15 +19,15 @@ def rolling_leq(hourly: DataFrame, hours: int = 24) -> DataFrame:
     length = hours * MICROS_PER_HOUR
     window = Window.partitionBy("station_id", "slice").orderBy("micros").rangeBetween(1 - length, 0)
     measured = slice_hours(hourly.select("station_id", "ts_hour_kst", "laeq"), length).withColumns(
-        {"energy": energy("laeq"), "hundredths": hundredths("laeq")}
+        {**wide_energies("laeq"), "hundredths": hundredths("laeq")}
     )
-    n_hours = F.count("*").over(window)
-    moving = measured.select(
+    sums = {"n_hours": F.count("*"), "top": F.max("hundredths"), **{name: F.sum(name) for name in REFERENCES}}
+    moving = measured.withColumns({name: total.over(window) for name, total in sums.items()}).select(
         "station_id",
         "ts_hour_kst",
-        n_hours.cast("int").alias("n_hours"),
-        decibels(F.sum("energy").over(window) / n_hours).alias(f"leq_{hours}h"),
-        from_hundredths(F.max("hundredths").over(window)).alias(f"max_{hours}h"),
+        F.col("n_hours").cast("int"),
+        wide_decibels(lambda name: F.col(name) / F.col("n_hours")).alias(f"leq_{hours}h"),
+        from_hundredths("top").alias(f"max_{hours}h"),
         "is_own",
     )
     return moving.where("is_own").drop("is_own")
@@ -52,14 +53,15 @@ def fill_hourly_gaps(hourly: DataFrame, max_hours: int = 4) -> DataFrame:
 
 def loud_episodes(hourly: DataFrame, threshold: float = 70, min_hours: int = 3) -> DataFrame:
     """Unbroken stretches of hours at or above ``threshold``. A missing or quieter hour ends one."""
-    pieces = slice_hours(hourly.where(F.col("laeq") >= threshold)).select(
+    loud = hourly.where(F.col("laeq") >= threshold).withColumns(wide_energies("laeq"))
+    pieces = slice_hours(loud).select(
         "station_id",
         "slice",
         "micros",
         F.lit(0).alias("tiebreak"),
         F.col("ts_hour_kst").alias("first_hour"),
         F.col("ts_hour_kst").alias("last_hour"),
-        energy("laeq").alias("energy"),
+        *REFERENCES,
         F.struct(F.negative("laeq").alias("negated"), "ts_hour_kst").alias("peak"),
     )
     episodes = find_runs(
@@ -68,7 +70,7 @@ def loud_episodes(hourly: DataFrame, threshold: float = 70, min_hours: int = 3)
         {
             "first_hour": F.min("first_hour"),
             "last_hour": F.max("last_hour"),
-            "energy": F.sum("energy"),
+            **{name: F.sum(name) for name in REFERENCES},
             "peak": F.min("peak"),
         },
         min_hours,
@@ -78,24 +80,53 @@ def loud_episodes(hourly: DataFrame, threshold: float = 70, min_hours: int = 3)
         "first_hour",
         "last_hour",
         F.col("n_rows").cast("int").alias("n_hours"),
-        decibels(F.col("energy") / F.col("n_rows")).alias("leq"),
+        wide_decibels(lambda name: F.col(name) / F.col("n_rows")).alias("leq"),
         F.negative("peak.negated").alias("peak_laeq"),
         F.col("peak.ts_hour_kst").alias("peak_hour"),
     )
 
 
-def stuck_sensor_runs(readings: DataFrame, min_readings: int = 6, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Runs of consecutive readings with exactly the same level, however far apart in time."""
-    pieces = slice_readings(readings, rows_per_slice).selectExpr(
-        "station_id", "slice", "micros", "reading_id AS tiebreak", "ts_utc AS first_ts", "ts_utc AS last_ts", "db_level"
-    )
-    runs = find_runs(
-        pieces,
+def _stuck_runs(sliced: DataFrame, min_readings: int, position: Column) -> DataFrame:
+    """The runs of sliced readings, each with the ``first`` and ``last`` value of a position."""
+    pieces = sliced.select("station_id", "slice", "micros", "db_level", position.alias("first"), "reading_id")
+    return find_runs(
+        pieces.withColumnRenamed("reading_id", "tiebreak").withColumn("last", F.col("first")),
         lambda earlier, later: later("db_level") == earlier("db_level"),
-        {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts"), "db_level": F.max("db_level")},
+        {"first": F.min("first"), "last": F.max("last"), "db_level": F.max("db_level")},
         min_readings,
     )
-    return runs.select("station_id", "first_ts", "last_ts", F.col("n_rows").alias("n_readings"), "db_level")
+
+
+def stuck_sensor_runs(readings: DataFrame, min_readings: int = 6, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Runs of consecutive readings with exactly the same level, however far apart in time."""
+    runs = _stuck_runs(slice_readings(readings, rows_per_slice), min_readings, F.col("ts_utc"))
+    return runs.selectExpr("station_id", "first AS first_ts", "last AS last_ts", "n_rows AS n_readings", "db_level")
+
+
+def bad_readings(
+    readings: DataFrame,
+    plausible: tuple[float, float],
+    scratch: Scratch,
+    min_readings: int = 6,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """The readings with a ``reason``: ``implausible`` outside the inclusive range, or else ``stuck`` in a run.
+
+    A run meets the readings of its level hour by hour, so neither a fast logger nor a run of months is one
+    task's work.
+    """
+    position, key = F.struct("ts_utc", "reading_id"), ["station_id", "db_level", "hour"]
+
+    def hour_of(instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / 3600)
+
+    runs = _stuck_runs(slice_readings(readings, rows_per_slice), min_readings, position)
+    by_hour = runs.withColumn("hour", F.explode(F.sequence(hour_of("first.ts_utc"), hour_of("last.ts_utc"))))
+    met = readings.withColumn("hour", hour_of("ts_utc")).join(scratch.keep(by_hour), key)
+    stuck = met.where(position.between(F.col("first"), F.col("last"))).select(*readings.columns)
+    is_plausible = F.col("db_level").between(*plausible)
+    bad = readings.where(~is_plausible).unionByName(stuck.where(is_plausible))
+    return bad.withColumn("reason", F.when(is_plausible, "stuck").otherwise("implausible"))
 
 
 def reading_gaps(readings: DataFrame, longer_than_s: int = 3600, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
