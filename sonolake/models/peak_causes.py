@@ -2,19 +2,23 @@
 
 A real event lasts, varies and is often heard next door. A fault is a lone spike, a frozen value or an
 impossible level, often on a day when the sensor also dropped out. A logistic regression weighs that evidence.
-It learns from confirmed causes if there are any, and otherwise from the peaks whose cause is plain.
+It learns from confirmed causes if there are any, and otherwise from incidents added to the network's own readings.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sonolake.concurrency import together
 from sonolake.functions import clock
 from sonolake.functions.acoustics import decibels, energy, rounded_level
 from sonolake.functions.clock import LOCAL_ZONE, MICROS_PER_HOUR
+from sonolake.models.incidents import add_incidents
 from sonolake.operators.neighbours import nearest_stations
 from sonolake.scratch import Scratch
 
@@ -56,12 +60,12 @@ def _describe_hours(readings: DataFrame, zone: str) -> DataFrame:
 
 
 def peak_evidence(
-    readings: DataFrame, stations: DataFrame, scratch: Scratch, min_excess_db: float = 6, zone: str = LOCAL_ZONE
+    readings: DataFrame, neighbours: DataFrame, scratch: Scratch, min_excess_db: float = 6, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Each station's most unusual hour of each day, if it is that much above normal, with the evidence about it.
 
     ``adjacent_excess`` is the greater excess of the hours before and after. ``neighbour_excess`` is the
-    greatest among the nearest stations in the same hour. Each is null if there is no such hour.
+    greatest among the ``neighbours`` in the same hour. Each is null if there is no such hour.
     """
     hours = scratch.keep(_describe_hours(readings, zone))
     hour_no = clock.wall_clock_micros("ts_hour_kst") / MICROS_PER_HOUR
@@ -75,7 +79,7 @@ def peak_evidence(
     )
     around = F.expr("explode(array(ts_hour_kst - INTERVAL 1 HOUR, ts_hour_kst + INTERVAL 1 HOUR))")
     own = peaks.select(*_HOUR, "laeq", F.col("station_id").alias("witness"), around.alias("witness_hour"))
-    next_door = peaks.join(nearest_stations(stations, scratch), "station_id").selectExpr(
+    next_door = peaks.join(neighbours, "station_id").selectExpr(
         *_HOUR, "laeq", "neighbour_id AS witness", "ts_hour_kst AS witness_hour"
     )
     heard = hours.selectExpr("station_id AS witness", "ts_hour_kst AS witness_hour", "laeq AS heard_laeq", "excess")
@@ -96,39 +100,57 @@ def peak_evidence(
     )
 
 
-def _plain_cause() -> Column:
-    """True where the evidence plainly shows a fault, false where it plainly shows an event, otherwise null."""
-    alone = "adjacent_excess < excess / 4 AND coalesce(neighbour_excess, 0) < excess / 4"
-    return F.expr(
-        f"CASE WHEN laeq >= {IMPOSSIBLE_FROM_DB} OR is_frozen THEN true "
-        "WHEN greatest(adjacent_excess, neighbour_excess) >= excess * 2 / 3 THEN false "
-        f"WHEN {alone} THEN true END"
-    )
+def _is_fault_by_rule() -> Column:
+    """The rule of thumb to beat: a fault is impossible, frozen, or heard neither before, after nor next door."""
+    alone = "coalesce(greatest(adjacent_excess, neighbour_excess), 0) < excess / 4"
+    return F.expr(f"laeq >= {IMPOSSIBLE_FROM_DB} OR is_frozen OR {alone}")
 
 
-def classify_peaks(evidence: DataFrame, scratch: Scratch, confirmed: DataFrame | None = None) -> DataFrame:
-    """Add a ``fault_probability`` and a ``cause``, ``fault`` or ``event``, to each row of ``peak_evidence``.
+def _with_features(evidence: DataFrame) -> DataFrame:
+    return evidence.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
 
-    ``confirmed`` may give ``is_fault`` for some peaks, by ``station_id`` and ``ts_hour_kst``. ``is_example``
-    marks the peaks that the model learned from. Without examples of both causes there is nothing to learn,
-    and the other peaks get a probability of one half and count as events.
-    """
-    if confirmed is None:
-        labelled = evidence.withColumn("is_fault", _plain_cause())
-    else:
-        labelled = evidence.join(confirmed.select(*_HOUR, "is_fault"), _HOUR, "left")
-    labelled = scratch.keep(labelled).withColumns(
-        {"label": F.col("is_fault").cast("double"), "features": array_to_vector(F.array(*map(F.expr, _FEATURES)))}
-    )
-    examples = labelled.where(F.col("label").isNotNull())
-    if examples.select("label").distinct().count() == 2:
-        scored = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples).transform(labelled)
-        probability = vector_to_array("probability")[1]
+
+def _with_causes(evidence: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    if model is None:
+        scored, probability = evidence, F.lit(None).cast("double")
     else:
-        scored, probability = labelled, F.coalesce("label", F.lit(0.5))
-    return scored.select(
-        *evidence.columns,
-        F.col("label").isNotNull().alias("is_example"),
-        probability.alias("fault_probability"),
-        F.when(probability > 0.5, "fault").otherwise("event").alias("cause"),
+        scored, probability = model.transform(_with_features(evidence)), vector_to_array("probability")[1]
+    cause = F.when(probability > 0.5, "fault").when(probability <= 0.5, "event").otherwise("unknown")
+    return scored.select(*evidence.columns, probability.alias("fault_probability"), cause.alias("cause"))
+
+
+class PeakCauses(NamedTuple):
+    """The classified ``peaks``, and one row that tells how the model did on the held-out stations."""
+
+    peaks: DataFrame
+    score: DataFrame
+
+
+def classify_peaks(
+    readings: DataFrame, stations: DataFrame, scratch: Scratch, confirmed: DataFrame | None = None
+) -> PeakCauses:
+    """Give each row of ``peak_evidence`` a ``fault_probability`` and a ``cause``, ``fault`` or ``event``.
+
+    ``confirmed`` may give ``is_fault`` for some peaks, by ``station_id`` and ``ts_hour_kst``. A quarter of the
+    stations take no part in training; the score has the ``accuracy`` on their labelled peaks, beside that of a
+    plain rule. Without examples of both causes nothing can be learned, and every cause is ``unknown``.
+    """
+    neighbours = scratch.keep(nearest_stations(stations, scratch))
+
+    def examples() -> DataFrame:
+        shown, truth = add_incidents(readings, neighbours, scratch) if confirmed is None else (readings, confirmed)
+        labels = truth.select(*_HOUR, F.col("is_fault").cast("double").alias("label")).dropna()
+        return scratch.keep(peak_evidence(shown, neighbours, scratch).join(labels, _HOUR))
+
+    labelled, evidence = together(readings.sparkSession, examples, lambda: peak_evidence(readings, neighbours, scratch))
+    is_held_out = F.pmod(F.xxhash64("station_id"), F.lit(4)) == 0
+    training, model = _with_features(labelled.where(~is_held_out)), None
+    if training.select("label").distinct().count() == 2:
+        model = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4).fit(training)
+    is_fault = F.col("label") == 1
+    score = _with_causes(labelled.where(is_held_out), model).agg(
+        F.count("*").alias("n_peaks"),
+        F.avg((F.col("cause") == F.when(is_fault, "fault").otherwise("event")).cast("int")).alias("accuracy"),
+        F.avg((_is_fault_by_rule() == is_fault).cast("int")).alias("rule_accuracy"),
     )
+    return PeakCauses(_with_causes(evidence, model), score)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sonolake.models import clusters, date_effects, forecast, night_levels, peak_causes
+from sonolake.models import clusters, date_effects, forecast, night_levels, peak_causes, retractions
 from sonolake.scratch import Scratch
 from sonolake.sinks.output import write_output
 from sonolake.sources.folder import TableFolder
@@ -35,7 +35,19 @@ def impute_night_levels(spark: SparkSession, folder: str) -> DataFrame:
     return night_levels.impute_with_holdout(TableFolder(spark, folder).daily)
 
 
-def peak_cause_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unusually loud daily peak with its evidence and its likely cause: an event or a sensor fault."""
+def peak_cause_classes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each unusually loud daily peak with its evidence and its likely cause: an event or a sensor fault.
+
+    The model's accuracy on held-out stations is written as ``peak_cause_score``.
+    """
     tables, scratch = TableFolder(spark, folder), Scratch(spark)
-    return peak_causes.classify_peaks(peak_causes.peak_evidence(tables.readings, tables.stations, scratch), scratch)
+    causes = peak_causes.classify_peaks(tables.readings, tables.stations, scratch)
+    write_output(causes.score, output or scratch.new_path("model"), "peak_cause_score")
+    return causes.peaks
+
+
+def retraction_risk(
+    spark: SparkSession, folder: str, train_before: datetime = datetime(2024, 3, 1, 15, tzinfo=UTC)
+) -> DataFrame:
+    """For each live reading first received from ``train_before`` on, the chance that a correction takes it back."""
+    return retractions.retraction_risk(TableFolder(spark, folder).feed, train_before, Scratch(spark))

@@ -21,3 +21,10 @@ SELECT station_id, d_kst, role, laeq_night,
     laeq_day + (SELECT coalesce(avg(laeq_night - laeq_day), 0) FROM days WHERE role IS NULL) AS baseline
 FROM days WHERE role IS NOT NULL
 """
+
+READINGS_TO_SCORE = """
+SELECT station_id, ts_utc, first(db_level ORDER BY received_at, message_id) AS first_level,
+    first_level - last(db_level ORDER BY received_at, message_id) >= 10 AS is_retracted
+FROM reading_feed WHERE station_id IS NOT NULL AND ts_utc IS NOT NULL AND db_level IS NOT NULL
+GROUP BY station_id, ts_utc HAVING min(received_at) >= TIMESTAMPTZ '2024-03-01 15:00:00+00'
+"""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonolake import schemas
-from sonolake.models import clusters, date_effects, forecast, night_levels, peak_causes
+from sonolake.models import clusters, date_effects, forecast, night_levels, peak_causes, retractions
 from sonolake.plans import models, models_sql
 from sonolake.sources.folder import TableFolder
 from tests.builders import frame, plain_rows
@@ -81,12 +81,13 @@ def test_date_adjusted_levels_match_the_dense_solution(spark, any_folder):
     assert adjusted(models.date_adjusted_levels(spark, any_folder)) == pytest.approx(dense_levels(rows), abs=1e-8)
 
 
-@pytest.mark.parametrize(("links", "max_dates_in_matrix"), [(200, 1000), (5, 0)])
-def test_date_effects_on_a_chain_beside_separate_sets(spark, scratch, links, max_dates_in_matrix):
+@pytest.mark.parametrize(("links", "block_side"), [(200, 1000), (200, 7), (5, 1)])
+def test_date_effects_on_a_chain_beside_separate_sets(spark, scratch, monkeypatch, links, block_side):
+    monkeypatch.setattr(date_effects, "_BLOCK_SIDE", block_side)
     rng = random.Random(6)
     days = [(n, n + step) for n in range(links) for step in (0, 1)] + [(900, 900), (901, 901), (901, 902), (902, 902)]
     rows = [(station, date(2020, 1, 1) + timedelta(day), rng.randint(5000, 8000) / 100) for station, day in days]
-    result = date_effects.date_adjusted_levels(frame(spark, schemas.DAILY, rows), scratch, max_dates_in_matrix)
+    result = date_effects.date_adjusted_levels(frame(spark, schemas.DAILY, rows), scratch)
     assert adjusted(result) == pytest.approx(dense_levels(rows), abs=1e-7)
 
 
@@ -148,13 +149,16 @@ def street_with_incidents(spark):
     )
 
 
-def test_peak_causes_are_right_for_peaks_that_the_model_did_not_learn_from(spark, scratch):
+def test_peak_causes_are_right_for_incidents_that_the_model_did_not_learn_from(spark, scratch):
     readings, stations, truth = street_with_incidents(spark)
-    evidence = peak_causes.peak_evidence(readings, stations, scratch).withColumn("d_kst", F.to_date("ts_hour_kst"))
-    evidence = scratch.keep(evidence.join(truth, ["station_id", "d_kst"]))
-    confirmed = evidence.where("day(d_kst) % 2 = 0").withColumn("is_fault", F.expr("true_cause = 'fault'"))
-    for labels in (None, confirmed):
-        unseen = peak_causes.classify_peaks(evidence, scratch, labels).where("NOT is_example")
+
+    def judged(confirmed):
+        peaks = peak_causes.classify_peaks(readings, stations, scratch, confirmed).peaks
+        return scratch.keep(peaks.withColumn("d_kst", F.to_date("ts_hour_kst")).join(truth, ["station_id", "d_kst"]))
+
+    unaided = judged(None)
+    confirmed = unaided.where("day(d_kst) % 2 = 0").withColumn("is_fault", F.expr("true_cause = 'fault'"))
+    for unseen in (unaided, judged(confirmed).where("day(d_kst) % 2 = 1")):
         n_peaks, accuracy = unseen.selectExpr("count(*)", "avg(int(cause = true_cause))").first()
         assert n_peaks >= 10 and accuracy >= 0.9
 
@@ -165,3 +169,33 @@ def test_peak_causes_cover_each_station_day_at_most_once(spark, any_folder):
     assert len({(station, hour[:10]) for station, hour, *_ in rows}) == len(rows)
     assert all(0 <= probability <= 1 for _, _, probability, _ in rows)
     assert {cause for *_, cause in rows} == {"event", "fault"}
+
+
+def test_the_peak_model_beats_the_plain_rule_on_held_out_stations(spark, sample_folder, tmp_path):
+    models.peak_cause_classes(spark, sample_folder, str(tmp_path))
+    (score,) = pq.read_table(tmp_path / "peak_cause_score").to_pylist()
+    assert score["n_peaks"] >= 100 and score["accuracy"] > max(score["rule_accuracy"], 0.9)
+
+
+def test_the_riskiest_live_readings_are_the_retracted_ones(spark, sample_folder):
+    scored = models.retraction_risk(spark, sample_folder).toArrow()
+    assert_same_rows(scored.drop_columns("risk"), run_in_duckdb(sample_folder, models_sql.READINGS_TO_SCORE))
+    ranked = scored.sort_by([("risk", "descending"), ("station_id", "ascending"), ("ts_utc", "ascending")]).to_pydict()
+    retracted = sum(ranked["is_retracted"])
+    assert retracted >= 10 and sum(ranked["is_retracted"][:retracted]) >= 0.75 * retracted
+    assert all(0 <= risk <= 1 for risk in ranked["risk"])
+
+
+def test_a_message_sees_only_those_before_it_however_they_are_sliced(spark):
+    rng = random.Random(9)
+    arrivals = sorted(FEBRUARY + timedelta(hours=rng.choice([0, 30, 200]) * rng.random() // 1) for _ in range(90))
+    feed = frame(spark, schemas.FEED, [(n, 1, FEBRUARY, n, None, arrival) for n, arrival in enumerate(arrivals)])
+    found = plain_rows(retractions.with_recent_levels(feed, rows_per_slice=3), "message_id", "recent")
+    assert found == [(number, list(range(max(0, number - 5), number))) for number in range(90)]
+
+
+def test_one_class_of_training_rows_gives_the_smoothed_rate(spark, scratch):
+    sent = [(1, 1, "2024-01-01", 60), (2, 2, "2024-01-02", 90), (3, 2, "2024-01-02", 80)]
+    feed = frame(spark, schemas.FEED, [(*message, None, f"2024-02-0{message[0]}") for message in sent])
+    scored = retractions.retraction_risk(feed, datetime(2024, 2, 2), scratch)
+    assert plain_rows(scored) == [(2, "2024-01-02 00:00", 90, True, 1 / 3)]
