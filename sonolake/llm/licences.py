@@ -17,8 +17,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.functions.columns import evaluated_once
-from sonolake.llm.columns import let, text_or_empty, uniform
+from sonolake.functions.columns import evaluated_once, let
+from sonolake.llm.columns import text_or_empty, uniform
 from sonolake.llm.licence_texts import CLAUSE_FRAMES, CLAUSES, NAMES, NOTICE_FRAMES, OTHER_SENTENCES
 from sonolake.scratch import Scratch
 
@@ -57,7 +57,7 @@ def _bigrams(text: str) -> list[str]:
 
 def _sentences() -> list[dict]:
     notices = [(family, frame.format(name)) for family in NAMES for name in NAMES[family] for frame in NOTICE_FRAMES]
-    clauses = [(family, frame.format(text)) for family in CLAUSES for text in CLAUSES[family] for frame in CLAUSE_FRAMES]
+    clauses = [(name, frame.format(text)) for name in CLAUSES for text in CLAUSES[name] for frame in CLAUSE_FRAMES]
     others = [(UNKNOWN, frame.format(text)) for text in OTHER_SENTENCES for frame in CLAUSE_FRAMES]
     unnamed = [(UNKNOWN, frame.format(name)) for name in ("", "other License") for frame in NOTICE_FRAMES[:-1]]
     return [{"label": CLASSES.index(family), "text": text} for family, text in notices + clauses + others + unnamed]
@@ -96,8 +96,10 @@ def _probabilities(logits: Column, temperature: Column | float, unknown_offset:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return let(total, lambda bound: F.transform(values, lambda value: value / bound))
 
-    calibrated = F.transform(logits, lambda logit, label: logit / temperature + (label == 0).cast("int") * unknown_offset)
-    return let(let(calibrated, odds), shares)
+    def calibrated(logit: Column, label: Column) -> Column:
+        return logit / temperature + F.when(label == 0, unknown_offset).otherwise(0.0)
+
+    return let(let(F.transform(logits, calibrated), odds), shares)
 
 
 def _template_overlap(ngrams: Column, label: Column) -> Column:

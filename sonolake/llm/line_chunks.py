@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.llm.columns import WORD, join_by_row, let, row_key, spare_name
+from sonolake.functions.columns import let
+from sonolake.llm.columns import WORD, join_by_row, row_key, spare_name
 from sonolake.scratch import Scratch
 
 _SPANS = "array<struct<start: int, length: int>>"

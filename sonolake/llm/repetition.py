@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.columns import let
 from sonolake.llm.batches import as_lists, as_struct, offsets_of, opens_run, over_texts, run_sums, split_words
-from sonolake.llm.columns import WORD, let, text_or_empty, with_fields
+from sonolake.llm.columns import WORD, text_or_empty, with_fields
 from sonolake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -36,8 +36,8 @@ def _preserving_columns(docs: DataFrame, used: list[str], step: Callable[[DataFr
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents whose language is rejected. With no labelled text to learn from, that is all of them."""
     configure(spark)
-    dictionaries = learn_dictionaries(docs.where(~in_fold(LANGUAGE_TEST_FOLD)))
-    return _preserving_columns(docs, ["text"], lambda rows: identify_languages(rows, dictionaries).where("NOT rejected"))
+    learned = learn_dictionaries(docs.where(~in_fold(LANGUAGE_TEST_FOLD)))
+    return _preserving_columns(docs, ["text"], lambda rows: identify_languages(rows, learned).where("NOT rejected"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

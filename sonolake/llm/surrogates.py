@@ -15,7 +15,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.llm.columns import join_by_row, let, row_key, spare_name
+from sonolake.functions.columns import let
+from sonolake.llm.columns import join_by_row, row_key, spare_name
 from sonolake.llm.entities import ALPHABETS, GIVEN_NAME, GIVEN_NAMES, KINDS, MENTION, Kind
 from sonolake.scratch import Scratch
 
