@@ -1,7 +1,7 @@
 """Telling peaks caused by real events from those caused by sensor faults.
 
 A real event lasts, varies and is often heard next door. A fault is a lone spike, a frozen value or an
-impossible level, often on a day when the sensor also dropped out. A logistic regression weighs that evidence.
+impossible level, often on a day when the sensor also dropped out. A random forest weighs that evidence.
 It learns from confirmed causes if there are any, and otherwise from incidents added to the network's own readings.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,17 +26,16 @@ from sonolake.scratch import Scratch
 IMPOSSIBLE_FROM_DB = 120
 DROPOUT_BELOW_DB = 10
 
-# The model's inputs. Decibel differences are clamped, so that one absurd level cannot dominate the fit.
+# The model's inputs. What was heard around a peak counts as a share of it, and -1 stands for nothing to go by.
 _FEATURES = (
-    "least(excess, 40)",
-    "greatest(-10, least(coalesce(adjacent_excess, 0), 20))",
-    "greatest(-10, least(coalesce(neighbour_excess, 0), 20))",
-    "double(adjacent_excess IS NULL)",
-    "double(neighbour_excess IS NULL)",
+    "excess",
+    "coalesce(greatest(adjacent_excess, neighbour_excess) / excess, -1)",
+    "coalesce(adjacent_excess / excess, -1)",
+    "coalesce(neighbour_excess / excess, -1)",
     "spikiness",
     "double(is_frozen)",
     "double(has_dropout)",
-    f"double(laeq >= {IMPOSSIBLE_FROM_DB})",
+    "double(laeq)",
 )
 
 _HOUR = ["station_id", "ts_hour_kst"]
@@ -110,7 +109,7 @@ def _with_features(evidence: DataFrame) -> DataFrame:
     return evidence.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
 
 
-def _with_causes(evidence: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def _with_causes(evidence: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     if model is None:
         scored, probability = evidence, F.lit(None).cast("double")
     else:
@@ -146,7 +145,7 @@ def classify_peaks(
     is_held_out = F.pmod(F.xxhash64("station_id"), F.lit(4)) == 0
     training, model = _with_features(labelled.where(~is_held_out)), None
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4).fit(training)
+        model = RandomForestClassifier(numTrees=50, maxDepth=7, seed=1).fit(training)
     is_fault = F.col("label") == 1
     score = _with_causes(labelled.where(is_held_out), model).agg(
         F.count("*").alias("n_peaks"),
