@@ -17,8 +17,8 @@ from sonolake.concurrency import together
 from sonolake.functions.clock import LOCAL_ZONE
 from sonolake.jobs import stations, upserts
 from sonolake.operators import merges, registry, sheet_checks, sheets
-from sonolake.operators.day_rows import instants, latest_day_rows, wins_by_file
-from sonolake.operators.footprints import Footprint, footprint_of
+from sonolake.operators.day_rows import as_readings, latest_day_rows, wins_by_file
+from sonolake.operators.footprints import footprint_of
 from sonolake.operators.joins import resolve_station_ids
 from sonolake.operators.numbering import number_rows
 from sonolake.operators.sheets import DEFAULT_PROFILE, SheetProfile
@@ -69,20 +69,14 @@ def accept_files(
         return store.log(FILES_LOG, judged.withColumn("status", status).drop("access"))
 
     def count_sheets() -> None:
-        store.log(SHEETS_LOG, sheet_checks.with_file_counts(sheet_checks.sheet_counts(sheet_rows, day_rows)))
+        store.log(SHEETS_LOG, sheet_checks.sheet_counts(sheet_rows, day_rows))
 
     verdicts, _ = together(store.spark, judge_files, count_sheets)
     return day_rows.join(verdicts.where("status != 'ok'").select("path"), "path", "anti")
 
 
-def register_days(
-    store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions
-) -> tuple[DataFrame, Footprint]:
-    """Bring the registry up to date; return the day rows with ``station_id`` and ``day_no``, and where they lie."""
-
-    def number_days() -> tuple[DataFrame, Footprint]:
-        days = number_rows(latest, STATION_DATE, "day_no", scratch)
-        return days, footprint_of(instants(days, options.zone), options.zone, days.where("laeq_day IS NOT NULL"))
+def register_days(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> DataFrame:
+    """Bring the registry up to date, and return the day rows with their ``station_id`` and a ``day_no``."""
 
     def write_stations() -> None:
         if options.coordinates is not None:
@@ -91,17 +85,20 @@ def register_days(
         if options.positions is not None:
             stations.update_coordinates(store, options.positions, scratch, on="name")
 
-    (numbered, footprint), _ = together(store.spark, number_days, write_stations)
-    return resolve_station_ids(numbered, store.stations.rows()), footprint
+    numbered, _ = together(store.spark, lambda: number_rows(latest, STATION_DATE, "day_no", scratch), write_stations)
+    return resolve_station_ids(numbered, store.stations.rows())
 
 
 def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> Iterator[str]:
     """Write the result of ``latest_day_rows`` to the store, yielding each table's name once it is written."""
     as_of = options.as_of or datetime.now(UTC)
-    days, footprint = register_days(store, latest, scratch, options)
+    days = register_days(store, latest, scratch, options)
     yield store.stations.spec.name
 
-    readings = upserts.merge_day_rows(store, days, options.zone, footprint)
+    readings = as_readings(days, upserts.last_reading_id(store), options.zone)
+    pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
+    footprint = footprint_of(readings, options.zone, pairs)
+    store.readings.upsert(readings, ["reading_id"], footprint.reading_months)
     yield store.readings.spec.name
 
     def write_hours() -> None:
@@ -110,7 +107,6 @@ def write_day_rows(store: Store, latest: DataFrame, scratch: Scratch, options: L
         else:
             upserts.refresh_touched_hours(store, readings, as_of, options.zone, footprint)
 
-    pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
     together(store.spark, write_hours, lambda: store.daily.upsert(pairs, ["created_at"], footprint.day_months))
     yield store.hourly.spec.name
     yield store.daily.spec.name

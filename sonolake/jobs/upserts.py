@@ -37,15 +37,6 @@ def amend_readings(store: Store, incoming: DataFrame, scratch: Scratch) -> None:
     store.readings.amend(number_rows(incoming, store.readings.spec.key, "reading_id", scratch, last_reading_id(store)))
 
 
-def merge_day_rows(
-    store: Store, days: DataFrame, zone: str = LOCAL_ZONE, footprint: Footprint | None = None
-) -> DataFrame:
-    """Merge day rows numbered as ``day_no`` into the readings, and return those with the ids that they offered."""
-    readings = day_rows.as_readings(days, last_reading_id(store), zone)
-    store.readings.upsert(readings, ["reading_id"], footprint and footprint.reading_months)
-    return readings
-
-
 def _with_hour(readings: DataFrame, zone: str) -> DataFrame:
     return readings.withColumn("ts_hour_kst", clock.local_hour_start("ts_utc", zone))
 
@@ -100,12 +91,14 @@ def _winning_days(store: Store, table: Table, staged: DataFrame, level: str, scr
 
 
 def upsert_readings(store: Store, staged: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Merge staged readings by name, date and hour label, and return them as ``merge_day_rows`` does.
+    """Merge staged readings by name, date and hour label, and return them with the ids that they offered.
 
     A file that repeats a key is refused whole. Among the other files the greatest path wins.
     """
     days = _winning_days(store, store.readings, staged, "db_level", scratch)
-    return merge_day_rows(store, number_rows(days, _DATE, "day_no", scratch), zone)
+    readings = day_rows.as_readings(number_rows(days, _DATE, "day_no", scratch), last_reading_id(store), zone)
+    store.readings.upsert(readings, retain=["reading_id"])
+    return readings
 
 
 def upsert_hourly_levels(store: Store, staged: DataFrame, scratch: Scratch, as_of: datetime | None = None) -> None:

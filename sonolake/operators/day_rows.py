@@ -42,11 +42,6 @@ def _filled_slots(days: DataFrame) -> DataFrame:
     return slots.where(F.col("hundredths").isNotNull()).withColumn("hour_label", F.col("slot") + 1)
 
 
-def instants(days: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The ``ts_utc`` of every filled slot."""
-    return _filled_slots(days).select(clock.local_to_utc("d_kst", "hour_label", zone).alias("ts_utc"))
-
-
 def wins_by_file(days: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each ``path`` that wins anything in ``latest_day_rows``, its ``n_hourly_won`` and ``n_daily_won``."""
     signed = days.selectExpr(

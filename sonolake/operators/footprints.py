@@ -34,8 +34,7 @@ class Footprint(NamedTuple):
 
 def footprint_of(readings: DataFrame, zone: str = LOCAL_ZONE, daily: DataFrame | None = None) -> Footprint:
     """The footprint of readings and any daily levels, in one pass that collects at most three rows per month."""
-    station = F.col("station_id") if "station_id" in readings.columns else F.lit(None).cast("bigint")
-    placed = readings.select(clock.local_month("ts_utc", zone).alias("month"), "ts_utc", station.alias("station"))
+    placed = readings.select(clock.local_month("ts_utc", zone).alias("month"), "ts_utc", "station_id")
     if daily is not None:
         placed = placed.unionByName(daily.select(clock.month_start("d_kst").alias("month")), allowMissingColumns=True)
     ends = F.expr("min(ts_utc) - INTERVAL 1 HOUR"), F.expr("max(ts_utc) + INTERVAL 1 HOUR")
@@ -43,7 +42,7 @@ def footprint_of(readings: DataFrame, zone: str = LOCAL_ZONE, daily: DataFrame |
         F.count("*"),
         F.array(*map(clock.source_month, ends)),
         F.array(*map(F.unix_micros, ends)),
-        F.array_compact(F.array(F.min("station"), F.max("station"))),
+        F.array(F.min("station_id"), F.max("station_id")),
     )
     reading_months, hour_months, day_months = Counter(), Counter(), Counter()
     months_nearby, micros, ids = set(), [], []
@@ -56,6 +55,5 @@ def footprint_of(readings: DataFrame, zone: str = LOCAL_ZONE, daily: DataFrame |
         months_nearby.update(map(str, months))
         micros, ids = micros + span, ids + id_range
     nearby = F.col("ts_utc").between(*(F.timestamp_micros(F.lit(end(micros, default=0))) for end in (min, max)))
-    if ids:
-        nearby &= F.col("station_id").between(min(ids), max(ids))
+    nearby &= F.col("station_id").between(min(ids, default=0), max(ids, default=0))
     return Footprint(reading_months, hour_months, day_months, months_nearby, nearby)

@@ -122,9 +122,9 @@ class Table:
         Each partition is read only for the range of stations that it is asked for. Files are sorted by station,
         so Parquet's statistics skip the rest.
         """
-        by_partition = keys.groupBy(self.spec.partitioning.value().cast("string"))
-        ranges = by_partition.agg(F.min("station_id"), F.max("station_id"))
-        wanted = {partition: F.col("station_id").between(low, high) for partition, low, high in ranges.collect()}
+        station = F.col(self.spec.key[0])
+        ranges = keys.groupBy(self.spec.partitioning.value().cast("string")).agg(F.min(station), F.max(station))
+        wanted = {partition: station.between(low, high) for partition, low, high in ranges.collect()}
         if len(wanted) > _MAX_STATION_RANGES:
             return self.rows(wanted)
         return self.rows(wanted).where(reduce(lambda either, other: either | other, wanted.values(), F.lit(False)))

@@ -13,6 +13,7 @@ from sonolake.functions import clock
 from sonolake.jobs import load, upserts
 from sonolake.jobs.load import STATION_DATE, LoadOptions
 from sonolake.operators import day_rows, merges
+from sonolake.operators.footprints import footprint_of
 from sonolake.operators.joins import spread
 from sonolake.scratch import Scratch
 from sonolake.sources.drop_folder import MAX_FILE_BYTES, announce_files, announced_files
@@ -34,12 +35,12 @@ DELIVERED_DAYS = TableSpec(
 def _amend_store(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> None:
     """Like ``load.write_day_rows``, as changes that leave the stored months as they are."""
     as_of = options.as_of or datetime.now(UTC)
-    days, footprint = load.register_days(store, latest, scratch, options)
+    days = load.register_days(store, latest, scratch, options)
     readings = day_rows.as_readings(days, upserts.last_reading_id(store), options.zone)
 
     def write_readings_and_hours() -> None:
         store.readings.amend(readings)
-        hours = upserts.touched_hours(store, readings, footprint, options.zone)
+        hours = upserts.touched_hours(store, readings, footprint_of(readings, options.zone), options.zone)
         store.hourly.amend(merges.with_audit_times(hours, as_of))
 
     pairs = merges.with_audit_times(days.where(F.col("laeq_day").isNotNull()), as_of)
@@ -60,7 +61,7 @@ def load_arriving_workbooks(
     def load_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         accepted = load.accept_files(store, batch, scratch, options.profile)
         delivered.append(accepted.join(batch.select("path", "modified_at"), "path"))
-        rivals = delivered.rows(delivered.partitions_of(accepted)).join(accepted, STATION_DATE, "semi")
+        rivals = delivered.rows_near(accepted).join(accepted, STATION_DATE, "semi")
         _amend_store(store, day_rows.latest_day_rows(rivals, STATION_DATE, _VERSION), scratch, options)
 
     def newest_of_each_path(batch: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ def test_from_workbooks_to_reports(tmp_path, capsys):
     (tmp_path / "requests.csv").write_text("request_id,request_kind,station_id,new_station_id\n1,retire,2,\n")
     message = (1, 1, "2025-01-31 15:30", 80, None, "2025-02-01")
     pq.write_table(arrow_table(schemas.FEED, [message]), tmp_path / "inbox" / "1.parquet")
+    (tmp_path / "by_name.csv").write_text("survey_id,name,lon,lat\n1,first,128.5,36.75\n")
 
-    assert "|ok|" in run("load", tmp_path / "drop")
-    run("watch", tmp_path / "arriving", tmp_path / "watched")
+    assert "|a.xlsx|ok|2|1|2|1|" in run("load", tmp_path / "drop", "--positions", tmp_path / "by_name.csv", "--ledger")
+    assert "|36.75|" in run("sql", "SELECT geom.lat FROM stations")
+    run("watch", tmp_path / "arriving", tmp_path / "watched", "--profile", '{"header_words": ["밤"]}')
     run("merge", "coordinates", tmp_path / "positions.csv")
     assert "|1|global_peak|2025-02-01|1|70.00|" in run("peaks", "--station", 1, "--start", "2025-02-01")
     run("feed", tmp_path / "inbox", tmp_path / "fed")
@@ -35,6 +37,7 @@ def test_from_workbooks_to_reports(tmp_path, capsys):
     assert "|2|refused|2|" in run("request", "retire", tmp_path / "requests.csv")
     assert "|37.25|" in run("sql", "SELECT geom.lat FROM stations WHERE name = :n", "--parameters", '{"n": "first"}')
 
+    assert "|n_absorbed|" in run("repair", "stations") and "|reason|" in run("repair", "readings")
     run("audit", "--output", tmp_path / "out")
     run("reports", tmp_path / "out")
     run("map", tmp_path / "out")

@@ -84,6 +84,7 @@ def test_every_file_and_sheet_is_reported(store):
         "empty.xlsx": "unreadable",
         "notes.xlsx": "empty",
         "twice.xlsx": "repeated_key",
+        "~$2025-02.xlsx": "ignored",
     }
     counts = store.read_log(load.SHEETS_LOG).where("path = '2025-02.xlsx'")
     assert plain_rows(counts, "sheet", "n_hourly", "n_daily") == [
