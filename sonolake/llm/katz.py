@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sonolake.llm.batches import as_lists, as_struct, even_slices, over_texts, run_sums, slices_of, valid_text
 from sonolake.llm.grams import PARCELS, from_parcels, from_varints, ngrams, to_varints, tokenise, word_hashes
-from sonolake.llm.katz_tables import MESSAGES, Order, as_messages, good_turing_discounts
+from sonolake.llm.katz_tables import MESSAGES, Order, good_turing_discounts, sum_costs
 from sonolake.scratch import Scratch
 from sonolake.session import releasing_shuffles
 from sonolake.shipping import ship_with_tasks
@@ -81,7 +81,7 @@ def _map_rows(parcels: DataFrame, width: int, step: Callable[[np.ndarray], pa.Ta
 
 def _by_shard(parcels: DataFrame, order: Order):
     """Parcels are small for the work that they hold, so the number of tasks is fixed and not left to their size."""
-    tasks = max(order.shards // 2, parcels.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(order.shards * order.lanes // 2, parcels.sparkSession.sparkContext.defaultParallelism)
     keys = [key for key in ("shard", "lane") if key in parcels.columns]
     return parcels.repartition(tasks, *keys).groupBy(*keys)
 
@@ -210,25 +210,19 @@ def _ask(order: Order, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for run in even_slices(batch["n_tokens"].to_numpy(), _BLOCK_ROWS):
             n_tokens = batch["n_tokens"][run].to_numpy()
             grams = ngrams(from_varints(batch["tokens"][run]), n_tokens, order.length)
-            yield from as_messages(order.ask(np.repeat(batch["owner"][run].to_numpy(), n_tokens), grams)).to_batches()
+            yield from order.ask(np.repeat(batch["owner"][run].to_numpy(), n_tokens), grams).to_batches()
 
 
-def _back_off(messages: DataFrame, model: KatzModel, length: int, lanes: int, scratch: Scratch) -> DataFrame:
-    """Terms ``(owner, score)`` from this order and, for the tokens that it has not seen, from the orders below.
-
-    A corpus larger than the model's own asks each shard in several lanes, which keeps the tasks' size.
-    """
-    order, below = model.orders[length - 1], model.orders[length - 2] if length > 1 else None
-    spread = replace(order, shards=order.shards * lanes)
-    asking = _by_shard(messages.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(lanes))), spread)
-    table = _by_shard(model.tables[length - 1].withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")), spread)
-    answers = scratch.keep(
-        asking.cogroup(table).applyInArrow(lambda own, shard: as_messages(order.answer(below, own, shard)), MESSAGES)
-    )
-    terms = answers.select(F.inline(F.arrays_zip("owners", "scores"))).toDF("owner", "score")
+def _back_off(messages: DataFrame, orders: list[Order], tables: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Costs from the highest of the orders and, for the tokens that it has not seen, from the orders below."""
+    order, below = orders[-1], orders[-2] if len(orders) > 1 else None
+    asking = _by_shard(messages.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(order.lanes))), order)
+    table = _by_shard(tables[-1].withColumn("lane", F.expr(f"explode(sequence(0, {order.lanes - 1}))")), order)
+    met = asking.cogroup(table)
+    answers = scratch.keep(met.applyInArrow(lambda own, shard: order.answer(below, own, shard), MESSAGES))
     if below is None:
-        return terms
-    return terms.union(_back_off(answers.where(F.col("parcel").isNotNull()), model, length - 1, lanes, scratch))
+        return answers
+    return answers.where("is_cost").union(_back_off(answers.where("NOT is_cost"), orders[:-1], tables[:-1], scratch))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
@@ -250,15 +244,16 @@ def score_texts(docs: DataFrame, model: KatzModel, scratch: Scratch) -> DataFram
             )
         )
         lanes = max(1, (texts.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.n_tokens, _BLOCK_ROWS))
-        asked = texts.select("owner", "n_tokens", "tokens").mapInArrow(partial(_ask, model.orders[-1]), MESSAGES)
-        terms = _back_off(asked, model, len(model.orders), lanes, scratch)
+        orders = [replace(order, lanes=lanes) for order in model.orders]
+        asked = texts.select("owner", "n_tokens", "tokens").mapInArrow(partial(_ask, orders[-1]), MESSAGES)
+        costs = _back_off(asked, orders, model.tables, scratch)
 
     rare = texts.select("owner", F.explode("rare_words").alias("word")).join(model.vocabulary, "word", "left")
     rare_sums = rare.groupBy("owner").agg(
         F.count_if(F.isnull("count")).alias("n_unknown"),
         F.sum(F.log10(F.zeroifnull("count") + 0.5)).alias("rare_log_counts"),
     )
-    scores = terms.groupBy("owner").agg(F.sum("score").alias("score"))
+    scores = _by_shard(costs, orders[0]).applyInArrow(sum_costs, "owner long, score double")
     log_total = math.log10(model.n_tokens + 0.5 * (model.n_types + 1))
     return (
         texts.join(scores, "owner")

@@ -6,7 +6,7 @@ weight being the bits of a double. Both are sharded by context, so a shard can a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from sonolake.llm.batches import as_lists, ranges
-from sonolake.llm.grams import combine, find, from_parcels, row_hashes, to_parcels
+from sonolake.llm.batches import ranges
+from sonolake.llm.grams import PARCELS, combine, find, from_parcels, row_hashes, to_parcels
 from sonolake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A message is either a parcel of requests ``(owner, *gram)``, or log probabilities that belong to some owners.
-MESSAGES = "shard long, n_rows long, parcel binary, owners array<long>, scores array<double>"
+# A message is a parcel of requests ``(owner, *gram)``, or of costs ``(owner, cost)``. An owner is a text's number.
+MESSAGES = f"{PARCELS}, is_cost boolean"
+# A cost is a negative log10 probability in these units. Whole numbers add up alike in any order.
+_COST_UNIT = 2.0**-32
 _ROWS_PER_PARCEL = 1 << 14
 
 
@@ -51,7 +53,8 @@ class Order:
 
     ``crowded`` has the rows ``(*context, parts)`` of contexts too frequent for one shard; their n-grams are spread
     over that many shards by the last word. ``head`` has ``(*gram, count, probability)`` for the most frequent
-    n-grams, so that no request for one of those is ever shuffled.
+    n-grams, so that no request for one of those is ever shuffled. A corpus several times as large as the model's
+    own asks each shard in that many ``lanes``.
     """
 
     length: int
@@ -59,6 +62,7 @@ class Order:
     crowded: Broadcast
     discounts: np.ndarray | None = None
     head: Broadcast | None = None
+    lanes: int = 1
 
     def _homes(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each context, and how many it has."""
@@ -128,38 +132,42 @@ class Order:
         weights = (freed + (freed == 0)) / denominators / np.maximum(1 - shorter, np.finfo(float).eps)
         return as_shard(np.vstack([sums[:-3], denominators, weights.view(np.int64)]), masses["shard"][0].as_py())
 
-    def _scores(self, owners: np.ndarray, factors: np.ndarray) -> pa.Table:
-        sums = combine(owners[None], np.ones(len(owners)), np.log10(factors))
-        sizes = np.diff(np.arange(0, sums.shape[1], _ROWS_PER_PARCEL), append=sums.shape[1])
-        any_shard = (row_hashes(sums[:1, ::_ROWS_PER_PARCEL]) % np.uint64(self.shards)).view(np.int64)
-        scores = as_lists(sums[-1].view(np.float64), sizes)
-        return pa.table({"shard": any_shard, "owners": as_lists(sums[0], sizes), "scores": scores})
+    def _send_costs(self, owners: np.ndarray, factors: np.ndarray) -> pa.Table:
+        """Each owner's cost goes to a shard of owners. Neighbouring numbers share one, which keeps parcels small."""
+        distinct, _, logs = combine(owners[None], np.ones(len(owners)), np.log10(factors))
+        rows = np.vstack([distinct, np.rint(logs.view(np.float64) / -_COST_UNIT).astype(np.int64)])
+        shards = row_hashes(rows[:1] >> 8).view(np.int64) % (self.shards * self.lanes)
+        return _as_messages(to_parcels(rows, shards), is_cost=True)
 
-    def ask(self, owners: np.ndarray, grams: np.ndarray) -> Iterator[pa.Table]:
-        """Messages for some tokens: scores where the head has the n-gram, and requests for the others."""
+    def ask(self, owners: np.ndarray, grams: np.ndarray) -> pa.Table:
+        """Messages for some tokens: costs where the head has the n-gram, and requests for the others."""
         frequent, probabilities = self.from_head(grams)
-        rest = np.vstack([owners[~frequent], grams[:, ~frequent]])
-        yield to_parcels(rest, self.shards_of(rest[1:]))
-        yield self._scores(owners[frequent], probabilities)
+        rest = np.vstack([owners, grams]).compress(~frequent, axis=1)
+        requests = _as_messages(to_parcels(rest, self.shards_of(rest[1:])), is_cost=False)
+        return pa.concat_tables([requests, self._send_costs(owners[frequent], probabilities)])
 
-    def answer(self, below: Order | None, messages: pa.Table, shard: pa.Table) -> Iterator[pa.Table]:
-        """One step of the recursion, for each token that asks this shard.
+    def answer(self, below: Order | None, messages: pa.Table, shard: pa.Table) -> pa.Table:
+        """One step of the recursion, for each token that asks this shard. Costs from earlier steps pass through.
 
         A seen n-gram has its discounted probability. Any other has its context's weight, or 1 if the context is
         unseen too, times whatever the order below gives it without its first word.
         """
-        yield messages.filter(pc.field("parcel").is_null()).drop_columns("lane")
-        requests = from_parcels(messages.filter(pc.field("parcel").is_valid()), self.length + 1)
+        requests = from_parcels(messages.filter(~pc.field("is_cost")), self.length + 1)
         counts, probabilities, contexts = self.entries(shard)
         places = find(counts[:-1], requests[1:])
         unseen = requests[:, places < 0]
         factors = np.append(probabilities, 0.0)[places]
         factors[places < 0] = np.append(contexts[-1].view(np.float64), 1.0)[find(contexts[:-2], unseen[1:-1])]
-        yield self._scores(requests[0], factors)
-        if below is not None:
-            yield from below.ask(unseen[0], unseen[2:])
+        answers = [messages.filter(pc.field("is_cost")).drop_columns("lane"), self._send_costs(requests[0], factors)]
+        return pa.concat_tables(answers if below is None else [*answers, below.ask(unseen[0], unseen[2:])])
 
 
-def as_messages(parts: Iterator[pa.Table]) -> pa.Table:
-    """Requests and scores in one table, each with nulls in the other's columns."""
-    return pa.concat_tables(parts, promote_options="default")
+def _as_messages(parcels: pa.Table, is_cost: bool) -> pa.Table:
+    return parcels.append_column("is_cost", pa.repeat(is_cost, parcels.num_rows))
+
+
+def sum_costs(parcels: pa.Table) -> pa.Table:
+    """The log10 probability of each owner in a shard of owners."""
+    rows = from_parcels(parcels, 2)
+    owners, costs = combine(rows[:1], rows[1])
+    return pa.table({"owner": owners, "score": costs * -_COST_UNIT})
