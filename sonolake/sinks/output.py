@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake import filesystem
-from sonolake.operators.joins import empty_frame
 from sonolake.scratch import Scratch
 
-NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """The subfolder of ``folder`` for the output of that name.
@@ -28,31 +22,16 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a draft folder beside an ``output_path``, whose content takes the output's place if the block succeeds.
-
-    Until then the earlier output is not touched. Names that start with ``_`` mark an output as complete, so they
-    are moved last.
-    """
-    with Scratch(spark, path.rpartition("/")[0]) as drafts:
-        draft = drafts.new_path("draft")
-        yield draft
-        if not filesystem.exists(spark, path):
-            filesystem.move(spark, draft, path)
-            return
-        nothing = empty_frame(spark, "value string, part string").write.options(**NO_MARKER)
-        nothing.save(path, "text", "overwrite", "part", partitionOverwriteMode="static")
-        for name in sorted(filesystem.child_names(spark, draft), key=lambda name: name.startswith("_")):
-            filesystem.move(spark, f"{draft}/{name}", f"{path}/{name}")
-
-
 def write_output(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet", split_by: str | None = None
 ) -> DataFrame:
-    """Write rows as the output of that name, in place of an earlier one, and read them back."""
+    """Write rows as the output of that name, in place of an earlier one, and read them back.
+
+    An earlier output is overwritten only once the new rows have been computed.
+    """
     spark = rows.sparkSession
     path = output_path(spark, folder, name)
-    with replacing(spark, path) as draft:
-        rows.write.save(draft, file_format, partitionBy=split_by)
+    with Scratch(spark) as scratch:
+        ready = scratch.keep(rows) if filesystem.exists(spark, path) else rows
+        ready.write.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", split_by)
     return spark.read.load(path, file_format, rows.schema)

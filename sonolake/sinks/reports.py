@@ -21,7 +21,7 @@ from sonolake.operators.numbering import number_rows_within
 from sonolake.operators.reports import Report
 from sonolake.scratch import Scratch
 from sonolake.sinks import files
-from sonolake.sinks.output import NO_MARKER, output_path, replacing
+from sonolake.sinks.output import output_path
 from sonolake.task_folder import task_folder
 
 # A sheet has 1,048,576 rows, one of them the header, and a name of at most 31 characters.
@@ -44,6 +44,7 @@ _IDS_PER_FOLDER = 5_000
 
 _PAGE = ["station_id", "page"]
 _INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
+_INDEX_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def write_report(
@@ -51,8 +52,8 @@ def write_report(
 ) -> str:
     """Write a report for every registered station in place of an earlier one, and return its folder.
 
-    A station without rows gets just the header. Rows of unregistered ids are left out. If the export fails,
-    the earlier report stays as it was.
+    A station without rows gets just the header. Rows of unregistered ids are left out. The report is drafted
+    beside its folder, so the earlier one stays as it is until the new one is finished.
     """
     if file_format not in ("csv", "xlsx"):
         raise ValueError(f"Unknown report format: {file_format}")
@@ -60,16 +61,33 @@ def write_report(
     path = output_path(spark, folder, report.name)
     index = _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows)
     encode = files.encode_text if is_csv else files.encode_workbook
-    with replacing(spark, path) as draft, Scratch(spark) as scratch:
-        index.withColumn("content", F.lit("index")).write.partitionBy("content").options(**NO_MARKER).json(draft)
-        filesystem.make_folder(spark, _index_path(draft))
+    with Scratch(spark, folder) as beside, Scratch(spark) as scratch:
+        draft = beside.new_path(report.name)
+        _write_index(index, draft)
         pages = read_index(spark, draft).withColumn("file_no", F.xxhash64("file"))
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
         write = partial(files.write_files, task_folder(spark, draft), encode)
         _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
+        _swap_in(spark, draft, path)
     return path
 
 
+def _write_index(index: DataFrame, path: str) -> None:
+    writer = index.withColumn("content", F.lit("index")).write.partitionBy("content")
+    writer.options(**_INDEX_OPTIONS).json(path, "overwrite")
+    filesystem.make_folder(index.sparkSession, _index_path(path))
+
+
+def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the report. Its index overwrites an earlier report, and ``_complete`` arrives last."""
+    if not filesystem.exists(spark, path):
+        filesystem.move(spark, draft, path)
+        return
+    _write_index(read_index(spark, draft), path)
+    for name in sorted(filesystem.child_names(spark, draft) - filesystem.child_names(spark, path), reverse=True):
+        filesystem.move(spark, f"{draft}/{name}", f"{path}/{name}")
+
+
 def _count_pages(report: Report, stations: DataFrame, page_rows: int) -> DataFrame:
     sized = stations.select("station_id", "name").join(report.rows.groupBy("station_id").count(), "station_id", "left")
     paged = sized.fillna(0).selectExpr("*", f"explode(sequence(0, greatest(count - 1, 0) div {page_rows})) AS page")

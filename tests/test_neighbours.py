@@ -75,6 +75,14 @@ def test_crowds_that_touch_by_a_single_pair_are_linked(spark, scratch):
     assert plain_rows(zones.select("zone_size").distinct()) == [(50,), (152,)]
 
 
+@pytest.mark.parametrize(("beyond_m", "n_groups"), [(-5e-8, 1), (5e-8, 2)])
+def test_crowds_at_the_very_limit_are_settled_by_their_great_circle_distance(spark, scratch, beyond_m, n_groups):
+    metres = [-step * 1e-8 for step in range(40)] + [500 + beyond_m + step * 1e-8 for step in range(40)]
+    points = [(number, 127.0, 37 + math.degrees(north / 6_371_000)) for number, north in enumerate(metres)]
+    grouped = proximity.chained_groups(frame(spark, "point_id bigint, lon double, lat double", points), 500, scratch)
+    assert grouped.select("group").distinct().count() == n_groups
+
+
 def test_a_corridor_may_cross_the_date_line(spark, scratch):
     points = [((179 + step * 450 * DEGREES_PER_M + 180) % 360 - 180, 0.0) for step in range(600)]
     zones = neighbours.loud_zones(*network(spark, points), scratch)
