@@ -44,13 +44,20 @@ def test_targets_and_samples_match_a_plain_sort(spark, scratch):
         errors = [abs(total - missing) for total in accumulate((doc.size for doc in drawn), initial=0)]
         assert {doc for doc in own if doc.copies > whole} == set(drawn[: errors.index(min(errors))])
     assert len({doc.inclusion for doc in by_source["a"]}) > 10
-    assert any(doc.inclusion == 1 for own in by_source.values() for doc in own)
 
     again = mix_sources(docs.repartition(7), scratch, (5, 2, 1), share=1.5)
     copies = Counter(doc.doc_id for doc in repeat_copies(again).collect())
     assert copies == Counter({doc.doc_id: doc.copies for own in by_source.values() for doc in own})
 
 
+def test_a_long_document_is_certain_and_the_rest_share_what_is_missing(spark, scratch):
+    docs = frame(spark, [row(number, "w " * size) for number, size in enumerate([100, *[10] * 10])])
+    longest, *rest = sorted(mix_sources(docs, scratch, [1], share=1.75).collect())
+    assert (longest.inclusion, longest.copies) == (1, 2)
+    assert [doc.inclusion for doc in rest] == pytest.approx([0.5] * 10)
+    assert sorted(doc.copies for doc in rest) == [1] * 5 + [2] * 5
+
+
 def test_named_weights_and_a_budget_beyond_all_caps(spark, scratch):
     docs = frame(spark, [*ODD_ROWS, row(1, "left out", source="unnamed")])
     mixed = mix_sources(docs, scratch, {"web": 1, None: 3}, share=10, max_copies=3).collect()
