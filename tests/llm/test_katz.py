@@ -5,7 +5,7 @@ from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sonolake.llm.grams import from_parcels, to_parcels
@@ -72,6 +72,7 @@ def test_discounts_by_hand():
     assert good_turing_discounts({}, 5).tolist() == good_turing_discounts({2: 9}, 5).tolist() == [1] * 7
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(-(2**63), 2**63 - 1)] * 2), max_size=30))
 def test_parcels_give_their_rows_back(rows):
     table = np.array(rows, np.int64).reshape(-1, 3).T

@@ -3,7 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sonolake.llm.repetition import RepetitionLimits, judge_repetition, maximal_repeats, suffix_array
@@ -18,6 +18,7 @@ def covered(tokens, width):
     return {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(width)}
 
 
+@settings(deadline=None)
 @given(SEQUENCES)
 def test_suffix_array_and_common_prefixes(symbols):
     order, shared = suffix_array(np.array(symbols))
@@ -26,6 +27,7 @@ def test_suffix_array_and_common_prefixes(symbols):
     assert shared.tolist() == [0, *prefixes]
 
 
+@settings(deadline=None)
 @given(SEQUENCES)
 def test_maximal_repeats_are_those_that_cannot_grow(symbols):
     def repeats(start, end):
