@@ -22,6 +22,7 @@ from sonolake.llm.batches import as_struct, over_texts
 from sonolake.llm.bktree import Forest
 from sonolake.llm.columns import row_key, spare_name
 from sonolake.operators.components import connected_components
+from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 from sonolake.shipping import ship_with_tasks
 
@@ -130,7 +131,7 @@ def _leaders(prints: DataFrame, scratch: Scratch, max_distance: int, shard_size:
     labels = connected_components(link_fingerprints(distinct, scratch, max_distance, shard_size), scratch)
     linked = scratch.keep(distinct.join(labels.toDF("fingerprint", "component"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = linked.join(leaders, "component").select("fingerprint", "leader")
+    led = join_summary(linked, leaders, "component").select("fingerprint", "leader")
     return distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
@@ -151,7 +152,7 @@ def simhash_components(
     Rows without an id link too; a component with no id at all has a null one. An empty table gives no rows.
     """
     prints = _fingerprinted(docs, scratch, shingle_words)
-    return prints.join(_leaders(prints, scratch, max_distance, shard_size), "fingerprint").select(
+    return join_summary(prints, _leaders(prints, scratch, max_distance, shard_size), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(~F.col("leader.lacks_id"), F.col("leader.id")).alias("component_id"),
