@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.columns import let
 from sonolake.llm.columns import WORD, join_by_row, row_key, spare_name
+from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 
 _SPANS = "array<struct<start: int, length: int>>"
@@ -104,10 +105,8 @@ def remove_repeated_chunks(
         .where(F.col("span").isNotNull())
         .select("row_key", "span", digest)
     )
-    repeated = chunks.groupBy("digest").count().where("count > 1")
-    suspects = scratch.keep(
-        chunks.join(repeated, "digest", "left_semi").groupBy("row_key").agg(F.collect_set("span").alias("suspects"))
-    )
+    repeated = join_summary(chunks, chunks.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+    suspects = scratch.keep(repeated.groupBy("row_key").agg(F.collect_set("span").alias("suspects")))
 
     suspect_chunks = let(_lines(), lambda lines: _with_content(lines, F.col(spans)))
     originals = (
