@@ -111,10 +111,13 @@ def _template_overlap(ngrams: Column, label: Column) -> Column:
 
 
 def _ordinary_paragraphs(docs: DataFrame, vocabulary: list[str], sample_rows: int) -> DataFrame:
-    """The n-grams of one paragraph from each sampled text, numbered from 0, unless it resembles a template."""
-    draw = F.xxhash64("text")
-    paragraph = let(F.split("text", _PARAGRAPH_BREAK), lambda each: each[F.pmod(draw, F.size(each)).cast("int")])
-    sample = docs.select(text_or_empty().alias("text")).withColumn("draw", draw).orderBy("draw").limit(sample_rows)
+    """The n-grams of one paragraph from each sampled text, numbered from 0, unless it resembles a template.
+
+    The texts are thinned to about twice the sample where they are read, so no task gathers more than that.
+    """
+    paragraph = let(F.split("text", _PARAGRAPH_BREAK), lambda each: each[F.pmod(F.hash("draw"), F.size(each))])
+    drawn = docs.select(text_or_empty().alias("text"), uniform(F.col("doc_id"), F.col("text")).alias("draw"))
+    sample = drawn.where(F.col("draw") * docs.count() < 2 * sample_rows).orderBy("draw").limit(sample_rows)
     grams = sample.select("draw", evaluated_once(_known_ngrams(paragraph, vocabulary)).alias("ordinary"))
     families = F.sequence(F.lit(1), F.lit(len(CLASSES) - 1))
     plain = grams.where(~F.exists(families, lambda label: _template_overlap(F.col("ordinary"), label) >= 0.5))
