@@ -58,13 +58,12 @@ def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged readings, and return all readings, each marked ``inserted``, ``updated`` or ``kept``."""
     tables, scratch = TableFolder(spark, folder), Scratch(spark)
     store = tables.working_copy(scratch)
-    last_id = upserts.last_reading_id(store)
     merged = upserts.upsert_readings(store, tables.staged_readings, scratch)
-    key = list(store.readings.spec.key)
-    replaced = scratch.keep(tables.readings.join(merged, key, "semi").selectExpr("reading_id", "'updated' AS outcome"))
-    outcome = F.when(F.col("reading_id") > last_id, "inserted").otherwise(F.coalesce("outcome", F.lit("kept")))
-    readings = store.readings.read().join(replaced, "reading_id", "left").withColumn("outcome", outcome)
-    return readings.select(*key, *readings.drop(*key).columns)
+    # Once kept, the offers have a known size, so a small batch marks the readings without shuffling them.
+    offers = scratch.keep(merged.selectExpr("station_id", "ts_utc", "reading_id AS offered_id"))
+    outcome = F.expr("CASE reading_id = offered_id WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END")
+    readings = store.readings.read().join(offers, ["station_id", "ts_utc"], "left")
+    return readings.withColumn("outcome", outcome).drop("offered_id")
 
 
 def refresh_hourly(
