@@ -54,19 +54,33 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each value stands among ascending ones, or -1. Searching in order keeps the memory accesses local."""
+    order, places = np.argsort(wanted), np.full(len(wanted), -1)
+    if len(known):
+        nearest = np.searchsorted(known, ordered := wanted[order]).clip(max=len(known) - 1)
+        places[order] = np.where(known[nearest] == ordered, nearest, -1)
+    return places
+
+
 def find(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Where each row stands in a table, by its hash, or -1."""
-    return pc.index_in(row_hashes(rows), pa.array(row_hashes(table))).fill_null(-1).to_numpy()
+    """Where each row stands in a table, by its hash, or -1. A bitmap of the hashes' top bits rules out most misses."""
+    known, wanted = row_hashes(table), row_hashes(rows)
+    shift, order = np.uint64(61 - len(known).bit_length()), np.argsort(known)
+    present, places = np.zeros(8 << len(known).bit_length(), bool), np.full(len(wanted), -1)
+    present[(known >> shift).view(np.int64)] = True
+    possible = np.flatnonzero(present[(wanted >> shift).view(np.int64)])
+    places[possible] = np.append(order, -1)[find_sorted(known[order], wanted[possible])]
+    return places
 
 
 def combine(keys: np.ndarray, counts: np.ndarray, *masses: np.ndarray) -> np.ndarray:
     """A row per distinct key: the key, the sum of its counts, and the bits of the sum of each floating-point mass."""
-    numbered = pa.array(row_hashes(keys)).dictionary_encode()
-    groups, size = numbered.indices.to_numpy(), len(numbered.dictionary)
-    examples = np.empty(size, np.int64)
-    examples[groups] = np.arange(len(groups))
-    totals, *sums = (np.bincount(groups, values, size).astype(np.float64) for values in (counts, *masses))
-    return np.vstack([keys[:, examples], totals.astype(np.int64), *(mass.view(np.int64) for mass in sums)])
+    hashes = keys[0] if len(keys) == 1 else row_hashes(keys)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(opens_run(hashes[order]))
+    totals, *sums = (np.add.reduceat(values[order], starts) for values in (counts, *masses))
+    return np.vstack([keys.take(order[starts], 1), totals.astype(np.int64), *(mass.view(np.int64) for mass in sums)])
 
 
 def to_varints(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
@@ -102,7 +116,7 @@ def to_parcels(rows: np.ndarray, shards: np.ndarray) -> pa.Table:
     """One Spark row for all the rows of each shard. Their first column is sorted and stored as differences."""
     order = np.argsort(rows[0])
     placed = np.sort(shards[order] << 32 | np.arange(len(order)))
-    rows, shards = rows.T[order[placed & 0xFFFFFFFF]], placed >> 32
+    rows, shards = rows.T.take(order[placed & 0xFFFFFFFF], 0), placed >> 32
     starts = np.flatnonzero(opens_run(shards))
     n_rows, firsts = np.diff(starts, append=len(shards)), rows[starts, 0]
     rows[:, 0] = np.diff(rows[:, 0], prepend=0)

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.batches import as_lists, as_struct, even_slices, over_texts, run_sums, slices_of, valid_text
-from sonolake.llm.grams import PARCELS, from_parcels, from_varints, ngrams, to_varints, tokenise, word_hashes
+from sonolake.llm.grams import (
+    PARCELS,
+    find_sorted,
+    from_parcels,
+    from_varints,
+    ngrams,
+    to_varints,
+    tokenise,
+    word_hashes,
+)
 from sonolake.llm.katz_tables import MESSAGES, Order, good_turing_discounts, sum_costs
 from sonolake.scratch import Scratch
 from sonolake.session import releasing_shuffles
@@ -46,9 +55,8 @@ class KatzModel:
 def _look_up(lexicon: Broadcast, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and counts of words. A frequent word's id is its rank; any other keeps its hash and gets count 0."""
     known, ranks, counts = lexicon.value
-    places = np.searchsorted(known, hashes)
-    frequent = known[places] == hashes
-    return np.where(frequent, ranks[places], hashes), counts[places] * frequent
+    places = find_sorted(known, hashes)
+    return np.where(places < 0, hashes, ranks[places]), counts[places]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +113,7 @@ def _head_threshold(counts_of_counts: Mapping[int, int], head_size: int) -> int:
 
 
 def _lexicon(vocabulary: DataFrame, threshold: int) -> np.ndarray:
-    """The frequent words by hash, closed by a row that sorts after every hash."""
+    """The frequent words by hash, closed by a row with count 0 that stands for all other words."""
     frequent = vocabulary.where(F.col("count") > threshold).toArrow().sort_by("word")
     hashes, counts = (np.append(frequent[name].to_numpy(), 0) for name in ("word", "count"))
     return np.stack([hashes, np.argsort(np.argsort(-counts, kind="stable")), counts])
