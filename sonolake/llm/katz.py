@@ -30,6 +30,7 @@ from sonolake.llm.grams import (
     word_hashes,
 )
 from sonolake.llm.katz_tables import MESSAGES, Order, good_turing_discounts, sum_costs
+from sonolake.operators.joins import union_all
 from sonolake.scratch import Scratch
 from sonolake.session import releasing_shuffles
 from sonolake.shipping import ship_with_tasks
@@ -38,6 +39,8 @@ ship_with_tasks(__name__)
 
 # Tasks combine the n-grams of this much text, or this many rows, at a time.
 _BLOCK_BYTES, _BLOCK_ROWS = 6 << 20, 1 << 20
+# The texts ask the highest order in this many turns, so only that share of the requests is on disk at a time.
+_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -147,6 +150,13 @@ def _contexts(order: Order, counts: DataFrame, below: Order | None, table_below:
     return _by_shard(masses, order).applyInArrow(lambda parcels: order.weigh_contexts(parcels), PARCELS)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table compactly, free the shuffles behind it at once, and read it back."""
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fit_katz(
     docs: DataFrame,
     folder: str,
@@ -165,14 +175,9 @@ def fit_katz(
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        with releasing_shuffles(spark):
-            rows.write.parquet(f"{folder}/{name}", compression="zstd")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
     texts = docs.select(valid_text().alias("text"))
     words = texts.mapInArrow(_count_words, "word long, count long")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+    vocabulary = _stored(words.groupBy("word").agg(F.sum("count").alias("count")), f"{folder}/vocabulary")
     word_counts = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
     n_tokens = sum(count * types for count, types in word_counts.items())
     lexicon = share(_lexicon(vocabulary, _head_threshold(word_counts, head_size)))
@@ -186,10 +191,10 @@ def fit_katz(
             counting = Order(below.length + 1, shards, share(_crowded_contexts(below, lexicon, n_tokens // shards + 1)))
             sent = texts.mapInArrow(partial(_send_ngrams, counting, lexicon), PARCELS)
         summed = _by_shard(sent, counting).applyInArrow(lambda parcels: counting.sum_counts(parcels), PARCELS)
-        counts = stored(summed, f"counts/order={counting.length}")
+        counts = _stored(summed, f"{folder}/counts/order={counting.length}")
         tally = word_counts if below is None else _counts_of_counts(counts, counting.length)
         fitted = replace(counting, discounts=good_turing_discounts(tally, reliable_above))
-        contexts = stored(_contexts(fitted, counts, below, table_below), f"contexts/order={fitted.length}")
+        contexts = _stored(_contexts(fitted, counts, below, table_below), f"{folder}/contexts/order={fitted.length}")
         table = counts.withColumn("is_context", F.lit(False)).union(contexts.withColumn("is_context", F.lit(True)))
         return replace(fitted, head=share(_head(fitted, table, _head_threshold(tally, head_size)))), table
 
@@ -221,16 +226,20 @@ def _ask(order: Order, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield from order.ask(np.repeat(batch["owner"][run].to_numpy(), n_tokens), grams).to_batches()
 
 
-def _back_off(messages: DataFrame, orders: list[Order], tables: list[DataFrame], scratch: Scratch) -> DataFrame:
+def _back_off(turns: list[DataFrame], orders: list[Order], tables: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Costs from the highest of the orders and, for the tokens that it has not seen, from the orders below."""
     order, below = orders[-1], orders[-2] if len(orders) > 1 else None
-    asking = _by_shard(messages.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(order.lanes))), order)
     table = _by_shard(tables[-1].withColumn("lane", F.expr(f"explode(sequence(0, {order.lanes - 1}))")), order)
-    met = asking.cogroup(table)
-    answers = scratch.keep(met.applyInArrow(lambda own, shard: order.answer(below, own, shard), MESSAGES))
+
+    def answered(messages: DataFrame) -> DataFrame:
+        asking = _by_shard(messages.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(order.lanes))), order)
+        replies = asking.cogroup(table).applyInArrow(lambda own, shard: order.answer(below, own, shard), MESSAGES)
+        return _stored(replies, scratch.new_path("answers"))
+
+    answers = union_all(map(answered, turns))
     if below is None:
         return answers
-    return answers.where("is_cost").union(_back_off(answers.where("NOT is_cost"), orders[:-1], tables[:-1], scratch))
+    return answers.where("is_cost").union(_back_off([answers.where("NOT is_cost")], orders[:-1], tables[:-1], scratch))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
@@ -245,16 +254,14 @@ def score_texts(docs: DataFrame, model: KatzModel, scratch: Scratch) -> DataFram
     """
     fields = "n_tokens long, tokens binary, rare_words array<long>, log_counts double"
     tokens = over_texts(partial(_tokenise, model.lexicon), fields, _BLOCK_BYTES)
-    with releasing_shuffles(docs.sparkSession):
-        texts = scratch.keep(
-            docs.select("doc_id", tokens.alias("text")).select(
-                "doc_id", "text.*", F.monotonically_increasing_id().alias("owner")
-            )
-        )
-        lanes = max(1, (texts.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.n_tokens, _BLOCK_ROWS))
-        orders = [replace(order, lanes=lanes) for order in model.orders]
-        asked = texts.select("owner", "n_tokens", "tokens").mapInArrow(partial(_ask, orders[-1]), MESSAGES)
-        costs = _back_off(asked, orders, model.tables, scratch)
+    numbered = docs.select("doc_id", tokens.alias("text"), F.monotonically_increasing_id().alias("owner"))
+    texts = _stored(numbered.select("doc_id", "text.*", "owner"), scratch.new_path("tokens"))
+    lanes = max(1, (texts.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.n_tokens, _BLOCK_ROWS))
+    orders = [replace(order, lanes=lanes) for order in model.orders]
+    shares = (texts.where(f"(owner div 256) % {_TURNS} = {turn}") for turn in range(_TURNS))
+    ask = partial(_ask, orders[-1])
+    turns = [share.select("owner", "n_tokens", "tokens").mapInArrow(ask, MESSAGES) for share in shares]
+    costs = _back_off(turns, orders, model.tables, scratch)
 
     rare = texts.select("owner", F.explode("rare_words").alias("word")).join(model.vocabulary, "word", "left")
     rare_sums = rare.groupBy("owner").agg(
