@@ -175,4 +175,4 @@ def drop_near_duplicates(
     staying = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key))
     keyed = docs.withColumn(key, row_key(docs))
     once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return once.join(staying, key, "left_semi").drop(key, copy)
+    return once.join(staying, key).drop(key, copy)
