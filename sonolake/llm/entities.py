@@ -43,10 +43,14 @@ _HEXTET = "[0-9a-fA-F]{1,4}"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-"
 _KEY_LABEL = r"""(?i:token|secret|password|passwd|key)["']?\x20{0,2}[:=]\x20{0,2}["']?"""
 _TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sra|Sr)\.?\x20"
-_GIVEN = rf"(?:{_names('latin', 'cyrillic', 'greek')})\x20"
+_CASED_GIVEN = _names("latin", "cyrillic", "greek")
+_GIVEN = rf"(?:{_CASED_GIVEN})\x20"
 _SURNAME = r"(?:\p{Lu}'|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _KOREAN_GIVEN = _names("hangul")
 _GENDERED_ENDING = "(?:ов|ев|ин)а?|ский|ская|ος|ου|ης"
+_FULL_NAME = rf"(?=\p{{Lu}})(?:{_TITLE}(?:{_GIVEN})?|{_GIVEN}){_SURNAME}"
+_IBAN_COUNTRY = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|IE|IT|LU|NL|NO|PL|PT|SE"
+_STREET_TYPE = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive"
 
 GIVEN_NAME = rf"(?:{_names('latin', 'cyrillic', 'greek', 'hangul')})(?!\p{{L}})"
 
@@ -56,7 +60,8 @@ class Kind:
     """``form`` matches a mention. Its ``head`` and ``tail`` tell only its type; the body between them identifies.
 
     ``identity`` says which bodies are the same entity: those with equal ``digits``, those that are equal when
-    ``caseless``, or only ``exact`` copies. ``context`` must hold where a mention starts.
+    ``caseless``, or only ``exact`` copies. ``context`` must hold where a mention starts. A ``short`` form is a
+    mention only in a text that also has the entity in full.
     """
 
     name: str
@@ -65,6 +70,7 @@ class Kind:
     head: str = ""
     tail: str = ""
     context: str = ""
+    short: str = ""
 
 
 KINDS = (
@@ -80,6 +86,8 @@ KINDS = (
         rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}",
         "caseless",
     ),
+    Kind("mac_address", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})", "caseless"),
+    Kind("iban", rf"(?:{_IBAN_COUNTRY})\d\d\x20?[A-Z\d]{{4}}(?:\x20?\d){{7,22}}", "digits", head=r"..\d\d"),
     Kind("card", r"\d{4}(?:[\x20-]?\d{4}){3}|3[47]\d\d[\x20-]?\d{6}[\x20-]?\d{5}", "digits", r"\d\d", r"\d"),
     Kind("national_id", r"\d{3}-\d\d-\d{4}|\d{6}-[1-4]\d{6}", "digits"),
     Kind(
@@ -90,18 +98,28 @@ KINDS = (
         "digits",
         head=r"\+?1(?=(?:\D*\d){10}$)|\+\d{1,3}(?=\D)|\+\d\d|0",
     ),
+    Kind(
+        "street_address",
+        rf"\d{{1,5}}\x20(?:\p{{Lu}}\p{{Ll}}{{1,30}}\x20){{1,3}}(?:{_STREET_TYPE})",
+        "caseless",
+        tail=rf"\x20(?:{_STREET_TYPE})",
+    ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?:{_TITLE}(?:{_GIVEN})?|{_GIVEN}){_SURNAME}|[강김박윤이임장정조최](?:{_KOREAN_GIVEN})",
+        f"{_FULL_NAME}|[강김박윤이임장정조최](?:{_KOREAN_GIVEN})",
         "caseless",
-        head=f"(?:{_TITLE})?(?:{_GIVEN})?",
+        head=rf"(?:{_CASED_GIVEN})\z|(?:{_TITLE})?(?:{_GIVEN})?",
         tail=f"(?<=..)(?:{_GENDERED_ENDING})|{_KOREAN_GIVEN}",
+        short=_SURNAME,
     ),
     Kind("access_key", rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", "exact", head=_KEY_PREFIX),
     Kind("secret", r"[\w+/=-]{8,}+", "exact", context=rf"(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_KEY_LABEL})"),
     Kind("private_key", r"[A-Za-z0-9+/=\r\n]{32,}+", "exact", context=r"(?<=PRIVATE\x20KEY-----\n)"),
 )
 
-MENTION = (
-    f"(?<![{_JOINING}])(?:" + "|".join(f"{kind.context}(?:{kind.form})" for kind in KINDS) + f")(?![{_JOINING}])"
-)
+# What stands before and after a mention, and all that can stand between the two in any text.
+MENTION_START, MENTION_END = f"(?<![{_JOINING}])", f"(?![{_JOINING}])"
+FULL_FORMS = "|".join(f"{kind.context}(?:{kind.form})" for kind in KINDS)
+
+# A person who is named in full. The group is the name without its title.
+NAMED_PERSON = f"(?={_FULL_NAME}{MENTION_END}){MENTION_START}(?:{_TITLE})?((?:{_GIVEN})?{_SURNAME}){MENTION_END}"

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.columns import let
 from sonolake.llm.columns import join_by_row, row_key, spare_name
-from sonolake.llm.entities import ALPHABETS, GIVEN_NAME, GIVEN_NAMES, KINDS, MENTION, Kind
+from sonolake.llm.entities import (
+    ALPHABETS,
+    FULL_FORMS,
+    GIVEN_NAME,
+    GIVEN_NAMES,
+    KINDS,
+    MENTION_END,
+    MENTION_START,
+    NAMED_PERSON,
+    Kind,
+)
 from sonolake.scratch import Scratch
 
 # An entity whose surrogate has collided this often gains a character with each further draw, so drawing ends.
@@ -51,15 +61,36 @@ def _luhn_digit(number: Column) -> Column:
     return F.pmod(-F.aggregate(terms, F.lit(0), lambda total, value: total + value), F.lit(10))
 
 
+def _iban_remainder(account: Column) -> Column:
+    """An account's remainder under ISO 7064 MOD 97-10, which is 1 if it is valid."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    rotated = F.regexp_replace(account, r"\A(.{4})(.*)", "$2$1")
+    return F.aggregate(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), F.lit(0), append)
+
+
+def _mention_pattern() -> Column:
+    """What a mention is in this text: any full form, or a given name or surname of someone whom it names in full."""
+    people = F.regexp_extract_all("text", F.lit(NAMED_PERSON), 1)
+    names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    forms = F.concat_ws("|", F.lit(FULL_FORMS), F.sort_array(names, asc=False))
+    return F.concat(F.lit(f"{MENTION_START}(?:"), forms, F.lit(f"){MENTION_END}"))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each match, cut into its parts. ``kind`` and ``value`` name the entity."""
-    found = docs.select(row_key(docs).alias("row_key"), F.regexp_extract_all("text", F.lit(MENTION), 0).alias("all"))
+    matches = F.regexp_extract_all("text", _mention_pattern(), 0)
+    found = docs.select(row_key(docs).alias("row_key"), matches.alias("all"))
     mention, head, body, tail = map(F.col, ("mention", "head", "body", "tail"))
     value = F.when(_identified_by("digits"), _digits(body)).when(_identified_by("caseless"), F.lower(body))
+    kinds = (F.when(mention.rlike(rf"\A(?:{kind.form}|{kind.short})\z"), kind.name) for kind in KINDS)
     return (
         found.select("row_key", F.posexplode_outer("all").alias("place", "mention"))
         .where(mention.isNotNull())
-        .withColumn("kind", F.coalesce(*(F.when(mention.rlike(rf"\A(?:{kind.form})\z"), kind.name) for kind in KINDS)))
+        .withColumn("kind", F.coalesce(*kinds))
         .withColumn("head", _per_kind(lambda kind: F.regexp_extract(mention, rf"\A(?:{kind.head})", 0)))
         .withColumn("tail", _per_kind(lambda kind: F.regexp_extract(mention, rf"(?:{kind.tail})\z", 0)))
         .withColumn("body", mention.substr(F.length(head) + 1, F.length(mention) - F.length(head) - F.length(tail)))
@@ -91,6 +122,7 @@ def _proposal(seed: Column, longer_by: int) -> Column:
     def scrambled(is_hex: Column) -> Column:
         def character(old: Column, place: Column) -> Column:
             special = F.when((kind == "phone") & place.isin(0, 3), "23456789")
+            special = special.when((kind == "street_address") & (place == 0), "123456789")
             special = special.when(is_hex & old.rlike("[a-f]"), "abcdef")
             alphabet = reduce(lambda rest, pair: rest.when(old.rlike(pair[0]), pair[1]), ALPHABETS, special)
             return let(alphabet.otherwise(old), lambda of: of.substr(_draw(seed, place, F.length(of)) + 1, F.lit(1)))
@@ -140,9 +172,15 @@ def _rendered(key: str) -> Column:
         return F.when(old != F.lower(old), F.upper(character)).otherwise(character)
 
     def completed(start: Column) -> Column:
-        """A card's check digit is as far from the right one as it was, so only valid numbers stay valid."""
-        check = F.pmod(_luhn_digit(start) + F.col("tail").cast("int") - _luhn_digit(F.concat("head", body)), F.lit(10))
-        return F.concat(start, F.when(F.col("kind") == "card", check.cast("string")).otherwise(renamed("tail")))
+        """Check digits are as far from the right ones as they were, so only valid cards and accounts stay valid."""
+        kind, old_start = F.col("kind"), F.concat("head", body)
+        check = F.pmod(_luhn_digit(start) + F.col("tail").cast("int") - _luhn_digit(old_start), F.lit(10))
+        pair = F.substring(start, 3, 2).cast("int") + _iban_remainder(old_start) - _iban_remainder(start)
+        return (
+            F.when(kind == "card", F.concat(start, check.cast("string")))
+            .when(kind == "iban", F.overlay(start, F.format_string("%02d", F.pmod(pair - 2, F.lit(97)) + 2), 3))
+            .otherwise(F.concat(start, renamed("tail")))
+        )
 
     punctuated = F.zip_with(F.split(body, r"\d"), new, lambda gap, digit: F.concat_ws("", gap, digit))
     styled = F.when(_identified_by("digits"), punctuated).otherwise(F.zip_with(_characters(body), new, in_case))
@@ -153,20 +191,23 @@ def replace_personal_data(docs: DataFrame, key: str, scratch: Scratch) -> DataFr
     """Rewrite each whole ``text``; add its ``replacements`` in order, as ``(kind, surrogate)``, and ``n_replaced``.
 
     ``entities.KINDS`` lists what is found. A surrogate keeps its mention's length, punctuation, case and script,
-    a country code, card network or key prefix, and a card's validity. It grows only when its format has run out
-    of free values. A given name becomes another of its gender and script, titles and gendered endings stay, and
-    a surname is one entity with or without a given name. Other given names are found only after a title.
+    a country code, card network or key prefix, and the validity of a card or bank account. It grows only when its
+    format has run out of free values. A given name becomes another of its gender and script, titles and gendered
+    endings stay, and a surname is one entity with or without a given name. Other given names are found only after
+    a title. Where a text names someone in full, their given name and surname are replaced when alone in it too.
 
     The same key and corpus give the same surrogates. Whoever has the key can confirm a guess at an original, and
     Spark's plans and event logs hold an equivalent of it.
 
     Every row is returned. A text without personal data stays as it is, and a null text stays null. Ids may be
-    null, and repeated rows get the same result. Matching takes time linear in the text. An empty table stays empty.
+    null, and repeated rows get the same result. Matching takes time linear in the text, times the number of
+    people whom it names. An empty table stays empty.
     """
     mentions = scratch.keep(_mentions(docs))
-    surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key, scratch)
+    surrogates = assign_surrogates(mentions.select("kind", "value").where("value != ''").distinct(), key, scratch)
     by_document = (
-        mentions.join(surrogates, ["kind", "value"])
+        mentions.join(surrogates, ["kind", "value"], "left")
+        .fillna({"surrogate": ""})
         .select("row_key", F.struct("place", "kind", _rendered(key).alias("surrogate")).alias("replacement"))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("replacement")))
@@ -174,7 +215,8 @@ def replace_personal_data(docs: DataFrame, key: str, scratch: Scratch) -> DataFr
 
     name = spare_name(docs, "matches")
     matches = F.coalesce(F.col(name), F.array())
-    woven = F.zip_with(F.split("text", MENTION), matches, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
+    gaps = F.split("text", _mention_pattern())
+    woven = F.zip_with(gaps, matches, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
     results = {
         "text": F.when(F.size(matches) > 0, F.array_join(woven, "")).otherwise(F.col("text")),
         "replacements": F.transform(matches, lambda match: match.dropFields("place")),

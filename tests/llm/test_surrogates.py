@@ -18,6 +18,11 @@ MENTIONS = {
     "+44 20 7946 0958": ("phone", r"\+44 \d\d \d{4} \d{4}"),
     "192.0.2.44": ("ipv4", r"[12]\d\d\.\d\.\d\.\d\d"),
     "2001:db8::8a2e:7334": ("ipv6", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4}"),
+    "00:00:5E:00:53:AF": ("mac_address", r"\d\d:\d\d:\d[A-F]:\d\d:\d\d:[A-F]{2}"),
+    "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d WEST( \d{4}){3} \d\d"),
+    "DE89370400440532013000": ("iban", r"DE\d{20}"),
+    "DE88370400440532013000": ("iban", r"DE\d{20}"),
+    "12 Made Up Street": ("street_address", r"[1-9]\d [A-Z][a-z]{3} [A-Z][a-z] Street"),
     "4111 1111 1111 1111": ("card", r"41\d\d( \d{4}){3}"),
     "4111111111111111": ("card", r"41\d{14}"),
     "4111111111111112": ("card", r"41\d{14}"),
@@ -73,6 +78,24 @@ def test_mentions_of_one_entity_agree_across_documents_and_spellings(results):
     assert new["Иван Тестов"].split()[1] + "а" == new["Анна Тестова"].split()[1]
 
 
+def test_only_valid_bank_accounts_stay_valid(results):
+    def remainder(account):
+        return int("".join(str(int(character, 36)) for character in account[4:] + account[:4] if character != " ")) % 97
+
+    accounts = [mention for mention, (kind, _) in MENTIONS.items() if kind == "iban"]
+    assert [remainder(results[account].text) for account in accounts] == list(map(remainder, accounts)) == [1, 1, 0]
+
+
+def test_a_person_named_in_full_is_followed_through_the_text(spark):
+    story = "Whitfield called. Maria Whitfield and Dr. Roe-Doe met; Maria's cat bit Roe-Doe in Whitfields."
+    stranger = "Whitfield is a village, and Maria a ship."
+    found = rewritten(spark, [story, stranger], "test key")
+    shape = r"(\w{9}) called\. (\w+) \1 and Dr\. (\w{3}-\w{3}) met; \2's cat bit \3 in Whitfields\."
+    assert not set(re.fullmatch(shape, found[story].text).groups()) & {"Whitfield", "Maria", "Roe-Doe"}
+    assert [each.kind for each in found[story].replacements] == ["name"] * 5
+    assert found[stranger].text == stranger
+
+
 def test_given_names_keep_their_gender_and_script(results):
     given = {
         ("latin", "female"): results["Maria Roebuck"].text.split()[0],
