@@ -2,6 +2,7 @@
 
 A chunk ends where a rolling hash of the last few lines is smaller than at the neighbouring lines. That depends
 only on the lines nearby, so a passage is cut at the same places wherever it stands, apart from its two ends.
+An unwrapped paragraph is a whole passage on one line, so a long line is also a chunk by itself.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.columns import let
-from sonolake.llm.columns import WORD, join_by_row, row_key, spare_name
+from sonolake.llm.columns import SPACE, WORD, join_by_row, row_key, spare_name
 from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 
-_SPANS = "array<struct<start: int, length: int>>"
+LONG_LINE_WORDS = 50
 
 
 def _lines() -> Column:
@@ -65,6 +66,16 @@ def chunk_spans(lines: Column, window: int, min_lines: int) -> Column:
     return let(F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number))), chunks)
 
 
+def _long_line_spans(lines: Column, words: int) -> Column:
+    """A span for each line of over so many words."""
+
+    def span(line: Column, number: Column) -> Column:
+        is_long = line.rlike(rf"\A(?>{SPACE}*{WORD}){{{words + 1}}}")
+        return F.when(is_long, F.struct(number.alias("start"), F.lit(1).alias("length")))
+
+    return F.array_compact(F.transform(lines, span))
+
+
 def _with_content(lines: Column, spans: Column) -> Column:
     def chunk(span: Column) -> Column:
         content = F.array_join(F.slice(lines, span["start"] + 1, span["length"]), "\n").cast("binary")
@@ -73,20 +84,51 @@ def _with_content(lines: Column, spans: Column) -> Column:
     return F.transform(spans, chunk)
 
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The text of the lines that lie outside the sorted spans."""
-    starts = F.array_prepend(F.transform(spans, lambda span: span["start"] + span["length"]), 0)
-    ends = F.array_append(spans["start"], F.size(lines))
-    stretches = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(stretches), "\n")
+def _copied_lines(suspects: Column, originals: Column) -> Column:
+    """The sorted numbers of the lines in suspect chunks that are no originals.
+
+    Spans are compared as longs, which Spark's set functions hash; structs would be compared pair by pair.
+    """
+
+    def packed(span: Column) -> Column:
+        return F.shiftleft(span["start"].cast("long"), 32) + span["start"] + span["length"] - 1
+
+    def numbers(ends: Column) -> Column:
+        return F.sequence(F.shiftright(ends, 32).cast("int"), ends.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+    copies = F.array_except(F.transform(suspects, packed), F.coalesce(F.transform(originals, packed), F.array()))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(copies, numbers))))
+
+
+def _as_spans(numbers: Column) -> Column:
+    """The unbroken runs of sorted line numbers."""
+
+    def edges(step: int) -> Column:
+        return F.filter(numbers, lambda number, place: ~F.get(numbers, place + step).eqNullSafe(number + step))
+
+    return F.zip_with(
+        edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last - first + 1).alias("length"))
+    )
+
+
+def _without(lines: Column, numbers: Column) -> Column:
+    """The text of the lines that have other numbers."""
+    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, scratch: Scratch, window: int = 2, min_lines: int = 2, digest_bits: int = 64
+    docs: DataFrame,
+    scratch: Scratch,
+    window: int = 2,
+    min_lines: int = 2,
+    long_line_words: int = LONG_LINE_WORDS,
+    digest_bits: int = 64,
 ) -> DataFrame:
     """Cut every occurrence of a chunk but the first from ``text``; add ``removed_spans`` and ``n_lines_removed``.
 
     Lines end at ``\\n``. A chunk has at least ``min_lines`` lines with a word, and about twice as many on average.
+    A line of over ``long_line_words`` words is a chunk as well; a shorter line never goes for its own sake.
     Digests of ``digest_bits`` find the suspects, whose bytes are then compared, so a collision removes nothing.
     Only the suspects' bytes are shuffled for that, after each task has combined its own copies.
 
@@ -98,9 +140,12 @@ def remove_repeated_chunks(
     key, spans = row_key(docs).alias("row_key"), spare_name(docs, "spans")
     digest = F.shiftrightunsigned(F.xxhash64("content"), 64 - digest_bits).alias("digest")
 
-    every_chunk = let(_lines(), lambda lines: _with_content(lines, chunk_spans(lines, window, min_lines)))
+    def every_chunk(lines: Column) -> Column:
+        found = F.concat(chunk_spans(lines, window, min_lines), _long_line_spans(lines, long_line_words))
+        return _with_content(lines, found)
+
     chunks = scratch.keep(
-        docs.select(key, every_chunk.alias("chunks"))
+        docs.select(key, let(_lines(), every_chunk).alias("chunks"))
         .select("row_key", F.inline_outer("chunks"))
         .where(F.col("span").isNotNull())
         .select("row_key", "span", digest)
@@ -118,16 +163,14 @@ def remove_repeated_chunks(
         .groupBy("first.row_key")
         .agg(F.collect_list("first.span").alias("originals"))
     )
-    none = F.array().cast(_SPANS)
-    copies = suspects.join(originals, "row_key", "left").select(
-        "row_key", F.sort_array(F.array_except("suspects", F.coalesce("originals", none)))
-    )
+    copied = _copied_lines(F.col("suspects"), F.col("originals"))
+    copies = suspects.join(originals, "row_key", "left").select("row_key", copied)
 
-    removed = F.coalesce(F.col(spans), none)
+    removed = F.coalesce(F.col(spans), F.array())
     shortened = let(_lines(), lambda lines: _without(lines, removed))
     results = {
         "text": F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
-        "removed_spans": removed,
-        "n_lines_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["length"]),
+        "removed_spans": _as_spans(removed),
+        "n_lines_removed": F.size(removed).cast("long"),
     }
     return join_by_row(docs, copies, spans, "left").withColumns(results).drop(spans)

@@ -15,7 +15,8 @@ def chunks(lines):
     rolled = [((own ^ (older << 1 | older >> 63)) + 2**63) % 2**64 for older, own in zip(hashes, hashes[1:])]
     ends = [at for at in range(1, len(filled) - 2) if rolled[at - 1] > rolled[at] <= rolled[at + 1]]
     bounds = [-1, *ends, len(filled) - 1] if len(filled) > 1 else []
-    return [range(filled[before + 1], filled[end] + 1) for before, end in zip(bounds, bounds[1:])]
+    long_lines = [range(number, number + 1) for number in filled if len(words(lines[number])) > 50]
+    return [range(filled[before + 1], filled[end] + 1) for before, end in zip(bounds, bounds[1:])] + long_lines
 
 
 def brute_force(rows):
@@ -34,6 +35,7 @@ def brute_force(rows):
 def test_matches_brute_force_even_if_nearly_all_digests_collide(spark, scratch, digest_bits):
     rng = random.Random(2)
     passages = [prose(number, 9 * rng.randint(1, 12)) for number in range(12)] + ["", " ", "same\nsame\nsame"]
+    passages += [prose("paragraph", n_words, per_line=n_words) for n_words in (50, 51, 200)]
     rows = [*ODD_ROWS, *(row(number, "\n".join(rng.choices(passages, k=4))) for number in range(40))]
     cut = remove_repeated_chunks(frame(spark, rows), scratch, digest_bits=digest_bits)
     assert Counter(map(tuple, cut.select("doc_id", "text", "n_lines_removed").collect())) == brute_force(rows)
@@ -50,6 +52,20 @@ def test_a_passage_is_found_at_any_offset_and_its_first_copy_stays(spark, scratc
         assert cut[number].n_lines_removed >= 30
 
 
+def test_a_paragraph_of_over_fifty_words_goes_whatever_surrounds_it(spark, scratch):
+    short, long = (prose(n_words, n_words, per_line=n_words) for n_words in (50, 51))
+    texts = [f"top {number}\n{long}\nmiddle {number}\n{short}\nend {number}" for number in range(3)]
+    cut = by_id(remove_repeated_chunks(numbered(spark, [*texts, texts[0]]), scratch))
+    assert [cut[number].text for number in range(4)] == [texts[0], *(t.replace(f"{long}\n", "") for t in texts[1:]), ""]
+    assert [list(map(tuple, cut[number].removed_spans)) for number in range(4)] == [[], [(1, 1)], [(1, 1)], [(0, 5)]]
+
+
+def test_a_copy_of_a_text_with_very_many_lines_is_emptied(spark, scratch):
+    text = "\n".join(map(str, range(200_000)))
+    cut = by_id(remove_repeated_chunks(numbered(spark, [text, text]), scratch))
+    assert (cut[0].text, cut[1].text, cut[1].n_lines_removed) == (text, "", 200_000)
+
+
 def test_the_texts_are_shuffled_once(spark, scratch, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     cut = remove_repeated_chunks(scratch.keep(numbered(spark, [prose(1, 90)] * 2)), scratch)
