@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
@@ -34,6 +34,27 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], retai
     return old.join(new, list(key), "full").selectExpr(*map(merged, stored.columns))
 
 
+def merge_in_ranges(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], retain: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``merge_rows``, sorted into even ranges of keys, which may not be null.
+
+    One shuffle and one sort both match the rows and put them in order; a join would need a second of each.
+    """
+    is_incoming = F.col("is_incoming")
+    both = stored.withColumn("is_incoming", F.lit(False)).unionByName(incoming.withColumn("is_incoming", F.lit(True)))
+    rivals = Window.partitionBy(*key).orderBy(is_incoming.desc())
+    so_far = rivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def merged(name: str) -> Column:
+        return F.when(F.first(is_incoming).over(so_far), F.first(name).over(so_far)).otherwise(F.col(name))
+
+    columns = (name if name in (*key, *retain) else merged(name).alias(name) for name in stored.columns)
+    is_absorbed = is_incoming & F.lead(is_incoming).over(rivals).isNotNull()
+    matched = both.repartitionByRange(*key).select(*columns, is_absorbed.alias("is_absorbed"))
+    return matched.where("NOT is_absorbed").drop("is_absorbed")
+
+
 def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose key hashes like one of ``keys``, and all the others, without a shuffle.
 

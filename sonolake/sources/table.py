@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sonolake import filesystem
 from sonolake.operators.joins import empty_frame
-from sonolake.operators.merges import MAX_BROADCAST_KEYS, apply_changes, merge_rows, split_by_keys
+from sonolake.operators.merges import MAX_BROADCAST_KEYS, apply_changes, merge_in_ranges, split_by_keys
 from sonolake.session import configure
 
 # Beyond this many partitions it pays to spend a job on not scanning, or not writing to, all of them everywhere.
@@ -168,12 +168,7 @@ class Table:
 
         Rows for many partitions are always sorted into ranges, or each task would leave a tiny file in each.
         """
-        if not partitions:
-            return
-        self._write(self._in_ranges(rows) if in_ranges or len(partitions) > _FEW_PARTITIONS else rows, "overwrite")
-        no_changes = self._empty.withColumn("change_no", F.lit(0)).write.option("partitionOverwriteMode", "static")
-        for partition in self._pending(partitions):
-            no_changes.parquet(f"{self._changes_path}/{self._folder_of(partition)}", "overwrite", "change_no")
+        self._overwrite(self._in_ranges(rows) if in_ranges or len(partitions) > _FEW_PARTITIONS else rows, partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Like ``rewrite``, where some of the partitions may be left without rows."""
@@ -194,18 +189,19 @@ class Table:
 
         Pass the ``partitions_of`` the rows if they are known. The size of the batch chooses only the join: few
         keys are broadcast, and the rows that they cannot match are copied without a shuffle. Either way the
-        merged rows are written in ranges of keys.
+        merged rows are shuffled once, into the ranges of keys in which they are written.
         """
         partitions = self.partitions_of(incoming) if partitions is None else partitions
-        stored = self.rows(partitions)
         if self.is_empty():
             self.rewrite(incoming.sortWithinPartitions(*self.spec.key), partitions)
-        elif sum(partitions.values()) > MAX_BROADCAST_KEYS:
-            self.rewrite(merge_rows(stored, incoming, self.spec.key, retain), partitions, in_ranges=True)
-        else:
-            reached, untouched = split_by_keys(stored, incoming.select(*self.spec.key))
-            merged = self._in_ranges(merge_rows(reached, incoming, self.spec.key, retain))
-            self.rewrite(merged.drop(self.partition).unionByName(untouched), partitions)
+            return
+        reached, untouched = self.rows(partitions), self._empty
+        # Rows copied as they lie would leave a tiny file per task in each of many partitions.
+        if sum(partitions.values()) <= MAX_BROADCAST_KEYS and len(partitions) <= _FEW_PARTITIONS:
+            reached, untouched = split_by_keys(reached, incoming.select(*self.spec.key))
+        key = (self.partition, *self.spec.key)
+        merged = merge_in_ranges(self._with_partition(reached), self._with_partition(incoming), key, retain)
+        self._overwrite(merged.select(*self.columns).union(untouched.select(*self.columns)), partitions)
 
     def compact(self, partitions: Collection | None = None) -> None:
         """Rewrite partitions, by default all, as even files that each hold one range of keys in order.
@@ -281,6 +277,15 @@ class Table:
         order = (self.partition, *self.spec.key, *self.spec.retained)
         return self._with_partition(rows).repartitionByRange(*order).sortWithinPartitions(*order)
 
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
+        """Write the partitions anew. The rows include their changes, which are therefore emptied."""
+        if not partitions:
+            return
+        self._write(rows, "overwrite")
+        no_changes = self._empty.withColumn("change_no", F.lit(0)).write.option("partitionOverwriteMode", "static")
+        for partition in self._pending(partitions):
+            no_changes.parquet(f"{self._changes_path}/{self._folder_of(partition)}", "overwrite", "change_no")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._with_partition(rows).write.options(**_WRITE_OPTIONS).parquet(self.path, mode, self.partition)
         self._refresh_catalog()
@@ -307,9 +312,9 @@ class SeededTable(Table):
         super().append(self._with_seed(rows, replaced=()))
         self._seed = None
 
-    def rewrite(self, rows: DataFrame, partitions: Collection, in_ranges: bool = False) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: Collection) -> None:
         if partitions:
-            super().rewrite(self._with_seed(rows, replaced=partitions), partitions, in_ranges)
+            super()._overwrite(self._with_seed(rows, replaced=partitions), partitions)
             self._seed = None
 
     def _settled(self, partitions: Collection | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from sonolake import schemas
 from sonolake.jobs import upserts
 from sonolake.plans import loads, repairs, reports, store, streams
+from sonolake.sources import table
 from sonolake.sources.store import Store
 from sonolake.streaming import feed, levels, sessions
 from sonolake.streaming.workbooks import watch_folder
@@ -82,6 +83,19 @@ def test_one_changed_reading_shuffles_only_its_own_hour(spark, tmp_path):
     assert plain_rows(opened.hourly.rows().where("n_samples > 1"), "station_id", "laeq") == [(3, 82.4)]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MAX_BROADCAST_KEYS", 0)
+    readings, stored = Store(spark, str(tmp_path)).readings, [*readings_of(20), (400, 0, START, 76, "day")]
+    readings.append(frame(spark, schemas.READINGS, stored))
+    batch = frame(spark, schemas.READINGS, [(500, 0, START, 60, None), (501, 20, START, 61, "day")])
+    with recorded_work(spark) as work:
+        readings.upsert(batch, ["reading_id"], {"2025-02-01": 2})
+    assert work.rows_shuffled == len(stored) + 2
+    changed = plain_rows(readings.rows().where("db_level != 75"), "reading_id", "db_level", "part_of_day")
+    assert changed == [(0, 60, None), (400, 60, None), (501, 61, "day")]
+    assert readings.rows().count() == len(stored) + 1
+
+
 def test_a_first_load_takes_at_most_forty_jobs(spark, sample_folder):
     with recorded_work(spark) as work:
         loads.ingest_workbooks(spark, sample_folder)
