@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZTyp
 from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
 from sonolake.operators.joins import spread
-from sonolake.operators.numbering import number_rows_within
+from sonolake.operators.numbering import number_rows, number_rows_within
 from sonolake.operators.reports import Report
 from sonolake.scratch import Scratch
 from sonolake.sinks import files
@@ -39,8 +39,8 @@ _NUMBER_CELL = "<c><v>{}</v></c>"
 _DATE_CELL = '<c s="1"><v>{}</v></c>'
 _TIME_CELL = '<c s="2"><v>{}</v></c>'
 
-_IDS_PER_WORKBOOK = 50
-_IDS_PER_FOLDER = 5_000
+_STATIONS_PER_WORKBOOK = 50
+_STATIONS_PER_FOLDER = 5_000
 
 _PAGE = ["station_id", "page"]
 _INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
@@ -59,11 +59,11 @@ def write_report(
         raise ValueError(f"Unknown report format: {file_format}")
     spark, is_csv = stations.sparkSession, file_format == "csv"
     path = output_path(spark, folder, report.name)
-    index = _place_pages(_count_pages(report, stations, page_rows), is_csv, page_rows)
     encode = files.encode_text if is_csv else files.encode_workbook
     with Scratch(spark, folder) as beside, Scratch(spark) as scratch:
         draft = beside.new_path(report.name)
-        _write_index(index, draft)
+        ranked = number_rows(stations.select("station_id", "name"), ["station_id"], "rank", scratch, after=-1)
+        _write_index(_place_pages(_count_pages(report, ranked, page_rows), is_csv, page_rows), draft)
         pages = read_index(spark, draft).withColumn("file_no", F.xxhash64("file"))
         rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
         write = partial(files.write_files, task_folder(spark, draft), encode)
@@ -89,17 +89,21 @@ def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def _count_pages(report: Report, stations: DataFrame, page_rows: int) -> DataFrame:
-    sized = stations.select("station_id", "name").join(report.rows.groupBy("station_id").count(), "station_id", "left")
+    sized = stations.join(report.rows.groupBy("station_id").count(), "station_id", "left")
     paged = sized.fillna(0).selectExpr("*", f"explode(sequence(0, greatest(count - 1, 0) div {page_rows})) AS page")
     extent = f"page * {page_rows} AS rows_before", f"least(count - rows_before, {page_rows}) AS n_rows"
-    return paged.selectExpr("station_id", "name", "page", *extent)
+    return paged.selectExpr("station_id", "name", "rank", "page", *extent)
 
 
 def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
-    """Give each page a ``title`` and a ``file``. Both start from the id, so no two stations can collide."""
+    """Give each page a ``title``, which starts with the id so that no two collide, and a ``file``.
 
-    def id_block(width: int) -> Column:
-        return F.expr(f"'stations_' || string(station_id - station_id % {width})")
+    Stations are dealt to workbooks and folders by the ``rank`` of their id, so sparse ids fill them too.
+    """
+    folder, workbook = (
+        F.expr(f"'{stem}_' || string(rank div {size} + 1)")
+        for stem, size in (("folder", _STATIONS_PER_FOLDER), ("workbook", _STATIONS_PER_WORKBOOK))
+    )
 
     def numbered(stem: Column, sequel: Column) -> Column:
         return F.concat_ws(".", stem, F.when(sequel > 0, sequel + 1))
@@ -109,10 +113,10 @@ def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
     if is_csv:
         name = F.concat(label, F.lit(".csv"))
     else:
-        in_workbook = Window.partitionBy(id_block(_IDS_PER_WORKBOOK)).orderBy(*_PAGE)
+        in_workbook = Window.partitionBy(workbook).orderBy(*_PAGE)
         volume = F.floor((F.sum("n_rows").over(in_workbook) - F.col("n_rows")) / page_rows)
-        name = F.concat(numbered(id_block(_IDS_PER_WORKBOOK), volume), F.lit(".xlsx"))
-    return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", id_block(_IDS_PER_FOLDER), name)})
+        name = F.concat(numbered(workbook, volume), F.lit(".xlsx"))
+    return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", folder, name)}).drop("rank")
 
 
 def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:

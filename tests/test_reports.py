@@ -57,6 +57,12 @@ def test_sheets_hold_a_header_and_typed_cells_in_load_order(small_report, tmp_pa
     }
 
 
+def test_stations_with_sparse_ids_share_workbooks(spark, small_report, tmp_path):
+    stations = frame(spark, schemas.STATIONS, [(number * 1_000_003, str(number)) for number in range(-5, 55)])
+    write_report(small_report[0], stations, str(tmp_path))
+    assert [len(read_workbook(path.read_bytes())) for path in sorted(tmp_path.rglob("*.xlsx"))] == [50, 10]
+
+
 def test_odd_text_comes_back_from_a_sheet_unchanged(spark, tmp_path):
     texts = ["".join(map(chr, range(32))), "\ufffe\uffff😀", "_x0041_", "_x005F_x0007_", "_x0041\x01", "_x00", " a_x "]
     readings = frame(spark, schemas.READINGS, [(n, 1, "2025-02-01", 60, text) for n, text in enumerate(texts)])
