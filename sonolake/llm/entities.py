@@ -87,7 +87,13 @@ KINDS = (
         "caseless",
     ),
     Kind("mac_address", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})", "caseless"),
-    Kind("iban", rf"(?:{_IBAN_COUNTRY})\d\d\x20?[A-Z\d]{{4}}(?:\x20?\d){{7,22}}", "digits", head=r"..\d\d"),
+    Kind(
+        "iban",
+        rf"(?:{_IBAN_COUNTRY})\d\d\x20?[A-Z\d]{{4}}(?:\x20?\d){{7,22}}",
+        "digits",
+        head=r"..\d\d",
+        context=r"(?=[A-Z]{2}\d)",
+    ),
     Kind("card", r"\d{4}(?:[\x20-]?\d{4}){3}|3[47]\d\d[\x20-]?\d{6}[\x20-]?\d{5}", "digits", r"\d\d", r"\d"),
     Kind("national_id", r"\d{3}-\d\d-\d{4}|\d{6}-[1-4]\d{6}", "digits"),
     Kind(
@@ -117,9 +123,12 @@ KINDS = (
     Kind("private_key", r"[A-Za-z0-9+/=\r\n]{32,}+", "exact", context=r"(?<=PRIVATE\x20KEY-----\n)"),
 )
 
-# What stands before and after a mention, and all that can stand between the two in any text.
-MENTION_START, MENTION_END = f"(?<![{_JOINING}])", f"(?![{_JOINING}])"
+# What stands before and after a mention. None starts with a space or a plain lower-case word, so most places in
+# a text are passed over without trying any form.
+MENTION_START = rf"(?<![a-z])(?![a-z]*+\x20)(?<![{_JOINING}])"
+MENTION_END = f"(?![{_JOINING}])"
 FULL_FORMS = "|".join(f"{kind.context}(?:{kind.form})" for kind in KINDS)
+MENTION = f"{MENTION_START}(?:{FULL_FORMS}){MENTION_END}"
 
-# A person who is named in full. The group is the name without its title.
-NAMED_PERSON = f"(?={_FULL_NAME}{MENTION_END}){MENTION_START}(?:{_TITLE})?((?:{_GIVEN})?{_SURNAME}){MENTION_END}"
+# A line that is a mention of a person in full. The group is the name without its title.
+NAMED_PERSON = f"(?m)^(?={_FULL_NAME}$)(?:{_TITLE})?(.+)"

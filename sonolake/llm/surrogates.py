@@ -23,6 +23,7 @@ from sonolake.llm.entities import (
     GIVEN_NAME,
     GIVEN_NAMES,
     KINDS,
+    MENTION,
     MENTION_END,
     MENTION_START,
     NAMED_PERSON,
@@ -72,17 +73,27 @@ def _iban_remainder(account: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit(r"\w"), 0), F.lit(0), append)
 
 
-def _mention_pattern() -> Column:
-    """What a mention is in this text: any full form, or a given name or surname of someone whom it names in full."""
-    people = F.regexp_extract_all("text", F.lit(NAMED_PERSON), 1)
+def _pattern_with_names(full_mentions: Column) -> Column:
+    """What a mention is in a text: any full form, or a given name or surname of someone whom it names in full."""
+    people = F.regexp_extract_all(F.array_join(full_mentions, "\n"), F.lit(NAMED_PERSON), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
     forms = F.concat_ws("|", F.lit(FULL_FORMS), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{MENTION_START}(?:"), forms, F.lit(f"){MENTION_END}"))
 
 
+def _matches(pattern: Column) -> Column:
+    return F.regexp_extract_all("text", pattern, 0)
+
+
+def _with_short_mentions(full_mentions: Column) -> Column:
+    """Only a text that names somebody is searched a second time."""
+    names_somebody = F.exists(full_mentions, lambda mention: mention.rlike(NAMED_PERSON))
+    return F.when(names_somebody, _matches(_pattern_with_names(full_mentions))).otherwise(full_mentions)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each match, cut into its parts. ``kind`` and ``value`` name the entity."""
-    matches = F.regexp_extract_all("text", _mention_pattern(), 0)
+    matches = let(_matches(F.lit(MENTION)), _with_short_mentions)
     found = docs.select(row_key(docs).alias("row_key"), matches.alias("all"))
     mention, head, body, tail = map(F.col, ("mention", "head", "body", "tail"))
     value = F.when(_identified_by("digits"), _digits(body)).when(_identified_by("caseless"), F.lower(body))
@@ -215,7 +226,8 @@ def replace_personal_data(docs: DataFrame, key: str, scratch: Scratch) -> DataFr
 
     name = spare_name(docs, "matches")
     matches = F.coalesce(F.col(name), F.array())
-    gaps = F.split("text", _mention_pattern())
+    around_names = F.split("text", _pattern_with_names(_matches(F.lit(MENTION))))
+    gaps = F.when(F.array_contains(matches["kind"], "name"), around_names).otherwise(F.split("text", MENTION))
     woven = F.zip_with(gaps, matches, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
     results = {
         "text": F.when(F.size(matches) > 0, F.array_join(woven, "")).otherwise(F.col("text")),
