@@ -15,12 +15,12 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.batches import as_struct, over_texts
 from sonolake.llm.bktree import Forest
-from sonolake.llm.columns import row_key, spare_name
+from sonolake.llm.columns import join_by_row, row_key, spare_name
 from sonolake.operators.components import connected_components
 from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
@@ -168,11 +168,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each component of ``simhash_components``, even where rows repeat.
 
-    It is the row with the smallest id. Null ids come last, and a hash of the row settles equal ids.
+    It is the row with the smallest id. Null ids come last, and a hash of the row settles equal ids. The texts are
+    shuffled once and not sorted; only rows that are repeated in every column meet again to become one.
     """
-    leaders = _leaders(_fingerprinted(docs, scratch, shingle_words), scratch, max_distance, shard_size)
-    key, copy = spare_name(docs, "row_key"), spare_name(docs, "copy")
-    staying = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key))
-    keyed = docs.withColumn(key, row_key(docs))
-    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return once.join(staying, key).drop(key, copy)
+    prints = _fingerprinted(docs, scratch, shingle_words)
+    leaders = _leaders(prints, scratch, max_distance, shard_size)
+    staying = scratch.keep(
+        leaders.where(F.col("first") == F.col("leader"))
+        .select(F.col("leader").alias("row_key"))
+        .join(prints.groupBy("row_key").count(), "row_key")
+    )
+    key, copies = spare_name(docs, "row_key"), spare_name(docs, "copies")
+    single, repeated = (join_by_row(docs, staying.where(rule), copies, "inner") for rule in ("count = 1", "count > 1"))
+    once = repeated.withColumn(key, row_key(docs)).dropDuplicates([key]).drop(key)
+    return single.union(once).drop(copies)

@@ -7,7 +7,8 @@ import xxhash
 
 from sonolake.llm.bktree import Forest, hamming
 from sonolake.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, simhash_components
-from tests.llm.corpus import ODD_ROWS, frame, lower_ascii, prose, row, words
+from tests.llm.corpus import ODD_ROWS, frame, lower_ascii, numbered, prose, row, words
+from tests.physical import plan_of
 
 
 def fingerprint(text):
@@ -82,3 +83,13 @@ def test_components_match_brute_force_and_one_row_of_each_stays(spark, scratch):
     kept = drop_near_duplicates(frame(spark, rows), scratch).collect()
     assert set(map(tuple, kept)) <= set(rows)
     assert Counter(doc.doc_id for doc in kept) == Counter(least_id(min(each)) for each in set(group.values()))
+
+
+def test_dropping_duplicates_shuffles_the_texts_once_and_never_sorts_them(spark, scratch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = scratch.keep(numbered(spark, [prose(number % 3, 90) for number in range(6)]))
+    kept = drop_near_duplicates(docs, scratch)
+    assert sorted(doc.doc_id for doc in kept.collect()) == [0, 1, 2]
+    final = plan_of(kept, "simple").partition("Initial Plan")[0]
+    assert sum("FileScan" in line and "text#" in line for line in final.splitlines()) == 1
+    assert "Sort " not in final
