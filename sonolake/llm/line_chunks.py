@@ -7,6 +7,7 @@ An unwrapped paragraph is a whole passage on one line, so a long line is also a
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from sonolake.operators.joins import join_summary
 from sonolake.scratch import Scratch
 
 LONG_LINE_WORDS = 50
+CROWDED_COPIES = 64
 
 
 def _lines() -> Column:
@@ -84,6 +86,24 @@ def _with_content(lines: Column, spans: Column) -> Column:
     return F.transform(spans, chunk)
 
 
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
+    """The ``first`` row key and span of each distinct ``content``.
+
+    Every task may hold a copy of a crowded chunk, so the tasks are dealt into lanes, as many as each has tasks.
+    The lanes' winners then meet in a second step. Other chunks are settled at once and leave their bytes behind.
+    """
+    lanes = math.isqrt(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_settled = F.col("lane").isNull()
+    return (
+        chunks.withColumn("lane", F.when(F.col("span.is_crowded"), F.spark_partition_id() % lanes))
+        .groupBy(F.xxhash64("content").alias("digest"), "content", "lane")
+        .agg(F.min(F.struct("row_key", "span")).alias("first"))
+        .groupBy(F.when(is_settled, F.col("first")), F.when(~is_settled, F.col("content")))
+        .agg(F.min("first").alias("first"))
+        .select("first")
+    )
+
+
 def _copied_lines(suspects: Column, originals: Column) -> Column:
     """The sorted numbers of the lines in suspect chunks that are no originals.
 
@@ -124,13 +144,15 @@ def remove_repeated_chunks(
     min_lines: int = 2,
     long_line_words: int = LONG_LINE_WORDS,
     digest_bits: int = 64,
+    crowded_copies: int = CROWDED_COPIES,
 ) -> DataFrame:
     """Cut every occurrence of a chunk but the first from ``text``; add ``removed_spans`` and ``n_lines_removed``.
 
     Lines end at ``\\n``. A chunk has at least ``min_lines`` lines with a word, and about twice as many on average.
     A line of over ``long_line_words`` words is a chunk as well; a shorter line never goes for its own sake.
     Digests of ``digest_bits`` find the suspects, whose bytes are then compared, so a collision removes nothing.
-    Only the suspects' bytes are shuffled for that, after each task has combined its own copies.
+    Only the suspects' bytes are shuffled for that, after each task has combined its own copies. A chunk with over
+    ``crowded_copies`` is compared in two steps, so that no task receives them all; that changes no result.
 
     The first occurrence is the earliest in the document with the smallest id; null ids come last. Rows that are
     equal in every column are one document and get the same result. Every row is returned: a null text stays
@@ -150,19 +172,18 @@ def remove_repeated_chunks(
         .where(F.col("span").isNotNull())
         .select("row_key", "span", digest)
     )
-    repeated = join_summary(chunks, chunks.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
-    suspects = scratch.keep(repeated.groupBy("row_key").agg(F.collect_set("span").alias("suspects")))
+    repeated = join_summary(chunks, chunks.groupBy("digest").count().where("count > 1"), "digest")
+    suspect = F.col("span").withField("is_crowded", F.col("count") > crowded_copies)
+    suspects = scratch.keep(repeated.groupBy("row_key").agg(F.collect_set(suspect).alias("suspects")))
 
     suspect_chunks = let(_lines(), lambda lines: _with_content(lines, F.col(spans)))
-    originals = (
+    occurrences = (
         join_by_row(docs, suspects, spans, "inner")
         .select(key, suspect_chunks.alias("chunks"))
         .select("row_key", F.inline_outer("chunks"))
-        .groupBy(digest, "content")
-        .agg(F.min(F.struct("row_key", "span")).alias("first"))
-        .groupBy("first.row_key")
-        .agg(F.collect_list("first.span").alias("originals"))
     )
+    firsts = _first_occurrences(occurrences)
+    originals = firsts.groupBy("first.row_key").agg(F.collect_list("first.span").alias("originals"))
     copied = _copied_lines(F.col("suspects"), F.col("originals"))
     copies = suspects.join(originals, "row_key", "left").select("row_key", copied)
 

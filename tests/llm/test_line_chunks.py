@@ -60,6 +60,15 @@ def test_a_paragraph_of_over_fifty_words_goes_whatever_surrounds_it(spark, scrat
     assert [list(map(tuple, cut[number].removed_spans)) for number in range(4)] == [[], [(1, 1)], [(1, 1)], [(0, 5)]]
 
 
+@pytest.mark.parametrize("crowded_copies", [1, 1000])
+def test_a_passage_in_every_task_stays_only_in_its_first_document(spark, scratch, crowded_copies):
+    passage = prose("everywhere", 9 * 12)
+    rows = [row(number, f"{prose(number, 18)}\n{passage}") for number in range(150)]
+    docs = scratch.keep(frame(spark, rows).repartition(8, "doc_id"))
+    cut = remove_repeated_chunks(docs, scratch, crowded_copies=crowded_copies)
+    assert Counter(map(tuple, cut.select("doc_id", "text", "n_lines_removed").collect())) == brute_force(rows)
+
+
 def test_a_copy_of_a_text_with_very_many_lines_is_emptied(spark, scratch):
     text = "\n".join(map(str, range(200_000)))
     cut = by_id(remove_repeated_chunks(numbered(spark, [text, text]), scratch))
