@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from pyspark.errors import PySparkException
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from sonolake.llm import stages
 from sonolake.llm.pieces import PieceCodec, decode_pieces, encode_pieces, merge_symbols
@@ -25,6 +26,15 @@ def codec():
     return PieceCodec(Path(stages.piece_model()).read_bytes())
 
 
+@pytest.fixture
+def masking_model(tmp_path):
+    """A model with a user-defined symbol, which no merge spells."""
+    with open(tmp_path / stages.PIECE_MODEL, "wb") as file:
+        settings = {"model_type": "bpe", "vocab_size": 20, "user_defined_symbols": ["<mask>"], "minloglevel": 2}
+        SentencePieceTrainer.train(sentence_iterator=iter(["plain words"]), model_writer=file, **settings)
+    return tmp_path / stages.PIECE_MODEL
+
+
 def test_the_best_score_merges_first_and_the_leftmost_wins_a_tie():
     assert merge_symbols("abc", {"ab": 2, "bc": 1}) == ["a", "bc"]
     assert merge_symbols("aaa", {"aa": 0}) == ["aa", "a"]
@@ -69,3 +79,10 @@ def test_digests(spark, library):
         ids = library.encode(TEXTS[number] or "", add_bos=True, add_eos=True)
         assert found.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
         assert found.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_a_difference_in_any_one_text_fails_the_job(spark, masking_model):
+    docs = numbered(spark, ["plain", "words", "plain <mask>", "words"]).coalesce(1).sortWithinPartitions("doc_id")
+    assert len(encode_pieces(docs.where("doc_id != 2"), str(masking_model)).collect()) == 3
+    with pytest.raises(PySparkException, match="other results"):
+        encode_pieces(docs, str(masking_model)).collect()
