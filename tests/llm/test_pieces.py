@@ -86,3 +86,10 @@ def test_a_difference_in_any_one_text_fails_the_job(spark, masking_model):
     assert len(encode_pieces(docs.where("doc_id != 2"), str(masking_model)).collect()) == 3
     with pytest.raises(PySparkException, match="other results"):
         encode_pieces(docs, str(masking_model)).collect()
+
+
+def test_the_pipeline_step_checks_every_text(spark, masking_model, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(masking_model.parent))
+    docs = numbered(spark, ["plain words"] * 21 + ["<mask>"]).coalesce(1).sortWithinPartitions("doc_id")
+    with pytest.raises(PySparkException, match="other results"):
+        stages.tokenise(spark, docs, "").collect()
