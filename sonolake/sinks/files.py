@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 # The pages of one file: each has a title and its lines in chunks of bytes.
 Pages = Iterable[tuple[str, Iterable[pa.Buffer]]]
 
+_ROWS_PER_BATCH = 50_000
+
 # Names that the Office Open XML standard (ECMA-376) fixes.
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -120,27 +122,42 @@ def write_files(
         yield pa.record_batch({"file": [file]})
 
 
-def read_csv_pages(header: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of whole CSV files as text, with their station and their number, which no splitting reader keeps.
-
-    An empty field is a null, and a pair of quotes is empty text.
-    """
+def _csv_pages(folder: TaskFolder, header: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """An empty field is a null, and a pair of quotes is empty text."""
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(header, pa.string()),
         null_values=[""],
         strings_can_be_null=True,
         quoted_strings_can_be_null=False,
     )
+    filesystem, root = folder.open()
     for batch in batches:
-        pages = []
-        for page in batch.to_pylist():
-            in_one_block = csv.ReadOptions(use_threads=False, block_size=len(page["content"]))
-            rows = csv.read_csv(pa.BufferReader(page["content"]), in_one_block, None, as_text)
-            owner = {name: pa.repeat(page[name], rows.num_rows) for name in ("station_id", "name")}
+        for place, page in enumerate(batch.to_pylist()):
+            with filesystem.open_input_file(f"{root}/{page['file']}") as stream:
+                content = stream.read_buffer()
+            in_one_block = csv.ReadOptions(use_threads=False, block_size=len(content))
+            rows = csv.read_csv(pa.BufferReader(content), in_one_block, None, as_text)
+            owner = {name: pa.repeat(batch[name][place], rows.num_rows) for name in ("station_id", "name")}
             row_no = page["rows_before"] + 1 + np.arange(rows.num_rows)
-            pages.append(pa.table({**owner, "row_no": row_no, **{name: rows[name] for name in header}}))
-        if pages:
-            yield from pa.concat_tables(pages).combine_chunks().to_batches(50_000)
+            yield pa.table({**owner, "row_no": row_no, **{name: rows[name] for name in header}})
+
+
+def read_csv_pages(
+    folder: TaskFolder, header: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the listed CSV files as text, with their station and their number, which no splitting reader keeps.
+
+    Files are opened one at a time, and their rows are handed on as soon as they fill a batch.
+    """
+    held, n_rows = [], 0
+    for page in _csv_pages(folder, header, batches):
+        held.append(page)
+        n_rows += page.num_rows
+        if n_rows >= _ROWS_PER_BATCH:
+            yield from pa.concat_tables(held).combine_chunks().to_batches(_ROWS_PER_BATCH)
+            held, n_rows = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
 
 
 def count_sheet_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

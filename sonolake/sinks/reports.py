@@ -202,12 +202,9 @@ def _written_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 def read_csv_report(report: Report, path: str) -> DataFrame:
     """A written CSV report: ``station_id``, the ``row_no`` within the station, its ``name`` and the columns."""
     spark = report.rows.sparkSession
-    same_name = F.substring_index("path", "/", -1) == F.substring_index("file", "/", -1)
-    pages = _written_files(spark, path, "*.csv").join(read_index(spark, path), same_name)
+    pages = spread(read_index(spark, path).select("station_id", "name", "rows_before", "file"), "file")
     schema = "station_id bigint, name string, row_no bigint, " + ", ".join(f"`{name}` string" for name in report.header)
-    rows = pages.select("station_id", "name", "rows_before", "content").mapInArrow(
-        partial(files.read_csv_pages, report.header), schema
-    )
+    rows = pages.mapInArrow(partial(files.read_csv_pages, task_folder(spark, path), report.header), schema)
     typed = (F.col(name).cast(report.rows.schema[name].dataType) for name in report.header)
     return rows.select("station_id", "row_no", "name", *typed)
 

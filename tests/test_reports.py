@@ -6,6 +6,7 @@ import re
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from sonolake import schemas
 from sonolake.jobs import publish
 from sonolake.operators import layers, reports
+from sonolake.sinks.files import read_csv_pages
 from sonolake.sinks.output import write_output
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, read_index, write_report
 from sonolake.sources.folder import TableFolder
 from sonolake.sources.xlsx import read_workbook
+from sonolake.task_folder import task_folder
 from tests import awkward
 from tests.builders import frame, plain_rows
 
@@ -125,6 +128,22 @@ def test_any_text_comes_back_from_csv(spark, tmp_path_factory, texts):
     assert plain_rows(read_csv_report(report, path), "row_no", "station_id", *report.header[:3]) == rows
 
 
+def assert_read_as_needed(spark, folder, n_pages, n_rows):
+    """The last page is written only once the first rows have come back."""
+    names, text = [f"{number}.csv" for number in range(n_pages)], "laeq\n" + "60.00\n" * n_rows
+    for name in names[:-1]:
+        (folder / name).write_text(text)
+    index = pa.record_batch({"station_id": range(n_pages), "name": names, "rows_before": [0] * n_pages, "file": names})
+    batches = read_csv_pages(task_folder(spark, str(folder)), ["laeq"], iter([index]))
+    first = next(batches)
+    (folder / names[-1]).write_text(text)
+    assert pa.Table.from_batches([first, *batches])["row_no"].to_pylist() == list(range(1, n_rows + 1)) * n_pages
+
+
+def test_long_pages_are_read_back_a_few_at_a_time(spark, tmp_path):
+    assert_read_as_needed(spark, tmp_path, n_pages=5, n_rows=30_000)
+
+
 def test_a_report_replaces_the_earlier_one_and_nothing_else(small_report, tmp_path):
     report, stations = small_report
     (tmp_path / "notes.csv").write_text("mine")
