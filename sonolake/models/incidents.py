@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from sonolake.functions import clock
 from sonolake.functions.acoustics import READING_TYPE
 from sonolake.functions.clock import LOCAL_ZONE
+from sonolake.operators.joins import spread
+from sonolake.operators.slices import CLOCK_HOUR, slice_by_clock_hour
 from sonolake.scratch import Scratch
 
 # One station-day in this many gets an incident, which leaves each station's usual levels as they are.
-_DAYS_PER_INCIDENT = 6
+DAYS_PER_INCIDENT = 6
 
 # Each kind of incident: whether it is a fault, its least and most hours, and its least and most added decibels.
 _KINDS = {
@@ -34,7 +36,7 @@ def _draw(purpose: str, *keys: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "station_id", "d_kst", *keys), F.lit(1 << 20)) / (1 << 20)
 
 
-def _incident_hours(dated: DataFrame) -> DataFrame:
+def _incident_hours(dated: DataFrame, turn: int) -> DataFrame:
     """A row per hour of each incident, with its ``gain`` in decibels and the ``usual`` level of its day."""
     kinds = ", ".join(f"struct('{kind}', {', '.join(map(str, traits))})" for kind, traits in _KINDS.items())
     fields = "kind: string, is_fault: boolean, shortest: int, longest: int, least: int, most: int"
@@ -42,7 +44,7 @@ def _incident_hours(dated: DataFrame) -> DataFrame:
     start = (_draw("start") * 20).cast("int")
     length = F.col("shortest") + (_draw("length") * (F.col("longest") - F.col("shortest") + 1)).cast("int")
     return (
-        dated.where(_draw("day") * _DAYS_PER_INCIDENT < 1)
+        dated.where(F.floor(_draw("day") * DAYS_PER_INCIDENT) == turn)
         .groupBy("station_id", "d_kst")
         .agg(F.avg("db_level").cast("double").alias("usual"))
         .select("*", F.inline(F.array(drawn)))
@@ -52,24 +54,34 @@ def _incident_hours(dated: DataFrame) -> DataFrame:
 
 
 def add_incidents(
-    readings: DataFrame, neighbours: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE
+    readings: DataFrame, neighbours: DataFrame, scratch: Scratch, zone: str = LOCAL_ZONE, turn: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """The readings with incidents added, and ``is_fault`` for each ``station_id`` and ``ts_hour_kst`` that has one.
 
     A spike or overload hits the readings of an hour's first minutes, and a frozen sensor repeats one high level.
-    An event varies from reading to reading, and some kinds reach the ``neighbours`` with less force.
+    An event varies from reading to reading, and some kinds reach the ``neighbours`` with less force. The readings
+    come back as ``slice_by_clock_hour`` leaves them. Each ``turn`` below ``DAYS_PER_INCIDENT`` picks other days.
     """
-    key = ["station_id", "d_kst", "hour"]
-    dated = readings.withColumns(
-        {"d_kst": clock.local_date("ts_utc", zone), "hour": clock.local_clock_hour("ts_utc", zone)}
-    )
-    own = scratch.keep(_incident_hours(dated))
+    date = clock.local_date("ts_utc", zone)
+    own = scratch.keep(_incident_hours(readings.withColumn("d_kst", date), turn))
     heard = own.where(F.col("kind").isin(*_HEARD_NEXT_DOOR)).join(neighbours, "station_id")
     heard = heard.withColumns(
         {"gain": F.col("gain") * (0.5 + 0.5 * _draw("reach", "neighbour_id")), "station_id": F.col("neighbour_id")}
     )
     strongest = F.max(F.struct("gain", "kind", "usual")).alias("effect")
-    effects = own.unionByName(heard.select(*own.columns)).groupBy(*key).agg(strongest).select(*key, "effect.*")
+    hits = own.unionByName(heard.select(*own.columns)).withColumnRenamed("hour", "clock_hour")
+    # The join takes its number of tasks from this side, so it is dealt out like the readings.
+    effects = (
+        spread(hits, *CLOCK_HOUR, n_rows=readings.count())
+        .groupBy(*CLOCK_HOUR, "d_kst")
+        .agg(strongest)
+        .where(F.col("d_kst").isNotNull())
+        .groupBy(*CLOCK_HOUR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("d_kst", "effect"))).alias("by_date"))
+    )
+    sliced = slice_by_clock_hour(readings, zone)
+    affected = sliced.join(effects.hint("shuffle_hash"), CLOCK_HOUR, "left").withColumn("d_kst", date)
+    affected = affected.withColumn("effect", F.try_element_at("by_date", "d_kst")).select("*", "effect.*")
 
     level, gain, kind = F.col("db_level"), F.col("gain"), F.col("kind")
     changed = (
@@ -77,8 +89,6 @@ def add_incidents(
         .when(kind.isin("spike", "overload"), F.when(F.pmod(F.unix_seconds("ts_utc"), F.lit(3600)) < 300, level + gain))
         .otherwise(level + gain * (0.75 + 0.5 * _draw("swell", "ts_utc")))
     )
-    altered = dated.join(scratch.keep(effects), key, "left").withColumn(
-        "db_level", F.coalesce(changed.try_cast(READING_TYPE), level)
-    )
+    altered = affected.withColumn("db_level", F.coalesce(changed.try_cast(READING_TYPE), level))
     hour_start = clock.label_to_wall_clock("d_kst", F.col("hour") + 1).alias("ts_hour_kst")
-    return altered.select(*readings.columns), own.select("station_id", hour_start, "is_fault")
+    return altered.select(*sliced.columns), own.select("station_id", hour_start, "is_fault")

@@ -7,6 +7,7 @@ It learns from confirmed causes if there are any, and otherwise from incidents a
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from sonolake.concurrency import together
 from sonolake.functions import clock
-from sonolake.functions.acoustics import decibels, energy, rounded_level
+from sonolake.functions.acoustics import decibels, energy, from_hundredths, hundredths, rounded_level
 from sonolake.functions.clock import LOCAL_ZONE, MICROS_PER_HOUR
-from sonolake.models.incidents import add_incidents
+from sonolake.models.incidents import DAYS_PER_INCIDENT, add_incidents
+from sonolake.operators.joins import union_all
 from sonolake.operators.neighbours import nearest_stations
+from sonolake.operators.slices import CLOCK_HOUR, slice_by_clock_hour
 from sonolake.scratch import Scratch
 
 # No roadside is louder than the first level for an hour, or ever quieter than the second.
@@ -39,23 +42,48 @@ _FEATURES = (
 )
 
 _HOUR = ["station_id", "ts_hour_kst"]
+_EXAMPLES_PER_TASK = 50_000
+
+# With fewer examples than this, some kind of incident is likely to be missing, so further days get incidents.
+_MIN_EXAMPLES = 30
 
 
 def _describe_hours(readings: DataFrame, zone: str) -> DataFrame:
-    """Each station-hour with its ``excess`` over the station's median at that clock hour.
+    """Each station-hour with its ``excess`` over the ``usual`` level, the station's median at that clock hour.
 
     ``spikiness`` is 0 if the hour's readings share its energy evenly, and 1 if a single one holds it all.
     """
     n, power = F.count("*"), energy("db_level")
-    hours = readings.groupBy("station_id", clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst")).agg(
+    sliced = slice_by_clock_hour(readings, zone)
+    hours = sliced.groupBy(*CLOCK_HOUR, clock.local_hour_start("ts_utc", zone).alias("ts_hour_kst")).agg(
         rounded_level(decibels(F.avg(power))).alias("laeq"),
         F.coalesce(F.try_divide(F.max(power) / F.avg(power) - 1, n - 1), F.lit(0.0)).alias("spikiness"),
         ((n >= 4) & (F.min("db_level") == F.max("db_level"))).alias("is_flat"),
         (F.min("db_level") < DROPOUT_BELOW_DB).alias("has_dropout"),
     )
-    same_clock_hour = Window.partitionBy("station_id", F.hour("ts_hour_kst"))
     level = F.col("laeq").cast("double")
-    return hours.withColumn("excess", level - F.median(level).over(same_clock_hour))
+    compared = hours.withColumn("usual", F.median(level).over(Window.partitionBy(*CLOCK_HOUR)))
+    return compared.withColumn("excess", level - F.col("usual"))
+
+
+def _pack_hours(hours: DataFrame, is_notable: Column) -> DataFrame:
+    """A row per station, clock hour and month: the ``levels`` on its ``days``, and its ``notable`` hours in full."""
+    brief = F.struct(F.day("ts_hour_kst").alias("day"), hundredths("laeq").cast("int").alias("level"))
+    full = F.struct("ts_hour_kst", "laeq", "excess", "spikiness", "is_flat", "has_dropout")
+    packed = hours.groupBy(*CLOCK_HOUR, clock.month_start("ts_hour_kst").alias("month")).agg(
+        F.max("usual").alias("usual"),
+        F.sort_array(F.collect_list(brief)).alias("hours"),
+        F.collect_list(F.when(is_notable, full)).alias("notable"),
+    )
+    return packed.withColumns({"days": F.col("hours.day"), "levels": F.col("hours.level")}).drop("hours")
+
+
+def _with_heard_levels(asked: DataFrame, packed: DataFrame) -> DataFrame:
+    """Add the ``heard_laeq`` and the ``excess`` of each ``witness`` in its ``witness_hour``, where it has them."""
+    placed = asked.withColumns({"clock_hour": F.hour("witness_hour"), "month": clock.month_start("witness_hour")})
+    met = placed.join(packed.withColumnRenamed("station_id", "witness"), ["witness", "clock_hour", "month"])
+    level = from_hundredths(F.expr("get(levels, int(array_position(days, day(witness_hour))) - 1)"))
+    return met.withColumns({"heard_laeq": level, "excess": level.cast("double") - F.col("usual")})
 
 
 def peak_evidence(
@@ -66,11 +94,12 @@ def peak_evidence(
     ``adjacent_excess`` is the greater excess of the hours before and after. ``neighbour_excess`` is the
     greatest among the ``neighbours`` in the same hour. Each is null if there is no such hour.
     """
-    hours = scratch.keep(_describe_hours(readings, zone))
+    is_notable = (F.col("excess") >= min_excess_db) | F.col("has_dropout")
+    packed = scratch.keep(_pack_hours(_describe_hours(readings, zone), is_notable))
     hour_no = clock.wall_clock_micros("ts_hour_kst") / MICROS_PER_HOUR
     ranked = F.struct("excess", (-hour_no).alias("earliness"), "ts_hour_kst", "laeq", "spikiness", "is_flat")
     peaks = scratch.keep(
-        hours.where((F.col("excess") >= min_excess_db) | F.col("has_dropout"))
+        packed.select("station_id", F.inline("notable"))
         .groupBy("station_id", F.to_date("ts_hour_kst"))
         .agg(F.max(ranked).alias("peak"), F.bool_or("has_dropout").alias("has_dropout"))
         .select("station_id", "peak.*", "has_dropout")
@@ -81,8 +110,7 @@ def peak_evidence(
     next_door = peaks.join(neighbours, "station_id").selectExpr(
         *_HOUR, "laeq", "neighbour_id AS witness", "ts_hour_kst AS witness_hour"
     )
-    heard = hours.selectExpr("station_id AS witness", "ts_hour_kst AS witness_hour", "laeq AS heard_laeq", "excess")
-    context = own.unionByName(next_door).join(heard, ["witness", "witness_hour"]).groupBy(*_HOUR).agg(
+    context = _with_heard_levels(own.unionByName(next_door), packed).groupBy(*_HOUR).agg(
         F.expr("max(if(witness = station_id, excess, NULL)) AS adjacent_excess"),
         F.expr("max(if(witness != station_id, excess, NULL)) AS neighbour_excess"),
         F.expr("count_if(witness = station_id AND heard_laeq = laeq) AS n_repeats"),
@@ -109,6 +137,16 @@ def _with_features(evidence: DataFrame) -> DataFrame:
     return evidence.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
 
 
+def _fit(examples: DataFrame) -> RandomForestClassificationModel | None:
+    """A forest draws its samples by a row's place, so the examples are first laid out by their content alone."""
+    counts = dict(examples.groupBy("label").count().collect())
+    if len(counts) != 2:
+        return None
+    dealt = examples.repartition(math.ceil(sum(counts.values()) / _EXAMPLES_PER_TASK), *_HOUR)
+    training = _with_features(dealt.sortWithinPartitions(*_HOUR, "label"))
+    return RandomForestClassifier(numTrees=50, maxDepth=7, seed=1).fit(training)
+
+
 def _with_causes(evidence: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     if model is None:
         scored, probability = evidence, F.lit(None).cast("double")
@@ -136,16 +174,23 @@ def classify_peaks(
     """
     neighbours = scratch.keep(nearest_stations(stations, scratch))
 
-    def examples() -> DataFrame:
-        shown, truth = add_incidents(readings, neighbours, scratch) if confirmed is None else (readings, confirmed)
+    def with_labels(shown: DataFrame, truth: DataFrame) -> DataFrame:
         labels = truth.select(*_HOUR, F.col("is_fault").cast("double").alias("label")).dropna()
         return scratch.keep(peak_evidence(shown, neighbours, scratch).join(labels, _HOUR))
 
+    def examples() -> DataFrame:
+        if confirmed is not None:
+            return with_labels(readings, confirmed)
+        found = []
+        for turn in range(DAYS_PER_INCIDENT):
+            found.append(with_labels(*add_incidents(readings, neighbours, scratch, turn=turn)))
+            if not 0 < union_all(found).count() < _MIN_EXAMPLES:
+                break
+        return union_all(found)
+
     labelled, evidence = together(readings.sparkSession, examples, lambda: peak_evidence(readings, neighbours, scratch))
     is_held_out = F.pmod(F.xxhash64("station_id"), F.lit(4)) == 0
-    training, model = _with_features(labelled.where(~is_held_out)), None
-    if training.select("label").distinct().count() == 2:
-        model = RandomForestClassifier(numTrees=50, maxDepth=7, seed=1).fit(training)
+    model = _fit(labelled.where(~is_held_out))
     is_fault = F.col("label") == 1
     score = _with_causes(labelled.where(is_held_out), model).agg(
         F.count("*").alias("n_peaks"),

@@ -11,10 +11,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
+from sonolake.functions.clock import LOCAL_ZONE, MICROS_PER_DAY, local_clock_hour, wall_clock_micros
+from sonolake.operators.joins import spread
 
 ROWS_PER_SLICE = 1_000_000
 
+CLOCK_HOUR = ["station_id", "clock_hour"]
+
 # Only this many of the fullest station-days are cut further, which bounds the list that is broadcast. Any
 # other one holds less than a hundred-thousandth of all rows.
 _MAX_CROWDED_DAYS = 100_000
@@ -55,6 +58,17 @@ def slice_hours(hourly: DataFrame, look_back_micros: int = 0) -> DataFrame:
     return timed.withColumn("slice", F.explode(F.sequence(own, last))).withColumn("is_own", F.col("slice") == own)
 
 
+def slice_by_clock_hour(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add each reading's local ``clock_hour`` and deal the readings out by ``CLOCK_HOUR``, unless that was done.
+
+    Joins on those columns, and any aggregates and windows within them, then share this one shuffle.
+    """
+    if "clock_hour" in readings.columns:
+        return readings
+    timed = readings.withColumn("clock_hour", local_clock_hour("ts_utc", zone))
+    return spread(timed, *CLOCK_HOUR, n_rows=readings.count())
+
+
 def find_runs(
     pieces: DataFrame, continues: Callable[[Piece, Piece], Column], measures: Mapping[str, Column], min_rows: int
 ) -> DataFrame:

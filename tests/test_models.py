@@ -14,6 +14,7 @@ from sonolake.plans import models, models_sql
 from sonolake.sources.folder import TableFolder
 from tests.builders import frame, plain_rows
 from tests.compare import assert_same_rows, run_in_duckdb
+from tests.physical import recorded_work
 
 FEBRUARY = datetime(2024, 2, 1)
 
@@ -163,6 +164,21 @@ def test_peak_causes_are_right_for_incidents_that_the_model_did_not_learn_from(s
         assert n_peaks >= 10 and accuracy >= 0.9
 
 
+def test_peak_causes_shuffle_each_reading_twice_and_ignore_how_the_work_is_split(spark, scratch, set_conf):
+    readings, stations, _ = street_with_incidents(spark)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def probabilities():
+        peaks = peak_causes.classify_peaks(readings, stations, scratch).peaks
+        return plain_rows(peaks, "station_id", "ts_hour_kst", "fault_probability")
+
+    with recorded_work(spark) as work:
+        found = probabilities()
+    assert work.rows_shuffled < 3 * readings.count()
+    set_conf("spark.sql.shuffle.partitions", "3")
+    assert probabilities() == found
+
+
 def test_peak_causes_cover_each_station_day_at_most_once(spark, any_folder):
     classes = models.peak_cause_classes(spark, any_folder)
     rows = plain_rows(classes, "station_id", "ts_hour_kst", "fault_probability", "cause")
