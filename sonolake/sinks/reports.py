@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZTyp
 from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
 from sonolake.operators.joins import spread
+from sonolake.operators.merges import lookup
 from sonolake.operators.numbering import number_rows, number_rows_within
 from sonolake.operators.reports import Report
 from sonolake.scratch import Scratch
@@ -65,9 +66,9 @@ def write_report(
         ranked = number_rows(stations.select("station_id", "name"), ["station_id"], "rank", scratch, after=-1)
         _write_index(_place_pages(_count_pages(report, ranked, page_rows), is_csv, page_rows), draft)
         pages = read_index(spark, draft).withColumn("file_no", F.xxhash64("file"))
-        rows = _paginate(report, pages, page_rows, scratch).join(pages.select(*_PAGE, "file_no"), _PAGE)
+        rows, n_rows = _paginate(report, pages, page_rows, scratch)
         write = partial(files.write_files, task_folder(spark, draft), encode)
-        _lines(report, rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
+        _lines(report, rows, n_rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
         _swap_in(spark, draft, path)
     return path
 
@@ -119,24 +120,34 @@ def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
     return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", folder, name)}).drop("rank")
 
 
-def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:
-    """Add each row's ``page``. Only the stations with several pages need their rows numbered for that."""
+def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The rows with their ``page`` and ``file_no``, and how many they are.
+
+    Only the stations with several pages need their rows numbered for that. Pages are looked up where the rows
+    lie, as a shuffle by station would bring all rows of a fast logger to one task.
+    """
     rows = report.rows.select(*dict.fromkeys(("station_id", *report.order, *report.header)))
-    on_first_page = rows.withColumn("page", F.lit(0).cast("bigint"))
-    long_stations = pages.where("page = 1").select("station_id")
-    if long_stations.isEmpty():
-        return on_first_page
+    of_long_stations = "sum(if(page > 0, n_rows, 0) + if(page = 1, rows_before, 0))"
+    counts = pages.selectExpr("count(*)", "count_if(page > 0)", "sum(n_rows)", of_long_stations).first()
+    n_pages, n_sequels, n_rows, n_long_rows = (count or 0 for count in counts)
+    places = pages.select(*_PAGE, "file_no")
+    if not n_sequels:
+        return rows.join(lookup(places, n_pages), "station_id"), n_rows
+    long_stations = lookup(pages.where("page = 1").select("station_id"), n_sequels)
+    short_places, long_places = (places.join(long_stations, "station_id", how) for how in ("anti", "semi"))
     long_rows = rows.join(long_stations, "station_id", "semi")
-    numbered = number_rows_within(long_rows, ["station_id"], report.order, "page", scratch)
+    numbered = number_rows_within(long_rows, ["station_id"], report.order, "page", scratch, n_long_rows)
     paged = numbered.withColumn("page", F.expr(f"(page - 1) div {page_rows}"))
-    return on_first_page.join(long_stations, "station_id", "anti").unionByName(paged)
+    short = rows.join(lookup(short_places, n_pages), "station_id")
+    return short.unionByName(paged.join(lookup(long_places, 2 * n_sequels), _PAGE)), n_rows
 
 
-def _lines(report: Report, rows: DataFrame, pages: DataFrame, is_csv: bool) -> DataFrame:
+def _lines(report: Report, rows: DataFrame, n_rows: int, pages: DataFrame, is_csv: bool) -> DataFrame:
     """Headers and rows as text, with each file's lines in one task and in order. Text is made after the shuffle."""
     fields = [rows.schema[name] for name in report.header]
     both = rows.unionByName(pages.select(*_PAGE, "file_no", "file", "title"), allowMissingColumns=True)
-    ordered = spread(both, "file_no").sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
+    by_file = spread(both, "file_no", n_rows=n_rows)
+    ordered = by_file.sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
     if is_csv:
         header, line = F.lit(",".join(report.header) + "\n"), _csv_line(fields)
     else:

@@ -31,6 +31,14 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     plans: list[str] = field(default_factory=list)
+    stages: list[int] = field(default_factory=list)
+
+    def fullest_task(self, spark: SparkSession) -> int:
+        """The most rows that one task got from a shuffle."""
+        statuses = spark.sparkContext._jsc.sc().statusStore()
+        by_stage = (statuses.taskList(number, 0, 10_000) for number in self.stages)
+        metrics = (tasks.apply(place).taskMetrics() for tasks in by_stage for place in range(tasks.size()))
+        return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())
 
     def assert_scalable(self) -> None:
         assert any("InsertIntoHadoopFsRelationCommand" in plan for plan in self.plans)
@@ -62,3 +70,4 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        work.stages.append(number)

@@ -7,7 +7,10 @@ import pytest
 
 from sonolake import schemas
 from sonolake.jobs import upserts
+from sonolake.operators import joins
+from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
+from sonolake.sinks.reports import read_csv_report, write_report
 from sonolake.sources import table
 from sonolake.sources.store import Store
 from sonolake.streaming import feed, levels, sessions
@@ -118,3 +121,30 @@ def test_the_writes_inside_a_query_have_scalable_plans(spark, awkward_folder, qu
     with recorded_work(spark) as work:
         query(spark, awkward_folder)
     work.assert_scalable()
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, set_conf):
+    """A session in which a few thousand rows are too many for its partitions, and for a broadcast by size."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    set_conf("spark.sql.shuffle.partitions", "2")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def fast_logger(spark):
+    """A hundred stations and their 6,000 readings, two thirds of them from the first."""
+    logged = [(10_000 + step, 0, START + timedelta(seconds=step + 1), 60, None) for step in range(4000)]
+    stations = frame(spark, schemas.STATIONS, [(number, str(number)) for number in range(100)])
+    return stations, frame(spark, schemas.READINGS, [*readings_of(100), *logged])
+
+
+def test_no_task_of_a_report_holds_a_fast_logger_or_a_fixed_share_of_the_rows(
+    spark, tmp_path, small_tasks, fast_logger
+):
+    stations, readings = fast_logger
+    report = readings_report(readings)
+    with recorded_work(spark) as work:
+        path = write_report(report, stations, str(tmp_path), "csv", page_rows=100)
+    assert work.fullest_task(spark) < 2000
+    assert plain_rows(read_csv_report(report, path).where("station_id = 0"), "row_no") == [*zip(range(1, 4021))]
