@@ -6,13 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from sonolake import schemas
-from sonolake.jobs import upserts
+from sonolake.jobs import publish, upserts
 from sonolake.operators import joins
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
-from sonolake.sinks.reports import read_csv_report, write_report
+from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
 from sonolake.sources import table
-from sonolake.sources.store import Store
+from sonolake.sources.store import Snapshot, Store
 from sonolake.streaming import feed, levels, sessions
 from sonolake.streaming.workbooks import watch_folder
 from tests.builders import arrow_table, frame, plain_rows, workbook
@@ -148,3 +148,11 @@ def test_no_task_of_a_report_holds_a_fast_logger_or_a_fixed_share_of_the_rows(
         path = write_report(report, stations, str(tmp_path), "csv", page_rows=100)
     assert work.fullest_task(spark) < 2000
     assert plain_rows(read_csv_report(report, path).where("station_id = 0"), "row_no") == [*zip(range(1, 4021))]
+
+
+def test_no_task_of_the_four_workbook_reports_holds_a_fast_logger(spark, tmp_path, small_tasks, fast_logger):
+    tables = Snapshot(*fast_logger, frame(spark, schemas.HOURLY, []), frame(spark, schemas.DAILY, []))
+    with recorded_work(spark) as work:
+        paths = publish.export_reports(tables, str(tmp_path), page_rows=100)
+    assert work.fullest_task(spark) < 2000
+    assert plain_rows(count_xlsx_report(spark, paths["readings"]), "n_rows") == [(20,)] * 99 + [(4020,)]
