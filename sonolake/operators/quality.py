@@ -11,7 +11,8 @@ from sonolake.functions import clock
 from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
 from sonolake.operators import levels
 from sonolake.operators.integrity import has_null
-from sonolake.operators.merges import complete_rows
+from sonolake.operators.joins import deal_by_key
+from sonolake.operators.merges import complete_rows, lookup
 from sonolake.operators.numbering import number_rows_within
 from sonolake.scratch import Scratch
 
@@ -107,12 +108,15 @@ def correction_history(staged: DataFrame, scratch: Scratch, rows_per_window: int
     delivered so often that it has more than ``rows_per_window`` rows is numbered across tasks instead.
     """
     rows, date = complete_rows(staged), _READING[:2]
-    crowded = scratch.keep(rows.groupBy(*date).count().where(F.col("count") > rows_per_window))
-    if crowded.isEmpty():
-        history = _history_by_window(rows)
+    by_date, is_crowded = rows.groupBy(*date).count(), F.col("count") > rows_per_window
+    n_rows = dict(by_date.groupBy(is_crowded).sum("count").collect())
+    n_calm, n_crowded = n_rows.get(False, 0), n_rows.get(True, 0)
+    if not n_crowded:
+        history = _history_by_window(rows, n_calm)
     else:
-        history = _history_by_window(rows.join(crowded, date, "anti"))
-        history = history.unionByName(_history_by_join(rows.join(crowded, date, "semi"), scratch))
+        crowded = lookup(scratch.keep(by_date.where(is_crowded)), n_crowded // (rows_per_window + 1))
+        history = _history_by_window(rows.join(crowded, date, "anti"), n_calm)
+        history = history.unionByName(_history_by_join(rows.join(crowded, date, "semi"), n_crowded, scratch))
     return history.where("db_level != previous_level")
 
 
@@ -120,9 +124,10 @@ def _versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_READING, "path").agg(F.max("db_level").alias("db_level"))
 
 
-def _history_by_window(rows: DataFrame) -> DataFrame:
+def _history_by_window(rows: DataFrame, n_rows: int) -> DataFrame:
+    """A task holds its rows twice, in the aggregate and in the sort, so they count double."""
     in_order = Window.partitionBy(*_READING).orderBy("path")
-    return _versions(rows.repartition(*_READING)).select(
+    return _versions(deal_by_key(rows, *_READING, n_rows=2 * n_rows)).select(
         *_READING,
         "path",
         F.row_number().over(in_order).alias("version_no"),
@@ -132,9 +137,12 @@ def _history_by_window(rows: DataFrame) -> DataFrame:
     )
 
 
-def _history_by_join(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    numbered = number_rows_within(_versions(rows), _READING, ["path"], "version_no", scratch)
+def _history_by_join(rows: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
+    versions = _versions(deal_by_key(rows, *_READING, "path", n_rows=n_rows))
+    numbered = number_rows_within(versions, _READING, ["path"], "version_no", scratch, n_rows)
     before = numbered.selectExpr(
         *_READING, "version_no + 1 AS version_no", "path AS previous_path", "db_level AS previous_level"
     )
-    return numbered.join(before, [*_READING, "version_no"]).withColumn("version_no", F.col("version_no").cast("int"))
+    key = [*_READING, "version_no"]
+    later, earlier = (deal_by_key(side, *key, n_rows=2 * n_rows) for side in (numbered, before))
+    return later.join(earlier, key).withColumn("version_no", F.col("version_no").cast("int"))

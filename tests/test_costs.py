@@ -7,7 +7,7 @@ import pytest
 
 from sonolake import schemas
 from sonolake.jobs import publish, upserts
-from sonolake.operators import joins
+from sonolake.operators import joins, quality
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
@@ -156,3 +156,13 @@ def test_no_task_of_the_four_workbook_reports_holds_a_fast_logger(spark, tmp_pat
         paths = publish.export_reports(tables, str(tmp_path), page_rows=100)
     assert work.fullest_task(spark) < 2000
     assert plain_rows(count_xlsx_report(spark, paths["readings"]), "n_rows") == [(20,)] * 99 + [(4020,)]
+
+
+@pytest.mark.parametrize("n_stations", [100, 1], ids=["spread", "crowded"])
+def test_the_tasks_of_a_correction_history_multiply_with_its_rows(spark, scratch, small_tasks, n_stations):
+    versions = [(station, number) for station in range(n_stations) for number in range(3000 // n_stations)]
+    staged = [(f"{number:04}", str(station), "2025-02-03", 1, 60 + number % 2) for station, number in versions]
+    with recorded_work(spark) as work:
+        history = plain_rows(quality.correction_history(frame(spark, schemas.STAGED_READINGS, staged), scratch, 100))
+    assert len(history) == 3000 - n_stations
+    assert work.fullest_task(spark) < 1000
