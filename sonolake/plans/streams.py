@@ -9,9 +9,9 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.operators.merges import mark_rows
 from sonolake.scratch import Scratch
 from sonolake.sources.folder import TableFolder
 from sonolake.sources.table import Table
@@ -42,8 +42,7 @@ def stream_upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     store = tables.working_copy(Scratch(spark))
     _replay_feed(tables, lambda messages, _location, checkpoint: feed.upsert_feed(store, messages, checkpoint))
     offered = feed.complete_messages(tables.feed).join(tables.stations, "station_id", "semi")
-    keys = offered.select(*feed.READING_KEY).distinct().withColumn("from_feed", F.lit(True))
-    return store.readings.rows().join(keys, feed.READING_KEY, "left").fillna({"from_feed": False})
+    return mark_rows(store.readings.rows(), offered.select(*feed.READING_KEY), "from_feed")
 
 
 def stream_hourly_laeq(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from sonolake import schemas
 from sonolake.jobs import publish, upserts
-from sonolake.operators import joins, quality
+from sonolake.operators import joins, merges, quality
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
@@ -166,3 +166,28 @@ def test_the_tasks_of_a_correction_history_multiply_with_its_rows(spark, scratch
         history = plain_rows(quality.correction_history(frame(spark, schemas.STAGED_READINGS, staged), scratch, 100))
     assert len(history) == 3000 - n_stations
     assert work.fullest_task(spark) < 1000
+
+
+def test_many_changes_shuffle_only_the_settled_rows_of_their_own_days(spark, tmp_path, monkeypatch, small_tasks):
+    monkeypatch.setattr(table, "_FEW_CHANGED_BYTES", 0)
+    readings = Store(spark, str(tmp_path)).readings
+    readings.append(frame(spark, schemas.READINGS, readings_of(200)))
+    batch = frame(spark, schemas.READINGS, [(5000, 3, START, 60, None), (5001, 200, START, 61, None)])
+    readings.amend(batch)
+    readings.retract(frame(spark, "station_id bigint, ts_utc timestamp", [(4, START)]))
+    with recorded_work(spark) as work:
+        marked = merges.mark_rows(readings.rows(), batch.select(*readings.spec.key), "is_new")
+        rows = plain_rows(marked, "reading_id", "db_level", "is_new")
+    assert work.rows_shuffled < 200
+    assert len(rows) == 4000 and [row for row in rows if row[1:] != (75, False)] == [(60, 60, True), (5001, 61, True)]
+
+
+@pytest.mark.parametrize(("max_keys", "n_reached"), [(3, 3), (2, 14), (1, 26), (0, 80)])
+def test_keys_are_widened_to_the_finest_periods_that_can_be_broadcast(spark, monkeypatch, max_keys, n_reached):
+    monkeypatch.setattr(merges, "MAX_BROADCAST_KEYS", max_keys)
+    schema, days = "station_id bigint, ts_utc timestamp", [START + timedelta(day, hours=12) for day in range(40)]
+    stored = frame(spark, schema, [(station, day) for station in (1, 2) for day in days])
+    keys = frame(spark, schema, [(1, days[day]) for day in (0, 1, 8)])
+    reached, untouched = map(plain_rows, merges.split_by_periods(stored, keys))
+    assert len(reached) == n_reached and set(plain_rows(keys)) <= set(reached)
+    assert sorted(reached + untouched) == plain_rows(stored)
