@@ -61,6 +61,9 @@ def refresh_hourly(
 def touched_hours(store: Store, changed: DataFrame, footprint: Footprint, zone: str = LOCAL_ZONE) -> DataFrame:
     """The hours that hold a ``changed`` reading, from only the stored months, times and stations around these."""
     readings = store.readings.rows(footprint.months_nearby).where(footprint.nearby)
+    if not footprint.is_small:
+        hours = _with_hour(changed, zone).select(*store.hourly.spec.key)
+        readings, _ = merges.split_by_periods(_with_hour(readings, zone), hours)
     return levels.touched_hourly_laeq(readings, changed, zone, footprint.is_small)
 
 
@@ -74,7 +77,10 @@ def refresh_touched_hours(
     """Recompute only the whole hours that hold a ``changed`` reading, and return their keys, perhaps repeated."""
     footprint = footprint or footprint_of(changed, zone)
     fresh = touched_hours(store, changed, footprint, zone)
-    store.hourly.upsert(merges.with_audit_times(fresh, as_of), ["created_at"], footprint.hour_months)
+    with Scratch(store.spark) as scratch:
+        # A merge reads its batch several times, whereas a first write reads it once.
+        fresh = fresh if store.hourly.is_empty() else scratch.keep(fresh)
+        store.hourly.upsert(merges.with_audit_times(fresh, as_of), ["created_at"], footprint.hour_months)
     return _with_hour(changed, zone).select(*store.hourly.spec.key)
 
 

@@ -17,7 +17,7 @@ class Footprint(NamedTuple):
     """How many of a batch's rows fall in each month of the readings, the hourly levels and the daily levels.
 
     ``nearby`` holds for every reading in the same station-hour as one of the batch, and ``months_nearby`` are the
-    months of such readings.
+    months of such readings. ``n_dates`` is about the number of local dates, station by station, with a reading.
     """
 
     reading_months: Counter[str]
@@ -25,11 +25,12 @@ class Footprint(NamedTuple):
     day_months: Counter[str]
     months_nearby: set[str]
     nearby: Column
+    n_dates: int
 
     @property
     def is_small(self) -> bool:
-        """Whether the readings are few enough for their keys to be broadcast."""
-        return self.reading_months.total() <= MAX_BROADCAST_KEYS
+        """Whether the readings lie on few enough dates for these to be broadcast."""
+        return self.n_dates <= MAX_BROADCAST_KEYS
 
 
 def footprint_of(readings: DataFrame, zone: str = LOCAL_ZONE, daily: DataFrame | None = None) -> Footprint:
@@ -43,17 +44,18 @@ def footprint_of(readings: DataFrame, zone: str = LOCAL_ZONE, daily: DataFrame |
         F.array(*map(clock.source_month, ends)),
         F.array(*map(F.unix_micros, ends)),
         F.array(F.min("station_id"), F.max("station_id")),
+        F.approx_count_distinct(F.xxhash64("station_id", clock.local_date("ts_utc", zone))),
     )
     reading_months, hour_months, day_months = Counter(), Counter(), Counter()
-    months_nearby, micros, ids = set(), [], []
-    for utc_month, local_month, count, months, span, id_range in extents.collect():
+    months_nearby, micros, ids, n_dates = set(), [], [], 0
+    for utc_month, local_month, count, months, span, id_range, dates in extents.collect():
         if utc_month is None:
             day_months[str(local_month)] = count
             continue
         reading_months[str(utc_month)] += count
         hour_months[str(local_month)] += count
         months_nearby.update(map(str, months))
-        micros, ids = micros + span, ids + id_range
+        micros, ids, n_dates = micros + span, ids + id_range, n_dates + dates
     nearby = F.col("ts_utc").between(*(F.timestamp_micros(F.lit(end(micros, default=0))) for end in (min, max)))
     nearby &= F.col("station_id").between(min(ids, default=0), max(ids, default=0))
-    return Footprint(reading_months, hour_months, day_months, months_nearby, nearby)
+    return Footprint(reading_months, hour_months, day_months, months_nearby, nearby, n_dates)

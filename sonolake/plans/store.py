@@ -14,6 +14,7 @@ from sonolake.jobs import upserts
 from sonolake.jobs.sql import run_sql
 from sonolake.operators import integrity
 from sonolake.operators.joins import union_all
+from sonolake.operators.merges import split_by_periods
 from sonolake.scratch import Scratch
 from sonolake.sources.folder import TableFolder
 from sonolake.sources.store import Store
@@ -84,9 +85,10 @@ def refresh_touched_hours(spark: SparkSession, folder: str, as_of: datetime = AS
     tables, scratch = TableFolder(spark, folder), Scratch(spark)
     store = tables.working_copy(scratch)
     merged = upserts.upsert_readings(store, tables.staged_readings, scratch)
-    touched = upserts.refresh_touched_hours(store, merged, as_of)
-    refreshed = store.hourly.rows().join(touched, touched.columns, "semi").drop("created_at", "updated_at")
-    return refreshed.join(tables.hourly.selectExpr(*touched.columns, "laeq AS old_laeq"), touched.columns, "left")
+    touched = scratch.keep(upserts.refresh_touched_hours(store, merged, as_of))
+    now, before = (split_by_periods(hours, touched)[0] for hours in (store.hourly.rows(), tables.hourly))
+    refreshed = now.join(touched, touched.columns, "semi").drop("created_at", "updated_at")
+    return refreshed.join(before.selectExpr(*touched.columns, "laeq AS old_laeq"), touched.columns, "left")
 
 
 def upsert_day_night(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from sonolake import schemas
 from sonolake.jobs import publish, upserts
-from sonolake.operators import joins, merges, quality
+from sonolake.operators import footprints, joins, merges, quality
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
@@ -191,3 +191,19 @@ def test_keys_are_widened_to_the_finest_periods_that_can_be_broadcast(spark, mon
     reached, untouched = map(plain_rows, merges.split_by_periods(stored, keys))
     assert len(reached) == n_reached and set(plain_rows(keys)) <= set(reached)
     assert sorted(reached + untouched) == plain_rows(stored)
+
+
+def test_a_large_batch_of_corrections_shuffles_only_its_own_days(spark, tmp_path, monkeypatch, small_tasks):
+    opened = Store(spark, str(tmp_path))
+    opened.readings.append(frame(spark, schemas.READINGS, readings_of(200)))
+    upserts.refresh_hourly(opened, as_of=START)
+    for module in (table, footprints):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 1)
+    batch = frame(spark, schemas.READINGS, [(-1, 3, START + timedelta(minutes=30), 85), (-2, 150, START, 60)])
+    with recorded_work(spark) as work:
+        opened.readings.upsert(batch, ["reading_id"])
+        upserts.refresh_touched_hours(opened, batch)
+    assert work.rows_shuffled < 200
+    hours = plain_rows(opened.hourly.rows(), "station_id", "n_samples", "laeq")
+    assert len(hours) == 4000 and [hour for hour in hours if hour[1:] != (1, 75)] == [(3, 2, 82.4), (150, 1, 60)]
+    assert opened.readings.rows().count() == 4001
