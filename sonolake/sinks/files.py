@@ -25,7 +25,8 @@ ship_with_tasks(__name__)
 # The pages of one file: each has a title and its lines in chunks of bytes.
 Pages = Iterable[tuple[str, Iterable[pa.Buffer]]]
 
-_ROWS_PER_BATCH = 50_000
+# A parsed page has buffers of its own however few rows it holds, so pages fill a batch too.
+_ROWS_PER_BATCH, _PAGES_PER_BATCH = 50_000, 200
 
 # Names that the Office Open XML standard (ECMA-376) fixes.
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -153,7 +154,7 @@ def read_csv_pages(
     for page in _csv_pages(folder, header, batches):
         held.append(page)
         n_rows += page.num_rows
-        if n_rows >= _ROWS_PER_BATCH:
+        if n_rows >= _ROWS_PER_BATCH or len(held) >= _PAGES_PER_BATCH:
             yield from pa.concat_tables(held).combine_chunks().to_batches(_ROWS_PER_BATCH)
             held, n_rows = [], 0
     if held:

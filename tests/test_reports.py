@@ -144,6 +144,10 @@ def test_long_pages_are_read_back_a_few_at_a_time(spark, tmp_path):
     assert_read_as_needed(spark, tmp_path, n_pages=5, n_rows=30_000)
 
 
+def test_short_pages_are_read_back_a_few_at_a_time(spark, tmp_path):
+    assert_read_as_needed(spark, tmp_path, n_pages=450, n_rows=2)
+
+
 def test_a_report_replaces_the_earlier_one_and_nothing_else(small_report, tmp_path):
     report, stations = small_report
     (tmp_path / "notes.csv").write_text("mine")
