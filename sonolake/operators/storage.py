@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import clock
 from sonolake.operators.joins import empty_frame, union_all
+from sonolake.operators.merges import lookup
 
 _STORED_ROWS = (
     "table_name string, period string, row_no bigint, station_id bigint, ts timestamp_ntz, reading_id bigint, "
@@ -28,7 +29,8 @@ def _positioned(name: str, rows: DataFrame, month: str, time: Column, level: str
     starts = files.join(firsts, ["period", "file_name"]).select(
         "period", "file_name", F.zeroifnull(F.sum("n_rows").over(earlier)).alias("rows_before")
     )
-    return located.join(starts, ["period", "file_name"]).withColumn("row_no", F.expr("rows_before + row_index + 1"))
+    placed = located.join(lookup(starts, len(rows.inputFiles())), ["period", "file_name"])
+    return placed.withColumn("row_no", F.expr("rows_before + row_index + 1"))
 
 
 def rows_as_stored(readings: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:

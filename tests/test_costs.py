@@ -7,7 +7,7 @@ import pytest
 
 from sonolake import schemas
 from sonolake.jobs import publish, upserts
-from sonolake.operators import footprints, joins, merges, quality
+from sonolake.operators import footprints, joins, merges, quality, storage
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
 from sonolake.sinks.reports import count_xlsx_report, read_csv_report, write_report
@@ -207,3 +207,13 @@ def test_a_large_batch_of_corrections_shuffles_only_its_own_days(spark, tmp_path
     hours = plain_rows(opened.hourly.rows(), "station_id", "n_samples", "laeq")
     assert len(hours) == 4000 and [hour for hour in hours if hour[1:] != (1, 75)] == [(3, 2, 82.4), (150, 1, 60)]
     assert opened.readings.rows().count() == 4001
+
+
+def test_compacting_and_listing_a_store_shuffles_each_row_once_into_bounded_ranges(spark, tmp_path, small_tasks):
+    opened = Store(spark, str(tmp_path))
+    opened.readings.append(frame(spark, schemas.READINGS, readings_of(200)).repartition(3))
+    with recorded_work(spark) as work:
+        opened.compact()
+        places = plain_rows(storage.rows_as_stored(*opened.snapshot()[1:]), "reading_id", "row_no")
+    assert places == [(number, number + 1) for number in range(4000)]
+    assert work.rows_shuffled < 4200 and work.fullest_task(spark) < 1000
