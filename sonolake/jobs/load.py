@@ -76,7 +76,11 @@ def accept_files(
 
 
 def register_days(store: Store, latest: DataFrame, scratch: Scratch, options: LoadOptions) -> DataFrame:
-    """Bring the registry up to date, and return the day rows with their ``station_id`` and a ``day_no``."""
+    """Bring the registry up to date, and return the day rows with their ``station_id`` and a ``day_no``.
+
+    The rows are kept first: finding names, sampling ranges and numbering would each settle the corrections anew.
+    """
+    latest = scratch.keep(latest)
 
     def write_stations() -> None:
         if options.coordinates is not None:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from sonolake import schemas
-from sonolake.jobs import publish, upserts
+from sonolake.jobs import load, publish, upserts
 from sonolake.operators import footprints, joins, merges, quality, storage
 from sonolake.operators.reports import readings_report
 from sonolake.plans import loads, repairs, reports, store, streams
@@ -217,3 +217,18 @@ def test_compacting_and_listing_a_store_shuffles_each_row_once_into_bounded_rang
         places = plain_rows(storage.rows_as_stored(*opened.snapshot()[1:]), "reading_id", "row_no")
     assert places == [(number, number + 1) for number in range(4000)]
     assert work.rows_shuffled < 4200 and work.fullest_task(spark) < 1000
+
+
+def test_a_load_settles_its_corrections_once(spark, tmp_path, scratch):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    latest = frame(spark, "station_name string, d_kst date", [("a", "2025-02-03"), ("b", "2025-02-03")])
+    costly = latest.mapInArrow(counted, latest.schema)
+    days = load.register_days(Store(spark, str(tmp_path)), costly, scratch, load.LoadOptions())
+    assert plain_rows(days, "station_name", "station_id", "day_no") == [("a", 1, 1), ("b", 2, 2)]
+    assert passes.value == 2
