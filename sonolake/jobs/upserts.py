@@ -60,11 +60,15 @@ def refresh_hourly(
 
 def touched_hours(store: Store, changed: DataFrame, footprint: Footprint, zone: str = LOCAL_ZONE) -> DataFrame:
     """The hours that hold a ``changed`` reading, from only the stored months, times and stations around these."""
-    readings = store.readings.rows(footprint.months_nearby).where(footprint.nearby)
-    if not footprint.is_small:
-        hours = _with_hour(changed, zone).select(*store.hourly.spec.key)
-        readings, _ = merges.split_by_periods(_with_hour(readings, zone), hours)
-    return levels.touched_hourly_laeq(readings, changed, zone, footprint.is_small)
+
+    def narrow(readings: DataFrame) -> DataFrame:
+        near = readings.where(footprint.nearby)
+        if not footprint.is_small:
+            hours = _with_hour(changed, zone).select(*store.hourly.spec.key)
+            near, _ = merges.split_by_periods(_with_hour(near, zone), hours)
+        return levels.touched_readings(near.select(*readings.columns), changed, zone, footprint.is_small)
+
+    return levels.hourly_laeq(store.readings.read(footprint.months_nearby, narrow), zone)
 
 
 def refresh_touched_hours(

@@ -94,19 +94,25 @@ def reported_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return by_date.agg(F.bit_or(hour_bit).alias("hour_mask"))
 
 
-def touched_hourly_laeq(
+def touched_readings(
     readings: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE, are_few: bool = False
 ) -> DataFrame:
-    """Like ``hourly_laeq``, for only the hours in which a ``changed`` reading lies.
+    """The readings of the hours in which a ``changed`` reading lies.
 
-    The other readings are dropped before the aggregate. If the caller has counted that the changes ``are_few``
-    enough to broadcast, they are dropped in the scan.
+    If the caller has counted that the changes ``are_few`` enough to broadcast, the others are dropped in the scan.
     """
     touched = reported_hours(changed, zone)
     dated = readings.withColumn("d_kst", clock.local_date("ts_utc", zone))
     key = ["station_id", "d_kst"]
     masked = dated.join(F.broadcast(touched), key) if are_few else join_summary(dated, touched, key)
-    return hourly_laeq(masked.where(F.getbit("hour_mask", clock.local_clock_hour("ts_utc", zone)) == 1), zone)
+    return masked.where(F.getbit("hour_mask", clock.local_clock_hour("ts_utc", zone)) == 1).select(*readings.columns)
+
+
+def touched_hourly_laeq(
+    readings: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE, are_few: bool = False
+) -> DataFrame:
+    """Like ``hourly_laeq``, from only the ``touched_readings``; the others are dropped before the aggregate."""
+    return hourly_laeq(touched_readings(readings, changed, zone, are_few), zone)
 
 
 def _leq_by_name(readings: DataFrame, stations: DataFrame, period: Column, name: str) -> DataFrame:

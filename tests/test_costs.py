@@ -232,3 +232,14 @@ def test_a_load_settles_its_corrections_once(spark, tmp_path, scratch):
     days = load.register_days(Store(spark, str(tmp_path)), costly, scratch, load.LoadOptions())
     assert plain_rows(days, "station_name", "station_id", "day_no") == [("a", 1, 1), ("b", 2, 2)]
     assert passes.value == 2
+
+
+def test_a_batch_does_not_settle_the_earlier_changes_of_other_hours(spark, tmp_path):
+    opened = Store(spark, str(tmp_path))
+    opened.readings.amend(frame(spark, schemas.READINGS, readings_of(200)))
+    batch = frame(spark, schemas.READINGS, [(-1, 0, START, 60), (-2, 199, START + timedelta(hours=133.5), 85)])
+    opened.readings.amend(batch)
+    with recorded_work(spark) as work:
+        hours = upserts.touched_hours(opened, batch, footprints.footprint_of(batch))
+        assert plain_rows(hours, "station_id", "n_samples", "laeq") == [(0, 1, 60), (199, 2, 82.4)]
+    assert work.rows_shuffled < 50
