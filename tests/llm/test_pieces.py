@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from sonolake.llm import stages
+from sonolake.llm.batches import SLICE_BYTES
 from sonolake.llm.pieces import PieceCodec, decode_pieces, encode_pieces, merge_symbols
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
 
@@ -93,3 +94,14 @@ def test_the_pipeline_step_checks_every_text(spark, masking_model, monkeypatch):
     docs = numbered(spark, ["plain words"] * 21 + ["<mask>"]).coalesce(1).sortWithinPartitions("doc_id")
     with pytest.raises(PySparkException, match="other results"):
         stages.tokenise(spark, docs, "").collect()
+
+
+def test_the_pipeline_step_encodes_a_text_longer_than_a_slice_to_its_end(spark, library):
+    opening = prose("opening", SLICE_BYTES // 4)
+    texts = [f"{opening} one ending", f"{opening} another ending"]
+    assert len(opening) > SLICE_BYTES
+    found = by_id(stages.tokenise(spark, numbered(spark, texts), ""))
+    for number, text in enumerate(texts):
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        assert np.frombuffer(found[number].packed_ids, "<u4").tolist() == ids
+        assert found[number].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
