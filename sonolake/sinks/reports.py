@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZTyp
 
 from sonolake import filesystem
 from sonolake.functions.clock import MICROS_PER_DAY, wall_clock_micros
-from sonolake.operators.joins import spread
+from sonolake.operators.joins import needs_own_task, spread, spread_groups
 from sonolake.operators.merges import lookup
 from sonolake.operators.numbering import number_rows, number_rows_within
 from sonolake.operators.reports import Report
@@ -43,6 +43,8 @@ _TIME_CELL = '<c s="2"><v>{}</v></c>'
 _STATIONS_PER_WORKBOOK = 50
 _STATIONS_PER_FOLDER = 5_000
 
+_SIGN_BIT = -(2**63)
+
 _PAGE = ["station_id", "page"]
 _INDEX = "station_id bigint, name string, page bigint, rows_before bigint, n_rows bigint, title string, file string"
 _INDEX_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -65,10 +67,9 @@ def write_report(
         draft = beside.new_path(report.name)
         ranked = number_rows(stations.select("station_id", "name"), ["station_id"], "rank", scratch, after=-1)
         _write_index(_place_pages(_count_pages(report, ranked, page_rows), is_csv, page_rows), draft)
-        pages = read_index(spark, draft).withColumn("file_no", F.xxhash64("file"))
-        rows, n_rows = _paginate(report, pages, page_rows, scratch)
+        by_file = _deal_files(report, read_index(spark, draft), page_rows, scratch)
         write = partial(files.write_files, task_folder(spark, draft), encode)
-        _lines(report, rows, n_rows, pages, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
+        _lines(report, by_file, is_csv).mapInArrow(write, "file string").write.text(f"{draft}/_complete")
         _swap_in(spark, draft, path)
     return path
 
@@ -120,33 +121,49 @@ def _place_pages(pages: DataFrame, is_csv: bool, page_rows: int) -> DataFrame:
     return pages.withColumns({"title": F.rtrim(title), "file": F.concat_ws("/", folder, name)}).drop("rank")
 
 
-def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The rows with their ``page`` and ``file_no``, and how many they are.
+def _deal_files(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:
+    """The rows and a header for each page, with all of a ``file_no`` in one task.
+
+    A large file is sorted and written alone, so a task holds no more as such files multiply.
+    """
+    sizes = pages.groupBy("file").agg(F.sum(F.col("n_rows") + 1).alias("n_lines"))
+    is_large = needs_own_task(F.col("n_lines"))
+    n_large, n_other_lines = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("n_lines")))).first()
+    file_no = F.xxhash64("file").bitwiseOR(_SIGN_BIT)
+    if n_large:
+        large = number_rows(sizes.where(is_large).select("file"), ["file"], "file_no", scratch, after=-1)
+        pages, file_no = pages.join(lookup(large, n_large), "file", "left"), F.coalesce("file_no", file_no)
+    pages = pages.withColumn("file_no", file_no)
+    headers = pages.select(*_PAGE, "file_no", "file", "title")
+    both = _paginate(report, pages, page_rows, scratch).unionByName(headers, allowMissingColumns=True)
+    return spread_groups(both, "file_no", n_large, n_other_lines or 0)
+
+
+def _paginate(report: Report, pages: DataFrame, page_rows: int, scratch: Scratch) -> DataFrame:
+    """The rows with their ``page`` and ``file_no``.
 
     Only the stations with several pages need their rows numbered for that. Pages are looked up where the rows
     lie, as a shuffle by station would bring all rows of a fast logger to one task.
     """
     rows = report.rows.select(*dict.fromkeys(("station_id", *report.order, *report.header)))
     of_long_stations = "sum(if(page > 0, n_rows, 0) + if(page = 1, rows_before, 0))"
-    counts = pages.selectExpr("count(*)", "count_if(page > 0)", "sum(n_rows)", of_long_stations).first()
-    n_pages, n_sequels, n_rows, n_long_rows = (count or 0 for count in counts)
+    counts = pages.selectExpr("count(*)", "count_if(page > 0)", of_long_stations).first()
+    n_pages, n_sequels, n_long_rows = (count or 0 for count in counts)
     places = pages.select(*_PAGE, "file_no")
     if not n_sequels:
-        return rows.join(lookup(places, n_pages), "station_id"), n_rows
+        return rows.join(lookup(places, n_pages), "station_id")
     long_stations = lookup(pages.where("page = 1").select("station_id"), n_sequels)
     short_places, long_places = (places.join(long_stations, "station_id", how) for how in ("anti", "semi"))
     long_rows = rows.join(long_stations, "station_id", "semi")
     numbered = number_rows_within(long_rows, ["station_id"], report.order, "page", scratch, n_long_rows)
     paged = numbered.withColumn("page", F.expr(f"(page - 1) div {page_rows}"))
     short = rows.join(lookup(short_places, n_pages), "station_id")
-    return short.unionByName(paged.join(lookup(long_places, 2 * n_sequels), _PAGE)), n_rows
+    return short.unionByName(paged.join(lookup(long_places, 2 * n_sequels), _PAGE))
 
 
-def _lines(report: Report, rows: DataFrame, n_rows: int, pages: DataFrame, is_csv: bool) -> DataFrame:
-    """Headers and rows as text, with each file's lines in one task and in order. Text is made after the shuffle."""
-    fields = [rows.schema[name] for name in report.header]
-    both = rows.unionByName(pages.select(*_PAGE, "file_no", "file", "title"), allowMissingColumns=True)
-    by_file = spread(both, "file_no", n_rows=n_rows)
+def _lines(report: Report, by_file: DataFrame, is_csv: bool) -> DataFrame:
+    """Headers and rows as text, with each file's lines in order. Text is made after the shuffle."""
+    fields = [by_file.schema[name] for name in report.header]
     ordered = by_file.sortWithinPartitions("file_no", *_PAGE, F.col("file").isNull(), *report.order)
     if is_csv:
         header, line = F.lit(",".join(report.header) + "\n"), _csv_line(fields)

@@ -158,6 +158,17 @@ def test_no_task_of_the_four_workbook_reports_holds_a_fast_logger(spark, tmp_pat
     assert plain_rows(count_xlsx_report(spark, paths["readings"]), "n_rows") == [(20,)] * 99 + [(4020,)]
 
 
+@pytest.mark.parametrize("n_stations", [4, 16])
+def test_full_workbooks_never_share_a_task(spark, tmp_path, small_tasks, n_stations):
+    stations = frame(spark, schemas.STATIONS, [(number, str(number)) for number in range(n_stations)])
+    logged = [(step, step % n_stations, START + timedelta(seconds=step), 60) for step in range(500 * n_stations)]
+    report = readings_report(frame(spark, schemas.READINGS, logged))
+    with recorded_work(spark) as work:
+        path = write_report(report, stations, str(tmp_path), page_rows=500)
+    assert work.fullest_task(spark) == 501
+    assert plain_rows(count_xlsx_report(spark, path), "n_rows") == [(500,)] * n_stations
+
+
 @pytest.mark.parametrize("n_stations", [100, 1], ids=["spread", "crowded"])
 def test_the_tasks_of_a_correction_history_multiply_with_its_rows(spark, scratch, small_tasks, n_stations):
     versions = [(station, number) for station in range(n_stations) for number in range(3000 // n_stations)]
