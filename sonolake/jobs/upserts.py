@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import clock
-from sonolake.functions.clock import LOCAL_ZONE
+from sonolake.functions.clock import HOUR_LABELS, LOCAL_ZONE
 from sonolake.operators import day_rows, levels, merges
 from sonolake.operators.footprints import Footprint, footprint_of
 from sonolake.operators.joins import resolve_station_ids
@@ -52,10 +52,13 @@ def refresh_hourly(
 
     A bound inside an hour gives that hour a partial level. Hours without readings stay as they are.
     """
-    readings = levels.readings_in_range(store.readings.read(), from_utc, to_utc)
+    readings = levels.readings_in_range(store.readings.read(), from_utc, to_utc).where("ts_utc IS NOT NULL")
     with Scratch(store.spark) as scratch:
-        fresh = scratch.keep(levels.hourly_laeq(readings, zone))
-        store.hourly.upsert(merges.with_audit_times(fresh, as_of), retain=["created_at"])
+        dates = scratch.keep(levels.hours_by_date(readings, zone))
+        months = store.hourly.partitions_of(dates.select(F.col("d_kst").alias("ts_hour_kst")))
+        stored = store.hourly.rows(months)
+        n_hours = sum(months.values()) * len(HOUR_LABELS) + stored.count()
+        store.hourly.rewrite_sorted(levels.refreshed_hours(stored, dates, merges.audit_time(as_of), n_hours), months)
 
 
 def touched_hours(store: Store, changed: DataFrame, footprint: Footprint, zone: str = LOCAL_ZONE) -> DataFrame:

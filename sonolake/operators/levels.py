@@ -21,7 +21,7 @@ from sonolake.functions.acoustics import (
     wide_energy_mean,
 )
 from sonolake.functions.clock import LOCAL_ZONE
-from sonolake.operators.joins import attach_station_names, join_summary
+from sonolake.operators.joins import attach_station_names, deal_in_ranges, join_summary
 
 # The periods of the day-evening-night rating: their clock hours and their penalty in decibels.
 RATING_PERIODS = {
@@ -87,6 +87,41 @@ def hourly_laeq(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def _hours_beside_dates(hourly: DataFrame, dates: DataFrame, n_hours: int) -> DataFrame:
+    """The rows of both sides in sorted ranges, each with its date's ``counts``, ``energies`` and ``stored_mask``.
+
+    The mask has a bit set for each ``stored_hour``, which a row has only if it lies exactly on the hour.
+    """
+    hour = F.hour("ts_hour_kst")
+    is_on_the_hour = F.col("ts_hour_kst") == clock.label_to_wall_clock("d_kst", hour + 1)
+    dated = hourly.withColumn("d_kst", F.to_date("ts_hour_kst"))
+    both = dated.withColumn("stored_hour", F.when(is_on_the_hour, hour)).unionByName(dates, allowMissingColumns=True)
+    key = ["month", "station_id", "d_kst"]
+    date_last = Window.partitionBy(*key).orderBy(F.asc_nulls_last("ts_hour_kst"))
+    whole_date = date_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = {name: F.last(name).over(whole_date) for name in ("counts", "energies")}
+    shared["stored_mask"] = F.zeroifnull(F.expr("bit_or(shiftleft(1, stored_hour))").over(whole_date))
+    ranged = deal_in_ranges(both.withColumn("month", clock.month_start("d_kst")), *key, n_rows=n_hours)
+    return ranged.withColumns(shared)
+
+
+def refreshed_hours(hourly: DataFrame, dates: DataFrame, stamp: Column, n_hours: int = 0) -> DataFrame:
+    """The stored ``hourly`` rows after an upsert, at ``stamp``, of the levels in rows of ``hours_by_date``.
+
+    Dates are unpacked into hours only after the shuffle and the sort, which leave the rows in ranges of month, station
+    and date. A matched row keeps its ``created_at``. Pass the ``n_hours`` of both sides to bound the size of a range.
+    """
+    is_stored, n_samples = F.col("ts_hour_kst").isNotNull(), F.get("counts", "clock_hour").cast("int")
+    clock_hours = F.when(is_stored, F.array("stored_hour")).otherwise(F.lit(list(range(24))))
+    hours = _hours_beside_dates(hourly, dates, n_hours).withColumn("clock_hour", F.explode(clock_hours))
+    is_added = (n_samples > 0) & (F.getbit("stored_mask", "clock_hour") == 0)
+    if_added = {"ts_hour_kst": clock.label_to_wall_clock("d_kst", F.col("clock_hour") + 1), "created_at": stamp}
+    if_measured = {"n_samples": n_samples, "laeq": level_of_hour("clock_hour"), "updated_at": stamp}
+    columns = {name: F.when(is_stored, F.col(name)).otherwise(value) for name, value in if_added.items()}
+    columns |= {name: F.when(n_samples > 0, value).otherwise(F.col(name)) for name, value in if_measured.items()}
+    return hours.where(is_stored | is_added).withColumns(columns).select(*hourly.columns)
+
+
 def reported_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per station and local date; ``hour_mask`` has a bit set for each clock hour with a reading."""
     hour_bit = F.call_function("shiftleft", F.lit(1), clock.local_clock_hour("ts_utc", zone))
